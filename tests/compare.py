@@ -27,10 +27,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """The same columns, types and rows in any order; doubles may differ by the order of summing."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert actual.column_names == expected.column_names
-    assert [_element_type(field.type) for field in actual.schema] == [_element_type(field.type) for field in expected.schema]
+    assert list(map(_element_type, actual.schema.types)) == list(map(_element_type, expected.schema.types))
     assert actual.num_rows == expected.num_rows
     sortable = [field for field in actual.schema if not pa.types.is_list(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    sortable.sort(key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in sortable]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]

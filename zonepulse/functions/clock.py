@@ -43,7 +43,9 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A{_DATE_TEXT}\z"), text.try_cast("date"))
 
 
-def from_epoch_micros(micros: Column) -> Column:
+def from_epoch_nanos(nanos: ColumnOrName) -> Column:
+    """The wall-clock time so many nanoseconds after 1970 began, cut down to the microsecond."""
+    micros = F.call_function("div", as_column(nanos) - F.pmod(nanos, 1000), F.lit(1000))
     return midnight(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 import math
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,15 +88,21 @@ class Model:
         predicted = self.ensemble.transform(rows.withColumn(_VECTOR, _vector(self.spec))).drop(_VECTOR)
         return predicted.withColumn(name, floor_at_zero(name)) if self.spec.floored else predicted
 
-    def predict_by_stage(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add an array with the unfloored predictions of the first tree, the first two, and so on."""
-        outputs = [f"_tree_{index}" for index in range(self.ensemble.getNumTrees)]
-        predicted = rows.withColumn(_VECTOR, _vector(self.spec))
-        for tree, output in zip(self.ensemble.trees, outputs, strict=True):
-            predicted = tree.setFeaturesCol(_VECTOR).setPredictionCol(output).transform(predicted)
-        steps = F.array(*(F.col(output) * weight for output, weight in zip(outputs, self.ensemble.treeWeights)))
-        running = F.aggregate(steps, F.array(F.lit(0.0)).cast("array<double>"), _append_sum)
-        return predicted.select(*rows.columns, F.slice(running, 2, len(outputs)).alias(name))
+    def with_leaves(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add an array with the number of the leaf that the row reaches in each tree."""
+        vectors = rows.withColumn(_VECTOR, _vector(self.spec))
+        reached = self.ensemble.transform(vectors, {self.ensemble.leafCol: name})
+        return reached.select(*rows.columns, vector_to_array(F.col(name)).cast("array<int>").alias(name))
+
+    def leaf_steps(self) -> np.ndarray:
+        """What each leaf adds to the prediction, as a matrix of trees by leaf numbers."""
+        steps = np.zeros((self.ensemble.getNumTrees, 2**self.boosting.depth))
+        # Python can see a tree's leaves only in its description, which lists them in number order.
+        descriptions = self.ensemble.toDebugString.split("  Tree ")[1:]
+        for row, text, weight in zip(steps, descriptions, self.ensemble.treeWeights, strict=True):
+            values = [weight * float(value) for value in re.findall(r"Predict: (\S+)", text)]
+            row[: len(values)] = values
+        return steps
 
     def error_on(self, rows: DataFrame) -> HeldOutError:
         target = self.spec.target
@@ -172,7 +180,3 @@ def _vector(spec: ModelSpec) -> Column:
         return F.greatest(F.least(value, F.lit(_LARGEST_FEATURE)), F.lit(-_LARGEST_FEATURE))
 
     return array_to_vector(F.transform(feature_array(spec.features), finite))
-
-
-def _append_sum(sums: Column, step: Column) -> Column:
-    return F.concat(sums, F.array(F.element_at(sums, -1) + step))

@@ -5,23 +5,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.clock import in_window, midnight
-from zonepulse.functions.measures import exact_share, floor_at_zero, mean_absolute_error
+from zonepulse.functions.measures import exact_share, mean_absolute_error
 from zonepulse.models.boosting import STANDARD_BOOSTING, Boosting, HeldOutError, Model, fit, with_predictions
 from zonepulse.models.features import TRIPS
 from zonepulse.operators.marts import MART_KEYS
 from zonepulse.operators.relational import summary_rows
 from zonepulse.operators.splits import TRAIN, held_out_rows, train_rows
-from zonepulse.runtime import concurrently
+from zonepulse.runtime import checkpoint, concurrently
 from zonepulse.settings import DateWindow
 
 # Each target with the mart column that holds its previous value.
@@ -157,18 +159,31 @@ def error_curve(model: Model, examples: DataFrame) -> DataFrame:
     schema = "trees int, train_rows bigint, test_rows bigint, train_mse double, test_mae double, is_best boolean"
     if not model.train_rows:
         return summary_rows(examples.sparkSession, [], schema)
-    is_train, target, prediction = F.col("split") == TRAIN, F.col(model.spec.target), F.col("prediction")
-    points = sorted(
-        model.predict_by_stage(examples, "stages")
-        .select("split", target, F.posexplode("stages").alias("stage", "prediction"))
-        .groupBy((F.col("stage") + 1).alias("trees"))
+    steps = model.leaf_steps()
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = np.arange(len(steps))
+        for batch in batches:
+            leaves = batch["leaves"].flatten().to_numpy().reshape(-1, len(steps))
+            staged = steps[trees, leaves].cumsum(axis=1)
+            target = batch["target"].to_numpy()[:, None]
+            is_train = batch["is_train"].to_numpy(zero_copy_only=False)
+            squared = np.square(target - staged)[is_train].sum(axis=0)
+            absolute = np.abs(target - staged.clip(min=0))[~is_train].sum(axis=0)
+            yield pa.record_batch({"trees": trees + 1, "squared": squared, "absolute": absolute})
+
+    test_rows = held_out_rows(examples).count()
+    points = (
+        model.with_leaves(examples, "leaves")
+        .select("leaves", F.col(model.spec.target).alias("target"), (F.col("split") == TRAIN).alias("is_train"))
+        .mapInArrow(partial_sums, "trees bigint, squared double, absolute double")
+        .groupBy(F.col("trees").cast("int").alias("trees"))
         .agg(
-            F.count_if(is_train),
-            F.count_if(~is_train),
-            F.avg(F.when(is_train, (target - prediction) * (target - prediction))),
-            mean_absolute_error(target, F.when(~is_train, floor_at_zero(prediction))).alias("test_mae"),
+            F.lit(model.train_rows).cast("bigint").alias("train_rows"),
+            F.lit(test_rows).cast("bigint").alias("test_rows"),
+            (F.sum("squared") / model.train_rows).alias("train_mse"),
+            F.try_divide(F.sum("absolute"), F.lit(test_rows)).alias("test_mae"),
         )
-        .collect()
     )
-    best = min(points, key=lambda point: point.test_mae or 0.0)
-    return summary_rows(examples.sparkSession, [(*point, point is best) for point in points], schema)
+    curve = checkpoint(points)
+    return curve.withColumn("is_best", F.col("trees") == curve.orderBy("test_mae", "trees").first().trees)

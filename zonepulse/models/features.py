@@ -64,7 +64,15 @@ COMPLAINTS = ModelSpec(
 MAIN_SPECS = (TRIPS, COMPLAINTS)
 
 # The features of the two models on the simple mart, in order.
-_BASIC_FEATURES = ("zone_id", "hour_of_day", "day_of_week", "is_weekend", "avg_trip_distance", "avg_total_amount", "revenue")
+_BASIC_FEATURES = (
+    "zone_id",
+    "hour_of_day",
+    "day_of_week",
+    "is_weekend",
+    "avg_trip_distance",
+    "avg_total_amount",
+    "revenue",
+)
 BASIC_TRIPS = ModelSpec("basic_trips", "trips", "pred_trips", (*_BASIC_FEATURES, "complaints_total"), floored=False)
 BASIC_COMPLAINTS = ModelSpec("basic_complaints", "complaints_total", "pred_complaints", _BASIC_FEATURES, floored=False)
 BASIC_SPECS = (BASIC_TRIPS, BASIC_COMPLAINTS)
@@ -84,6 +92,12 @@ def is_complete(columns: Iterable[str]) -> Column:
     return all_of(F.col(name).isNotNull() for name in columns)
 
 
+def complete_rows(inputs: DataFrame, specs: Iterable[ModelSpec]) -> DataFrame:
+    """The columns that the models use, for the rows in which none of them is null."""
+    columns = used_columns(specs)
+    return inputs.select(*columns).where(is_complete(columns))
+
+
 def main_inputs(mart: DataFrame, holidays: Mapping[date, str] = HOLIDAYS) -> DataFrame:
     """Every row of the main mart, without weather and with the calendar columns."""
     return mart.select(*MODELLING_COLUMNS).withColumns(calendar_columns("hour", holidays))
@@ -96,10 +110,9 @@ def basic_inputs(mart: DataFrame) -> DataFrame:
 
 def main_examples(inputs: DataFrame) -> DataFrame:
     """The complete rows of ``main_inputs``, split by time and checkpointed for fitting and testing."""
-    columns = used_columns(MAIN_SPECS)
-    return checkpoint(split_chronological(inputs.select(*columns).where(is_complete(columns))))
+    return checkpoint(split_chronological(complete_rows(inputs, MAIN_SPECS)))
 
 
 def basic_examples(inputs: DataFrame) -> DataFrame:
     """The rows of ``basic_inputs``, split at random and checkpointed for fitting and testing."""
-    return checkpoint(split_random(inputs.select(*used_columns(BASIC_SPECS))))
+    return checkpoint(split_random(complete_rows(inputs, BASIC_SPECS)))

@@ -60,11 +60,9 @@ def _forecast(
         usual * (_ratio(F.col("pooled_recent"), F.col("pooled_recent_usual")) - 1),
         *(usual * effect for effect in effects.values()),
     ]
-    rows = checkpoint(
-        _with_history(series, key, value).select(
-            *series.columns, "has_past_week", F.array(*(zero_if_null(s).cast("double") for s in signals)).alias("signals")
-        )
-    ).withColumn("features", array_to_vector(F.col("signals")))
+    known = F.array(*(zero_if_null(signal).cast("double") for signal in signals))
+    described = _with_history(series, key, value).select(*series.columns, "has_past_week", known.alias("signals"))
+    rows = checkpoint(described).withColumn("features", array_to_vector(F.col("signals")))
 
     is_past = F.col("hour") < midnight(learn_until)
     learning, ahead = rows.where(is_past & F.col("has_past_week")), rows.where(~is_past)

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonepulse.functions.clock import hour_number, hour_start, parse_wall_clock
+from zonepulse.functions.clock import hour_number, parse_wall_clock
 from zonepulse.operators.ordering import with_positions
-from zonepulse.operators.relational import with_parsed
+from zonepulse.operators.relational import aggregate_by_hour, with_parsed
 from zonepulse.runtime import materialize
 from zonepulse.sources.schemas import REQUEST_FIELDS
 
@@ -48,12 +48,8 @@ def unreadable_complaints(complaints: DataFrame) -> DataFrame:
 
 
 def _count_by_hour(complaints: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return (
-        readable_complaints(complaints)
-        .groupBy(hour_number("created_date").alias("complaint_hour"), *keys)
-        .agg(F.count("*").alias(name))
-        .withColumn("complaint_hour", hour_start("complaint_hour"))
-    )
+    readable = readable_complaints(complaints).withColumnRenamed("created_date", "complaint_hour")
+    return aggregate_by_hour(readable, "complaint_hour", keys, [F.count("*").alias(name)])
 
 
 def complaints_hourly(complaints: DataFrame) -> DataFrame:
@@ -76,17 +72,18 @@ def complaint_groups_hourly(hourly: DataFrame) -> DataFrame:
     return hourly.groupBy("complaint_hour").agg(F.count("*").alias("complaints_total"))
 
 
-def latest_versions(complaints: DataFrame) -> DataFrame:
-    """One row per ``unique_key``, with the number of its ``versions``.
+def latest_versions(complaints: DataFrame, fields: Sequence[str] = VERSION_FIELDS) -> DataFrame:
+    """One row per ``unique_key``, with its current ``fields`` and the number of its ``versions``.
 
     The latest period wins, then the greatest closing date; the other fields only make the choice
     repeatable. As an aggregate it is settled inside each task first, however often a key repeats.
     """
     precedence = ["source_period", "closed_date", *(name for name in VERSION_FIELDS if name != "closed_date")]
+    deciding = precedence[: max(map(precedence.index, fields)) + 1]
     winners = complaints.groupBy("unique_key").agg(
-        F.max(F.struct(*precedence)).alias("winner"), F.count("*").alias("versions")
+        F.max(F.struct(*deciding)).alias("winner"), F.count("*").alias("versions")
     )
-    return winners.select("unique_key", *(f"winner.{name}" for name in VERSION_FIELDS), "versions")
+    return winners.select("unique_key", *(f"winner.{name}" for name in fields), "versions")
 
 
 def earliest_complaints(
@@ -94,10 +91,12 @@ def earliest_complaints(
 ) -> DataFrame:
     """Number each period's complaints by creation time and key, and keep ``limit`` after ``offset``.
 
-    Hourly counts first show in which hour a period reaches the last wanted row, so that later
-    rows are never shuffled.
+    Adds ``created_at``, ``row_no`` and ``page_offset``. Hourly counts first show in which hour a
+    period reaches the last wanted row, so that later rows are never shuffled.
     """
     last_row = offset + limit
+    others = [name for name in complaints.columns if name not in ("source_period", "unique_key")]
+    order = ["created_at", "unique_key", *others]
     dated = dated_complaints(complaints).withColumn("hour", hour_number("created_at"))
     rows_before = F.sum("count").over(Window.partitionBy("source_period").orderBy("hour")) - F.col("count")
     last_hours = (
@@ -111,20 +110,19 @@ def earliest_complaints(
     candidates = (
         dated.join(materialize(last_hours), "source_period")
         .where(F.col("hour") <= F.col("last_hour"))
-        .groupBy("source_period", "created_at", "unique_key")
+        .groupBy("source_period", *order)
         .count()
     )
     first_no = F.greatest("rows_before", F.lit(offset)) + 1
     last_no = F.least("rows_through", F.lit(last_row))
     return (
-        with_positions(candidates, ["source_period"], ["created_at", "unique_key"], copies="count")
+        with_positions(candidates, ["source_period"], order, copies="count")
         .where(first_no <= last_no)
         .withColumn("row_no", F.explode(F.sequence(first_no, last_no)))
         .select(
-            "source_period",
+            *complaints.columns,
+            "created_at",
             "row_no",
             (F.floor((F.col("row_no") - 1) / page_size) * page_size).alias("page_offset"),
-            "unique_key",
-            F.col("created_at").alias("created_date"),
         )
     )

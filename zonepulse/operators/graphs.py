@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse.operators.relational import join_null_safe, union_batches
-from zonepulse.runtime import materialize
+from zonepulse.functions.columns import sum_where
+from zonepulse.operators.relational import union_batches
+from zonepulse.runtime import checkpoint, materialize
 
 _STEPS_PER_CHECK = 8
 
+# The hub holds some of its share back at each step, so that shares cannot swing between it and the nodes.
+_HUB, _HUB_KEEPS = "hub", 0.45
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For undirected edges (``a``, ``b``): every ``node`` with the least node of its component, ``root``.
@@ -41,44 +45,69 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("is_child") == 1) & (F.col("links") > 1)).isEmpty()
 
 
-def long_run_shares(moves: DataFrame, follow: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
-    """PageRank: each ``node``'s long-run ``share`` of a walker's steps, within ``tolerance`` in total.
+def long_run_shares(moves: DataFrame, follow: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """PageRank: each ``node``'s long-run ``share`` of a walker's steps, within about ``tolerance`` in total.
 
-    ``moves`` has non-null ``origin`` and ``target`` and a ``chance`` that sums to 1 per origin; it
-    should be stored or checkpointed. The walker takes a move with chance ``follow``. Otherwise, and
-    from a node without moves, it jumps to any node.
+    ``moves`` has integer ``origin`` and ``target`` and a ``chance`` that sums to 1 per origin; it should
+    be stored or checkpointed. The walker takes a move with chance ``follow``. Otherwise, and from a
+    node without moves, it jumps to any node.
     """
-    ends = moves.select(F.posexplode(F.array("target", "origin")).alias("has_moves", "node"))
-    nodes = materialize(ends.groupBy("node").agg(F.max("has_moves").alias("has_moves")))
-    node_count = nodes.count()
-    if not node_count:
-        return nodes.select("node", F.lit(0.0).alias("share"))
-
-    # Jumps pass through an extra null node. That takes two moves per node in place of one per pair,
-    # and a step needs no global sum, so that many steps fit into one job.
-    hub, node = F.lit(None).cast(nodes.schema["node"].dataType), F.col("node")
-    chain = materialize(
-        moves.select("origin", "target", F.col("chance") * follow)
-        .union(nodes.select(node, hub, 1 - follow * F.col("has_moves")))
-        .union(nodes.select(hub, node, F.lit(follow / node_count)))
-        .union(nodes.limit(1).select(hub, hub, F.lit(1 - follow)))
-        .toDF("origin", "target", "chance")
+    if not 0 < follow < 1:
+        raise ValueError("The chance of following a move must lie between 0 and 1")
+    node, share = F.col("node"), F.col("share")
+    departures = checkpoint(_departures(moves, follow))
+
+    def step(shares: DataFrame) -> DataFrame:
+        """The result is partitioned by node, as the next step needs it, so each step is one shuffle."""
+        spread = departures.join(shares.hint("shuffle_hash"), "node")
+        carried = (F.sum(F.col(name) * F.col("chance")).alias(name) for name in shares.columns[1:])
+        return spread.groupBy(F.col("target").alias("node")).agg(*carried)
+
+    # How much the shares changed in the last step moves along like the shares themselves.
+    start = departures.where(node == _HUB).select(F.col("target").alias("node"), F.col("chance").alias("share"))
+    shares = (
+        step(start)
+        .join(start.toDF("node", "before"), "node")
+        .select("node", "share", (share - F.col("before")).alias("change"))
     )
-
-    shares = nodes.select("node", F.lit(1 / node_count).alias("share"))
     while True:
-        earlier = shares
         for _ in range(_STEPS_PER_CHECK):
-            spread = join_null_safe(chain, shares.withColumnRenamed("node", "origin"), ["origin"])
-            shares = spread.groupBy(F.col("target").alias("node")).agg(
-                F.sum(F.col("share") * F.col("chance")).alias("share")
-            )
-        shares = materialize(shares)
-        drift = (
-            union_batches(shares.withColumn("now", F.col("share")), earlier.withColumn("share", -F.col("share")))
-            .groupBy("node")
-            .agg(F.abs(F.sum("share")).alias("change"), F.sum("now").alias("now"))
+            shares = step(shares)
+        shares = checkpoint(shares)
+        ((change,),) = shares.agg(F.sum(F.abs("change"))).collect()
+        if (change or 0) <= tolerance * (1 - follow):
+            break
+
+    stays = departures.where(node != _HUB).groupBy("node").agg(F.max("stay").alias("stay"))
+    steps = shares.join(stays, "node").select(node.cast("bigint"), (share * F.col("stay")).alias("share"))
+    ((total,),) = steps.agg(F.sum(share)).collect()
+    return steps.withColumn("share", share / F.lit(total).cast("double"))
+
+
+def _departures(moves: DataFrame, follow: float) -> DataFrame:
+    """Where the walker goes when it leaves a ``node``, and how many steps it has stayed there on average.
+
+    Jumps pass through an extra hub node. That takes two rows per node in place of one per pair, and a
+    step needs no global sum, so that many steps fit into one job. Moves back to the same node become
+    a longer ``stay``, as they would only slow convergence down.
+    """
+    node, stay = F.col("node"), F.col("stay")
+    named = moves.select(F.col("origin").cast("string").alias("node"), F.col("target").cast("string"), "chance")
+    is_loop = node.eqNullSafe(F.col("target"))
+    nodes = (
+        union_batches(named, named.select(F.col("target").alias("node")))
+        .groupBy("node")
+        .agg(
+            (1 / (1 - follow * sum_where(is_loop, "chance"))).alias("stay"),
+            F.when(F.count("chance") > 0, 1 - follow).otherwise(1.0).alias("jump"),
         )
-        ((change, on_nodes),) = drift.agg(F.sum("change"), F.sum(F.when(node.isNotNull(), F.col("now")))).collect()
-        if change <= tolerance:
-            return shares.where(node.isNotNull()).withColumn("share", F.col("share") / on_nodes)
+    )
+    hub, node_count = F.lit(_HUB), max(nodes.count(), 1)
+    return (
+        named.where(~is_loop)
+        .join(nodes, "node")
+        .select(node, "target", (follow * F.col("chance") * stay).alias("chance"), stay)
+        .union(nodes.select(node, hub, F.col("jump") * stay, stay))
+        .union(nodes.select(hub, node, F.lit((1 - _HUB_KEEPS) / node_count), F.lit(1.0)))
+        .union(nodes.limit(1).select(hub, hub, F.lit(_HUB_KEEPS), F.lit(1.0)))
+    )

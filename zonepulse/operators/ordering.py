@@ -7,17 +7,21 @@ its range plus the sizes of the group's earlier ranges, so a hot group is spread
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonepulse.functions.columns import any_of
 from zonepulse.functions.measures import cap_at, exact_share
 from zonepulse.operators.relational import join_null_safe
-from zonepulse.runtime import checkpoint
+from zonepulse.runtime import checkpoint, materialize
 
 POSITION_COLUMNS = ("rows_before", "rows_through", "group_rows")
 
+# Values fall into bands about 6% wide; all doubles together make fewer than 23,000 bands.
+_BANDS_PER_E_FOLD = 16
+
 
 def with_positions(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], copies: str | None = None
@@ -30,20 +34,10 @@ def with_positions(
     weight = F.col(copies) if copies else F.lit(1)
     # Range bounds come from a sample, so the ranges are pinned before they are read twice.
     ranged = checkpoint(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
-
-    ranges = Window.partitionBy(*groups).orderBy("_range")
-    all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sizes = ranged.groupBy(*groups, "_range").agg(F.sum(weight).alias("_size"))
-    offsets = sizes.select(
-        *groups,
-        "_range",
-        (F.sum("_size").over(ranges) - F.col("_size")).alias("_offset"),
-        F.sum("_size").over(all_ranges).alias("group_rows"),
-    )
-
+    ranges = _with_offsets(ranged.groupBy(*groups, "_range").agg(F.sum(weight).alias("_size")), groups, "_range")
     so_far = Window.partitionBy(*groups, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        join_null_safe(ranged, offsets, [*groups, "_range"])
+        join_null_safe(ranged, ranges, [*groups, "_range"])
         .withColumn("rows_through", F.col("_offset") + F.sum(weight).over(so_far))
         .withColumn("rows_before", F.col("rows_through") - weight)
         .select(*rows.columns, *POSITION_COLUMNS)
@@ -61,7 +55,7 @@ def value_at(value: str, position: Column) -> Column:
     return F.max(F.when(covers, F.col(value)))
 
 
-def exact_quantile(value: str, share: float, cap: Column | None = None) -> Column:
+def positioned_quantile(value: str, share: float, cap: Column | None = None) -> Column:
     """Aggregate over rows positioned by ``value``: its linearly interpolated quantile.
 
     With ``cap`` it is the quantile of the values after lowering them to the cap.
@@ -72,3 +66,49 @@ def exact_quantile(value: str, share: float, cap: Column | None = None) -> Colum
         lower, upper = cap_at(lower, cap), cap_at(upper, cap)
     fraction = F.max((position - F.floor(position)).cast("double"))
     return F.when(lower == upper, lower).otherwise(lower + fraction * (upper - lower))
+
+
+def exact_quantiles(
+    rows: DataFrame, groups: Sequence[str], value: str, quantiles: Mapping[str, float], totals: Mapping[str, Column]
+) -> DataFrame:
+    """Per group, ``totals`` (sums or counts) and interpolated ``quantiles`` of the non-null values.
+
+    ``rows`` are read twice and hardly shuffled. The first pass counts them in bands of values, which
+    shows the bands that hold a quantile; the second sorts the values of those bands alone.
+    """
+    magnitude = F.floor(F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
+    banded = rows.withColumn("_band", F.when(F.col(value) < 0, -magnitude).otherwise(magnitude))
+    band_keys = [*groups, "_band"]
+
+    sizes = banded.groupBy(*band_keys).agg(F.count(value).alias("_size"), *(t.alias(n) for n, t in totals.items()))
+    # A group without values has only its null band, which stays to carry the totals.
+    is_needed = (F.col("group_rows") == 0) | any_of(
+        (F.col("_offset") <= F.ceil(position)) & (F.floor(position) < F.col("_offset") + F.col("_size"))
+        for position in map(quantile_position, quantiles.values())
+    )
+    bands = materialize(
+        _with_offsets(sizes, groups, "_band")
+        .withColumns({name: F.sum(name).over(Window.partitionBy(*groups)) for name in totals})
+        .where(is_needed)
+    )
+
+    values = join_null_safe(banded, bands.select(*band_keys), band_keys, "left_semi").groupBy(*band_keys, value).count()
+    in_band = with_positions(values, band_keys, [value], copies="count").drop("group_rows")
+    return (
+        join_null_safe(bands, in_band, band_keys)
+        .withColumns({name: F.col(name) + F.col("_offset") for name in ("rows_before", "rows_through")})
+        .groupBy(*groups)
+        .agg(
+            *(F.max(name).alias(name) for name in totals),
+            *(positioned_quantile(value, share).alias(name) for name, share in quantiles.items()),
+        )
+    )
+
+
+def _with_offsets(parts: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    """For one row per part of a group, with its ``_size``: add the rows in earlier parts and in the group."""
+    in_order = Window.partitionBy(*groups).orderBy(order)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return parts.withColumns(
+        {"_offset": F.sum("_size").over(in_order) - F.col("_size"), "group_rows": F.sum("_size").over(whole_group)}
+    )

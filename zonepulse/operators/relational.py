@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonepulse.functions.clock import hour_bucket, hour_number
 from zonepulse.functions.columns import all_of, any_of
 
 
@@ -16,8 +17,19 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def aggregate_by_hour(rows: DataFrame, time: str, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """Group by the hour of ``time`` and by ``keys``. In the result, ``time`` is the start of the hour.
+
+    The start is derived from an aggregate and not from the grouping key. Otherwise the optimizer would
+    push each later filter on it below the grouping, and compute it again for every raw row.
+    """
+    start = hour_bucket(F.min(time)).alias(time)
+    grouped = rows.groupBy(hour_number(time).alias("_hour"), *keys).agg(start, *aggregates)
+    return grouped.select(time, *(name for name in grouped.columns if name not in (time, "_hour")))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or anti equi-join on shared columns in which null matches null."""
+    """An inner, left, semi or anti equi-join on shared columns in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.columns import sum_where
 from zonepulse.functions.measures import cap_at, floor_at_zero, percentile_rank, zero_if_null
-from zonepulse.operators.ordering import exact_quantile, quantile_position, value_at, with_positions
+from zonepulse.operators.ordering import positioned_quantile, quantile_position, value_at, with_positions
 
 RATE = "complaints_per_100_trips"
 PEERS = ("borough", "hour_of_day")
@@ -30,7 +30,7 @@ def rate_quantiles(
     """One row with the exact cap of the rate, and the median and risk threshold of the capped rate."""
     is_rated = F.col(RATE).isNotNull()
     rates = mart.groupBy(RATE).agg(F.count("*").alias("mart_rows"), F.count(RATE).alias("copies"))
-    cap = exact_quantile(RATE, cap_quantile)
+    cap = positioned_quantile(RATE, cap_quantile)
     rated_rows = sum_where(is_rated, "mart_rows")
     uncapped_rows = zero_if_null(value_at("rows_through", F.floor(quantile_position(cap_quantile))))
     return with_positions(rates, [], [RATE], copies="copies").agg(
@@ -38,8 +38,8 @@ def rate_quantiles(
         sum_where(~is_rated, "mart_rows").alias("missing_rows"),
         (rated_rows - uncapped_rows).alias("capped_rows"),
         cap.alias("cap"),
-        exact_quantile(RATE, 0.5, cap).alias("median_rate"),
-        exact_quantile(RATE, risk_quantile, cap).alias("risk_threshold"),
+        positioned_quantile(RATE, 0.5, cap).alias("median_rate"),
+        positioned_quantile(RATE, risk_quantile, cap).alias("risk_threshold"),
     )
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse.functions.clock import hour_number, hour_start, in_window
+from zonepulse.functions.clock import in_window
 from zonepulse.functions.measures import is_positive
+from zonepulse.operators.relational import aggregate_by_hour
 from zonepulse.settings import DateWindow
 
 PICKUP_TIME = "tpep_pickup_datetime"
@@ -46,21 +47,15 @@ def trips_hourly(trips: DataFrame, *also_by: str) -> DataFrame:
     Tasks aggregate before the shuffle, so a busy zone moves no more rows than a quiet one.
     Works on streams too.
     """
-    return (
-        valid_trips(trips)
-        .groupBy(hour_number(PICKUP_TIME).alias("pickup_hour"), F.col("pulocationid").alias("zone_id"), *also_by)
-        .agg(*trip_measures())
-        .withColumn("pickup_hour", hour_start("pickup_hour"))
-    )
+    pickups = valid_trips(trips).withColumnsRenamed({PICKUP_TIME: "pickup_hour", "pulocationid": "zone_id"})
+    return aggregate_by_hour(pickups, "pickup_hour", ["zone_id", *also_by], trip_measures())
 
 
 def combine_hourly(parts: DataFrame, *more: Column) -> DataFrame:
     """Add up hourly rows made from different trips, as if the trips had been aggregated together."""
 
     def mean_over_trips(name: str) -> Column:
-        weighted = F.sum(F.col(name) * F.col("trips")) / F.sum("trips")
-        # A group with one part keeps its mean to the last bit.
-        return F.when(F.count("*") == 1, F.max(name)).otherwise(weighted).alias(name)
+        return (F.sum(F.col(name) * F.col("trips")) / F.sum("trips")).alias(name)
 
     return parts.groupBy(*HOURLY_KEYS).agg(
         F.sum("trips").alias("trips"),

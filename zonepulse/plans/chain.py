@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from datetime import datetime, timezone
+from functools import cached_property, partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -13,21 +14,24 @@ from pyspark.sql import DataFrame
 from zonepulse.models.boosting import STANDARD_BOOSTING, Boosting
 from zonepulse.models.features import COMPLAINTS, TRIPS, main_examples, main_inputs
 from zonepulse.plans import ingest, marts, predictions
+from zonepulse.runtime import concurrently
 from zonepulse.settings import MART_WINDOW, DateWindow
 from zonepulse.sources.feeds import Feeds
-from zonepulse.sources.storage import Journal, MissingInputError
+from zonepulse.sources.storage import MissingInputError, Storage
 from zonepulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-STAGES = ("trips", "complaints", "weather", "silver", "gold", "trips_model", "complaints_model", "scores")
+# The steps run in order. The stages of one step do not read each other's outputs and run side by side.
+STEPS = (("trips", "complaints", "weather"), ("silver",), ("gold",), ("trips_model", "complaints_model"), ("scores",))
+STAGES = tuple(stage for step in STEPS for stage in step)
 
 
 @dataclass(frozen=True)
 class LandedInputs:
-    """The raw stores of a warehouse as inputs of the marts, with the zone lookup of the feeds."""
+    """The raw stores of a warehouse as inputs of the marts, with the zone lookup of ``source``."""
 
-    feeds: Feeds
+    source: marts.RawInputs
     warehouse: Warehouse
 
     def trips(self) -> DataFrame:
@@ -40,7 +44,7 @@ class LandedInputs:
         return self.warehouse.raw_weather.read()
 
     def zone_lookup(self) -> DataFrame:
-        return self.feeds.zone_lookup()
+        return self.source.zone_lookup()
 
 
 @dataclass(frozen=True)
@@ -58,21 +62,22 @@ class ScheduledRun:
     boosting: Boosting = STANDARD_BOOSTING
 
     def run(self, through: str = STAGES[-1]) -> list[str]:
-        """Run the unfinished stages up to ``through`` in order, and return their names.
+        """Run the unfinished stages up to ``through``, and return their names.
 
-        A stage is recorded only after all its outputs are complete, and an error ends the run.
+        A stage is recorded only after all its outputs are complete. After an error no later step starts.
         """
-        progress = Journal(self.warehouse.spark, self.warehouse.run_folder(self.run_id))
-        actions, done_now = self._actions(), []
-        for stage in STAGES[: STAGES.index(through) + 1]:
-            latest = progress.latest()
-            finished = latest["finished"] if latest else []
-            if stage not in finished:
-                log.info("Run %s: starting the %s stage", self.run_id, stage)
-                actions[stage]()
-                progress.add({"finished": [*finished, stage]}, after=latest)
-                done_now.append(stage)
-        return done_now
+        storage, folder = Storage(self.warehouse.spark, self.warehouse.root), self.warehouse.run_folder(self.run_id)
+        due = [stage for stage in STAGES[: STAGES.index(through) + 1] if not storage.exists(f"{folder}/{stage}.json")]
+        actions = self._actions()
+
+        def run_stage(stage: str) -> None:
+            log.info("Run %s: starting the %s stage", self.run_id, stage)
+            actions[stage]()
+            storage.publish_json(f"{folder}/{stage}.json", {"finished_at": datetime.now(timezone.utc).isoformat()})
+
+        for step in STEPS:
+            concurrently(self.warehouse.spark, [partial(run_stage, stage) for stage in step if stage in due])
+        return due
 
     def _actions(self) -> dict[str, Callable[[], object]]:
         feeds, warehouse = self.feeds, self.warehouse

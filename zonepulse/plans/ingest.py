@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.operators import pages as page_ops
 from zonepulse.operators import payloads as payload_ops
+from zonepulse.operators.complaints import earliest_complaints
 from zonepulse.operators.relational import summary_rows
 from zonepulse.operators.trips import PICKUP_TIME
 from zonepulse.runtime import cached, concurrently
@@ -88,14 +89,18 @@ def land_complaint_pages(
     warehouse: Warehouse,
     periods: Sequence[Period] | None = None,
     keywords: Sequence[str] = COMPLAINT_KEYWORDS,
+    max_rows: int | None = None,
 ) -> list[str]:
     """Store the wanted records of the given periods, or of all, and return the periods written.
 
     Other periods, and periods without a wanted record, keep what they had. Unreadable pages are
-    listed in ``rejected_pages``. No record is shuffled.
+    listed in ``rejected_pages``. No record is shuffled, unless ``max_rows`` asks for only the
+    earliest of each period, as a capped fetch would deliver them.
     """
     pages = _in_periods(pages, page_ops.page_period(), page_ops.PERIOD_SEPARATOR, periods)
     records = page_ops.kept_records(page_ops.parse_pages(pages), keywords).select(*schemas.COMPLAINTS.names)
+    if max_rows is not None:
+        records = earliest_complaints(records, max_rows).select(*records.columns)
     unreadable = page_ops.unreadable_pages(page_ops.parse_pages(pages, fields=()))
     written, _ = concurrently(
         warehouse.spark,
@@ -120,8 +125,8 @@ def land_weather_payloads(
         _report_rejects(warehouse.rejected_payloads, rejected, payloads.select("payload_id"))
         # Periods are many and small, so the cost lies in opening files; all cores share that work.
         spread = current.repartition(warehouse.spark.sparkContext.defaultParallelism, "source_period")
-        readings = payload_ops.payload_readings(spread).select("source_period", "reading_index", *schemas.WEATHER_ARRAYS)
-        return warehouse.raw_weather.replace_partitions(readings)
+        columns = ("source_period", "reading_index", *schemas.WEATHER_ARRAYS)
+        return warehouse.raw_weather.replace_partitions(payload_ops.payload_readings(spread).select(*columns))
 
 
 def _in_periods(rows: DataFrame, label: Column, separator: str, periods: Sequence[Period] | None) -> DataFrame:

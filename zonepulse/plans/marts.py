@@ -19,12 +19,19 @@ from zonepulse.operators.complaints import (
 )
 from zonepulse.operators.marts import COUNT_COLUMNS, MART_KEYS, basic_mart, main_mart
 from zonepulse.operators.relational import changed_rows, union_batches
-from zonepulse.operators.trips import combine_hourly, join_zones, source_months, trips_hourly, zone_dimension
+from zonepulse.operators.trips import (
+    HOURLY_KEYS,
+    combine_hourly,
+    join_zones,
+    source_months,
+    trips_hourly,
+    zone_dimension,
+)
 from zonepulse.operators.weather import named_readings, weather_hourly
 from zonepulse.runtime import checkpoint, concurrently
 from zonepulse.settings import MART_WINDOW, DateWindow
 from zonepulse.sources.csv_files import export_csv
-from zonepulse.sources.upserts import accumulate, upsert
+from zonepulse.sources.upserts import upsert
 from zonepulse.sources.warehouse import Warehouse
 
 GOLD_EXPORT = "gold_hourly_features"
@@ -145,7 +152,7 @@ def refresh_gold(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
     counted = hourly.notes()["source_months"]
     arrived = trips.where(~F.col("source_month").isin(counted))
     if new_months := source_months(arrived):
-        accumulate(hourly, trips_hourly(arrived), combine_hourly, notes={"source_months": counted + new_months})
+        upsert(hourly, trips_hourly(arrived), HOURLY_KEYS, combine_hourly, {"source_months": counted + new_months})
 
     zones = warehouse.silver_zone_lookup.read()
 

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse.functions.measures import zero_if_null
 from zonepulse.operators.complaints import VERSION_FIELDS, latest_versions
 from zonepulse.operators.pages import kept_records, parse_pages
 from zonepulse.settings import COMPLAINT_KEYWORDS
 from zonepulse.sources.schemas import INTEGER, REQUEST_FIELDS, struct_of
-from zonepulse.sources.upserts import accumulate
+from zonepulse.sources.upserts import upsert
 from zonepulse.sources.warehouse import Warehouse
 
 # Where in the fetched pages a row came from; both are null for a landed row, which therefore loses.
@@ -22,7 +21,8 @@ _PAGE_PLACE = ("page_id", "position")
 def fill_requests(complaints: DataFrame, warehouse: Warehouse) -> None:
     """Start the table afresh from landed complaints, whose periods overlap."""
     no_page = {"page_id": F.lit(None).cast("bigint"), "position": F.lit(None).cast("int")}
-    warehouse.current_requests.replace(latest_versions(complaints).withColumns(no_page))
+    table = warehouse.current_requests
+    table.replace(table.grouped(latest_versions(complaints).withColumns(no_page)))
 
 
 def merge_request_pages(pages: DataFrame, warehouse: Warehouse, keywords: Sequence[str] = COMPLAINT_KEYWORDS) -> None:
@@ -39,7 +39,8 @@ def merge_request_pages(pages: DataFrame, warehouse: Warehouse, keywords: Sequen
     if not merged_pages.replace_partitions(ids, emptied=[str(merges)]):
         return
     records = kept_records(parse_pages(new_pages), keywords).where(F.col("unique_key").isNotNull())
-    accumulate(table, _latest_delivery(records.withColumn("versions", F.lit(1))), _latest_delivery, {"merges": merges + 1})
+    changes = _latest_delivery(records.withColumn("versions", F.lit(1)))
+    upsert(table, changes, ["unique_key"], lambda rows: table.grouped(_latest_delivery(rows)), {"merges": merges + 1})
 
 
 def current_requests(warehouse: Warehouse) -> DataFrame:
@@ -50,5 +51,5 @@ def current_requests(warehouse: Warehouse) -> DataFrame:
 
 def _latest_delivery(rows: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*VERSION_FIELDS, *_PAGE_PLACE), F.struct(*_PAGE_PLACE))
-    grouped = rows.groupBy("unique_key").agg(latest.alias("latest"), zero_if_null(F.sum("versions")).alias("versions"))
+    grouped = rows.groupBy("unique_key").agg(latest.alias("latest"), F.sum("versions").alias("versions"))
     return grouped.select("unique_key", "latest.*", "versions")

@@ -56,18 +56,21 @@ def gold_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_COVERAGE_AUDIT_SQL = f"""
 WITH mart AS ({ZONE_HOURS_SQL}),
 trip_side AS (
-    SELECT hour, count(*) AS gold_rows, sum(trips) AS trips, sum(trips) FILTER (borough IS NULL) AS trips_without_borough
+    SELECT hour, count(*) AS gold_rows, sum(trips) AS trips,
+           sum(trips) FILTER (borough IS NULL) AS trips_without_borough
     FROM mart GROUP BY hour
 ),
 complaint_side AS (
     SELECT hour, sum(reported) AS complaints, sum(reported) FILTER (is_active IS NULL) AS unmatched_complaints
     FROM ({COMPLAINT_TOTALS_SQL})
-    LEFT JOIN (SELECT DISTINCT hour, upper(borough) AS borough_key, true AS is_active FROM mart) USING (hour, borough_key)
+    LEFT JOIN (SELECT DISTINCT hour, upper(borough) AS borough_key, true AS is_active FROM mart)
+        USING (hour, borough_key)
     GROUP BY hour
 )
 SELECT hour, coalesce(COLUMNS('gold_rows|trips|complaints'), 0)::BIGINT,
        CASE WHEN readings IS NULL THEN 'missing' WHEN temp_c + precip_mm + snow_mm IS NULL THEN 'partial'
             ELSE 'complete' END AS weather_state
 FROM (SELECT {WINDOW_HOURS_SQL} AS hour)
-LEFT JOIN trip_side USING (hour) LEFT JOIN complaint_side USING (hour) LEFT JOIN ({WEATHER_HOURLY_SQL}) ON weather_hour = hour
+LEFT JOIN trip_side USING (hour) LEFT JOIN complaint_side USING (hour)
+LEFT JOIN ({WEATHER_HOURLY_SQL}) ON weather_hour = hour
 """

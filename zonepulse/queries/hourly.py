@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonepulse.functions.calendar_flags import calendar_columns
 from zonepulse.operators import complaints, marts, series
@@ -10,7 +11,8 @@ from zonepulse.queries.views import Views
 from zonepulse.settings import MART_WINDOW
 
 # SQL for a text column read as a wall-clock time, for the hours of the mart, and for the night.
-WALL_CLOCK_SQL = r"""(CASE WHEN regexp_full_match({0}, '\d\d\d\d-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{{1,6}})?)?)?')
+WALL_CLOCK_SQL = r"""(CASE
+    WHEN regexp_full_match({0}, '\d\d\d\d-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{{1,6}})?)?)?')
     THEN try_cast({0} AS TIMESTAMP) END)"""
 CREATED_AT_SQL = WALL_CLOCK_SQL.format("created_date")
 IN_WINDOW_SQL = "({0} >= TIMESTAMP '2023-10-01' AND {0} < TIMESTAMP '2024-01-01')"
@@ -137,6 +139,8 @@ LEFT JOIN (
 ) holidays(holiday_date, holiday) ON holiday_date = hour::DATE
 """
 
+HOUR_CALENDAR_SQL = f"SELECT DISTINCT * EXCLUDE (zone_id, trips) FROM ({CALENDAR_FEATURES_SQL})"
+
 
 def dense_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known zone in every hour of the window, with zeros, clock lags and the past day's mean."""
@@ -160,7 +164,10 @@ WINDOW history AS (PARTITION BY zone_id ORDER BY hour)
 
 def earliest_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period's earliest complaints, numbered and paged as a capped fetch would deliver them."""
-    return complaints.earliest_complaints(Views(spark, data_dir).complaints())
+    listed = Views(spark, data_dir).complaints().select("source_period", "unique_key", "created_date")
+    return complaints.earliest_complaints(listed).select(
+        "source_period", "row_no", "page_offset", "unique_key", F.col("created_at").alias("created_date")
+    )
 
 
 EARLIEST_COMPLAINTS_SQL = f"""

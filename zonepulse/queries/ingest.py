@@ -31,7 +31,8 @@ SELECT *, CASE WHEN NOT {HAS_KEYWORD_SQL.format("complaint_type")} THEN 'other_t
                 AND {CREATED_AT_SQL} < {WALL_CLOCK_SQL.format("end_date")} THEN 'kept'
                ELSE 'out_of_period' END AS outcome
 FROM (
-    SELECT page_id, start_date, end_date, place, {", ".join(f"record ->> '{name}' AS {name}" for name in REQUEST_FIELDS)}
+    SELECT page_id, start_date, end_date, place,
+           {", ".join(f"record ->> '{name}' AS {name}" for name in REQUEST_FIELDS)}
     FROM (
         SELECT page_id, start_date, end_date, unnest(elements) AS record, generate_subscripts(elements, 1) AS place
         FROM ({PARSED_PAGES_SQL})
@@ -95,7 +96,9 @@ def upsert_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.current_requests(warehouse)
 
 
-LATEST_VERSION_FIRST_SQL = ", ".join(f"{name} DESC NULLS LAST" for name in ("source_period", "closed_date", *REQUEST_FIELDS))
+LATEST_VERSION_FIRST_SQL = ", ".join(
+    f"{name} DESC NULLS LAST" for name in ("source_period", "closed_date", *REQUEST_FIELDS)
+)
 
 UPSERT_COMPLAINTS_SQL = f"""
 SELECT {REQUEST_COLUMNS_SQL}, origin, count(*) OVER (PARTITION BY unique_key) AS versions
@@ -117,7 +120,8 @@ SELECT *, CASE
     WHEN lengths[1] = 0 THEN 'no_data'
     WHEN list_min(lengths) < list_max(lengths) THEN 'uneven'
     WHEN len(list_filter(times, lambda t: t IS NOT NULL AND {WALL_CLOCK_SQL.format("t")} IS NULL))
-       + len(list_filter(temperatures || rain || snow, lambda v: json_type(v) NOT IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')))
+       + len(list_filter(temperatures || rain || snow,
+                         lambda v: json_type(v) NOT IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')))
        + len(list_filter(codes, lambda v: json_type(v) NOT IN ('NULL', 'BIGINT', 'UBIGINT'))) > 0 THEN 'bad_value'
     ELSE 'ok' END AS status
 FROM (
@@ -146,7 +150,10 @@ def check_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHECK_WEATHER_PAYLOADS_SQL = f"""
 SELECT payload_id, status, sizes[1] AS time_count, list_min(sizes) AS shortest, list_max(sizes) AS longest
-FROM (SELECT *, CASE WHEN status NOT IN ('bad_period', 'unreadable') THEN lengths END AS sizes FROM ({CHECKED_PAYLOADS_SQL}))
+FROM (
+    SELECT *, CASE WHEN status NOT IN ('bad_period', 'unreadable') THEN lengths END AS sizes
+    FROM ({CHECKED_PAYLOADS_SQL})
+)
 """
 
 

@@ -171,8 +171,8 @@ earlier AS (WITH taxi_trips AS (FROM early_trips) {MODELLING_MART_SQL})
 SELECT later.*, CASE WHEN earlier.trips IS NULL THEN 'insert' ELSE 'update' END AS change_kind
 FROM ({GOLD_FEATURES_SQL}) later
 LEFT JOIN earlier ON earlier.hour = later.hour AND earlier.zone_id IS NOT DISTINCT FROM later.zone_id
-WHERE [later.trips, later.borough_trips_total, later.lag1_trips, later.lag1_borough_complaints_total]
-    IS DISTINCT FROM [earlier.trips, earlier.borough_trips_total, earlier.lag1_trips, earlier.lag1_borough_complaints_total]
+WHERE [later.trips, later.borough_trips_total, later.lag1_trips, later.lag1_borough_complaints_total] IS DISTINCT FROM
+      [earlier.trips, earlier.borough_trips_total, earlier.lag1_trips, earlier.lag1_borough_complaints_total]
 """
 
 

@@ -12,7 +12,7 @@ from zonepulse.operators import series, splits
 from zonepulse.operators.marts import MART_KEYS, with_zone_lag
 from zonepulse.plans import predictions
 from zonepulse.plans.chain import ScheduledRun
-from zonepulse.queries.hourly import CALENDAR_FEATURES_SQL, dense_zone_hours
+from zonepulse.queries.hourly import HOUR_CALENDAR_SQL, dense_zone_hours
 from zonepulse.queries.marts import MODELLING_MART_SQL
 from zonepulse.queries.views import Views
 from zonepulse.settings import DateWindow
@@ -24,17 +24,23 @@ FORECAST_FROM = date(2023, 12, 14)
 BACKTEST_CUTOFFS = (date(2023, 11, 20), date(2023, 12, 4), date(2023, 12, 18))
 
 DASHBOARD_COLUMNS = (
-    *("hour", "zone_id", "borough", "hour_of_day", "trips", "revenue"),
-    *("borough_complaints_total", "complaints_per_100_trips", "pred_trips", "pred_complaints"),
-    *("demand_score", "safety_score", "risk_adjusted_revenue", "zone_cluster"),
+    "hour",
+    "zone_id",
+    "borough",
+    "hour_of_day",
+    "trips",
+    "revenue",
+    "borough_complaints_total",
+    "complaints_per_100_trips",
+    "pred_trips",
+    "pred_complaints",
+    "demand_score",
+    "safety_score",
+    "risk_adjusted_revenue",
+    "zone_cluster",
 )
 
 
-def main_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete rows of the main mart with their features and their time split."""
-    return features.main_examples(features.main_inputs(Views(spark, data_dir).modelling_mart()))
-
-
 def split_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows of the main mart in time order: exactly 80% train and the rest test."""
     # A row that follows another of its zone follows one of its borough, so this one lag decides.
@@ -79,14 +85,14 @@ FROM (
            [zone_id, hour_of_day, day_of_week, is_weekend, is_friday_night, is_holiday, is_nye, is_halloween,
             is_payday_window, is_night, avg_trip_distance, avg_total_amount] AS shared
     FROM ({MODELLING_MART_SQL})
-    JOIN (SELECT DISTINCT * EXCLUDE (zone_id, trips) FROM ({CALENDAR_FEATURES_SQL})) USING (hour)
+    JOIN ({HOUR_CALENDAR_SQL}) USING (hour)
 )
 """
 
 
 def baseline_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of simple forecasts, as the yardstick that the fitted models should beat."""
-    return evaluation.baseline_errors(main_examples(spark, data_dir))
+    return evaluation.baseline_errors(Views(spark, data_dir).main_examples())
 
 
 BASELINE_MAE_SQL = f"""
@@ -98,7 +104,9 @@ examples AS (
     FROM split_mart
 ),
 overall AS (SELECT target, avg(actual) AS overall_mean FROM examples WHERE split = 'train' GROUP BY ALL),
-by_zone AS (SELECT target, zone_id, hour_of_day, avg(actual) AS zone_mean FROM examples WHERE split = 'train' GROUP BY ALL),
+by_zone AS (
+    SELECT target, zone_id, hour_of_day, avg(actual) AS zone_mean FROM examples WHERE split = 'train' GROUP BY ALL
+),
 forecasts AS (
     SELECT target, actual, unnest(['train_mean', 'zone_hour_mean', 'last_value']) AS forecast,
            unnest([overall_mean, coalesce(zone_mean, overall_mean), previous + 0 * overall_mean]) AS predicted
@@ -114,7 +122,7 @@ FROM (
 
 
 def _train_and_test(spec: features.ModelSpec, spark: SparkSession, data_dir: str) -> DataFrame:
-    examples = main_examples(spark, data_dir)
+    examples = Views(spark, data_dir).main_examples()
     model, error = predictions.train_model(spec, examples, Warehouse.scratch(spark))
     return evaluation.held_out_predictions(model, examples, error)
 
@@ -131,23 +139,24 @@ def train_complaints_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of both main models by importance, with each model's top five marked."""
-    models = predictions.train_models(features.MAIN_SPECS, main_examples(spark, data_dir), Warehouse.scratch(spark))
+    examples = Views(spark, data_dir).main_examples()
+    models = predictions.train_models(features.MAIN_SPECS, examples, Warehouse.scratch(spark))
     return evaluation.importance_report(spark, models)
 
 
 def backtest_trips_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips model's error on the two weeks after each of three training cutoffs."""
-    return evaluation.backtest(main_examples(spark, data_dir), BACKTEST_CUTOFFS)
+    return evaluation.backtest(Views(spark, data_dir).main_examples(), BACKTEST_CUTOFFS)
 
 
 def tune_trips_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the trips model's depth and learning rate on a time-ordered validation set, and save the winner."""
-    return predictions.tune_trips_model(main_examples(spark, data_dir), Warehouse.scratch(spark))
+    return predictions.tune_trips_model(Views(spark, data_dir).main_examples(), Warehouse.scratch(spark))
 
 
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips model's error tree by tree, which shows how many trees are worth their cost."""
-    examples = main_examples(spark, data_dir)
+    examples = Views(spark, data_dir).main_examples()
     return evaluation.error_curve(fit(splits.train_rows(examples), features.TRIPS), examples)
 
 
@@ -174,7 +183,7 @@ def predictions_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save both models, then load them again to score the month after the window."""
     warehouse = Warehouse.scratch(spark)
-    predictions.train_models(features.MAIN_SPECS, main_examples(spark, data_dir), warehouse)
+    predictions.train_models(features.MAIN_SPECS, Views(spark, data_dir).main_examples(), warehouse)
     return predictions.score_with_saved_models(Views(spark, data_dir).modelling_mart(NEXT_MONTH), warehouse)
 
 

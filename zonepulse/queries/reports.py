@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from zonepulse.operators.marts import zone_hours
 from zonepulse.queries.hourly import (
     AT_NIGHT_SQL,
-    CALENDAR_FEATURES_SQL,
     CREATED_AT_SQL,
+    HOUR_CALENDAR_SQL,
     VALID_TRIPS_SQL,
     WALL_CLOCK_SQL,
     WEATHER_HOURLY_SQL,
@@ -29,7 +29,8 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 REVENUE_ROLLUP_SQL = f"""
 SELECT *, revenue / sum(revenue) OVER (PARTITION BY pickup_month, level) AS city_revenue_share
 FROM (
-    SELECT pickup_month, CASE grouping(borough, zone_id) WHEN 0 THEN 'zone' WHEN 1 THEN 'borough' ELSE 'city' END AS level,
+    SELECT pickup_month,
+           CASE grouping(borough, zone_id) WHEN 0 THEN 'zone' WHEN 1 THEN 'borough' ELSE 'city' END AS level,
            borough, zone_id, sum(trips)::BIGINT AS trips, sum(revenue) AS revenue,
            weighted_avg(avg_trip_distance, trips) AS avg_trip_distance,
            sum(if({AT_NIGHT_SQL.format("hour")}, revenue, 0)) / sum(revenue) AS night_revenue_share
@@ -47,7 +48,8 @@ def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 HOUR_OF_WEEK_PROFILE_SQL = f"""
 SELECT borough, (isodow(hour) - 1)::INT AS day_of_week, hour(hour)::INT AS hour_of_day, count(*) AS active_hours,
        calendar_hours, sum(borough_trips_total)::BIGINT AS trips, sum(borough_complaints_total)::BIGINT AS complaints,
-       sum(revenue) AS revenue, trips / calendar_hours AS trips_per_hour, 100 * complaints / trips AS complaints_per_100_trips
+       sum(revenue) AS revenue, trips / calendar_hours AS trips_per_hour,
+       100 * complaints / trips AS complaints_per_100_trips
 FROM ({BOROUGH_COMPLAINT_RATE_SQL})
 JOIN (
     SELECT strftime(moment, '%u %H') AS week_hour, count(*) AS calendar_hours
@@ -74,7 +76,8 @@ WITH means AS (
 )
 SELECT means.*, trips_per_hour / dry_demand AS demand_lift
 FROM means
-LEFT JOIN (SELECT borough, is_night, trips_per_hour AS dry_demand FROM means WHERE weather = 'dry') USING (borough, is_night)
+LEFT JOIN (SELECT borough, is_night, trips_per_hour AS dry_demand FROM means WHERE weather = 'dry')
+    USING (borough, is_night)
 """
 
 
@@ -86,7 +89,7 @@ def event_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_UPLIFT_SQL = f"""
 WITH flagged AS (
     FROM ({BOROUGH_COMPLAINT_RATE_SQL})
-    JOIN (SELECT DISTINCT * EXCLUDE (zone_id, trips) FROM ({CALENDAR_FEATURES_SQL})) USING (hour)
+    JOIN ({HOUR_CALENDAR_SQL}) USING (hour)
 ),
 ordinary AS (
     SELECT borough, day_of_week, hour_of_day, avg(borough_trips_total) AS usual_trips,
@@ -190,6 +193,7 @@ reaches AS (
     FROM reaches JOIN dense ON dense.cell_y BETWEEN y - 1 AND y + 1 AND dense.cell_x BETWEEN x - 1 AND x + 1
 )
 SELECT cell_y, cell_x, requests, root[1] AS hotspot_y, root[2] AS hotspot_x,
-       count(*) OVER (PARTITION BY root) AS hotspot_cells, sum(requests) OVER (PARTITION BY root)::BIGINT AS hotspot_requests
+       count(*) OVER (PARTITION BY root) AS hotspot_cells,
+       sum(requests) OVER (PARTITION BY root)::BIGINT AS hotspot_requests
 FROM dense JOIN (SELECT cell_y, cell_x, min([y, x]) AS root FROM reaches GROUP BY ALL) USING (cell_y, cell_x)
 """

@@ -34,7 +34,8 @@ RATE_QUANTILES_SQL = f"""
 WITH rates AS (SELECT complaints_per_100_trips AS rate FROM ({MODELLING_MART_SQL})),
 neighbours AS (
     SELECT percent, (percent * (len(sorted) - 1) % 100) / 100 AS fraction,
-           sorted[percent * (len(sorted) - 1) // 100 + 1] AS low, sorted[(percent * (len(sorted) - 1) + 99) // 100 + 1] AS high
+           sorted[percent * (len(sorted) - 1) // 100 + 1] AS low,
+           sorted[(percent * (len(sorted) - 1) + 99) // 100 + 1] AS high
     FROM (SELECT list(rate ORDER BY rate) AS sorted, unnest([50, 66, 99]) AS percent FROM rates WHERE rate IS NOT NULL)
 ),
 top AS (SELECT low + fraction * (high - low) AS cap FROM neighbours WHERE percent = 99),
@@ -111,7 +112,8 @@ def zone_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ZONE_CLUSTER_MIX_SQL = f"""
 WITH labelled AS (
-    SELECT *, (lag(zone_cluster) OVER history = zone_cluster AND lag(hour) OVER history = hour - INTERVAL 1 HOUR) AS goes_on
+    SELECT *, (lag(zone_cluster) OVER history = zone_cluster
+               AND lag(hour) OVER history = hour - INTERVAL 1 HOUR) AS goes_on
     FROM ({ZONE_CLUSTER_SQL}) WHERE zone_id IS NOT NULL WINDOW history AS (PARTITION BY zone_id ORDER BY hour)
 ),
 spells AS (
@@ -132,15 +134,16 @@ def top_night_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_NIGHT_ZONES_SQL = f"""
-SELECT borough,
-       row_number() OVER (PARTITION BY borough ORDER BY round(risk_adjusted_revenue, 2) DESC, zone_id)::INT AS zone_rank,
-       * EXCLUDE (borough)
+SELECT borough, (row_number() OVER best_first)::INT AS zone_rank, * EXCLUDE (borough)
 FROM (
     SELECT borough, zone_id, zone_name, count(*) AS night_hours, sum(trips)::BIGINT AS trips, sum(revenue) AS revenue,
            sum(risk_adjusted_revenue) AS risk_adjusted_revenue, avg(safety_score) AS mean_safety
-    FROM ({SAFETY_SCORE_SQL}) JOIN (SELECT hour, zone_id, zone_name, trips FROM ({MODELLING_MART_SQL})) USING (hour, zone_id)
+    FROM ({SAFETY_SCORE_SQL})
+    JOIN (SELECT hour, zone_id, zone_name, trips FROM ({MODELLING_MART_SQL})) USING (hour, zone_id)
     WHERE borough IS NOT NULL AND {AT_NIGHT_SQL.format("hour")} GROUP BY ALL
-) QUALIFY zone_rank <= 5
+)
+WINDOW best_first AS (PARTITION BY borough ORDER BY round(risk_adjusted_revenue, 2) DESC, zone_id)
+QUALIFY zone_rank <= 5
 """
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from zonepulse.operators import complaints, marts, trips, weather
+from zonepulse.models import features
+from zonepulse.operators import complaints, marts, scoring, trips, weather
 from zonepulse.runtime import checkpoint
 from zonepulse.settings import MART_WINDOW, DateWindow
 from zonepulse.sources.feeds import Feeds
@@ -40,7 +41,7 @@ class Views(Feeds):
 
     def scoring_rows(self, *columns: str) -> DataFrame:
         """The mart's keys, borough, rate and ``columns``, checkpointed since scoring reads them twice."""
-        return checkpoint(self.rated_zone_hours().select(*marts.MART_KEYS, "borough", "complaints_per_100_trips", *columns))
+        return checkpoint(self.rated_zone_hours().select(*marts.MART_KEYS, "borough", scoring.RATE, *columns))
 
     def modelling_mart(self, window: DateWindow = MART_WINDOW) -> DataFrame:
         return marts.modelling_mart(self.enriched_trips(window), self.borough_complaints(), window)
@@ -48,5 +49,9 @@ class Views(Feeds):
     def main_mart(self) -> DataFrame:
         return marts.main_mart(self.enriched_trips(MART_WINDOW), self.borough_complaints(), self.hourly_weather())
 
+    def main_examples(self) -> DataFrame:
+        """The complete rows of the main mart with their features and their time split."""
+        return features.main_examples(features.main_inputs(self.modelling_mart()))
+
     def basic_mart(self) -> DataFrame:
         return marts.basic_mart(self.hourly_trips(), complaints.complaints_hourly(self.complaints()))

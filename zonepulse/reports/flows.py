@@ -9,7 +9,7 @@ from zonepulse.functions.calendar_flags import at_night
 from zonepulse.functions.clock import seconds_between
 from zonepulse.functions.columns import sum_where
 from zonepulse.operators.graphs import long_run_shares
-from zonepulse.operators.ordering import exact_quantile, with_positions
+from zonepulse.operators.ordering import exact_quantiles
 from zonepulse.operators.trips import PICKUP_TIME, valid_trips
 from zonepulse.runtime import checkpoint
 
@@ -27,21 +27,13 @@ def _with_origin_share(routes: DataFrame) -> DataFrame:
 
 def night_flows(trips: DataFrame) -> DataFrame:
     """Trips, revenue and exact median duration per route, however many trips one route has."""
-    seconds = seconds_between(PICKUP_TIME, "tpep_dropoff_datetime")
-    durations = (
-        night_trips(trips)
-        .withColumn("minutes", F.when(seconds > 0, seconds / 60))
-        .groupBy(*ROUTE, "minutes")
-        .agg(F.count("*").alias("trips"), F.count("minutes").alias("timed"), F.sum("total_amount").alias("revenue"))
-    )
-    routes = (
-        with_positions(durations, ROUTE, ["minutes"], copies="timed")
-        .groupBy(*ROUTE)
-        .agg(
-            F.sum("trips").alias("trips"),
-            F.sum("revenue").alias("revenue"),
-            exact_quantile("minutes", 0.5).alias("median_minutes"),
-        )
+    pickup, dropoff = F.col(PICKUP_TIME), F.col("tpep_dropoff_datetime")
+    routes = exact_quantiles(
+        night_trips(trips).withColumn("minutes", F.when(dropoff > pickup, seconds_between(pickup, dropoff) / 60)),
+        groups=ROUTE,
+        value="minutes",
+        quantiles={"median_minutes": 0.5},
+        totals={"trips": F.count("*"), "revenue": F.sum("total_amount")},
     )
     return _with_origin_share(routes).select(*ROUTE, "trips", "revenue", "origin_share", "median_minutes")
 

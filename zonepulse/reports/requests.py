@@ -10,8 +10,9 @@ from zonepulse.functions.clock import parse_wall_clock, seconds_between
 from zonepulse.functions.coordinates import are_usable, grid_cell
 from zonepulse.operators.complaints import dated_complaints, latest_versions
 from zonepulse.operators.graphs import component_roots
-from zonepulse.operators.ordering import exact_quantile, with_positions
-from zonepulse.runtime import checkpoint
+from zonepulse.operators.ordering import exact_quantiles
+from zonepulse.operators.relational import with_parsed
+from zonepulse.runtime import checkpoint, materialize
 
 # Cells are numbered row by row. A row is wider than the globe, so no neighbour wraps into the next.
 _GRID_WIDTH = 1_000_000
@@ -39,25 +40,24 @@ def top_night_types(complaints: DataFrame, top: int = 3) -> DataFrame:
 
 def closing_times(complaints: DataFrame) -> DataFrame:
     """Per agency, by night and day: open requests, impossible closings and exact quantiles of the time to close."""
-    groups = ("agency", "is_night")
-    hours_open = F.col("hours_open")
-    durations = (
-        dated_complaints(latest_versions(complaints))
-        .withColumn("hours_open", seconds_between("created_at", parse_wall_clock("closed_date")) / 3600)
-        .withColumns({"is_night": is_night("created_at"), "hours_open": F.when(hours_open >= 0, hours_open)})
-        .groupBy(*groups, "hours_open")
-        .agg(F.count("*").alias("requests"), F.count("closed_date").alias("closed"), F.count("hours_open").alias("timed"))
+    created_at, closed_at = F.col("created_at"), F.col("closed_at")
+    winners = dated_complaints(latest_versions(complaints, ["created_date", "closed_date", "agency"]))
+    durations = with_parsed(winners, "closed_at", parse_wall_clock("closed_date")).select(
+        "agency",
+        is_night(created_at).alias("is_night"),
+        F.isnull("closed_date").alias("is_open"),
+        F.when(closed_at >= created_at, seconds_between(created_at, closed_at) / 3600).alias("hours"),
     )
-    return (
-        with_positions(durations, groups, ["hours_open"], copies="timed")
-        .groupBy(*groups)
-        .agg(
-            F.sum("requests").alias("requests"),
-            (F.sum("requests") - F.sum("closed")).alias("still_open"),
-            (F.sum("closed") - F.sum("timed")).alias("bad_closings"),
-            exact_quantile("hours_open", 0.5).alias("median_hours"),
-            exact_quantile("hours_open", 0.9).alias("p90_hours"),
-        )
+    return exact_quantiles(
+        materialize(durations),
+        groups=["agency", "is_night"],
+        value="hours",
+        quantiles={"median_hours": 0.5, "p90_hours": 0.9},
+        totals={
+            "requests": F.count("*"),
+            "still_open": F.count_if("is_open"),
+            "bad_closings": F.count_if(~F.col("is_open") & F.isnull("hours")),
+        },
     )
 
 
@@ -79,7 +79,11 @@ def hotspots(complaints: DataFrame, density: int = 2) -> DataFrame:
         F.count("*").alias("hotspot_cells"), F.sum("requests").alias("hotspot_requests")
     )
     return members.join(totals, "root").select(
-        *_cell_position("node", "cell"), "requests", *_cell_position("root", "hotspot"), "hotspot_cells", "hotspot_requests"
+        *_cell_position("node", "cell"),
+        "requests",
+        *_cell_position("root", "hotspot"),
+        "hotspot_cells",
+        "hotspot_requests",
     )
 
 

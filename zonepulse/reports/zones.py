@@ -46,10 +46,9 @@ def revenue_rollup(zone_hours: DataFrame) -> DataFrame:
             (sum_where(at_night("hour"), "revenue") / F.sum("revenue")).alias("night_revenue_share"),
         )
     )
-    return totals.select(
-        *("pickup_month", "level", "borough", "zone_id", "trips", "revenue", "avg_trip_distance", "night_revenue_share"),
-        (F.col("revenue") / city_revenue).alias("city_revenue_share"),
-    )
+    measures = ("trips", "revenue", "avg_trip_distance", "night_revenue_share")
+    city_share = (F.col("revenue") / city_revenue).alias("city_revenue_share")
+    return totals.select("pickup_month", "level", "borough", "zone_id", *measures, city_share)
 
 
 def label_mix(labelled: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
-"""A folder of files as they were downloaded: one per trip month, complaint period and weather period."""
+"""A folder of files as they were downloaded: one per trip month, complaint period and weather period.
+
+Their layout drifts: names change case, columns come and go, integers turn into doubles, and times
+are stored in any unit. The Parquet reader converts few of these and refuses nanoseconds. So each
+file is read in the types that its footer states, and then cast to the declared schema.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import StructField, StructType
 
-from zonepulse.functions.clock import from_epoch_micros
+from zonepulse.functions.clock import from_epoch_nanos
 from zonepulse.functions.measures import nan_to_null
 from zonepulse.operators.relational import union_batches
-from zonepulse.runtime import concurrently
 from zonepulse.sources import schemas
 from zonepulse.sources.csv_files import read_csv
 from zonepulse.sources.storage import Storage, require_files
@@ -25,12 +28,22 @@ COMPLAINT_FILES = "311_night_*.parquet"
 WEATHER_FILES = "weather_*.parquet"
 ZONE_FILE = "taxi_zone_lookup.csv"
 
+# How a Parquet type's name begins, and the Spark type to read it as. All others have Spark's name.
+_NANOSECONDS = "TIMESTAMP(NANOS"
+_READ_TYPES = {
+    _NANOSECONDS: "bigint",
+    "TIMESTAMP": "timestamp_ntz",
+    "INT96": "timestamp_ntz",
+    "INT": "bigint",
+    "UNKNOWN": "bigint",
+}
+
 
 @dataclass(frozen=True)
 class RawFiles:
     """Reads each kind of file in ``folder`` as one table; a pattern without files is an error.
 
-    A pattern may lead into a subfolder, and a match may be a folder of part files.
+    A pattern may lead into a subfolder, and a match may be a folder of part files in one layout.
     """
 
     spark: SparkSession
@@ -42,27 +55,20 @@ class RawFiles:
 
     def trips(self) -> DataFrame:
         """The core columns of all months, with NaN as null and ``source_month`` from the file name."""
-        paths = self._find(self.trip_files, "trips")
-        reads = [partial(self._read_trips, path, schemas.CORE_TRIP_COLUMNS) for path in paths]
-        trips = union_batches(*concurrently(self.spark, reads))
+        months = union_batches(*map(self._read_month, self._find(self.trip_files, "trips")))
+        trips = months.select(*schemas.CORE_TRIP_COLUMNS, "source_month")
         return trips.withColumns({name: nan_to_null(name) for name, kind in trips.dtypes if kind == "double"})
 
     def trip_month(self, month: str) -> DataFrame:
         """All trip columns of one month (``YYYY-MM``), with their values unchanged."""
         (path,) = self._find(self.trip_files.replace("*", month), f"trips of {month}")
-        return self._read_trips(path, [name for name in schemas.TRIPS.names if name != "source_month"])
+        return self._read_month(path)
 
     def complaints(self) -> DataFrame:
-        paths = self._find(self.complaint_files, "complaints")
-        return self._read_periods(paths, self.complaint_files, schemas.COMPLAINTS)
+        return self._read_periods(self.complaint_files, "complaints", schemas.COMPLAINTS, ["created_date"])
 
     def weather_readings(self) -> DataFrame:
-        """All periods, whether their files store times in nanoseconds or in a unit that Spark knows."""
-        storage = Storage(self.spark, self.folder)
-        paths_by_unit = defaultdict(list)
-        for path in self._find(self.weather_files, "weather"):
-            paths_by_unit[storage.parquet_time_unit(path, "time")].append(path)
-        return union_batches(*(self._read_weather(paths, unit) for unit, paths in paths_by_unit.items()))
+        return self._read_periods(self.weather_files, "weather", schemas.WEATHER_READINGS, ["time"])
 
     def zone_lookup(self) -> DataFrame:
         return read_csv(self.spark, f"{self.folder}/{self.zone_file}", schemas.ZONE_LOOKUP, "zone lookup")
@@ -70,36 +76,48 @@ class RawFiles:
     def _find(self, pattern: str, name: str) -> list[str]:
         return require_files(self.spark, f"{self.folder}/{pattern}", name)
 
-    def _read_trips(self, path: str, columns: Sequence[str]) -> DataFrame:
-        """Read a month in its own layout and cast it: the Parquet reader turns no integer into a double."""
-        stored = {}
-        for field in self.spark.read.parquet(path).schema:
-            is_zoned = isinstance(field.dataType, TimestampType)
-            stored[field.name.lower()] = StructField(field.name, schemas.TIME if is_zoned else field.dataType)
-        if missing := [name for name in schemas.CORE_TRIP_COLUMNS if name not in stored]:
+    def _read_month(self, path: str) -> DataFrame:
+        """The month is a literal, so a filter on it removes the other months' scans from a plan."""
+        prefix, suffix = _name_parts(self.trip_files)
+        month = path.rpartition("/")[2].removeprefix(prefix).removesuffix(suffix)
+        rows = self._read([path], self._layout(path, schemas.TRIPS, schemas.CORE_TRIP_COLUMNS), schemas.TRIPS)
+        return rows.withColumn("source_month", F.lit(month))
+
+    def _read_periods(self, pattern: str, name: str, schema: StructType, required: Sequence[str]) -> DataFrame:
+        """Periods can be many, so all that share a layout share a scan."""
+        paths_by_layout = defaultdict(list)
+        for path in self._find(pattern, name):
+            paths_by_layout[tuple(self._layout(path, schema, required).items())].append(path)
+        prefix, suffix = _name_parts(pattern)
+        file_name = F.substring_index(F.substring_index("_metadata.file_path", f"/{prefix}", -1), "/", 1)
+        period = F.substring_index(file_name, suffix or "/", 1)
+        scans = (self._read(paths, dict(layout), schema) for layout, paths in paths_by_layout.items())
+        return union_batches(*(scan.withColumn("source_period", period) for scan in scans))
+
+    def _layout(self, path: str, schema: StructType, required: Sequence[str]) -> dict[str, str]:
+        """The stored name and Parquet type of each declared column that the file has."""
+        stored = Storage(self.spark, path).parquet_types(path)
+        if missing := sorted(set(required) - {name.lower() for name in stored}):
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        return {name: kind for name, kind in sorted(stored.items()) if name.lower() in schema.names}
 
-        def conformed(name: str) -> Column:
-            value = F.col(stored[name].name) if name in stored else F.lit(None)
-            return value.cast(schemas.TRIPS[name].dataType).alias(name)
+    def _read(self, paths: Sequence[str], layout: Mapping[str, str], schema: StructType) -> DataFrame:
+        stored_names = {name.lower(): name for name in layout}
 
-        prefix, suffix = _name_parts(self.trip_files)
-        month = path.rpartition("/")[2].removeprefix(prefix).removesuffix(suffix)
-        rows = self.spark.read.schema(StructType(list(stored.values()))).parquet(path)
-        return rows.select(*map(conformed, columns), F.lit(month).alias("source_month"))
+        def conformed(field: StructField) -> Column:
+            name = stored_names.get(field.name)
+            if name is None:
+                value = F.lit(None)
+            else:
+                value = from_epoch_nanos(name) if layout[name].startswith(_NANOSECONDS) else F.col(name)
+            return value.cast(field.dataType).alias(field.name)
 
-    def _read_weather(self, paths: Sequence[str], time_unit: str | None) -> DataFrame:
-        if time_unit != "NANOS":
-            return self._read_periods(paths, self.weather_files, schemas.WEATHER_READINGS)
-        stored = schemas.struct_of(**{**schemas.WEATHER_ARRAYS, "time": schemas.INTEGER})
-        rows = self._read_periods(paths, self.weather_files, stored)
-        return rows.withColumn("time", from_epoch_micros(F.expr("(time - pmod(time, 1000)) div 1000")))
+        stored = ", ".join(f"`{name}` {_read_type(kind)}" for name, kind in layout.items())
+        return self.spark.read.schema(stored).parquet(*paths).select(*map(conformed, schema))
 
-    def _read_periods(self, paths: Sequence[str], pattern: str, schema: StructType) -> DataFrame:
-        prefix, suffix = _name_parts(pattern)
-        name = F.substring_index(F.substring_index("_metadata.file_path", f"/{prefix}", -1), "/", 1)
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows.withColumn("source_period", F.substring_index(name, suffix or "/", 1))
+
+def _read_type(parquet_type: str) -> str:
+    return next((kind for start, kind in _READ_TYPES.items() if parquet_type.startswith(start)), parquet_type)
 
 
 def _name_parts(pattern: str) -> tuple[str, str]:

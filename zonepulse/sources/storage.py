@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -45,20 +46,17 @@ class Storage:
                     return found
         return None
 
-    def parquet_time_unit(self, path: str, column: str) -> str | None:
-        """``MILLIS``, ``MICROS`` or ``NANOS`` if a Parquet dataset declares the column a timestamp."""
+    def parquet_types(self, path: str) -> dict[str, str]:
+        """The flat columns in a Parquet footer, each with its logical type or else its physical one."""
         parquet = self._jvm.org.apache.parquet.hadoop
         file = parquet.util.HadoopInputFile.fromPath(self._path(self.first_data_file(path)), self._settings)
-        reader = parquet.ParquetFileReader.open(file)
-        try:
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
             fields = reader.getFileMetaData().getSchema().getFields()
-        finally:
-            reader.close()
-        for field in fields:
-            if field.getName().lower() == column:
-                annotation = field.getLogicalTypeAnnotation()
-                return annotation.getUnit().name() if str(annotation).startswith("TIMESTAMP") else None
-        return None
+        return {
+            field.getName(): str(field.getLogicalTypeAnnotation() or field.getPrimitiveTypeName())
+            for field in fields
+            if field.isPrimitive()
+        }
 
     def move(self, source: str, target: str) -> None:
         """Rename in one step, to a name that must still be free."""
@@ -68,20 +66,14 @@ class Storage:
             raise FileExistsError(f"Could not move {source} to {target}")
 
     def read_json(self, path: str) -> Any:
-        stream = self._files.open(self._path(path))
-        try:
+        with closing(self._files.open(self._path(path))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def publish_json(self, path: str, content: Any) -> None:
         """Create a file that readers see either complete or not at all."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._path(draft), False)
-        try:
+        with closing(self._files.create(self._path(draft), False)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
-        finally:
-            stream.close()
         self.move(draft, path)
 
 

@@ -80,7 +80,11 @@ class Table:
     def partition_label(self) -> Column:
         if self._partition is None:
             return F.lit(_NO_PART)
-        return F.when(self._partition != "", self._partition).otherwise(_NO_PART)
+        return F.coalesce(F.nullif(self._partition, F.lit("")), F.lit(_NO_PART))
+
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled by partition, with small partitions sharing a task and large ones split."""
+        return self._labelled(rows, grouped=True).drop(_PART)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
@@ -91,7 +95,9 @@ class Table:
         self._commit(rows.schema, self._write(rows), notes, fresh=True)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = (), notes: Notes | None = None) -> list[str]:
+    def replace_partitions(
+        self, rows: DataFrame, emptied: Collection[str] = (), notes: Notes | None = None
+    ) -> list[str]:
         """Replace the partitions that ``rows`` belong to, and return their names.
 
         Partitions named in ``emptied`` lose their old rows even if they get no new ones.
@@ -109,19 +115,27 @@ class Table:
         current = {folder.split("/")[1] for paths in folders.values() for folder in paths}
         return [path for path in self._storage.matches(f"{self.path}/data/*") if path.rpartition("/")[2] not in current]
 
+    def _labelled(self, rows: DataFrame, grouped: bool) -> DataFrame:
+        labelled = rows.withColumn(_PART, self.partition_label())
+        return labelled.hint("rebalance", _PART) if grouped else labelled
+
     def _write(self, rows: DataFrame) -> Folders:
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if self._partition is None:
             rows.write.parquet(target)
             return {_NO_PART: [folder]}
-        labelled = rows.withColumn(_PART, self.partition_label())
-        (labelled.hint("rebalance", _PART) if self._compact else labelled).write.parquet(target, partitionBy=_PART)
+        self._labelled(rows, self._compact).write.parquet(target, partitionBy=_PART)
         names = [path.rpartition("/")[2] for path in self._storage.matches(f"{target}/{_PART}=*")]
         return {unquote(name.partition("=")[2]): [f"{folder}/{name}"] for name in names}
 
     def _commit(
-        self, schema: StructType, written: Folders, notes: Notes | None, dropped: Collection[str] = (), fresh: bool = False
+        self,
+        schema: StructType,
+        written: Folders,
+        notes: Notes | None,
+        dropped: Collection[str] = (),
+        fresh: bool = False,
     ) -> None:
         with self._commit_lock:
             latest = self._commits.latest()

@@ -11,39 +11,34 @@ from zonepulse.runtime import cached
 from zonepulse.sources.table import Notes, Table
 
 
-def _rewrite(
-    table: Table, changes: DataFrame, apply: Callable[[DataFrame], DataFrame], notes: Notes | None
+def upsert(
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+    notes: Notes | None = None,
 ) -> None:
+    """Insert rows with new keys and update the others. The keys must decide a row's partition.
+
+    A change replaces the stored row, which is repeatable. Or else ``combine`` reduces the stored rows
+    and their changes to one row per key. If that is not repeatable, name the delivery in ``notes``,
+    which are committed with the rows, and skip deliveries that the table's notes already name.
+
+    Stored rows without a change only pass an anti-join, a broadcast one while the changes are few.
+    """
     if not table.exists():
         table.replace(changes, notes)
         return
     with cached(changes):
         touched = table.partitions_of(changes)
-        if touched or notes:
-            table.replace_partitions(apply(table.read(touched)), notes=notes)
-
-
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
-    """Insert the rows, replacing stored ones with the same keys. Doing it twice changes nothing.
-
-    The keys must decide a row's partition; null matches null.
-    """
-
-    def replace_matches(stored: DataFrame) -> DataFrame:
-        return join_null_safe(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
-
-    _rewrite(table, changes, replace_matches, notes)
-
-
-def accumulate(
-    table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None
-) -> None:
-    """Fold the rows into the stored ones; ``combine`` reduces their union to one row per key.
-
-    Adding is not repeatable, so name the delivery in ``notes``, which are committed with the rows,
-    and skip deliveries that the table's notes already name.
-    """
-    _rewrite(table, changes, lambda stored: combine(stored.unionByName(changes)), notes)
+        if not touched and not notes:
+            return
+        stored, changed_keys = table.read(touched), changes.select(*keys)
+        updated = changes
+        if combine:
+            updated = combine(join_null_safe(stored, changed_keys, keys, "left_semi").unionByName(changes))
+        unchanged = join_null_safe(stored, changed_keys, keys, "left_anti")
+        table.replace_partitions(unchanged.unionByName(updated), notes=notes)
 
 
 def pending_changes(table: Table, fresh: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:

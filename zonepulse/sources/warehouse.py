@@ -48,7 +48,7 @@ class Warehouse:
 
     trip_month_totals = _table("merged/trip_month_totals", by="source_month", label=F.col)
     merged_trips_hourly = _table("merged/trips_hourly", by="pickup_hour")
-    current_requests = _table("merged/requests", by="unique_key", label=request_bucket)
+    current_requests = _table("merged/requests", by="unique_key", label=request_bucket, compact=False)
     merged_pages = _table("merged/pages", by="merge_no", label=F.col)
 
     gold = _table("gold/gold_hourly_features", by="hour")

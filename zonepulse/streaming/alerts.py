@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonepulse.models.boosting import STANDARD_BOOSTING, Boosting, Model, fit
+from zonepulse.models.boosting import Boosting, Model, fit
 from zonepulse.models.features import TRIPS, is_complete, main_inputs
 from zonepulse.operators.scoring import RateLimits, with_last_value_forecast, with_scores
 from zonepulse.runtime import cached
@@ -21,6 +21,11 @@ from zonepulse.streaming.marts import running_totals, updated_mart
 
 LIVE_TRIPS = replace(TRIPS, name="live_trips")
 
+# A refit holds up the alerts of its batch, so the live model takes fewer, larger steps.
+LIVE_BOOSTING = Boosting(trees=15, depth=5, learning_rate=0.4)
+
+_ALERT_COLUMNS = ("zone_id", "borough", "zone_name", "hour", "previous_cluster", "zone_cluster")
+_EVIDENCE_COLUMNS = ("pred_trips", "demand_score", "filled_rate")
 _ANNOUNCED = struct_of(batch_id=INTEGER, zone_id=INTEGER, zone_cluster=TEXT)
 
 
@@ -31,7 +36,7 @@ def raise_label_alerts(
     warehouse: Warehouse,
     window: DateWindow = MART_WINDOW,
     refit_growth: float = 1.5,
-    boosting: Boosting = STANDARD_BOOSTING,
+    boosting: Boosting = LIVE_BOOSTING,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append to ``live_alerts`` each zone whose label differs from the last one announced for it.
@@ -53,14 +58,15 @@ def raise_label_alerts(
             changes = _label_changes(with_scores(predicted, limits), alerts.read(or_empty=_ANNOUNCED))
             rows = changes.select(
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
-                *("zone_id", "borough", "zone_name", "hour", "previous_cluster", "zone_cluster"),
-                *("pred_trips", "demand_score", "filled_rate"),
+                *_ALERT_COLUMNS,
+                *_EVIDENCE_COLUMNS,
                 F.lit(limits.risk_threshold).cast("double").alias("risk_threshold"),
                 F.lit(model.train_rows).cast("bigint").alias("model_train_rows"),
             )
             append_once(alerts, rows, batch_id)
 
-    return start("label_alerts", running_totals(trips, complaints, window), announce, warehouse, interval, mode="update")
+    totals = running_totals(trips, complaints, window)
+    return start("label_alerts", totals, announce, warehouse, interval, mode="update")
 
 
 def _current_model(inputs: DataFrame, warehouse: Warehouse, refit_growth: float, boosting: Boosting) -> Model:

@@ -13,7 +13,9 @@ from zonepulse.sources.table import Notes, Table
 from zonepulse.sources.warehouse import Warehouse
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that appear anywhere below ``folder``, as a stream."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:

@@ -16,7 +16,7 @@ from zonepulse.operators.relational import join_null_safe
 from zonepulse.runtime import cached, concurrently
 from zonepulse.settings import COMPLAINT_KEYWORDS
 from zonepulse.sources.table import Table
-from zonepulse.sources.upserts import accumulate
+from zonepulse.sources.upserts import upsert
 from zonepulse.sources.warehouse import Warehouse
 from zonepulse.streaming.batches import append_once, batch_note, has_batch, start
 
@@ -41,7 +41,7 @@ def keep_page_counts(
             with cached(matched.fillna(1, ["complaints"])) as requests:
                 # The counts come first, so that a repeated batch never finds its own keys among the known.
                 if not has_batch(counts, batch_id):
-                    accumulate(counts, _add_counts(requests), _add_counts, batch_note(batch_id))
+                    upsert(counts, _add_counts(requests), _COUNT_KEYS, _add_counts, batch_note(batch_id))
                 append_once(seen, requests.where(F.col("complaints") == 1).select(*_REQUEST_KEYS), batch_id)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonepulse.functions.clock import hour_number, hour_start, in_window
+from zonepulse.functions.clock import in_window
 from zonepulse.models.boosting import with_predictions
 from zonepulse.models.features import main_inputs
 from zonepulse.operators.complaints import dated_complaints, unreadable_complaints
 from zonepulse.operators.marts import COUNT_COLUMNS, MART_COLUMNS, MART_KEYS, modelling_mart, with_weather
-from zonepulse.operators.relational import union_batches
+from zonepulse.operators.relational import aggregate_by_hour, union_batches
 from zonepulse.operators.trips import (
     HOURLY_KEYS,
     PICKUP_TIME,
@@ -38,29 +38,23 @@ from zonepulse.sources.upserts import pending_changes, upsert
 from zonepulse.sources.warehouse import Warehouse
 from zonepulse.streaming.batches import append_once, start
 
-_TOTAL_KEYS = ("is_trip", "hour", "zone_id", "borough")
+_TOTAL_KEYS = ("hour", "is_trip", "zone_id", "borough")
 
 
 def running_totals(trips: DataFrame, complaints: DataFrame, window: DateWindow) -> DataFrame:
     """One aggregate over both streams: trip measures per hour and zone, complaints per hour and borough."""
     pickups = valid_trips(trips).select(
         F.lit(True).alias("is_trip"),
-        F.col(PICKUP_TIME).alias("time"),
+        F.col(PICKUP_TIME).alias("hour"),
         F.col("pulocationid").alias("zone_id"),
         "trip_distance",
         "total_amount",
     )
     reports = dated_complaints(complaints).select(
-        F.lit(False).alias("is_trip"), F.col("created_at").alias("time"), "borough"
-    )
-    return (
-        union_batches(pickups, reports)
-        .where(in_window("time", window))
-        .withColumn("hour", hour_number("time"))
-        .groupBy(*_TOTAL_KEYS)
-        .agg(*trip_measures())
-        .withColumn("hour", hour_start("hour"))
+        F.lit(False).alias("is_trip"), F.col("created_at").alias("hour"), "borough"
     )
+    events = union_batches(pickups, reports).where(in_window("hour", window))
+    return aggregate_by_hour(events, "hour", _TOTAL_KEYS[1:], trip_measures())
 
 
 def updated_mart(totals: Table, changed: DataFrame, zones: DataFrame, window: DateWindow) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonepulse.functions.clock import hour_number, hour_start, month_label
+from zonepulse.functions.clock import month_label
 from zonepulse.functions.measures import per_100_trips
 from zonepulse.operators.complaints import dated_complaints
-from zonepulse.operators.relational import join_null_safe
+from zonepulse.operators.relational import aggregate_by_hour, join_null_safe
 from zonepulse.operators.trips import HOURLY_KEYS, PICKUP_TIME, trips_hourly, valid_trips, with_borough
 from zonepulse.runtime import cached
 from zonepulse.sources.upserts import upsert
@@ -34,15 +34,16 @@ def keep_borough_rate(
     The two streams are counted together and not joined, so neither waits for the other and no raw
     row is held in state.
     """
-    pickups = with_borough(valid_trips(trips), zones, "pulocationid", "borough").select(PICKUP_TIME, "borough", F.lit(True))
-    reports = dated_complaints(complaints).select("created_at", "borough", F.lit(False))
-    rates = (
-        pickups.union(reports)
-        .toDF("time", "borough", "is_trip")
-        .where(F.isnotnull("time") & F.isnotnull("borough"))
-        .groupBy(hour_number("time").alias("hour"), F.upper("borough").alias("borough"))
-        .agg(F.count_if("is_trip").alias("trips"), F.count_if(~F.col("is_trip")).alias("complaints"))
-        .withColumns({"hour": hour_start("hour"), "complaints_per_100_trips": per_100_trips("complaints", "trips")})
+    pickups = with_borough(valid_trips(trips), zones, "pulocationid", "borough")
+    events = (
+        pickups.select(PICKUP_TIME, F.upper("borough"), F.lit(True))
+        .union(dated_complaints(complaints).select("created_at", F.upper("borough"), F.lit(False)))
+        .toDF("hour", "borough", "is_trip")
+        .where(F.isnotnull("hour") & F.isnotnull("borough"))
+    )
+    counts = [F.count_if("is_trip").alias("trips"), F.count_if(~F.col("is_trip")).alias("complaints")]
+    rates = aggregate_by_hour(events, "hour", ["borough"], counts).withColumn(
+        "complaints_per_100_trips", per_100_trips("complaints", "trips")
     )
 
     def store(changed: DataFrame, _batch_id: int) -> None:
@@ -56,14 +57,16 @@ def monitor_late_trips(trips: DataFrame, warehouse: Warehouse, interval: str | N
     seen = warehouse.live_zone_hours_seen
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        with cached(trips_hourly(batch.where(F.isnotnull(PICKUP_TIME)), "source_month")) as arrived:
+        with cached(trips_hourly(batch, "source_month")) as arrived:
             zone_hours = arrived.select(*HOURLY_KEYS, "source_month")
             history = seen.read(seen.partitions_of(arrived), or_empty=zone_hours.schema)
             # The report comes first, so that a repeated batch never finds itself in the history.
             append_once(warehouse.live_late_trips, _revisions(arrived, history), batch_id)
             append_once(seen, zone_hours, batch_id)
 
-    return start("late_trips", trips, report, warehouse, interval)
+    # Columns are pruned here, as nothing inside a batch can be pushed down to its files.
+    timed = trips.select(PICKUP_TIME, "pulocationid", "trip_distance", "total_amount", "source_month")
+    return start("late_trips", timed.where(F.isnotnull(PICKUP_TIME)), report, warehouse, interval)
 
 
 def late_trip_report(warehouse: Warehouse) -> DataFrame:
@@ -79,7 +82,8 @@ def _revisions(arrived: DataFrame, history: DataFrame) -> DataFrame:
     known_from = F.coalesce("known_from", F.array())
     is_first_in_file = ~F.array_contains(known_from, source_month)
     was_published = F.exists(known_from, lambda month: month < source_month)
-    timing = F.when(pickup_month < source_month, "late").when(pickup_month == source_month, "on_time").otherwise("future")
+    is_late, is_future = pickup_month < source_month, pickup_month > source_month
+    timing = F.when(is_late, "late").when(is_future, "future").otherwise("on_time")
     return (
         join_null_safe(arrived, known, HOURLY_KEYS, "left")
         .groupBy(source_month, pickup_month.alias("pickup_month"), timing.alias("timing"))

@@ -12,7 +12,7 @@ from zonepulse.functions.columns import any_of
 from zonepulse.operators.payloads import check_payloads, is_accepted, payload_readings
 from zonepulse.operators.weather import WEATHER_MEASURES, named_readings
 from zonepulse.runtime import cached, concurrently
-from zonepulse.sources.upserts import accumulate
+from zonepulse.sources.upserts import upsert
 from zonepulse.sources.warehouse import Warehouse
 from zonepulse.streaming.batches import append_once, start
 
@@ -29,12 +29,11 @@ def keep_latest_weather(payloads: DataFrame, warehouse: Warehouse, interval: str
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as checked:
-            has_measure = any_of(F.isnotnull(name) for name in WEATHER_MEASURES)
-            readings = named_readings(payload_readings(checked), *_RECENCY).where(F.isnotnull("weather_hour") & has_measure)
             rejected = checked.where(~is_accepted()).select(*payloads.columns, "status")
+            quarantine = partial(append_once, warehouse.live_rejected_payloads, rejected, batch_id)
             # Keeping the newest is repeatable, so a batch that is delivered again needs no guard.
-            store = partial(accumulate, warehouse.live_weather, _newest(readings), _newest)
-            concurrently(warehouse.spark, [store, partial(append_once, warehouse.live_rejected_payloads, rejected, batch_id)])
+            store = partial(upsert, warehouse.live_weather, _newest(_measured(checked)), ["weather_hour"], _newest)
+            concurrently(warehouse.spark, [store, quarantine])
 
     checked_payloads = check_payloads(payloads).withColumn("body", F.when(~is_accepted(), F.col("body")))
     return start("latest_weather", checked_payloads, apply_batch, warehouse, interval)
@@ -45,6 +44,11 @@ def latest_weather(warehouse: Warehouse) -> DataFrame:
     return warehouse.live_weather.read().select("weather_hour", *_VALUES, "payload_id", "fetched_at")
 
 
+def _measured(checked: DataFrame) -> DataFrame:
+    has_measure = any_of(F.isnotnull(name) for name in WEATHER_MEASURES)
+    return named_readings(payload_readings(checked), *_RECENCY).where(F.isnotnull("weather_hour") & has_measure)
+
+
 def _newest(readings: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct(*_VALUES, *_RECENCY), F.struct(*_RECENCY))
     return readings.groupBy("weather_hour").agg(newest.alias("newest")).select("weather_hour", "newest.*")
