@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyarrow import compute
 from pyspark.sql import DataFrame
 
-FEEDS = ("taxi_trips", "complaints", "complaint_pages", "weather_payloads", "weather_readings", "zone_lookup")
+from zonepulse.sources.schemas import FEED_SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in an in-process DuckDB that has one view per feed."""
     with duckdb.connect() as connection:
-        for feed in FEEDS:
+        for feed in FEED_SCHEMAS:
             path = Path(data_dir, f"{feed}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed)

@@ -20,15 +20,6 @@ from pyspark.sql.types import StructType
 from zonepulse.sources import schemas
 from zonepulse.sources.table import Table
 
-FEED_SCHEMAS = {
-    "taxi_trips": schemas.TRIPS,
-    "complaints": schemas.COMPLAINTS,
-    "complaint_pages": schemas.COMPLAINT_PAGES,
-    "weather_payloads": schemas.WEATHER_PAYLOADS,
-    "weather_readings": schemas.WEATHER_READINGS,
-    "zone_lookup": schemas.ZONE_LOOKUP,
-}
-
 
 def at(text: str | None) -> datetime | None:
     return datetime.fromisoformat(text) if text else None
@@ -101,15 +92,17 @@ def values(rows: DataFrame, *columns: str) -> list:
 def write_feeds(folder: Path, **rows) -> str:
     """A data folder with all six feeds; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for feed, schema in FEED_SCHEMAS.items():
+    for feed, schema in schemas.FEED_SCHEMAS.items():
         parquet.write_table(arrow_table(rows.get(feed, []), schema), folder / f"{feed}.parquet")
     return str(folder)
 
 
-def deliver(inbox: Path, feed: str, rows) -> None:
+def deliver(inbox: Path, feed: str, rows) -> Path:
     """Put one more file into the feed's folder of arrivals."""
     (inbox / feed).mkdir(parents=True, exist_ok=True)
-    parquet.write_table(arrow_table(rows, FEED_SCHEMAS[feed]), inbox / feed / f"{uuid.uuid4().hex}.parquet")
+    file = inbox / feed / f"{uuid.uuid4().hex}.parquet"
+    parquet.write_table(arrow_table(rows, schemas.FEED_SCHEMAS[feed]), file)
+    return file
 
 
 @contextmanager

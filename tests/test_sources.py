@@ -65,6 +65,14 @@ def test_an_upsert_matches_null_keys_and_rewrites_only_touched_partitions(spark,
     assert table.read(["b"]).inputFiles() == untouched
 
 
+def test_compacting_keeps_rows_and_notes(spark, table):
+    for number in range(3):
+        table.append(frame(spark, [("a", number, 1)], SCHEMA), {"batch_id": number})
+    table.compact()
+    assert (values(table.read(), "id"), table.notes()) == ([0, 1, 2], {"batch_id": 2})
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_a_journal_refuses_a_second_successor_of_one_entry(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.add({"by": "first"}, after=None)
@@ -98,6 +106,15 @@ def test_csv_reads_back_exactly_in_spark_and_elsewhere(spark, tmp_path):
     assert [plain[no] for no in range(len(names))] == names
 
 
+def test_an_export_refuses_a_path_that_holds_something_else(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            export_csv(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_the_zone_file_is_read_by_column_name(spark, tmp_path):
     file = tmp_path / "taxi_zone_lookup.csv"
     file.write_bytes(b'\xef\xbb\xbf"Zone",note,LocationID,service_zone,Borough\r\n"Pier ""9"", East",x,7,"", North\r\n')

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_feeds import odd_rows
 from tests.rows import (
-    FEED_SCHEMAS,
     at,
     complaint,
     deliver,
@@ -31,40 +33,32 @@ from zonepulse.queries.marts import GOLD_FEATURES_SQL
 from zonepulse.queries.views import Views
 from zonepulse.settings import DateWindow
 from zonepulse.streaming import alerts, complaints, marts, trips, weather
-from zonepulse.streaming.batches import read_arrivals, wait_for
+from zonepulse.streaming.batches import Arrivals, wait_for
 
 ZONES = [(1, "North", "Docks", "Core"), (2, "North", "Park", "Core"), (3, "South", "Hill", "Outer")]
 ZONE_SCHEMA = "zone_id bigint, borough string, zone_name string, service_zone string"
 
 
-class Inbox:
-    """Watched folders, one per feed."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder = spark, folder
-
+class Inbox(Arrivals):
     def put(self, **rows):
-        for feed, feed_rows in rows.items():
-            deliver(self.folder, feed, feed_rows)
-
-    def stream(self, feed, **options):
-        return read_arrivals(self.spark, str(self.folder / feed), FEED_SCHEMAS[feed], **options)
+        return [deliver(Path(self.folder), feed, feed_rows) for feed, feed_rows in rows.items()]
 
 
 @pytest.fixture
 def inbox(spark, tmp_path):
-    return Inbox(spark, tmp_path / "inbox")
+    return Inbox(spark, str(tmp_path / "inbox"))
 
 
-def test_hourly_trips_count_every_row_once(inbox, warehouse, odd_dir):
+def test_hourly_trips_count_every_row_once_however_old_its_file(inbox, warehouse, odd_dir):
     def run():
-        wait_for(trips.keep_trips_hourly(inbox.stream("taxi_trips", files_per_batch=1), warehouse))
+        wait_for(trips.keep_trips_hourly(replace(inbox, files_per_batch=1).trips(), warehouse))
 
     rows = odd_rows()["taxi_trips"]
     inbox.put(taxi_trips=rows[0::3])
     run()
     inbox.put(taxi_trips=rows[1::3])
-    inbox.put(taxi_trips=rows[2::3])
+    (moved_in,) = inbox.put(taxi_trips=rows[2::3])
+    os.utime(moved_in, (86_400, 86_400))
     with stop_before_commit(warehouse.live_trips_hourly):
         run()
     run()
@@ -74,7 +68,7 @@ def test_hourly_trips_count_every_row_once(inbox, warehouse, odd_dir):
 def test_the_borough_rate_follows_whichever_stream_moves(spark, inbox, warehouse):
     def run():
         zones = frame(spark, ZONES, ZONE_SCHEMA)
-        wait_for(trips.keep_borough_rate(inbox.stream("taxi_trips"), inbox.stream("complaints"), zones, warehouse))
+        wait_for(trips.keep_borough_rate(inbox.trips(), inbox.complaints(), zones, warehouse))
         return values(warehouse.live_borough_rate.read())
 
     hour = at("2023-10-06 20:00")
@@ -86,7 +80,7 @@ def test_the_borough_rate_follows_whichever_stream_moves(spark, inbox, warehouse
 
 def test_late_trips_are_reported_once_also_for_a_file_in_two_parts(inbox, warehouse):
     def run():
-        wait_for(trips.monitor_late_trips(inbox.stream("taxi_trips"), warehouse))
+        wait_for(trips.monitor_late_trips(inbox.trips(), warehouse))
 
     inbox.put(taxi_trips=[trip("2023-10-06 20:00", None), trip("2023-11-02 08:00", month="2023-10")])
     run()
@@ -107,7 +101,7 @@ def test_late_trips_are_reported_once_also_for_a_file_in_two_parts(inbox, wareho
 
 def test_retried_pages_raise_only_the_deliveries(inbox, warehouse):
     def run():
-        wait_for(complaints.keep_page_counts(inbox.stream("complaint_pages"), warehouse))
+        wait_for(complaints.keep_page_counts(inbox.complaint_pages(), warehouse))
 
     records = [record("1", "2023-10-06T20:10"), record("1", "2023-10-06T20:50", borough="north")]
     records += [record("1", "2023-10-06T20:10", borough=None), record(None, "2023-10-06T20:10")]
@@ -127,7 +121,7 @@ def test_a_late_complaint_joins_two_bursts_across_a_month_end(inbox, warehouse):
         inbox.put(complaints=[complaint(key, time, latitude="33.2", longitude="-41.6") for key, time in rows])
 
     def run():
-        wait_for(complaints.keep_bursts(inbox.stream("complaints"), warehouse))
+        wait_for(complaints.keep_bursts(inbox.complaints(), warehouse))
         return values(warehouse.live_bursts.read(), "burst_start", "burst_end", "requests")
 
     old, first, last = (at("2023-09-01"), at("2023-09-01"), 3), at("2023-10-31 22:00"), at("2023-11-01 01:30")
@@ -144,7 +138,7 @@ def test_a_late_complaint_joins_two_bursts_across_a_month_end(inbox, warehouse):
 
 def test_an_older_weather_fetch_overwrites_nothing(inbox, warehouse):
     def run():
-        wait_for(weather.keep_latest_weather(inbox.stream("weather_payloads"), warehouse))
+        wait_for(weather.keep_latest_weather(inbox.weather_payloads(), warehouse))
 
     times = ["2023-10-06T20:00", "2023-10-06T20:00", "2023-10-06T21:00"]
     fresh = weather_body(times, temperature_2m=[1.0, 2.0, None], precipitation=[0, 0, None], snowfall=[0, 0, None])
@@ -162,7 +156,7 @@ def test_the_live_mart_equals_a_rebuild_after_each_batch(spark, inbox, warehouse
     views, rows = Views(spark, odd_dir), odd_rows()
 
     def run():
-        streams = inbox.stream("taxi_trips"), inbox.stream("complaints")
+        streams = inbox.trips(), inbox.complaints()
         wait_for(marts.keep_gold(*streams, views.zones(), views.hourly_weather(), warehouse))
 
     first = {"taxi_trips": rows["taxi_trips"][:300], "complaints": rows["complaints"][:200]}
@@ -186,7 +180,7 @@ def test_live_predictions_end_as_those_for_the_finished_mart(spark, inbox, wareh
     predictions.train_models(MAIN_SPECS, views.main_examples(), warehouse, Boosting(trees=3))
     for half in range(2):
         inbox.put(taxi_trips=odd_rows()["taxi_trips"][half::2])
-        arriving = inbox.stream("taxi_trips")
+        arriving = inbox.trips()
         wait_for(marts.keep_predictions(arriving, views.borough_complaints(), views.zones(), warehouse, window))
     expected = predictions.score_with_saved_models(views.modelling_mart(window), warehouse)
     assert_same_rows(warehouse.live_predictions.read().select(*expected.columns), expected)
@@ -194,7 +188,7 @@ def test_live_predictions_end_as_those_for_the_finished_mart(spark, inbox, wareh
 
 def test_only_changed_labels_are_announced(spark, inbox, warehouse):
     def run():
-        streams, zones = (inbox.stream("taxi_trips"), inbox.stream("complaints")), frame(spark, ZONES, ZONE_SCHEMA)
+        streams, zones = (inbox.trips(), inbox.complaints()), frame(spark, ZONES, ZONE_SCHEMA)
         wait_for(alerts.raise_label_alerts(*streams, zones, warehouse, boosting=Boosting(trees=1)))
 
     days = ["2023-10-05", "2023-10-06", "2023-10-07"]

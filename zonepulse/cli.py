@@ -5,11 +5,10 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from zonepulse.models.boosting import STANDARD_BOOSTING, Boosting
 from zonepulse.operators.quality import BASIC_RULES, MAIN_RULES, Rules
@@ -18,15 +17,14 @@ from zonepulse.plans import chain, ingest, marts, predictions, quality, requests
 from zonepulse.queries.catalog import named_queries
 from zonepulse.queries.views import Views
 from zonepulse.runtime import open_session
-from zonepulse.settings import MART_WINDOW, DateWindow
-from zonepulse.sources import schemas
+from zonepulse.settings import HOLIDAYS, MART_WINDOW, DateWindow
 from zonepulse.sources.csv_files import export_csv
 from zonepulse.sources.feeds import Feeds
 from zonepulse.sources.raw_files import RawFiles
 from zonepulse.sources.storage import MissingInputError
 from zonepulse.sources.warehouse import Warehouse
 from zonepulse.streaming.alerts import raise_label_alerts
-from zonepulse.streaming.batches import read_arrivals, wait_for
+from zonepulse.streaming.batches import Arrivals, wait_for
 from zonepulse.streaming.complaints import keep_bursts, keep_page_counts
 from zonepulse.streaming.marts import keep_gold, keep_predictions
 from zonepulse.streaming.trips import keep_borough_rate, keep_trips_hourly, monitor_late_trips
@@ -118,7 +116,7 @@ def publish(_args: Namespace, warehouse: Warehouse) -> None:
 
 def train(args: Namespace, warehouse: Warehouse) -> None:
     """Train both models on the main mart, and export every zone-hour with predictions and scores."""
-    predictions.train_and_score(warehouse, Boosting(trees=args.trees))
+    predictions.train_and_score(warehouse, Boosting(trees=args.trees), _holidays(args))
 
 
 def train_basic(args: Namespace, warehouse: Warehouse) -> None:
@@ -129,40 +127,35 @@ def train_basic(args: Namespace, warehouse: Warehouse) -> None:
 def score(args: Namespace, warehouse: Warehouse) -> None:
     """Predict the zone-hours of a window with the saved models."""
     mart = Views(warehouse.spark, args.data).modelling_mart(DateWindow(*args.window))
-    predictions.score_with_saved_models(mart, warehouse)
+    predictions.score_with_saved_models(mart, warehouse, _holidays(args))
 
 
 def run(args: Namespace, warehouse: Warehouse) -> None:
     """Run or resume the whole chain, from fetched feeds to the scored export."""
     feeds, window = Feeds(warehouse.spark, args.data), DateWindow(*args.window)
-    chain.ScheduledRun(feeds, warehouse, args.run_id, window, boosting=Boosting(trees=args.trees)).run(args.through)
+    options = {"boosting": Boosting(trees=args.trees), "holidays": _holidays(args)}
+    chain.ScheduledRun(feeds, warehouse, args.run_id, window, **options).run(args.through)
 
 
 def stream(args: Namespace, warehouse: Warehouse) -> None:
     """Keep a live table current from the files that arrive in an inbox."""
     views, window = Views(warehouse.spark, args.data), DateWindow(*args.window)
     options = {"warehouse": warehouse, "interval": args.interval}
-
-    def arriving(feed: str, schema: StructType) -> Callable[[], DataFrame]:
-        return lambda: read_arrivals(warehouse.spark, f"{args.inbox}/{feed}", schema, args.files_per_batch)
-
-    trips, complaints = arriving("taxi_trips", schemas.TRIPS), arriving("complaints", schemas.COMPLAINTS)
-    pages = arriving("complaint_pages", schemas.COMPLAINT_PAGES)
-    payloads = arriving("weather_payloads", schemas.WEATHER_PAYLOADS)
+    model_options = {**options, "window": window, "holidays": _holidays(args)}
+    inbox = Arrivals(warehouse.spark, args.inbox, args.files_per_batch)
+    trips, complaints = inbox.trips, inbox.complaints
     starters = {
         "trips-hourly": lambda: keep_trips_hourly(trips(), **options),
         "borough-rate": lambda: keep_borough_rate(trips(), complaints(), views.zones(), **options),
         "late-trips": lambda: monitor_late_trips(trips(), **options),
-        "page-counts": lambda: keep_page_counts(pages(), **options),
+        "page-counts": lambda: keep_page_counts(inbox.complaint_pages(), **options),
         "bursts": lambda: keep_bursts(complaints(), **options),
-        "weather": lambda: keep_latest_weather(payloads(), **options),
+        "weather": lambda: keep_latest_weather(inbox.weather_payloads(), **options),
         "gold": lambda: keep_gold(
             trips(), complaints(), views.zones(), views.hourly_weather(), window=window, **options
         ),
-        "predictions": lambda: keep_predictions(
-            trips(), views.borough_complaints(), views.zones(), window=window, **options
-        ),
-        "alerts": lambda: raise_label_alerts(trips(), complaints(), views.zones(), window=window, **options),
+        "predictions": lambda: keep_predictions(trips(), views.borough_complaints(), views.zones(), **model_options),
+        "alerts": lambda: raise_label_alerts(trips(), complaints(), views.zones(), **model_options),
     }
     wait_for(starters[args.job]())
 
@@ -176,6 +169,11 @@ def query(args: Namespace, warehouse: Warehouse) -> None:
         rows.show(truncate=False)
 
 
+def compact(args: Namespace, warehouse: Warehouse) -> None:
+    """Rewrite a table that a stream has appended to into few files. Stop that stream first."""
+    getattr(warehouse, args.table).compact()
+
+
 def superseded(_args: Namespace, warehouse: Warehouse) -> None:
     """List the table folders that hold no current rows, for a retention job to remove."""
     for name in Warehouse.table_names():
@@ -188,6 +186,10 @@ def _inputs(args: Namespace, warehouse: Warehouse) -> marts.RawInputs:
     return chain.LandedInputs(source, warehouse) if getattr(args, "landed", False) else source
 
 
+def _holidays(args: Namespace) -> Mapping[date, str]:
+    return {date.fromisoformat(day): name for day, name in args.holiday} if args.holiday else HOLIDAYS
+
+
 _OPTIONS = {
     "--data": {"required": True, "help": "folder of the feeds"},
     "--files": {"action": "store_true", "help": "the data folder holds downloaded files and not feeds"},
@@ -203,6 +205,7 @@ _OPTIONS = {
     "--max-rows": {"type": int, "help": "land only this many of each period's earliest records"},
     "--overwrite": {"action": "store_true", "help": "load months again even if they are complete"},
     "--trees": {"type": int, "default": STANDARD_BOOSTING.trees},
+    "--holiday": {"nargs": 2, "action": "append", "metavar": ("DATE", "NAME"), "help": "repeatable"},
     "--mart": {"choices": ("basic", "main"), "default": "basic"},
     "--non-negative": {"nargs": "+", "metavar": "COLUMN"},
     "--not-null": {"nargs": "+", "metavar": "COLUMN"},
@@ -215,6 +218,7 @@ _OPTIONS = {
     "months": {"type": int, "nargs": "+", "choices": range(1, 13), "metavar": "month"},
     "month": {"help": "YYYY-MM"},
     "run_id": {"help": "name of the run; give it again to resume"},
+    "table": {"choices": Warehouse.table_names(), "metavar": "table", "help": "one of %(choices)s"},
     "job": {"choices": STREAMS},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
 }
@@ -232,12 +236,13 @@ _COMMANDS = {
     merge_requests: ("--data",),
     check: ("--mart", "--non-negative", "--not-null"),
     publish: (),
-    train: ("--trees",),
+    train: ("--trees", "--holiday"),
     train_basic: ("--trees",),
-    score: ("--data", "--window"),
-    run: ("--data", "--window", "--trees", "--through", "run_id"),
-    stream: ("--data", "--inbox", "--window", "--interval", "--files-per-batch", "job"),
+    score: ("--data", "--window", "--holiday"),
+    run: ("--data", "--window", "--trees", "--holiday", "--through", "run_id"),
+    stream: ("--data", "--inbox", "--window", "--holiday", "--interval", "--files-per-batch", "job"),
     query: ("--data", "--export", "name"),
+    compact: ("table",),
     superseded: (),
 }
 

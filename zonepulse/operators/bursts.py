@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonepulse.functions.clock import hour_number, hours
+from zonepulse.functions.clock import hour_bucket, hour_number, hour_start, hours
 from zonepulse.functions.columns import flag
 from zonepulse.functions.coordinates import are_usable
 from zonepulse.operators.complaints import dated_complaints
@@ -25,6 +25,11 @@ def sightings(complaints: DataFrame) -> DataFrame:
     return dated_complaints(complaints.where(are_usable(*ADDRESS))).select(*ADDRESS, "created_at", "unique_key")
 
 
+def hourly_keys(seen: DataFrame) -> DataFrame:
+    """Each key once per address and clock hour, which is all that counting a run needs."""
+    return seen.select(*ADDRESS, hour_bucket("created_at").alias("hour"), "unique_key").distinct()
+
+
 def hour_spans(seen: DataFrame) -> DataFrame:
     """The first and last sighting per address and clock hour, with ``requests`` not yet counted."""
     return (
@@ -54,12 +59,11 @@ def join_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def count_requests(runs: DataFrame, seen: DataFrame) -> DataFrame:
-    """Set ``requests`` to each run's distinct keys, by an equi-join on address and hour."""
-    run_hours = runs.select(*ADDRESS, *SPAN, F.explode(F.sequence(*map(hour_number, SPAN))).alias("hour"))
+def count_requests(runs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Set ``requests`` to the distinct ``hourly_keys`` of each run, by an equi-join on address and hour."""
+    each_hour = F.explode(F.transform(F.sequence(*map(hour_number, SPAN)), hour_start))
     return (
-        seen.withColumn("hour", hour_number("created_at"))
-        .join(run_hours, [*ADDRESS, "hour"])
+        keys.join(runs.select(*ADDRESS, *SPAN, each_hour.alias("hour")), [*ADDRESS, "hour"])
         .groupBy(*ADDRESS, *SPAN)
         .agg(F.count_distinct("unique_key").alias("requests"))
     )

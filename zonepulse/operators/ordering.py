@@ -44,27 +44,27 @@ def with_positions(
     )
 
 
-def quantile_position(share: float) -> Column:
-    """Where a quantile lies among its group's sorted rows, counted from 0."""
-    return exact_share(F.col("group_rows") - 1, share)
-
-
-def value_at(value: str, position: Column) -> Column:
-    """Aggregate over positioned rows: ``value`` on the row that covers a whole position."""
-    covers = (F.col("rows_before") <= position) & (position < F.col("rows_through"))
-    return F.max(F.when(covers, F.col(value)))
+def quantile_neighbours(value: str, share: float) -> Column:
+    """Aggregate over rows positioned by ``value``: the two values between which a quantile lies.
 
+    A struct of ``lower``, ``upper``, the ``fraction`` of the way between them, and ``rows_through_lower``.
+    """
+    position = _quantile_position(share)
+    first, last = F.col("rows_before"), F.col("rows_through") - 1
+    is_lower, is_upper = F.floor(position).between(first, last), F.ceil(position).between(first, last)
+    return F.struct(
+        F.max(F.when(is_lower, F.col(value))).alias("lower"),
+        F.max(F.when(is_upper, F.col(value))).alias("upper"),
+        F.max(F.when(is_lower, (position % 1).cast("double"))).alias("fraction"),
+        F.max(F.when(is_lower, F.col("rows_through"))).alias("rows_through_lower"),
+    )
 
-def positioned_quantile(value: str, share: float, cap: Column | None = None) -> Column:
-    """Aggregate over rows positioned by ``value``: its linearly interpolated quantile.
 
-    With ``cap`` it is the quantile of the values after lowering them to the cap.
-    """
-    position = quantile_position(share)
-    lower, upper = value_at(value, F.floor(position)), value_at(value, F.ceil(position))
+def interpolate(neighbours: str, cap: Column | None = None) -> Column:
+    """The quantile between its neighbours; with ``cap``, that of the values after lowering them to the cap."""
+    lower, upper, fraction = (F.col(neighbours)[name] for name in ("lower", "upper", "fraction"))
     if cap is not None:
         lower, upper = cap_at(lower, cap), cap_at(upper, cap)
-    fraction = F.max((position - F.floor(position)).cast("double"))
     return F.when(lower == upper, lower).otherwise(lower + fraction * (upper - lower))
 
 
@@ -84,7 +84,7 @@ def exact_quantiles(
     # A group without values has only its null band, which stays to carry the totals.
     is_needed = (F.col("group_rows") == 0) | any_of(
         (F.col("_offset") <= F.ceil(position)) & (F.floor(position) < F.col("_offset") + F.col("_size"))
-        for position in map(quantile_position, quantiles.values())
+        for position in map(_quantile_position, quantiles.values())
     )
     bands = materialize(
         _with_offsets(sizes, groups, "_band")
@@ -100,11 +100,17 @@ def exact_quantiles(
         .groupBy(*groups)
         .agg(
             *(F.max(name).alias(name) for name in totals),
-            *(positioned_quantile(value, share).alias(name) for name, share in quantiles.items()),
+            *(quantile_neighbours(value, share).alias(name) for name, share in quantiles.items()),
         )
+        .withColumns({name: interpolate(name) for name in quantiles})
     )
 
 
+def _quantile_position(share: float) -> Column:
+    """Where a quantile lies among its group's sorted rows, counted from 0."""
+    return exact_share(F.col("group_rows") - 1, share)
+
+
 def _with_offsets(parts: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
     """For one row per part of a group, with its ``_size``: add the rows in earlier parts and in the group."""
     in_order = Window.partitionBy(*groups).orderBy(order)

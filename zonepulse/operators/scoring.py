@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse.functions.columns import sum_where
 from zonepulse.functions.measures import cap_at, floor_at_zero, percentile_rank, zero_if_null
-from zonepulse.operators.ordering import positioned_quantile, quantile_position, value_at, with_positions
+from zonepulse.operators.ordering import interpolate, quantile_neighbours, with_positions
 
 RATE = "complaints_per_100_trips"
 PEERS = ("borough", "hour_of_day")
@@ -28,18 +27,20 @@ def rate_quantiles(
     mart: DataFrame, cap_quantile: float = CAP_QUANTILE, risk_quantile: float = RISK_QUANTILE
 ) -> DataFrame:
     """One row with the exact cap of the rate, and the median and risk threshold of the capped rate."""
-    is_rated = F.col(RATE).isNotNull()
-    rates = mart.groupBy(RATE).agg(F.count("*").alias("mart_rows"), F.count(RATE).alias("copies"))
-    cap = positioned_quantile(RATE, cap_quantile)
-    rated_rows = sum_where(is_rated, "mart_rows")
-    uncapped_rows = zero_if_null(value_at("rows_through", F.floor(quantile_position(cap_quantile))))
-    return with_positions(rates, [], [RATE], copies="copies").agg(
-        rated_rows.alias("rated_rows"),
-        sum_where(~is_rated, "mart_rows").alias("missing_rows"),
-        (rated_rows - uncapped_rows).alias("capped_rows"),
+    rates = mart.groupBy(RATE).agg(F.count(RATE).alias("rated"), F.count_if(F.isnull(RATE)).alias("missing"))
+    shares = {"cap": cap_quantile, "median_rate": 0.5, "risk_threshold": risk_quantile}
+    summary = with_positions(rates, [], [RATE], copies="rated").agg(
+        zero_if_null(F.sum("rated")).alias("rated_rows"),
+        zero_if_null(F.sum("missing")).alias("missing_rows"),
+        *(quantile_neighbours(RATE, share).alias(name) for name, share in shares.items()),
+    )
+    cap = interpolate("cap")
+    return summary.select(
+        "rated_rows",
+        "missing_rows",
+        zero_if_null(F.col("rated_rows") - F.col("cap.rows_through_lower")).alias("capped_rows"),
         cap.alias("cap"),
-        positioned_quantile(RATE, 0.5, cap).alias("median_rate"),
-        positioned_quantile(RATE, risk_quantile, cap).alias("risk_threshold"),
+        *(interpolate(name, cap).alias(name) for name in ("median_rate", "risk_threshold")),
     )
 
 

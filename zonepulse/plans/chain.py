@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import datetime, timezone
-from functools import cached_property, partial
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date, datetime, timezone
+from functools import cache, partial
 from itertools import groupby
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from zonepulse.models.boosting import STANDARD_BOOSTING, Boosting
-from zonepulse.models.features import COMPLAINTS, TRIPS, main_examples, main_inputs
+from zonepulse.models.features import COMPLAINTS, TRIPS, ModelSpec, main_examples, main_inputs
 from zonepulse.plans import ingest, marts, predictions
 from zonepulse.runtime import concurrently
-from zonepulse.settings import MART_WINDOW, DateWindow
+from zonepulse.settings import HOLIDAYS, MART_WINDOW, DateWindow
 from zonepulse.sources.feeds import Feeds
 from zonepulse.sources.storage import MissingInputError, Storage
 from zonepulse.sources.warehouse import Warehouse
@@ -60,6 +61,7 @@ class ScheduledRun:
     window: DateWindow = MART_WINDOW
     trip_months: Sequence[str] | None = None
     boosting: Boosting = STANDARD_BOOSTING
+    holidays: Mapping[date, str] = field(default_factory=HOLIDAYS.copy)
 
     def run(self, through: str = STAGES[-1]) -> list[str]:
         """Run the unfinished stages up to ``through``, and return their names.
@@ -81,21 +83,25 @@ class ScheduledRun:
 
     def _actions(self) -> dict[str, Callable[[], object]]:
         feeds, warehouse = self.feeds, self.warehouse
+        shared_examples = cache(lambda: main_examples(main_inputs(warehouse.gold.read(), self.holidays)))
+        preparing = Lock()
+
+        def train(spec: ModelSpec) -> None:
+            with preparing:
+                examples = shared_examples()
+            predictions.train_model(spec, examples, warehouse, self.boosting)
+
         return {
             "trips": self._land_trips,
             "complaints": lambda: ingest.land_complaint_pages(feeds.complaint_pages(), warehouse),
             "weather": lambda: ingest.land_weather_payloads(feeds.weather_payloads(), warehouse),
             "silver": lambda: marts.build_silver(LandedInputs(feeds, warehouse), warehouse),
             "gold": lambda: marts.build_gold(warehouse, self.window),
-            "trips_model": lambda: predictions.train_model(TRIPS, self._examples, warehouse, self.boosting),
-            "complaints_model": lambda: predictions.train_model(COMPLAINTS, self._examples, warehouse, self.boosting),
-            "scores": lambda: predictions.export_scores(warehouse, predictions.load_models(warehouse)),
+            "trips_model": partial(train, TRIPS),
+            "complaints_model": partial(train, COMPLAINTS),
+            "scores": lambda: predictions.export_scores(warehouse, predictions.load_models(warehouse), self.holidays),
         }
 
-    @cached_property
-    def _examples(self) -> DataFrame:
-        return main_examples(main_inputs(self.warehouse.gold.read()))
-
     def _land_trips(self) -> None:
         """A month that is not published yet is only reported. Any other failure fails the stage."""
         source = ingest.months_of(self.feeds.trips())

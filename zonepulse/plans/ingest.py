@@ -52,13 +52,14 @@ def land_trip_months(
     A month counts as loaded only once all its rows are committed.
     """
     requested = sorted({date(year, month, 1).isoformat()[:7] for month in months})
-    loaded_before = set() if overwrite else set(warehouse.raw_trips.partitions())
+    store = warehouse.raw_trips
+    loaded_before = set() if overwrite else set(store.partitions())
 
     def load(month: str) -> MonthOutcome:
         if month in loaded_before:
             return MonthOutcome(month, "skipped")
         try:
-            if not warehouse.raw_trips.replace_partitions(source(month).withColumn("source_month", F.lit(month))):
+            if not store.replace_partitions(source(month).withColumn("source_month", F.lit(month))):
                 raise MissingInputError(f"The source has no trips for {month}")
         except Exception as error:
             log.error("Trips of %s were not loaded: %s", month, error)

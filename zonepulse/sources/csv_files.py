@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from zonepulse.sources.storage import require_files
+from zonepulse.sources.storage import Storage, require_files
 
 # RFC 4180: quotes are doubled, backslashes and outer spaces are data. Spark's defaults differ.
 _DIALECT = {
@@ -18,9 +20,19 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# What a finished or stopped CSV write leaves in its folder.
+_EXPORTED = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
+
 
 def export_csv(rows: DataFrame, folder: str) -> None:
-    """Write one file with a header per task, replacing an earlier export. Null is an empty field."""
+    """Write one file with a header per task, replacing an earlier export. Null is an empty field.
+
+    A folder that holds anything but an export is refused, so a wrong path costs no data.
+    """
+    storage = Storage(rows.sparkSession, folder)
+    contents = [folder] if storage.is_file(folder) else storage.matches(f"{folder}/*")
+    if foreign := [path for path in contents if not _EXPORTED.fullmatch(path.rpartition("/")[2])]:
+        raise FileExistsError(f"{folder} is not an earlier export: it holds {foreign[0]}")
     rows.write.options(**_DIALECT).csv(folder, mode="overwrite")
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from zonepulse.sources import schemas
+from zonepulse.sources.schemas import FEED_SCHEMAS
 from zonepulse.sources.storage import require_files
 
 
@@ -19,23 +18,23 @@ class Feeds:
     folder: str
 
     def trips(self) -> DataFrame:
-        return self._read("taxi_trips", schemas.TRIPS)
+        return self._read("taxi_trips")
 
     def complaints(self) -> DataFrame:
-        return self._read("complaints", schemas.COMPLAINTS)
+        return self._read("complaints")
 
     def complaint_pages(self) -> DataFrame:
-        return self._read("complaint_pages", schemas.COMPLAINT_PAGES)
+        return self._read("complaint_pages")
 
     def weather_readings(self) -> DataFrame:
-        return self._read("weather_readings", schemas.WEATHER_READINGS)
+        return self._read("weather_readings")
 
     def weather_payloads(self) -> DataFrame:
-        return self._read("weather_payloads", schemas.WEATHER_PAYLOADS)
+        return self._read("weather_payloads")
 
     def zone_lookup(self) -> DataFrame:
-        return self._read("zone_lookup", schemas.ZONE_LOOKUP)
+        return self._read("zone_lookup")
 
-    def _read(self, feed: str, schema: StructType) -> DataFrame:
+    def _read(self, feed: str) -> DataFrame:
         paths = require_files(self.spark, f"{self.folder}/{feed}.parquet", feed)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(*paths)

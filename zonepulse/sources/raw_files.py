@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ class RawFiles:
     def _read_month(self, path: str) -> DataFrame:
         """The month is a literal, so a filter on it removes the other months' scans from a plan."""
         prefix, suffix = _name_parts(self.trip_files)
-        month = path.rpartition("/")[2].removeprefix(prefix).removesuffix(suffix)
+        month = unquote(path.rpartition("/")[2].removeprefix(prefix).removesuffix(suffix))
         rows = self._read([path], self._layout(path, schemas.TRIPS, schemas.CORE_TRIP_COLUMNS), schemas.TRIPS)
         return rows.withColumn("source_month", F.lit(month))
 

@@ -67,3 +67,12 @@ WEATHER_PAYLOADS = struct_of(payload_id=INTEGER, start_date=TEXT, end_date=TEXT,
 WEATHER_READINGS = struct_of(**{**WEATHER_ARRAYS, "time": TIME}, source_period=TEXT)
 
 ZONE_LOOKUP = struct_of(locationid=INTEGER, borough=TEXT, zone=TEXT, service_zone=TEXT)
+
+FEED_SCHEMAS = {
+    "taxi_trips": TRIPS,
+    "complaints": COMPLAINTS,
+    "complaint_pages": COMPLAINT_PAGES,
+    "weather_payloads": WEATHER_PAYLOADS,
+    "weather_readings": WEATHER_READINGS,
+    "zone_lookup": ZONE_LOOKUP,
+}

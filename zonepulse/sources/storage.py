@@ -27,6 +27,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._files.isFile(self._path(path))
+
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in name order."""
         return [entry.getPath().toString() for entry in self._files.globStatus(self._path(pattern)) or ()]
@@ -37,7 +40,7 @@ class Storage:
 
     def first_data_file(self, path: str) -> str | None:
         """The file at ``path``, or any file below it that is not a marker or checksum."""
-        if self._files.getFileStatus(self._path(path)).isFile():
+        if self.is_file(path):
             return path
         for entry in self._files.listStatus(self._path(path)):
             child = entry.getPath()

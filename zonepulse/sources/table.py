@@ -29,21 +29,27 @@ Folders = dict[str, list[str]]
 Notes = Mapping[str, Any]
 
 _PART = "part"
-_NO_PART = "none"
+_EMPTY_LABEL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _NOTHING = {"folders": {}, "notes": {}}
 
 
+def folder_label(folder: str) -> str:
+    """The value that Spark escaped into the name of a partition folder."""
+    label = folder.rpartition("=")[2]
+    return "" if label == _EMPTY_LABEL_FOLDER else unquote(label)
+
+
 class Table:
     """The table at ``path``.
 
     ``partition`` derives a text label from each row; partitions can be read and replaced alone.
-    With ``compact``, partitioned rows are rebalanced into well-sized files before they are written.
+    With ``rebalance``, partitioned rows are rebalanced into well-sized files before they are written.
     Turn it off for bulk data that already arrives grouped by partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None, compact: bool = True) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None, rebalance: bool = True) -> None:
         self.spark, self.path = spark, path
-        self._partition, self._compact = partition, compact
+        self._partition, self._rebalance = partition, rebalance
         self._storage = Storage(spark, path)
         self._commits = Journal(spark, f"{path}/_commits")
         self._commit_lock = threading.Lock()
@@ -78,9 +84,8 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def partition_label(self) -> Column:
-        if self._partition is None:
-            return F.lit(_NO_PART)
-        return F.coalesce(F.nullif(self._partition, F.lit("")), F.lit(_NO_PART))
+        """A row's partition; empty text for a null label and in a table without partitions."""
+        return F.lit("") if self._partition is None else F.coalesce(self._partition, F.lit(""))
 
     def grouped(self, rows: DataFrame) -> DataFrame:
         """The rows shuffled by partition, with small partitions sharing a task and large ones split."""
@@ -109,6 +114,11 @@ class Table:
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         self._commit(rows.schema, self._write(rows), notes)
 
+    def compact(self) -> None:
+        """Rewrite the same rows into few files, after many small appends."""
+        rows = self.read()
+        self.replace(rows if self._rebalance and self._partition is not None else self.grouped(rows), self.notes())
+
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or stopped writes that hold no current rows. Ask while no job is writing."""
         folders = (self._commits.latest() or _NOTHING)["folders"]
@@ -124,10 +134,10 @@ class Table:
         target = f"{self.path}/{folder}"
         if self._partition is None:
             rows.write.parquet(target)
-            return {_NO_PART: [folder]}
-        self._labelled(rows, self._compact).write.parquet(target, partitionBy=_PART)
+            return {"": [folder]}
+        self._labelled(rows, self._rebalance).write.parquet(target, partitionBy=_PART)
         names = [path.rpartition("/")[2] for path in self._storage.matches(f"{target}/{_PART}=*")]
-        return {unquote(name.partition("=")[2]): [f"{folder}/{name}"] for name in names}
+        return {folder_label(name): [f"{folder}/{name}"] for name in names}
 
     def _commit(
         self,

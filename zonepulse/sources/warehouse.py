@@ -22,17 +22,19 @@ def request_bucket(key: str) -> Column:
     return F.pmod(F.xxhash64(block), REQUEST_BUCKETS).cast("string")
 
 
-def _table(name: str, by: str | None = None, label: Callable[[str], Column] = month_label, compact: bool = True):
+def _table(
+    name: str, by: str | None = None, label: Callable[[str], Column] = month_label, rebalance: bool = True
+) -> cached_property[Table]:
     """A table of the warehouse, partitioned by the ``label`` of the column ``by``."""
-    return cached_property(lambda self: Table(self.spark, f"{self.root}/{name}", label(by) if by else None, compact))
+    return cached_property(lambda self: Table(self.spark, f"{self.root}/{name}", label(by) if by else None, rebalance))
 
 
 class Warehouse:
     """The tables, exports, models and progress records under ``root``."""
 
-    raw_trips = _table("raw/trips", by="source_month", label=F.col, compact=False)
-    raw_complaints = _table("raw/complaints", by="source_period", label=F.col, compact=False)
-    raw_weather = _table("raw/weather", by="source_period", label=F.col, compact=False)
+    raw_trips = _table("raw/trips", by="source_month", label=F.col, rebalance=False)
+    raw_complaints = _table("raw/complaints", by="source_period", label=F.col, rebalance=False)
+    raw_weather = _table("raw/weather", by="source_period", label=F.col, rebalance=False)
 
     rejected_pages = _table("quarantine/complaint_pages")
     rejected_payloads = _table("quarantine/weather_payloads")
@@ -48,13 +50,13 @@ class Warehouse:
 
     trip_month_totals = _table("merged/trip_month_totals", by="source_month", label=F.col)
     merged_trips_hourly = _table("merged/trips_hourly", by="pickup_hour")
-    current_requests = _table("merged/requests", by="unique_key", label=request_bucket, compact=False)
+    current_requests = _table("merged/requests", by="unique_key", label=request_bucket, rebalance=False)
     merged_pages = _table("merged/pages", by="merge_no", label=F.col)
 
     gold = _table("gold/gold_hourly_features", by="hour")
     gold_basic = _table("gold/gold_hourly_basic")
-    published_gold = _table("gold/published_hourly_features", by="hour", compact=False)
-    trip_details = _table("gold/trip_details", by="tpep_pickup_datetime", compact=False)
+    published_gold = _table("gold/published_hourly_features", by="hour", rebalance=False)
+    trip_details = _table("gold/trip_details", by="tpep_pickup_datetime", rebalance=False)
     predictions = _table("gold/predictions", by="hour")
 
     live_trips_hourly = _table("live/trips_hourly", by="pickup_hour")
@@ -66,7 +68,7 @@ class Warehouse:
     live_rejected_pages = _table("live/rejected_pages")
     live_late_trips = _table("live/late_trips")
     live_zone_hours_seen = _table("live/zone_hours_seen", by="pickup_hour")
-    live_sightings = _table("live/address_sightings", by="created_at")
+    live_sightings = _table("live/address_sightings", by="hour")
     live_runs = _table("live/address_runs", by="burst_end")
     live_bursts = _table("live/bursts", by="burst_end")
     live_gold_totals = _table("live/gold_totals", by="hour")

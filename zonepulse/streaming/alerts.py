@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from zonepulse.models.boosting import Boosting, Model, fit
 from zonepulse.models.features import TRIPS, is_complete, main_inputs
 from zonepulse.operators.scoring import RateLimits, with_last_value_forecast, with_scores
 from zonepulse.runtime import cached
-from zonepulse.settings import MART_WINDOW, DateWindow
+from zonepulse.settings import HOLIDAYS, MART_WINDOW, DateWindow
 from zonepulse.sources.schemas import INTEGER, TEXT, struct_of
 from zonepulse.sources.storage import MissingInputError
 from zonepulse.sources.warehouse import Warehouse
@@ -35,6 +37,7 @@ def raise_label_alerts(
     zones: DataFrame,
     warehouse: Warehouse,
     window: DateWindow = MART_WINDOW,
+    holidays: Mapping[date, str] = HOLIDAYS,
     refit_growth: float = 1.5,
     boosting: Boosting = LIVE_BOOSTING,
     interval: str | None = None,
@@ -51,7 +54,7 @@ def raise_label_alerts(
         mart = updated_mart(warehouse.live_alert_totals, changed, zones, window)
         if has_batch(alerts, batch_id):
             return
-        with cached(main_inputs(mart)) as inputs:
+        with cached(main_inputs(mart, holidays)) as inputs:
             model = _current_model(inputs, warehouse, refit_growth, boosting)
             predicted = model.predict(inputs) if model.train_rows else with_last_value_forecast(inputs)
             limits = RateLimits.of(inputs)

@@ -3,24 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from zonepulse.sources.schemas import FEED_SCHEMAS
 from zonepulse.sources.table import Notes, Table
 from zonepulse.sources.warehouse import Warehouse
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+@dataclass(frozen=True)
+class Arrivals:
+    """Streams of the Parquet files that appear anywhere below ``<folder>/<feed>``, in the declared schemas."""
+
+    spark: SparkSession
+    folder: str
+    files_per_batch: int | None = None
+
+    def trips(self) -> DataFrame:
+        return self._read("taxi_trips")
+
+    def complaints(self) -> DataFrame:
+        return self._read("complaints")
+
+    def complaint_pages(self) -> DataFrame:
+        return self._read("complaint_pages")
+
+    def weather_payloads(self) -> DataFrame:
+        return self._read("weather_payloads")
+
+    def _read(self, feed: str) -> DataFrame:
+        reader = self.spark.readStream.schema(FEED_SCHEMAS[feed]).option("recursiveFileLookup", True)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark skips a file that is a week older than the newest, such as a late one that was moved in.
+        return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{feed}")
 
 
 def start(

@@ -37,7 +37,9 @@ def keep_page_counts(
     def count_requests(batch: DataFrame, batch_id: int) -> None:
         with cached(_deliveries(batch, keywords)) as delivered:
             known = seen.read(seen.partitions_of(delivered), or_empty=delivered.drop("deliveries").schema)
-            matched = join_null_safe(delivered, known.withColumn("complaints", F.lit(0)), _REQUEST_KEYS, "left")
+            # A small batch is broadcast in this semi-join, so the known keys are scanned but not shuffled.
+            repeats = join_null_safe(known, delivered, _REQUEST_KEYS, "left_semi")
+            matched = join_null_safe(delivered, repeats.withColumn("complaints", F.lit(0)), _REQUEST_KEYS, "left")
             with cached(matched.fillna(1, ["complaints"])) as requests:
                 # The counts come first, so that a repeated batch never finds its own keys among the known.
                 if not has_batch(counts, batch_id):
@@ -80,7 +82,7 @@ def keep_bursts(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            append_once(seen, batch, batch_id)
+            append_once(seen, bursts.hourly_keys(batch), batch_id)
             spans = bursts.hour_spans(batch)
             in_reach = _months_from(runs, batch, F.col("created_at") - hours(1))
             with cached(bursts.join_spans(runs.read(in_reach, or_empty=spans.schema).unionByName(spans))) as joined:
@@ -88,7 +90,7 @@ def keep_bursts(
                 counted = bursts.count_requests(touched, seen.read(_months_from(seen, touched, F.col("burst_start"))))
                 written = runs.replace_partitions(joined.dropna(subset="requests").unionByName(counted), in_reach)
         table = warehouse.live_bursts
-        outdated = [month for month in table.partitions() if month in written or month not in runs.partitions()]
+        outdated = set(written) | (set(table.partitions()) - set(runs.partitions()))
         table.replace_partitions(runs.read(written).where(F.col("requests") >= min_requests), emptied=outdated)
 
     return start("bursts", bursts.sightings(complaints), apply_batch, warehouse, interval)
