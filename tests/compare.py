@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from zonepulse.queries.catalog import Query
+from zonepulse.runtime import concurrently
 from zonepulse.sources.schemas import FEED_SCHEMAS
 
 
@@ -23,6 +27,20 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def assert_matches_sql(spark: SparkSession, query: Query, sql: str, data_dirs: Sequence[str], empty_dir: str) -> None:
+    """Compare a query with its statement on several folders side by side. Only the empty one may give no rows."""
+
+    def compare(data_dir: str) -> None:
+        expected = run_sql(sql, data_dir)
+        try:
+            assert expected.num_rows > 0 or data_dir == empty_dir
+            assert_same_rows(query(spark, data_dir), expected)
+        except AssertionError as difference:
+            raise AssertionError(f"On {data_dir}: {difference}") from difference
+
+    concurrently(spark, [partial(compare, data_dir) for data_dir in (*data_dirs, empty_dir)])
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by the order of summing."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

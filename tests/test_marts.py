@@ -95,7 +95,7 @@ def test_a_rebuild_replaces_tables_and_export(views, warehouse):
 
 
 def test_a_missing_input_is_named_before_any_table_changes(spark, views, warehouse):
-    files = RawFiles(spark, views.folder, trip_files="taxi_*.parquet", complaint_files="complaints*.parquet")
+    files = RawFiles(spark, views.folder, "taxi_trips*.parquet", "complaints*.parquet", "weather_readings*.parquet")
     with pytest.raises(MissingInputError, match="zone lookup.*taxi_zone_lookup.csv"):
         marts.build_silver(files, warehouse)
     assert not Path(warehouse.root).exists()

@@ -208,6 +208,14 @@ def test_the_zone_forecast_beats_the_mean_and_the_last_hour(spark, medium_dir):
     assert_beats_simple_forecasts(rows["trips"], rows["pred_trips"], rows["trips_1h_ago"], learning_mean)
 
 
+def test_a_flood_of_repeated_trips_in_one_hour_does_not_spoil_the_forecast(spark, medium_dir):
+    dense = queries.dense_zone_hours(spark, medium_dir)
+    is_flooded = (F.col("hour") == midnight(date(2023, 11, 3))) & (F.col("zone_id") == 30)
+    flooded = dense.withColumn("trips", F.when(is_flooded, 1_000_000).otherwise(F.col("trips")))
+    rows = forecasts.forecast_zone_trips(flooded, queries.FORECAST_FROM).toPandas()
+    assert_beats_simple_forecasts(rows["trips"], rows["pred_trips"], rows["trips_1h_ago"], rows["trips"].mean())
+
+
 def test_the_borough_forecast_beats_the_mean_and_the_last_hour(spark, medium_dir):
     rows = queries.forecast_borough_complaints(spark, medium_dir).toPandas().set_index(["borough", "hour"]).sort_index()
     grid = pd.MultiIndex.from_product([rows.index.levels[0], pd.date_range("2023-10-01", periods=2208, freq="h")])

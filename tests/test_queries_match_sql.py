@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_matches_sql
 from zonepulse.queries import hourly, ingest
 from zonepulse.queries.catalog import named_queries
 
@@ -18,10 +18,6 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+def test_query_matches_its_sql_on_typical_odd_and_empty_feeds(spark, name, small_dir, odd_dir, empty_dir):
+    assert_matches_sql(spark, QUERIES[name], STATEMENTS[name], [small_dir, odd_dir], empty_dir)

@@ -191,6 +191,8 @@ def _holidays(args: Namespace) -> Mapping[date, str]:
 
 
 _OPTIONS = {
+    "--warehouse": {"required": True, "help": "folder of the tables, exports and models"},
+    "--conf": {"nargs": 2, "action": "append", "metavar": ("KEY", "VALUE"), "help": "a Spark setting; repeatable"},
     "--data": {"required": True, "help": "folder of the feeds"},
     "--files": {"action": "store_true", "help": "the data folder holds downloaded files and not feeds"},
     "--landed": {"action": "store_true", "help": "read trips, complaints and weather from the raw stores"},
@@ -253,8 +255,7 @@ def build_parser() -> ArgumentParser:
     for command, options in _COMMANDS.items():
         summary = inspect.getdoc(command)
         arguments = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
-        arguments.add_argument("--warehouse", required=True, help="folder of the tables, exports and models")
-        for option in options:
+        for option in ("--warehouse", "--conf", *options):
             arguments.add_argument(option, **_OPTIONS[option])
         arguments.set_defaults(command=command)
     return parser
@@ -265,7 +266,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zonepulse").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or open_session()
+    spark = SparkSession.getActiveSession() or open_session(settings=dict(args.conf or ()))
     try:
         return args.command(args, Warehouse(spark, args.warehouse)) or 0
     except (MissingInputError, quality.QualityGateError) as error:

@@ -24,7 +24,8 @@ def are_usable(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
 def grid_cell(degrees: ColumnOrName) -> Column:
     """A usable coordinate in thousandths of a degree, floored."""
     degrees = as_column(degrees)
-    whole = F.split_part(degrees, F.lit("."), F.lit(1))
-    decimals = F.rtrim(F.split_part(degrees, F.lit("."), F.lit(2)), F.lit("0"))
+    whole = F.substring_index(degrees, ".", 1)
+    decimals = F.substr(degrees, F.length(whole) + 2)
     toward_zero = F.concat(whole, F.rpad(decimals, CELL_DECIMALS, "0")).try_cast("int")
-    return toward_zero - flag(degrees.startswith("-") & (F.length(decimals) > CELL_DECIMALS))
+    has_remainder = F.replace(F.substr(decimals, F.lit(CELL_DECIMALS + 1)), F.lit("0")) != ""
+    return toward_zero - flag(degrees.startswith("-") & has_remainder)

@@ -7,7 +7,7 @@ which takes a single pass over the learning hours, weighs these against each oth
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -20,102 +20,110 @@ from zonepulse.functions.clock import midnight
 from zonepulse.functions.measures import floor_at_zero, zero_if_null
 from zonepulse.operators.marts import with_weather
 from zonepulse.runtime import checkpoint
+from zonepulse.settings import HOLIDAYS
+
+# A count this small is noise. Adding it keeps the ratios and spike limits of quiet series calm.
+_QUIET_COUNT = 5.0
+
+# A spike is a value several times that of a series' busiest learning hours.
+_BUSY_QUANTILE, _SPIKE_FACTOR = 0.99, 3
 
-# Counts added to both sides of a ratio of observed to usual, which keeps quiet series near 1.
-_RATIO_PRIOR = 5.0
 _RECENT_HOURS = 3
 _RIDGE = 1e-4
 
 
-def forecast_zone_trips(dense_zone_hours: DataFrame, learn_until: date) -> DataFrame:
+def forecast_zone_trips(
+    dense_zone_hours: DataFrame, learn_until: date, holidays: Mapping[date, str] = HOLIDAYS
+) -> DataFrame:
     """Forecast every zone's trips for each hour from ``learn_until`` on."""
     series = dense_zone_hours.select("hour", "zone_id", "trips", "trips_1h_ago")
-    return _forecast(series, "zone_id", "trips", "pred_trips", learn_until, _calendar_effects())
+    return _forecast(series, "zone_id", "trips", "pred_trips", learn_until, _calendar_effects(holidays))
 
 
-def forecast_borough_complaints(dense_complaints: DataFrame, hourly_weather: DataFrame, learn_until: date) -> DataFrame:
+def forecast_borough_complaints(
+    dense_complaints: DataFrame, hourly_weather: DataFrame, learn_until: date, holidays: Mapping[date, str] = HOLIDAYS
+) -> DataFrame:
     """Forecast every borough's complaints for each hour from ``learn_until`` on, knowing that hour's weather."""
-    effects = {**_calendar_effects(), "rain": F.col("is_rain"), "snow": F.col("is_snow")}
+    effects = [*_calendar_effects(holidays), F.col("is_rain"), F.col("is_snow")]
     series = with_weather(dense_complaints, hourly_weather)
     forecast = _forecast(series, "borough", "complaints", "pred_complaints", learn_until, effects)
     return forecast.select(*dense_complaints.columns, "pred_complaints")
 
 
-def _calendar_effects() -> dict[str, Column]:
-    return {
-        "holiday": is_holiday("hour"),
-        "payday": is_payday_window("hour"),
-        "party_night": F.greatest(is_halloween("hour"), is_nye("hour")),
-    }
+def _calendar_effects(holidays: Mapping[date, str]) -> list[Column]:
+    is_party_night = F.greatest(is_halloween("hour"), is_nye("hour"))
+    return [is_holiday("hour", holidays), is_payday_window("hour"), is_party_night]
 
 
 def _forecast(
-    series: DataFrame, key: str, value: str, prediction: str, learn_until: date, effects: Mapping[str, Column]
+    series: DataFrame, key: str, value: str, prediction: str, learn_until: date, effects: Sequence[Column]
 ) -> DataFrame:
-    """``series`` has one row per key and hour without gaps; each effect scales the usual level."""
-    usual = F.col("usual")
+    """``series`` has one row per key and hour without gaps; each of the ``effects`` scales the usual level."""
+    is_past, usual = F.col("hour") < midnight(learn_until), F.col("usual")
     signals = [
         *map(F.col, ("day_hour_mean", "week_hour_mean", "pooled_mean", "previous")),
-        usual * (_ratio(F.col("recent"), F.col("recent_usual")) - 1),
-        usual * (_ratio(F.col("pooled_recent"), F.col("pooled_recent_usual")) - 1),
-        *(usual * effect for effect in effects.values()),
+        usual * _excess("recent", "recent_usual"),
+        usual * _excess("pooled_recent", "pooled_recent_usual"),
+        *(usual * effect for effect in effects),
     ]
-    known = F.array(*(zero_if_null(signal).cast("double") for signal in signals))
-    described = _with_history(series, key, value).select(*series.columns, "has_past_week", known.alias("signals"))
+    described = _with_pooled_history(_with_own_history(_with_level(series, key, value, is_past), key)).select(
+        *series.columns,
+        "level",
+        "usual",
+        F.isnotnull("week_hour_mean").alias("has_past_week"),
+        F.array(*(zero_if_null(signal).cast("double") for signal in signals)).alias("signals"),
+    )
     rows = checkpoint(described).withColumn("features", array_to_vector(F.col("signals")))
 
-    is_past = F.col("hour") < midnight(learn_until)
     learning, ahead = rows.where(is_past & F.col("has_past_week")), rows.where(~is_past)
-    if learning.where(F.col(value) != F.col("signals")[0]).isEmpty():
-        # Without a week of varying history there is nothing to weigh, and the daily mean stands alone.
-        predicted = ahead.withColumn(prediction, F.col("signals")[0])
+    if learning.where(F.col("level") != usual).isEmpty():
+        # Until a week differs from the weeks before it, there is nothing to weigh.
+        predicted = ahead.withColumn(prediction, usual)
     else:
-        regression = LinearRegression(
-            labelCol=value, predictionCol=prediction, solver="normal", regParam=_RIDGE, fitIntercept=True
-        )
+        regression = LinearRegression(labelCol="level", predictionCol=prediction, solver="normal", regParam=_RIDGE)
         predicted = regression.fit(learning).transform(ahead)
     return predicted.select(*series.columns, floor_at_zero(prediction).alias(prediction))
 
 
-def _with_history(series: DataFrame, key: str, value: str) -> DataFrame:
+def _with_level(series: DataFrame, key: str, value: str, is_past: Column) -> DataFrame:
+    """Add ``level``: the value with spikes cut off, as one flood of repeated rows would spoil every later mean."""
+    busy_hour = F.percentile(F.when(is_past, F.col(value)), _BUSY_QUANTILE).over(Window.partitionBy(key))
+    return series.withColumn("level", F.least(value, _SPIKE_FACTOR * (busy_hour + _QUIET_COUNT)))
+
+
+def _with_own_history(series: DataFrame, key: str) -> DataFrame:
     def earlier(*season: Column) -> WindowSpec:
         return Window.partitionBy(key, *season).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
 
     last_hours = earlier().rowsBetween(-_RECENT_HOURS, -1)
-    all_series = Window.partitionBy("hour")
-    hour_of_day = F.hour("hour")
     return (
-        series.withColumns(
-            {
-                "overall_mean": F.avg(value).over(earlier()),
-                "day_hour_mean": F.avg(value).over(earlier(hour_of_day)),
-                "week_hour_mean": F.avg(value).over(earlier(hour_of_day, F.weekday("hour"))),
-            }
-        )
-        .withColumns(
-            {
-                "has_past_week": F.col("week_hour_mean").isNotNull(),
-                "usual": F.coalesce("week_hour_mean", "day_hour_mean", F.lit(0.0)),
-            }
-        )
-        .withColumns(
-            {
-                "previous": F.sum(value).over(earlier().rowsBetween(-1, -1)),
-                "recent": F.sum(value).over(last_hours),
-                "recent_usual": F.sum("usual").over(last_hours),
-            }
-        )
-        .withColumns(
-            {
-                # The weekly rhythm of all series together, scaled to this one, is steadier than its own.
-                "pooled_mean": F.sum("usual").over(all_series)
-                * F.try_divide("overall_mean", F.sum("overall_mean").over(all_series)),
-                "pooled_recent": F.sum("recent").over(all_series),
-                "pooled_recent_usual": F.sum("recent_usual").over(all_series),
-            }
+        series.withColumn("day_hour_mean", F.avg("level").over(earlier(F.hour("hour"))))
+        .withColumn("week_hour_mean", F.avg("level").over(earlier(F.hour("hour"), F.weekday("hour"))))
+        .withColumn("usual", F.coalesce("week_hour_mean", "day_hour_mean", F.lit(0.0)))
+        .select(
+            "*",
+            F.avg("level").over(earlier()).alias("overall_mean"),
+            F.sum("level").over(earlier().rowsBetween(-1, -1)).alias("previous"),
+            F.sum("level").over(last_hours).alias("recent"),
+            F.sum("usual").over(last_hours).alias("recent_usual"),
         )
     )
 
 
-def _ratio(observed: Column, usual: Column) -> Column:
-    return (observed + _RATIO_PRIOR) / (usual + _RATIO_PRIOR)
+def _with_pooled_history(series: DataFrame) -> DataFrame:
+    """The weekly rhythm of all series together, scaled to one of them, is steadier than its own."""
+
+    def total(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("hour"))
+
+    return series.select(
+        "*",
+        (total("usual") * F.try_divide("overall_mean", total("overall_mean"))).alias("pooled_mean"),
+        total("recent").alias("pooled_recent"),
+        total("recent_usual").alias("pooled_recent_usual"),
+    )
+
+
+def _excess(observed: str, usual: str) -> Column:
+    """By what fraction the observed count lies above the usual one."""
+    return (F.col(observed) + _QUIET_COUNT) / (F.col(usual) + _QUIET_COUNT) - 1

@@ -8,6 +8,7 @@ its range plus the sizes of the group's earlier ranges, so a hot group is spread
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,11 +35,14 @@ def with_positions(
     weight = F.col(copies) if copies else F.lit(1)
     # Range bounds come from a sample, so the ranges are pinned before they are read twice.
     ranged = checkpoint(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
-    ranges = _with_offsets(ranged.groupBy(*groups, "_range").agg(F.sum(weight).alias("_size")), groups, "_range")
+    sizes = ranged.groupBy(*groups, "_range").agg(F.sum(weight).alias("_size"))
+    if groups:
+        placed = join_null_safe(ranged, _with_offsets(sizes, groups, "_range"), [*groups, "_range"])
+    else:
+        placed = ranged.withColumns(_literal_offsets(dict(sizes.collect())))
     so_far = Window.partitionBy(*groups, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        join_null_safe(ranged, ranges, [*groups, "_range"])
-        .withColumn("rows_through", F.col("_offset") + F.sum(weight).over(so_far))
+        placed.withColumn("rows_through", F.col("_offset") + F.sum(weight).over(so_far))
         .withColumn("rows_before", F.col("rows_through") - weight)
         .select(*rows.columns, *POSITION_COLUMNS)
     )
@@ -118,3 +122,10 @@ def _with_offsets(parts: DataFrame, groups: Sequence[str], order: str) -> DataFr
     return parts.withColumns(
         {"_offset": F.sum("_size").over(in_order) - F.col("_size"), "group_rows": F.sum("_size").over(whole_group)}
     )
+
+
+def _literal_offsets(range_sizes: Mapping[int, int]) -> dict[str, Column]:
+    """The columns of ``_with_offsets`` for a single group, which has just one size per task and needs no join."""
+    sizes = (range_sizes.get(number, 0) for number in range(max(range_sizes, default=0) + 1))
+    *offsets, total = accumulate(sizes, initial=0)
+    return {"_offset": F.get(F.lit(offsets), "_range"), "group_rows": F.lit(total).cast("bigint")}
