@@ -38,7 +38,7 @@ def test_from_landing_to_scores(run, warehouse, capsys):
 
 
 def test_the_check_fails_and_names_the_columns(run, caplog):
-    assert run("check") == 1
+    assert run("check") == run("refresh-gold --data {data}") == 1
     assert run("build-basic --data {data}") == 0
     assert run("check --not-null trips") == 0
     assert run("check") == 1

@@ -107,6 +107,7 @@ def test_the_latest_acceptable_weather_fetch_replaces_its_period(spark, warehous
         payload(7, weather_body(TIMES, 7.0), end="2023-10-07"),
     ]
     assert land(fetches, [("2023-10-06", "2023-10-06")]) == ["2023-10-06_2023-10-06"]
+    assert land(fetches[:1]) == []
     assert values(warehouse.raw_weather.read(), "temperature_2m", "reading_index") == [(2.0, 0), (4.0, 0), (4.0, 1)]
     assert values(warehouse.rejected_payloads.read(), "payload_id", "status") == [(6, "no_data")]
 

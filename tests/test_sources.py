@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import os
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -165,6 +166,22 @@ def test_complaint_files_may_lack_columns(spark, tmp_path):
     assert read == [("1", None, "2023-10-01_to_2023-11-01")]
 
 
+def test_saved_responses_are_read_whole_with_their_period_and_number(spark, tmp_path):
+    (tmp_path / "complaint_page_2023-10-01_2023-11-01_12.json").write_text("[\n{}\n]\n")
+    response = tmp_path / "weather_response_2023-10-06_2023-10-07_3.json"
+    response.write_text("{}")
+    os.utime(response, (90_000, 90_000))
+    files = RawFiles(spark, str(tmp_path))
+    assert values(files.complaint_pages()) == [(12, "2023-10-01", "2023-11-01", None, "[\n{}\n]\n")]
+    assert values(files.weather_payloads()) == [(3, "2023-10-06", "2023-10-07", at("1970-01-02 01:00"), "{}")]
+
+
+def test_written_tables_can_be_queried_with_sql(spark, warehouse):
+    warehouse.gold_basic.replace(spark.range(3))
+    assert warehouse.create_views() == ["gold_basic"]
+    assert values(spark.sql("SELECT sum(id) FROM gold_basic")) == [(3,)]
+
+
 @pytest.mark.parametrize("kind", ["trips", "complaints", "weather_readings", "zone_lookup"])
 def test_an_input_without_files_is_an_error(spark, tmp_path, kind):
     unfinished = Path(tmp_path, "weather_2023.parquet")

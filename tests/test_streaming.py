@@ -175,11 +175,13 @@ def test_the_live_mart_equals_a_rebuild_after_each_batch(spark, inbox, warehouse
     assert warehouse.live_unreadable_complaints.read().count() == len(rows["complaints"]) - counted
 
 
-def test_live_predictions_end_as_those_for_the_finished_mart(spark, inbox, warehouse, odd_dir):
+def test_live_predictions_end_as_the_latest_models_score_the_finished_mart(spark, inbox, warehouse, odd_dir):
     views, window = Views(spark, odd_dir), DateWindow(date(2023, 12, 1), date(2024, 2, 1))
-    predictions.train_models(MAIN_SPECS, views.main_examples(), warehouse, Boosting(trees=3))
-    for half in range(2):
-        inbox.put(taxi_trips=odd_rows()["taxi_trips"][half::2])
+    rows = odd_rows()["taxi_trips"]
+    for trees, arrived in [(1, rows[:700]), (3, rows[700:720]), (None, rows[720:])]:
+        if trees:
+            predictions.train_models(MAIN_SPECS, views.main_examples(), warehouse, Boosting(trees=trees))
+        inbox.put(taxi_trips=arrived)
         arriving = inbox.trips()
         wait_for(marts.keep_predictions(arriving, views.borough_complaints(), views.zones(), warehouse, window))
     expected = predictions.score_with_saved_models(views.modelling_mart(window), warehouse)

@@ -47,8 +47,7 @@ STREAMS = (
 
 def land_trips(args: Namespace, warehouse: Warehouse) -> int:
     """Load monthly trip files into the raw store, skipping months already loaded."""
-    inputs = _inputs(args, warehouse)
-    source = inputs.trip_month if isinstance(inputs, RawFiles) else ingest.months_of(inputs.trips())
+    source = _source(args, warehouse).trip_month
     outcomes = ingest.land_trip_months(source, warehouse, args.year, args.months, args.overwrite)
     ingest.trip_month_report(warehouse, outcomes).orderBy("source_month").show()
     return int(any(outcome.status == "failed" for outcome in outcomes))
@@ -56,13 +55,13 @@ def land_trips(args: Namespace, warehouse: Warehouse) -> int:
 
 def land_complaints(args: Namespace, warehouse: Warehouse) -> None:
     """Land the noise and disorder requests of fetched complaint pages."""
-    pages = Feeds(warehouse.spark, args.data).complaint_pages()
+    pages = _source(args, warehouse).complaint_pages()
     ingest.land_complaint_pages(pages, warehouse, args.period, max_rows=args.max_rows)
 
 
 def land_weather(args: Namespace, warehouse: Warehouse) -> None:
     """Validate fetched weather responses and land them as hourly rows."""
-    ingest.land_weather_payloads(Feeds(warehouse.spark, args.data).weather_payloads(), warehouse, args.period)
+    ingest.land_weather_payloads(_source(args, warehouse).weather_payloads(), warehouse, args.period)
 
 
 def build_marts(args: Namespace, warehouse: Warehouse) -> None:
@@ -88,7 +87,7 @@ def merge_trips(args: Namespace, warehouse: Warehouse) -> None:
 
 def reload_trips(args: Namespace, warehouse: Warehouse) -> None:
     """Replace one reissued trip file in the raw store and in the merged hourly table."""
-    reissued = ingest.months_of(_inputs(args, warehouse).trips())(args.month)
+    reissued = _source(args, warehouse).trip_month(args.month)
     if reissued.isEmpty():
         raise MissingInputError(f"The source has no trips for {args.month}")
     trip_months.reload_trip_month(reissued, warehouse, args.month)
@@ -96,7 +95,7 @@ def reload_trips(args: Namespace, warehouse: Warehouse) -> None:
 
 def merge_requests(args: Namespace, warehouse: Warehouse) -> None:
     """Keep one current row per complaint, from the landed periods and the fetched pages."""
-    feeds = Feeds(warehouse.spark, args.data)
+    feeds = _source(args, warehouse)
     if not warehouse.current_requests.exists():
         requests.fill_requests(feeds.complaints(), warehouse)
     requests.merge_request_pages(feeds.complaint_pages(), warehouse)
@@ -132,7 +131,7 @@ def score(args: Namespace, warehouse: Warehouse) -> None:
 
 def run(args: Namespace, warehouse: Warehouse) -> None:
     """Run or resume the whole chain, from fetched feeds to the scored export."""
-    feeds, window = Feeds(warehouse.spark, args.data), DateWindow(*args.window)
+    feeds, window = _source(args, warehouse), DateWindow(*args.window)
     options = {"boosting": Boosting(trees=args.trees), "holidays": _holidays(args)}
     chain.ScheduledRun(feeds, warehouse, args.run_id, window, **options).run(args.through)
 
@@ -181,9 +180,13 @@ def superseded(_args: Namespace, warehouse: Warehouse) -> None:
             print(folder)
 
 
+def _source(args: Namespace, warehouse: Warehouse) -> Feeds | RawFiles:
+    return (RawFiles if args.files else Feeds)(warehouse.spark, args.data)
+
+
 def _inputs(args: Namespace, warehouse: Warehouse) -> marts.RawInputs:
-    source = (RawFiles if args.files else Feeds)(warehouse.spark, args.data)
-    return chain.LandedInputs(source, warehouse) if getattr(args, "landed", False) else source
+    source = _source(args, warehouse)
+    return chain.LandedInputs(source, warehouse) if args.landed else source
 
 
 def _holidays(args: Namespace) -> Mapping[date, str]:
@@ -225,23 +228,24 @@ _OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
 }
 
-_SOURCE = ("--data", "--files", "--landed")
+_SOURCE = ("--data", "--files")
+_INPUTS = (*_SOURCE, "--landed")
 _COMMANDS = {
-    land_trips: ("--data", "--files", "--overwrite", "year", "months"),
-    land_complaints: ("--data", "--period", "--max-rows"),
-    land_weather: ("--data", "--period"),
-    build_marts: (*_SOURCE, "--window"),
-    build_basic: _SOURCE,
-    refresh_gold: _SOURCE,
-    merge_trips: _SOURCE,
-    reload_trips: ("--data", "--files", "month"),
-    merge_requests: ("--data",),
+    land_trips: (*_SOURCE, "--overwrite", "year", "months"),
+    land_complaints: (*_SOURCE, "--period", "--max-rows"),
+    land_weather: (*_SOURCE, "--period"),
+    build_marts: (*_INPUTS, "--window"),
+    build_basic: _INPUTS,
+    refresh_gold: _INPUTS,
+    merge_trips: _INPUTS,
+    reload_trips: (*_SOURCE, "month"),
+    merge_requests: _SOURCE,
     check: ("--mart", "--non-negative", "--not-null"),
     publish: (),
     train: ("--trees", "--holiday"),
     train_basic: ("--trees",),
     score: ("--data", "--window", "--holiday"),
-    run: ("--data", "--window", "--trees", "--holiday", "--through", "run_id"),
+    run: (*_SOURCE, "--window", "--trees", "--holiday", "--through", "run_id"),
     stream: ("--data", "--inbox", "--window", "--holiday", "--interval", "--files-per-batch", "job"),
     query: ("--data", "--export", "name"),
     compact: ("table",),

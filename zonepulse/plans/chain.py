@@ -18,6 +18,7 @@ from zonepulse.plans import ingest, marts, predictions
 from zonepulse.runtime import concurrently
 from zonepulse.settings import HOLIDAYS, MART_WINDOW, DateWindow
 from zonepulse.sources.feeds import Feeds
+from zonepulse.sources.raw_files import RawFiles
 from zonepulse.sources.storage import MissingInputError, Storage
 from zonepulse.sources.warehouse import Warehouse
 
@@ -55,7 +56,7 @@ class ScheduledRun:
     ``trip_months`` (``YYYY-MM``) are the monthly files to land; by default those of the window.
     """
 
-    feeds: Feeds
+    feeds: Feeds | RawFiles
     warehouse: Warehouse
     run_id: str
     window: DateWindow = MART_WINDOW
@@ -104,7 +105,7 @@ class ScheduledRun:
 
     def _land_trips(self) -> None:
         """A month that is not published yet is only reported. Any other failure fails the stage."""
-        source = ingest.months_of(self.feeds.trips())
+        source = self.feeds.trip_month
         wanted = sorted(tuple(map(int, month.split("-"))) for month in self.trip_months or self.window.months)
         outcomes = [
             outcome
@@ -114,3 +115,5 @@ class ScheduledRun:
         for outcome in outcomes:
             if outcome.error and not isinstance(outcome.error, MissingInputError):
                 raise outcome.error
+        if not self.warehouse.raw_trips.exists():
+            raise MissingInputError(f"The input 'trips' has no files in {self.feeds.folder}")

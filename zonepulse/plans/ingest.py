@@ -39,16 +39,12 @@ class MonthOutcome:
     error: Exception | None = None
 
 
-def months_of(trips: DataFrame) -> MonthSource:
-    """Offer a table of all trips month by month, as ``RawFiles.trip_month`` offers files."""
-    return lambda month: trips.where(F.col("source_month") == month)
-
-
 def land_trip_months(
     source: MonthSource, warehouse: Warehouse, year: int, months: Iterable[int], overwrite: bool = False
 ) -> list[MonthOutcome]:
     """Load months of one year, skipping those already loaded. A month that fails stops no other.
 
+    ``source`` gives the rows of a month, as ``Feeds.trip_month`` and ``RawFiles.trip_month`` do.
     A month counts as loaded only once all its rows are committed.
     """
     requested = sorted({date(year, month, 1).isoformat()[:7] for month in months})
@@ -118,16 +114,27 @@ def land_weather_payloads(
 ) -> list[str]:
     """Store the latest acceptable fetch of the given periods, or of all, and return the periods written.
 
-    A rejected fetch replaces nothing and is listed with its reason in ``rejected_payloads``.
+    A fetch older than the landed one replaces nothing. Nor does a rejected one, which is listed with
+    its reason in ``rejected_payloads``.
     """
     payloads = _in_periods(payloads, payload_ops.payload_period(), payload_ops.PERIOD_SEPARATOR, periods)
     with cached(payload_ops.drop_superseded(payload_ops.check_payloads(payloads))) as current:
         rejected = current.where(~payload_ops.is_accepted()).drop("hourly")
         _report_rejects(warehouse.rejected_payloads, rejected, payloads.select("payload_id"))
         # Periods are many and small, so the cost lies in opening files; all cores share that work.
-        spread = current.repartition(warehouse.spark.sparkContext.defaultParallelism, "source_period")
-        columns = ("source_period", "reading_index", *schemas.WEATHER_ARRAYS)
-        return warehouse.raw_weather.replace_partitions(payload_ops.payload_readings(spread).select(*columns))
+        cores = warehouse.spark.sparkContext.defaultParallelism
+        due = _not_outdated(current, warehouse.raw_weather).repartition(cores, "source_period")
+        return warehouse.raw_weather.replace_partitions(payload_ops.payload_readings(due))
+
+
+def _not_outdated(fetches: DataFrame, store: Table) -> DataFrame:
+    """Leave out the fetches of periods for which an earlier run has already landed a later one."""
+    if not store.exists():
+        return fetches
+    recency = F.struct("fetched_at", "payload_id")
+    landed = store.read().select(F.col("source_period").alias("landed_period"), recency.alias("landed")).distinct()
+    is_outdated = (F.col("source_period") == F.col("landed_period")) & (recency < F.col("landed"))
+    return fetches.join(landed, is_outdated, "left_anti")
 
 
 def _in_periods(rows: DataFrame, label: Column, separator: str, periods: Sequence[Period] | None) -> DataFrame:

@@ -147,6 +147,7 @@ def refresh_gold(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
     Only the new files' trips are aggregated. Silver records a month in the same commit as its trips,
     and gold is compared with what silver implies, so a stopped refresh can simply be run again.
     """
+    stored = warehouse.gold.read()
     window = DateWindow(*map(date.fromisoformat, warehouse.gold.notes()["window"]))
     hourly = warehouse.silver_taxi_hourly
     counted = hourly.notes()["source_months"]
@@ -158,7 +159,7 @@ def refresh_gold(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def update_gold() -> DataFrame:
         mart = _mart_from_silver(join_zones(hourly.read(window.months), zones), warehouse, window)
-        changes = checkpoint(changed_rows(mart, warehouse.gold.read(), MART_KEYS, COUNT_COLUMNS))
+        changes = checkpoint(changed_rows(mart, stored, MART_KEYS, COUNT_COLUMNS))
         upsert(warehouse.gold, changes.drop("change_kind"), MART_KEYS)
         export_csv(warehouse.gold.read(), warehouse.export_folder(GOLD_EXPORT))
         return changes

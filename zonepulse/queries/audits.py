@@ -25,7 +25,7 @@ SELECT source_month,
             WHEN NOT {IN_WINDOW_SQL.format("tpep_pickup_datetime")} THEN 'outside_window'
             WHEN borough IS NULL THEN 'counted_without_borough' ELSE 'counted' END AS outcome,
        count(*) AS row_count, count(*) - count(DISTINCT trip) AS repeated_rows,
-       coalesce(fsum({NUMBER_SQL.format("total_amount")}), 0) AS amount
+       coalesce(sum({NUMBER_SQL.format("total_amount")}), 0) AS amount
 FROM taxi_trips trip LEFT JOIN zone_lookup ON locationid = pulocationid GROUP BY ALL
 """
 

@@ -47,8 +47,8 @@ def trips_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRIPS_HOURLY_SQL = f"""
 SELECT time_bucket(INTERVAL 1 HOUR, tpep_pickup_datetime) AS pickup_hour, pulocationid AS zone_id, count(*) AS trips,
-       fsum(trip_distance) / trips AS avg_trip_distance, fsum(total_amount) / trips AS avg_total_amount,
-       fsum(total_amount) AS revenue
+       sum(trip_distance) / trips AS avg_trip_distance, sum(total_amount) / trips AS avg_total_amount,
+       sum(total_amount) AS revenue
 FROM ({VALID_TRIPS_SQL}) GROUP BY pickup_hour, zone_id
 """
 

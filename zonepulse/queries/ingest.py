@@ -8,7 +8,7 @@ from zonepulse.operators import pages, payloads
 from zonepulse.plans import ingest, requests
 from zonepulse.queries.hourly import CREATED_AT_SQL, WALL_CLOCK_SQL
 from zonepulse.sources.feeds import Feeds
-from zonepulse.sources.schemas import REQUEST_FIELDS
+from zonepulse.sources.schemas import REQUEST_FIELDS, WEATHER_ARRAYS
 from zonepulse.sources.warehouse import Warehouse
 
 REQUEST_COLUMNS_SQL = ", ".join(REQUEST_FIELDS)
@@ -161,7 +161,7 @@ def ingest_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each period's latest acceptable response as hourly rows, and return the raw weather store."""
     warehouse = Warehouse.scratch(spark)
     ingest.land_weather_payloads(Feeds(spark, data_dir).weather_payloads(), warehouse)
-    return warehouse.raw_weather.read()
+    return warehouse.raw_weather.read().select("source_period", "reading_index", *WEATHER_ARRAYS)
 
 
 INGEST_WEATHER_PAYLOADS_SQL = f"""

@@ -32,7 +32,7 @@ FROM (
     SELECT pickup_month,
            CASE grouping(borough, zone_id) WHEN 0 THEN 'zone' WHEN 1 THEN 'borough' ELSE 'city' END AS level,
            borough, zone_id, sum(trips)::BIGINT AS trips, sum(revenue) AS revenue,
-           weighted_avg(avg_trip_distance, trips) AS avg_trip_distance,
+           sum(avg_trip_distance * trips) / sum(trips) AS avg_trip_distance,
            sum(if({AT_NIGHT_SQL.format("hour")}, revenue, 0)) / sum(revenue) AS night_revenue_share
     FROM (SELECT *, strftime(hour, '%Y-%m') AS pickup_month FROM ({ZONE_HOURS_SQL}))
     GROUP BY pickup_month, ROLLUP (borough, zone_id)

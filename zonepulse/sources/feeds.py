@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonepulse.sources.schemas import FEED_SCHEMAS
 from zonepulse.sources.storage import require_files
@@ -20,6 +21,10 @@ class Feeds:
     def trips(self) -> DataFrame:
         return self._read("taxi_trips")
 
+    def trip_month(self, month: str) -> DataFrame:
+        """The rows of one monthly file (``YYYY-MM``), whatever their pickup times."""
+        return self.trips().where(F.col("source_month") == month)
+
     def complaints(self) -> DataFrame:
         return self._read("complaints")
 

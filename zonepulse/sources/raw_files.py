@@ -1,6 +1,6 @@
-"""A folder of files as they were downloaded: one per trip month, complaint period and weather period.
+"""A folder of files as they were downloaded: one per trip month, landed period or response.
 
-Their layout drifts: names change case, columns come and go, integers turn into doubles, and times
+Parquet layouts drift: names change case, columns come and go, integers turn into doubles, and times
 are stored in any unit. The Parquet reader converts few of these and refuses nanoseconds. So each
 file is read in the types that its footer states, and then cast to the declared schema.
 """
@@ -29,6 +29,10 @@ COMPLAINT_FILES = "311_night_*.parquet"
 WEATHER_FILES = "weather_*.parquet"
 ZONE_FILE = "taxi_zone_lookup.csv"
 
+# Saved responses; the star stands for START_END_NUMBER, and a later response has a greater number.
+PAGE_FILES = "complaint_page_*.json"
+PAYLOAD_FILES = "weather_response_*.json"
+
 # How a Parquet type's name begins, and the Spark type to read it as. All others have Spark's name.
 _NANOSECONDS = "TIMESTAMP(NANOS"
 _READ_TYPES = {
@@ -53,6 +57,8 @@ class RawFiles:
     complaint_files: str = COMPLAINT_FILES
     weather_files: str = WEATHER_FILES
     zone_file: str = ZONE_FILE
+    page_files: str = PAGE_FILES
+    payload_files: str = PAYLOAD_FILES
 
     def trips(self) -> DataFrame:
         """The core columns of all months, with NaN as null and ``source_month`` from the file name."""
@@ -74,6 +80,16 @@ class RawFiles:
     def zone_lookup(self) -> DataFrame:
         return read_csv(self.spark, f"{self.folder}/{self.zone_file}", schemas.ZONE_LOOKUP, "zone lookup")
 
+    def complaint_pages(self) -> DataFrame:
+        """One row per saved page. The offset that was asked for is not known."""
+        pages = self._read_responses(self.page_files, "complaint pages", "page_id")
+        return pages.withColumn("page_offset", F.lit(None).cast("bigint")).select(*schemas.COMPLAINT_PAGES.names)
+
+    def weather_payloads(self) -> DataFrame:
+        """One row per saved response, fetched when its file was last changed (in UTC)."""
+        payloads = self._read_responses(self.payload_files, "weather responses", "payload_id")
+        return payloads.select(*schemas.WEATHER_PAYLOADS.names)
+
     def _find(self, pattern: str, name: str) -> list[str]:
         return require_files(self.spark, f"{self.folder}/{pattern}", name)
 
@@ -89,11 +105,19 @@ class RawFiles:
         paths_by_layout = defaultdict(list)
         for path in self._find(pattern, name):
             paths_by_layout[tuple(self._layout(path, schema, required).items())].append(path)
-        prefix, suffix = _name_parts(pattern)
-        file_name = F.substring_index(F.substring_index("_metadata.file_path", f"/{prefix}", -1), "/", 1)
-        period = F.substring_index(file_name, suffix or "/", 1)
         scans = (self._read(paths, dict(layout), schema) for layout, paths in paths_by_layout.items())
-        return union_batches(*(scan.withColumn("source_period", period) for scan in scans))
+        return union_batches(*(scan.withColumn("source_period", _starred_text(pattern)) for scan in scans))
+
+    def _read_responses(self, pattern: str, name: str, id_column: str) -> DataFrame:
+        start, end, number = (F.split(_starred_text(pattern), "_")[index] for index in range(3))
+        changed_at = F.unix_micros("_metadata.file_modification_time") * 1000
+        return self.spark.read.text(self._find(pattern, name), wholetext=True).select(
+            number.cast("bigint").alias(id_column),
+            start.alias("start_date"),
+            end.alias("end_date"),
+            from_epoch_nanos(changed_at).alias("fetched_at"),
+            F.col("value").alias("body"),
+        )
 
     def _layout(self, path: str, schema: StructType, required: Sequence[str]) -> dict[str, str]:
         """The stored name and Parquet type of each declared column that the file has."""
@@ -121,6 +145,13 @@ def _read_type(parquet_type: str) -> str:
     return next((kind for start, kind in _READ_TYPES.items() if parquet_type.startswith(start)), parquet_type)
 
 
+def _starred_text(pattern: str) -> Column:
+    """What the pattern's star stands for in the path of the file that a row came from."""
+    prefix, suffix = _name_parts(pattern)
+    name = F.substring_index(F.substring_index("_metadata.file_path", f"/{prefix}", -1), "/", 1)
+    return F.substring_index(name, suffix or "/", 1)
+
+
 def _name_parts(pattern: str) -> tuple[str, str]:
     """The text before and after the star in a pattern's file name."""
     prefix, _, suffix = pattern.rpartition("/")[2].partition("*")

@@ -91,6 +91,13 @@ class Warehouse:
     def table_names(cls) -> list[str]:
         return [name for name, member in vars(cls).items() if isinstance(member, cached_property)]
 
+    def create_views(self) -> list[str]:
+        """Make the written tables, as they are now, available to ``spark.sql`` under their names here."""
+        written = [name for name in self.table_names() if getattr(self, name).exists()]
+        for name in written:
+            getattr(self, name).read().createOrReplaceTempView(name)
+        return written
+
     def export_folder(self, name: str) -> str:
         return f"{self.root}/exports/{name}"
 

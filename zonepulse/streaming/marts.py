@@ -105,15 +105,25 @@ def keep_predictions(
     holidays: Mapping[date, str] = HOLIDAYS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``live_predictions`` with the saved models, scoring a zone-hour whenever its features change."""
+    """Keep ``live_predictions`` with the saved models, scoring a zone-hour whenever its features change.
+
+    If the models were trained anew since the last start, the first batch scores all zone-hours again.
+    """
     models = load_models(warehouse)
+    scored_by = {"models": [model.ensemble.uid for model in models if model.ensemble]}
     complaints = materialize(borough_complaints.where(in_window("complaint_hour", window)))
     totals, table = warehouse.live_scoring_totals, warehouse.live_predictions
 
+    def predicted(rows: DataFrame) -> DataFrame:
+        columns = dict.fromkeys(PREDICTION_COLUMNS + COUNT_COLUMNS)
+        return with_predictions(main_inputs(rows, holidays), models).select(*columns)
+
     def score(changed: DataFrame, _batch_id: int) -> None:
         upsert(totals, changed, HOURLY_KEYS)
         mart = modelling_mart(join_zones(totals.read(), zones), complaints, window)
-        scored = with_predictions(main_inputs(pending_changes(table, mart, MART_KEYS, COUNT_COLUMNS), holidays), models)
-        upsert(table, scored.select(*dict.fromkeys(PREDICTION_COLUMNS + COUNT_COLUMNS)), MART_KEYS)
+        if table.notes() == scored_by:
+            upsert(table, predicted(pending_changes(table, mart, MART_KEYS, COUNT_COLUMNS)), MART_KEYS)
+        else:
+            table.replace(predicted(mart), scored_by)
 
     return start("predictions", trips_hourly(picked_up_in(trips, window)), score, warehouse, interval, mode="update")
