@@ -14,7 +14,7 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tests.rows import arrow_table, at, complaint, frame, reading, stop_before_commit, trip, values
-from zonepulse.runtime import scratch_folder, shared_folder
+from zonepulse.runtime import materialize, shared_folder
 from zonepulse.sources import schemas
 from zonepulse.sources.csv_files import export_csv, read_csv
 from zonepulse.sources.raw_files import RawFiles
@@ -52,6 +52,7 @@ def test_partitions_are_replaced_appended_to_and_emptied_alone(spark, table):
     assert table.replace_partitions(frame(spark, [("a", 4, 1)], SCHEMA), emptied=["b"]) == ["a"]
     table.append(frame(spark, [("c", 5, 1)], SCHEMA))
     assert (values(table.read(), "id"), values(before, "id"), table.partitions()) == ([3, 4, 5], [1, 2, 3], ["a", "c"])
+    assert sorted(Path(folder).name for folder in table.superseded_folders()) == ["part=a", "part=b"]
     assert table.replace(frame(spark, [], SCHEMA)).dtypes == before.dtypes
 
 
@@ -82,12 +83,26 @@ def test_a_journal_refuses_a_second_successor_of_one_entry(spark, tmp_path):
     assert journal.latest()["by"] == "first"
 
 
-def test_scratch_data_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
-    assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    for path in (file, spark.sparkContext.getCheckpointDir()):
+        assert spark.conf.get("spark.checkpoint.dir") in path
+
+
+def session_without_shared_folder(master: str) -> Mock:
+    unset = {"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
+    return Mock(**unset, **{"sparkContext.master": master})
+
+
+def test_only_a_local_session_falls_back_to_a_temporary_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    local = session_without_shared_folder("local[8]")
+    folder = shared_folder(local)
+    assert Path(folder).parent == tmp_path
+    local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session_without_shared_folder(master))
 
 
 def test_csv_reads_back_exactly_in_spark_and_elsewhere(spark, tmp_path):

@@ -20,9 +20,12 @@ QUANTILE_ACCURACY = 2_000
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_REGISTER_BITS = 14
 
-# Counters per reportable item. The error of a frequent-items sketch is at most 3.5 rows per counter.
+# Counters per reportable item. A frequent-items sketch errs by at most 3.5 x rows / counters.
 _COUNTERS_PER_ITEM = 10
 
+# The tasks' sketches are merged in two levels, so that no one task receives them all.
+_FIRST_LEVEL_MERGERS = 512
+
 
 def _quantile_map(value: str, percents: Sequence[int]) -> Column:
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
@@ -85,16 +88,20 @@ def frequent_addresses(complaints: DataFrame, share: float = 0.001) -> DataFrame
 
     The sketch never counts too few, and too many by less than half of ``share``.
     """
-    most_reported = math.ceil(2 / share)
-    counters = math.ceil(_COUNTERS_PER_ITEM / share)
+    most_reported, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(_COUNTERS_PER_ITEM / share))
     address = F.concat_ws(" ", "latitude", "longitude")
-    return (
+    sketches = (
         complaints.where(are_usable("latitude", "longitude"))
-        .agg(
-            F.call_function("approx_top_k", address, F.lit(most_reported), F.lit(counters)).alias("frequent"),
-            F.count("*").alias("total_rows"),
-        )
-        .select(F.inline("frequent"), "total_rows")
+        .withColumn("merger", F.spark_partition_id() % _FIRST_LEVEL_MERGERS)
+        .groupBy("merger")
+        .agg(F.call_function("approx_top_k_accumulate", address, counters).alias("sketch"), F.count("*").alias("rows"))
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    return (
+        # Unlike a global aggregate, a constant group is absent without rows, where Spark cannot combine.
+        sketches.groupBy(F.lit("city"))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)), "total_rows")
         .where(F.col("count") > F.col("total_rows") * share)
         .select(
             F.substring_index("item", " ", 1).alias("latitude"),

@@ -21,21 +21,18 @@ _LATER_NEIGHBOURS = (1, _GRID_WIDTH - 1, _GRID_WIDTH, _GRID_WIDTH + 1)
 
 def top_night_types(complaints: DataFrame, top: int = 3) -> DataFrame:
     """Each ZIP code's most frequent night complaint types, ignoring their case and outer spaces."""
-    counts = (
+    counts = checkpoint(
         dated_complaints(complaints.where(F.isnotnull("incident_zip") & F.isnotnull("complaint_type")))
         .where(at_night("created_at"))
         .groupBy("incident_zip", F.trim(F.upper("complaint_type")).alias("complaint_type"))
         .agg(F.count_distinct("unique_key").alias("requests"))
     )
-    same_zip = Window.partitionBy("incident_zip")
-    ranked = counts.select(
-        "incident_zip",
-        F.row_number().over(same_zip.orderBy(F.desc("requests"), "complaint_type")).alias("type_rank"),
-        "complaint_type",
-        "requests",
-        (F.col("requests") / F.sum("requests").over(same_zip)).alias("zip_share"),
-    )
-    return ranked.where(F.col("type_rank") <= top)
+    most_first = Window.partitionBy("incident_zip").orderBy(F.desc("requests"), "complaint_type")
+    # With the totals kept out of the window, each task passes on only its own top types.
+    leading = counts.withColumn("type_rank", F.row_number().over(most_first)).where(F.col("type_rank") <= top)
+    totals = counts.groupBy("incident_zip").agg(F.sum("requests").alias("zip_requests"))
+    share = (F.col("requests") / F.col("zip_requests")).alias("zip_share")
+    return leading.join(totals, "incident_zip").select("incident_zip", "type_rank", "complaint_type", "requests", share)
 
 
 def closing_times(complaints: DataFrame) -> DataFrame:

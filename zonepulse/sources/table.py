@@ -58,11 +58,11 @@ class Table:
         return self._commits.latest() is not None
 
     def partitions(self) -> list[str]:
-        return sorted((self._commits.latest() or _NOTHING)["folders"])
+        return sorted(self._state()["folders"])
 
     def notes(self) -> Notes:
         """What writers recorded together with their rows, such as the deliveries merged so far."""
-        return (self._commits.latest() or _NOTHING)["notes"]
+        return self._state()["notes"]
 
     def read(self, partitions: Collection[str] | None = None, or_empty: StructType | None = None) -> DataFrame:
         """The rows as they are now, unaffected by later writes.
@@ -116,14 +116,21 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the same rows into few files, after many small appends."""
-        rows = self.read()
-        self.replace(rows if self._rebalance and self._partition is not None else self.grouped(rows), self.notes())
+        self.replace(self.grouped(self.read()), self.notes())
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or stopped writes that hold no current rows. Ask while no job is writing."""
-        folders = (self._commits.latest() or _NOTHING)["folders"]
-        current = {folder.split("/")[1] for paths in folders.values() for folder in paths}
-        return [path for path in self._storage.matches(f"{self.path}/data/*") if path.rpartition("/")[2] not in current]
+        current = [folder for folders in self._state()["folders"].values() for folder in folders]
+        current_writes = {folder.split("/")[1] for folder in current}
+        superseded = []
+        for write in self._storage.matches(f"{self.path}/data/*"):
+            is_partly_current = write.rpartition("/")[2] in current_writes
+            candidates = self._storage.matches(f"{write}/{_PART}=*") if is_partly_current else [write]
+            superseded += [path for path in candidates if not path.endswith(tuple(current))]
+        return superseded
+
+    def _state(self) -> Mapping[str, Any]:
+        return self._commits.latest() or _NOTHING
 
     def _labelled(self, rows: DataFrame, grouped: bool) -> DataFrame:
         labelled = rows.withColumn(_PART, self.partition_label())
