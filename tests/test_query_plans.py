@@ -8,6 +8,7 @@ import pytest
 
 from zonepulse.operators import pages
 from zonepulse.queries.views import Views
+from zonepulse.sources.upserts import pending_changes
 
 
 @pytest.fixture
@@ -43,3 +44,7 @@ def test_nothing_is_broadcast_against_the_size_limit(spark, small_dir, plan_of):
     strict = spark.newSession()
     strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "Broadcast" not in plan_of(Views(strict, small_dir).main_mart())
+
+
+def test_a_table_that_was_never_written_needs_no_join(spark, warehouse, plan_of):
+    assert "Join" not in plan_of(pending_changes(warehouse.gold, spark.range(3), ["id"], ["id"]))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -27,6 +28,7 @@ from tests.rows import (
 )
 from zonepulse.models.boosting import Boosting
 from zonepulse.models.features import MAIN_SPECS
+from zonepulse.operators import bursts
 from zonepulse.plans import predictions
 from zonepulse.queries.hourly import TRIPS_HOURLY_SQL
 from zonepulse.queries.marts import GOLD_FEATURES_SQL
@@ -136,6 +138,26 @@ def test_a_late_complaint_joins_two_bursts_across_a_month_end(inbox, warehouse):
     assert run() == [old, (first, last, 4)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, bursts.MAX_BROADCAST_HOURS])
+def test_bursts_match_brute_force_in_any_arrival_order(inbox, warehouse, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(bursts, "MAX_BROADCAST_HOURS", broadcast_limit)
+    random = Random(broadcast_limit)
+    times = [at("2023-10-30") + timedelta(minutes=20 * step) for step in range(300)]
+    rows = [(random.choice("11123"), random.choice(times), str(random.randrange(40))) for _ in range(400)]
+    for arrived in (rows[:250], rows[250:251], rows[240:]):
+        inbox.put(complaints=[complaint(key, str(time), latitude=lat, longitude="9") for lat, time, key in arrived])
+    wait_for(complaints.keep_bursts(replace(inbox, files_per_batch=1).complaints(), warehouse))
+
+    runs = []
+    for latitude, time, key in sorted(rows):
+        if not runs or runs[-1]["latitude"] != latitude or time - runs[-1]["end"] > timedelta(hours=1):
+            runs.append({"latitude": latitude, "start": time, "keys": set()})
+        runs[-1]["end"] = time
+        runs[-1]["keys"].add(key)
+    expected = [(run["latitude"], "9", run["start"], run["end"], len(run["keys"])) for run in runs]
+    assert values(warehouse.live_bursts.read()) == [run for run in expected if run[-1] >= 3]
+
+
 def test_an_older_weather_fetch_overwrites_nothing(inbox, warehouse):
     def run():
         wait_for(weather.keep_latest_weather(inbox.weather_payloads(), warehouse))

@@ -13,7 +13,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.clock import in_window, midnight
@@ -95,13 +95,19 @@ def backtest(
 ) -> DataFrame:
     """Refit the trips model on the rows before each cutoff and test it on the days that follow."""
 
-    def at_cutoff(cutoff: date) -> tuple:
+    def at_cutoff(cutoff: date) -> Row:
         model = fit(examples.where(F.col("hour") < midnight(cutoff)), TRIPS, boosting)
         following = examples.where(in_window("hour", DateWindow(cutoff, cutoff + timedelta(test_days))))
         error = model.error_on(following)
         ((last_value_mae,),) = following.agg(mean_absolute_error("trips", LAST_VALUES["trips"])).collect()
-        errors = (error.mae, error.baseline_mae, last_value_mae if model.train_rows else None)
-        return cutoff.isoformat(), model.train_rows, error.rows, *errors
+        return Row(
+            cutoff=cutoff.isoformat(),
+            train_rows=model.train_rows,
+            test_rows=error.rows,
+            mae=error.mae,
+            baseline_mae=error.baseline_mae,
+            last_value_mae=last_value_mae if model.train_rows else None,
+        )
 
     return summary_rows(
         examples.sparkSession,
@@ -142,8 +148,16 @@ def tune(
     best, _ = min(attempts, key=lambda outcome: outcome[1].mae or 0.0)
     test_error = best.error_on(held_out_rows(examples))
     rows = [
-        (model.boosting.depth, model.boosting.learning_rate, model.train_rows, error.rows, error.mae)
-        + (error.baseline_mae, model is best, test_error.mae if model is best else None)
+        Row(
+            tree_depth=model.boosting.depth,
+            learning_rate=model.boosting.learning_rate,
+            fit_rows=model.train_rows,
+            validation_rows=error.rows,
+            validation_mae=error.mae,
+            baseline_mae=error.baseline_mae,
+            is_best=model is best,
+            test_mae=test_error.mae if model is best else None,
+        )
         for model, error in attempts
         if model.train_rows
     ]

@@ -7,17 +7,19 @@ span per hour. Only those spans are sorted per address.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.clock import hour_bucket, hour_number, hour_start, hours
 from zonepulse.functions.columns import flag
 from zonepulse.functions.coordinates import are_usable
+from zonepulse.functions.measures import zero_if_null
 from zonepulse.operators.complaints import dated_complaints
 
 ADDRESS = ("latitude", "longitude")
 SPAN = ("burst_start", "burst_end")
 MIN_BURST_REQUESTS = 3
+MAX_BROADCAST_HOURS = 250_000
 
 
 def sightings(complaints: DataFrame) -> DataFrame:
@@ -59,11 +61,21 @@ def join_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def count_requests(runs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Set ``requests`` to the distinct ``hourly_keys`` of each run, by an equi-join on address and hour."""
+def hours_covered() -> Column:
+    """Aggregate: how many clock hours the runs reach into, summed over the runs."""
+    return zero_if_null(F.sum(hour_number("burst_end") - hour_number("burst_start") + 1))
+
+
+def count_requests(runs: DataFrame, keys: DataFrame, run_hours: int) -> DataFrame:
+    """Set ``requests`` to the distinct ``hourly_keys`` of each run, by an equi-join on address and hour.
+
+    The planner takes a run for one row however many hours it lasts, so it cannot be left to choose
+    the join. ``run_hours``, the runs' ``hours_covered``, decides whether they are broadcast.
+    """
     each_hour = F.explode(F.transform(F.sequence(*map(hour_number, SPAN)), hour_start))
+    strategy = "broadcast" if run_hours <= MAX_BROADCAST_HOURS else "merge"
     return (
-        keys.join(runs.select(*ADDRESS, *SPAN, each_hour.alias("hour")), [*ADDRESS, "hour"])
+        keys.join(runs.select(*ADDRESS, *SPAN, each_hour.alias("hour")).hint(strategy), [*ADDRESS, "hour"])
         .groupBy(*ADDRESS, *SPAN)
         .agg(F.count_distinct("unique_key").alias("requests"))
     )

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonepulse.functions.clock import hour_bucket, hour_number
 from zonepulse.functions.columns import all_of, any_of
@@ -53,9 +54,15 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty, so that it drops joins and unions with it."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).where(F.lit(False))
+
+
 def summary_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
     """A few rows of a job's own figures as a DataFrame, without starting Python workers."""
     if not rows:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, StructType.fromDDL(schema))
     values = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))
     return spark.range(1, numPartitions=1).select(F.inline(values))

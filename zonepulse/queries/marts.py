@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.operators.marts import MART_COLUMNS, MART_KEYS
-from zonepulse.plans import marts, quality
+from zonepulse.operators.trips import source_months
+from zonepulse.plans import marts, quality, trip_months
 from zonepulse.plans.chain import ScheduledRun
 from zonepulse.queries.hourly import (
     IN_WINDOW_SQL,
     READABLE_COMPLAINTS_SQL,
     TRIPS_HOURLY_ENRICHED_SQL,
     TRIPS_HOURLY_SQL,
+    VALID_TRIPS_SQL,
     WEATHER_HOURLY_SQL,
 )
 from zonepulse.queries.ingest import INGEST_COMPLAINT_PAGES_SQL, INGEST_WEATHER_PAYLOADS_SQL
@@ -148,6 +151,26 @@ FROM (
 """
 
 
+def merge_trip_months(spark: SparkSession, data_dir: str, resent: Sequence[str] = ("2023-11",)) -> DataFrame:
+    """Merge the monthly trip files one by one into the stored hourly table; ``resent`` files change nothing."""
+    trips, warehouse = Feeds(spark, data_dir).trips(), Warehouse.scratch(spark)
+    for month in (*source_months(trips), *resent):
+        trip_months.merge_trip_months(trips, warehouse, [month])
+    return warehouse.merged_trips_hourly.read()
+
+
+MERGE_TRIP_MONTHS_SQL = f"""
+SELECT hourly.*, origins.* EXCLUDE (hour, zone)
+FROM ({TRIPS_HOURLY_SQL}) hourly
+JOIN (
+    SELECT time_bucket(INTERVAL 1 HOUR, tpep_pickup_datetime) AS hour, pulocationid AS zone,
+           min(source_month) AS first_source_month, max(source_month) AS last_source_month,
+           count(DISTINCT source_month)::INT AS source_months
+    FROM ({VALID_TRIPS_SQL}) GROUP BY ALL
+) origins ON hour IS NOT DISTINCT FROM pickup_hour AND zone IS NOT DISTINCT FROM zone_id
+"""
+
+
 @dataclass(frozen=True)
 class FeedsAsOf(Feeds):
     """The feeds as they stood when the trip file of ``last_month`` was the newest."""

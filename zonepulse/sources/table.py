@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zonepulse.operators.relational import no_rows
 from zonepulse.sources.storage import Journal, MissingInputError, Storage
 
 Folders = dict[str, list[str]]
@@ -79,9 +80,7 @@ class Table:
             if partitions is None or name in partitions
             for folder in folders
         ]
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def partition_label(self) -> Column:
         """A row's partition; empty text for a null label and in a table without partitions."""

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse.functions.clock import hour_bucket, hours, month_label
 from zonepulse.operators import bursts
 from zonepulse.operators.pages import kept_records, parse_pages, unreadable_pages
-from zonepulse.operators.relational import join_null_safe
+from zonepulse.operators.relational import join_null_safe, union_batches
 from zonepulse.runtime import cached, concurrently
 from zonepulse.settings import COMPLAINT_KEYWORDS
 from zonepulse.sources.table import Table
@@ -76,27 +76,32 @@ def keep_bursts(
     """Keep ``live_bursts``: the runs of complaints from one address that have at least ``min_requests`` keys.
 
     Shorter runs are kept too, since a late row may extend one or join two. Only the runs that a
-    batch touches are counted again.
+    batch touches are counted again, and doing so twice changes nothing.
     """
-    seen, runs = warehouse.live_sightings, warehouse.live_runs
+    seen, runs, table = warehouse.live_sightings, warehouse.live_runs, warehouse.live_bursts
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), cached(bursts.hour_spans(batch)) as spans:
             append_once(seen, bursts.hourly_keys(batch), batch_id)
-            spans = bursts.hour_spans(batch)
-            in_reach = _months_from(runs, batch, F.col("created_at") - hours(1))
-            with cached(bursts.join_spans(runs.read(in_reach, or_empty=spans.schema).unionByName(spans))) as joined:
-                touched = joined.where(F.isnull("requests"))
-                counted = bursts.count_requests(touched, seen.read(_months_from(seen, touched, F.col("burst_start"))))
-                written = runs.replace_partitions(joined.dropna(subset="requests").unionByName(counted), in_reach)
-        table = warehouse.live_bursts
-        outdated = set(written) | (set(table.partitions()) - set(runs.partitions()))
-        table.replace_partitions(runs.read(written).where(F.col("requests") >= min_requests), emptied=outdated)
+            written = _extend_runs(runs, spans, seen)
+        emptied = set(written) | (set(table.partitions()) - set(runs.partitions()))
+        table.replace_partitions(runs.read(written).where(F.col("requests") >= min_requests), emptied)
 
     return start("bursts", bursts.sightings(complaints), apply_batch, warehouse, interval)
 
 
-def _months_from(table: Table, rows: DataFrame, time: Column) -> list[str]:
-    """The table's months from that of the earliest ``time`` among the rows on."""
-    ((first_month,),) = rows.agg(month_label(F.min(time))).collect()
+def _extend_runs(runs: Table, spans: DataFrame, seen: Table) -> list[str]:
+    """Join new spans into the stored runs of their addresses, and return the months that were rewritten."""
+    ((first_month,),) = spans.agg(month_label(F.min("burst_start") - hours(1))).collect()
+    in_reach = _months_from(runs, first_month)
+    stored, address = runs.read(in_reach, or_empty=spans.schema), list(bursts.ADDRESS)
+    with cached(bursts.join_spans(stored.join(spans, address, "left_semi").unionByName(spans))) as joined:
+        touched = joined.where(F.isnull("requests"))
+        ((first_month, run_hours),) = touched.agg(month_label(F.min("burst_start")), bursts.hours_covered()).collect()
+        counted = bursts.count_requests(touched, seen.read(_months_from(seen, first_month)), run_hours)
+        untouched = [stored.join(spans, address, "left_anti"), joined.where(F.isnotnull("requests"))]
+        return runs.replace_partitions(union_batches(*untouched, counted), emptied=in_reach)
+
+
+def _months_from(table: Table, first_month: str | None) -> list[str]:
     return [month for month in table.partitions() if first_month and month >= first_month]
