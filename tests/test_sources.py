@@ -20,7 +20,7 @@ from zonepulse.sources.csv_files import export_csv, read_csv
 from zonepulse.sources.raw_files import RawFiles
 from zonepulse.sources.storage import Journal, MissingInputError
 from zonepulse.sources.table import Table
-from zonepulse.sources.upserts import upsert
+from zonepulse.sources.upserts import MAX_BROADCAST_KEYS, upsert
 
 SCHEMA = "month string, id int, amount bigint"
 
@@ -56,7 +56,9 @@ def test_partitions_are_replaced_appended_to_and_emptied_alone(spark, table):
     assert table.replace(frame(spark, [], SCHEMA)).dtypes == before.dtypes
 
 
-def test_an_upsert_matches_null_keys_and_rewrites_only_touched_partitions(spark, table):
+@pytest.mark.parametrize("broadcast_limit", [0, MAX_BROADCAST_KEYS])
+def test_an_upsert_matches_null_keys_and_rewrites_only_touched_partitions(spark, table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("zonepulse.sources.upserts.MAX_BROADCAST_KEYS", broadcast_limit)
     keys = ["month", "id"]
     upsert(table, frame(spark, [("a", None, 1), ("a", 1, 1), ("b", 1, 1)], SCHEMA), keys)
     untouched = table.read(["b"]).inputFiles()

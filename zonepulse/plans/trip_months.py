@@ -36,7 +36,7 @@ def merge_trip_months(
         # The hourly table still shows where the old files counted, even after a stop at this point.
         spans = (F.lit(month).between(F.col("first_source_month"), F.col("last_source_month")) for month in reissued)
         reached = reached.union(hourly.read().where(any_of(spans)).select("pickup_hour"))
-    touched = hourly.partitions_of(reached)
+    touched = list(hourly.partitions_of(reached))
 
     counted = sorted({*merged, *due})
     rows = combine_hourly(

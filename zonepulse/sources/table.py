@@ -90,9 +90,9 @@ class Table:
         """The rows shuffled by partition, with small partitions sharing a task and large ones split."""
         return self._labelled(rows, grouped=True).drop(_PART)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to."""
-        return [row[0] for row in rows.select(self.partition_label()).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions that ``rows`` belong to, each with its number of them."""
+        return dict(rows.groupBy(self.partition_label().alias(_PART)).count().collect())
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Replace all rows and notes, and return the stored rows."""

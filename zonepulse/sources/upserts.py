@@ -10,6 +10,8 @@ from zonepulse.operators.relational import changed_rows, join_null_safe
 from zonepulse.runtime import cached
 from zonepulse.sources.table import Notes, Table
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def upsert(
     table: Table,
@@ -24,7 +26,7 @@ def upsert(
     and their changes to one row per key. If that is not repeatable, name the delivery in ``notes``,
     which are committed with the rows, and skip deliveries that the table's notes already name.
 
-    Stored rows without a change only pass an anti-join, a broadcast one while the changes are few.
+    Up to ``MAX_BROADCAST_KEYS`` changed keys are broadcast, so that the joins shuffle no stored row.
     """
     if not table.exists():
         table.replace(changes, notes)
@@ -33,12 +35,14 @@ def upsert(
         touched = table.partitions_of(changes)
         if not touched and not notes:
             return
-        stored, changed_keys = table.read(touched), changes.select(*keys)
+        are_few = sum(touched.values()) <= MAX_BROADCAST_KEYS
+        stored, changed_keys = table.read(touched), changes.select(*keys).hint("broadcast" if are_few else "merge")
         updated = changes
         if combine:
             updated = combine(join_null_safe(stored, changed_keys, keys, "left_semi").unionByName(changes))
-        unchanged = join_null_safe(stored, changed_keys, keys, "left_anti")
-        table.replace_partitions(unchanged.unionByName(updated), notes=notes)
+        rows = join_null_safe(stored, changed_keys, keys, "left_anti").unionByName(updated)
+        # A shuffled join mixes all partitions into every task, which would write a small file for each.
+        table.replace_partitions(rows if are_few else table.grouped(rows), notes=notes)
 
 
 def pending_changes(table: Table, fresh: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
