@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 
-from tests.rows import deliver, trip, values
+from tests.rows import arrow_table, deliver, record, trip, values, weather_body
 from zonepulse.cli import main
+from zonepulse.sources import schemas
 
 
 @pytest.fixture
@@ -62,3 +65,19 @@ def test_a_stream_handles_the_waiting_files_and_ends(run, warehouse, tmp_path):
 def test_a_query_is_exported(run, warehouse):
     assert run("query weather_hourly --data {data} --export") == 0
     assert next(Path(warehouse.export_folder("weather_hourly")).glob("*.csv")).read_text().startswith("weather_hour,")
+
+
+def test_the_chain_runs_from_downloaded_files(run, warehouse, tmp_path):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    command = f"run first --files --data {downloads} --through gold"
+    assert run(command) == 1
+
+    trips = arrow_table([trip("2023-10-06 20:00")] * 2, schemas.TRIPS)
+    parquet.write_table(trips, downloads / "yellow_tripdata_2023-10.parquet")
+    (downloads / "taxi_zone_lookup.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Docks,Core\n")
+    records = json.dumps([record("1", "2023-10-06T20:30")])
+    (downloads / "complaint_page_2023-10-01_2023-11-01_1.json").write_text(records)
+    (downloads / "weather_response_2023-10-06_2023-10-06_1.json").write_text(weather_body(["2023-10-06T20:00"], 9.5))
+    assert run(command) == 0
+    assert values(warehouse.gold.read(), "trips", "complaints_per_100_trips", "temp_c") == [(2, 50.0, 9.5)]

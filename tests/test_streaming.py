@@ -67,6 +67,21 @@ def test_hourly_trips_count_every_row_once_however_old_its_file(inbox, warehouse
     assert_same_rows(warehouse.live_trips_hourly.read(), run_sql(TRIPS_HOURLY_SQL, odd_dir))
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_files(inbox, warehouse, tmp_path):
+    inbox.put(taxi_trips=[trip("2023-10-06 20:00")])
+    query = trips.keep_trips_hourly(inbox.trips(), warehouse, interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        finished = deliver(tmp_path, "taxi_trips", [trip("2023-10-06 20:30")])
+        finished.rename(Path(inbox.folder, "taxi_trips", finished.name))
+        # The first wait may end on a listing that began before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(warehouse.live_trips_hourly.read(), "trips") == [2]
+
+
 def test_the_borough_rate_follows_whichever_stream_moves(spark, inbox, warehouse):
     def run():
         zones = frame(spark, ZONES, ZONE_SCHEMA)
