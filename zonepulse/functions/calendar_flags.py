@@ -22,6 +22,7 @@ FRIDAY, SATURDAY = 4, 5
 
 
 def is_weekend(time: ColumnOrName) -> Column:
+    """Saturday or Sunday."""
     return flag(F.weekday(time) >= SATURDAY)
 
 
@@ -31,6 +32,7 @@ def at_night(time: ColumnOrName) -> Column:
 
 
 def is_night(time: ColumnOrName) -> Column:
+    """``at_night`` as a flag."""
     return flag(at_night(time))
 
 
@@ -46,14 +48,17 @@ def _is_evening_of(time: ColumnOrName, month: int, day: int) -> Column:
 
 
 def is_friday_night(time: ColumnOrName) -> Column:
+    """Friday 18:00 up to Saturday 04:00."""
     return flag(F.weekday(evening_out(time)) == FRIDAY)
 
 
 def is_nye(time: ColumnOrName) -> Column:
+    """31 December 18:00 up to 1 January 04:00, in any year."""
     return _is_evening_of(time, month=12, day=31)
 
 
 def is_halloween(time: ColumnOrName) -> Column:
+    """31 October 18:00 up to 1 November 04:00, in any year."""
     return _is_evening_of(time, month=10, day=31)
 
 

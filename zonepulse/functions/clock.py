@@ -20,6 +20,7 @@ _EPOCH = date(1970, 1, 1)
 
 
 def midnight(day: date) -> Column:
+    """The start of a day as a wall-clock literal."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
@@ -81,6 +82,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def in_window(time: ColumnOrName, window: DateWindow) -> Column:
+    """True from the window's start up to, but not including, its end."""
     time = as_column(time)
     return (time >= midnight(window.start)) & (time < midnight(window.end))
 

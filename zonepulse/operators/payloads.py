@@ -23,6 +23,7 @@ def payload_period() -> Column:
 
 
 def is_accepted() -> Column:
+    """True for the rows of ``check_payloads`` that passed every check."""
     return F.col("status") == "ok"
 
 

@@ -30,6 +30,7 @@ def named_readings(readings: DataFrame, *also: str) -> DataFrame:
 
 
 def with_weather_flags(weather: DataFrame, threshold: float = WET_THRESHOLD) -> DataFrame:
+    """Add ``is_rain`` and ``is_snow``; both may be 1, and an unknown amount gives 0."""
     return weather.withColumns(
         {"is_rain": flag(F.col("precip_mm") >= threshold), "is_snow": flag(F.col("snow_mm") >= threshold)}
     )

@@ -73,6 +73,7 @@ def wait_for(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
 
 
 def batch_note(batch_id: int) -> Notes:
+    """The note to commit with a batch's rows, so that ``has_batch`` knows it."""
     return {"batch_id": batch_id}
 
 
@@ -82,5 +83,6 @@ def has_batch(table: Table, batch_id: int) -> bool:
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows unless the table already has them."""
     if not has_batch(table, batch_id):
         table.append(rows, batch_note(batch_id))
