@@ -115,8 +115,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress each text with a space for every marker, the leading one included. Repeated rows are counted."""
     compress = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
-        marked = (f" {text}".replace(_MARKER, " ") if text else "" for text in map(pa.StringScalar.as_py, batch["text"]))
-        packed = (compress(text.encode()) for text in marked)
+        marked = (f" {text}" if text else "" for text in map(pa.StringScalar.as_py, batch["text"]))
+        packed = (compress(text.replace(_MARKER, " ").encode()) for text in marked)
         copies = Counter(zip(batch["block"].to_pylist(), batch["doc_id"].to_pylist(), packed, strict=True))
         blocks, ids, texts = zip(*copies, strict=True)
         yield pa.record_batch(
@@ -170,8 +170,8 @@ def _segment(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             segmented = processor.encode([chunk[1:].decode() for chunk in unseen], num_threads=1)
             table.update(zip(unseen, map(_id_bytes, segmented), strict=True))
             # The ids' first bytes, then their second bytes and so on: this compresses far better.
-            planes = np.frombuffer(b"".join(map(table.get, chunks)), np.uint8).reshape(-1, 4).T
-            yield pa.record_batch({"block": [request["block"]], "bucket": [bucket], "ids": [compress(planes.tobytes())]})
+            planes = np.frombuffer(b"".join(map(table.get, chunks)), np.uint8).reshape(-1, 4).T.tobytes()
+            yield pa.record_batch({"block": [request["block"]], "bucket": [bucket], "ids": [compress(planes)]})
 
 
 def _id_bytes(ids: list[int]) -> bytes:

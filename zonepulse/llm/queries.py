@@ -1,21 +1,30 @@
 """The corpus operators with their production settings, as functions of ``(spark, data_dir)``.
 
 ``data_dir`` holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<name>.parquet``. Long outputs are
-reported as digests; call the operators for the texts, spans and ids themselves.
+reported as digests; call the operators for the texts, spans and ids themselves. Where plain SQL can state a
+result, the DuckDB statement that the query is tested against stands beside it.
 """
 
 from __future__ import annotations
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.llm.documents import read_table
+from zonepulse.llm.embedding_dedup import similar_vectors
 from zonepulse.llm.exact_dedup import DigestIndex
+from zonepulse.llm.html_extraction import extract_main_text
+from zonepulse.llm.licenses import scan_licenses
 from zonepulse.llm.mixing import SourceMix
+from zonepulse.llm.near_dedup import near_duplicates
 from zonepulse.llm.pieces import PieceCodec
+from zonepulse.llm.pii import find_personal_data
+from zonepulse.llm.pii_mentions import SEED_KINDS
 from zonepulse.llm.substring_dedup import remove_repeated_passages
+from zonepulse.llm.subword_bags import SubwordModel
+from zonepulse.llm.toxicity import fit_toxicity, score_toxicity
 from zonepulse.runtime import scratch_folder
 
 
@@ -29,18 +38,64 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, data_dir, "documents")).usage()
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, where it names them, and the terms that follow."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a new digest index with all documents, and say of each which row stays for its text."""
     index = DigestIndex(spark, scratch_folder(spark, "digest-index"))
     return index.add(read_table(spark, data_dir, "documents"), steps=2).drop("key")
 
 
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = min(doc_id) OVER copies AS kept, text_sha256
+FROM (SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
+      FROM documents)
+WINDOW copies AS (PARTITION BY text_sha256)
+"""
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and other furniture."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those linked by sharing 80% of their four-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.8).drop("key")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of neighbours at a cosine of 0.95 or more, and the group that such links form."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once passages of 50 words or more that an earlier document holds are removed."""
     rest = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=50)
     return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's seed entities, counted and digested, and all its spans as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).documents.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in SEED_KINDS),
+        F.sha2(listed(of_kinds(*SEED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """Each document's ``ids`` with an end id, their number, their digest and that of the text decoded from them."""
     codec = PieceCodec(docs.sparkSession)
@@ -56,3 +111,19 @@ def encoded_with_digests(docs: DataFrame) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the default SentencePiece model, and decode it again."""
     return encoded_with_digests(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def is_held_out() -> Column:
+    """A fixed fifth of all ids, whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def standard_toxicity_model(docs: DataFrame, data_dir: str) -> SubwordModel:
+    return fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether it was held out from learning so that it can measure accuracy."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, standard_toxicity_model(docs, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

@@ -19,10 +19,10 @@ _SHORT_BYTES = 32
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts that hold at most ``SLICE_BYTES`` plus one text."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts that hold at most ``size`` bytes plus one text."""
     lengths = compute.binary_length(texts).to_numpy().astype(np.int64)
-    cuts = np.flatnonzero(np.diff(bounds_of(lengths)[:-1] // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(bounds_of(lengths)[:-1] // size)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
