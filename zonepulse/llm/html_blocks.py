@@ -74,6 +74,7 @@ class _BlockParser(HTMLParser):
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = self._last_depth = self._highest_since = 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -83,8 +84,12 @@ class _BlockParser(HTMLParser):
                 self.handle_endtag(self._box().tag)
             if not self._current.is_hidden:
                 self.end_block()
-        elif tag == "br":
-            self.handle_data(" ")
+        elif tag == "br" and not self._current.is_hidden:
+            # One line break is white space, but two in a row stand for a new paragraph.
+            if self._after_break:
+                self.end_block()
+            self._parts.append(" ")
+            self._after_break = True
         if tag not in VOID_TAGS:
             self._enter(tag, dict(attrs))
 
@@ -102,6 +107,7 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.is_hidden:
             self._parts.append(data)
+            self._after_break = self._after_break and data.isspace()
             self._link_chars += len(data.strip()) if self._current.is_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:

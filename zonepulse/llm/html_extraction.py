@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -38,8 +39,10 @@ MAIN_NAMES = frozenset({"content", "main"})
 
 _NOTICE = re.compile(r"©|all rights reserved|advertisement|cookies|privacy policy|sign up|subscribe|terms of use")
 _NOTICE_CHARS = 300
-# When the article is looked for, a headline counts as this many characters, and text in a marked region five times.
-_HEADLINE_CHARS, _MARKED_FACTOR = 200, 5
+# When the article is looked for, a headline over paragraphs counts as so many characters, and marked text five times.
+_HEADLINE_CHARS, _MARKED_FACTOR = 1000, 5
+# How many levels above its paragraphs and its headline an unmarked article may lie.
+_HEADLINE_STEPS = 3
 _NEIGHBOUR_COST, _SIBLING_COST = 1.2, 0.6
 _CAPACITY_UNITS = 1000
 
@@ -63,7 +66,7 @@ class Features(NamedTuple):
 DEFAULT_WEIGHTS = Features(
     bias=-4.0,
     length=0.5,
-    link_share=-5.0,
+    link_share=-4.0,
     ends_sentence=0.5,
     is_headline=3.5,
     reads_like_notice=-1.5,
@@ -153,23 +156,40 @@ def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
 
 
 def _article(blocks: list[Block], furniture: set[Element], marked: set[Element]) -> Element | None:
-    """The element whose paragraphs hold the most prose, or the marked article around it."""
+    """The element whose paragraphs hold the most prose, widened to a marked article or to take in its headline."""
+    candidates = [block for block in blocks if block.element not in furniture]
+    if not candidates:
+        return None
+    lineage = list(_lineage(_densest(candidates, marked)))
+    if articles := [element for element in lineage if _is_marked(element, ARTICLE_NAMES)]:
+        return next((element for element in articles if element.tag == "article"), articles[-1])
+    headlines = (block.element for block in candidates if block.element.tag == "h1")
+    around_headline = {element for headline in headlines for element in islice(_lineage(headline), _HEADLINE_STEPS + 1)}
+    nearby = (element for element in lineage[:_HEADLINE_STEPS] if element.tag not in ("", "html", "body"))
+    return next((element for element in nearby if element in around_headline), lineage[0])
+
+
+def _densest(blocks: list[Block], marked: set[Element]) -> Element:
+    """A block counts for the element that holds it beside others, and half for that element's parent."""
     prose: Counter[Element] = Counter()
+    held = Counter(holder for block in blocks for holder in (block.element, block.element.parent))
     for block in blocks:
-        if block.element not in furniture:
-            chars = _prose_chars(block) + (_HEADLINE_CHARS if block.element.tag == "h1" else 0)
-            chars *= _MARKED_FACTOR if block.element in marked else 1
-            is_own_holder = block.element.parent is None or _is_marked(block.element, ARTICLE_NAMES | MAIN_NAMES)
-            holder = block.element if is_own_holder else block.element.parent
-            prose[holder] += chars
-            prose[holder.parent or holder] += chars / 2
-    densest = around = max(prose, key=prose.get, default=None)
-    named = None
-    while around in marked:
-        if around.tag == "article":
-            return around
-        named, around = around if _is_marked(around, ARTICLE_NAMES) else named, around.parent
-    return named or densest
+        element, chars = block.element, _prose_chars(block)
+        if element.tag == "h1" and (element in marked or held[element.parent] > 2):
+            chars += _HEADLINE_CHARS
+        chars *= _MARKED_FACTOR if element in marked else 1
+        is_own_holder = held[element] > 1 or _is_marked(element, ARTICLE_NAMES) or _is_marked(element, MAIN_NAMES)
+        holder = element if is_own_holder else element.parent or element
+        prose[holder] += chars
+        if holder.parent:
+            prose[holder.parent] += chars / 2
+    return max(prose, key=prose.get)
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
 def _prose_chars(block: Block) -> float:
