@@ -3,7 +3,7 @@
 Valid e-mail and IP addresses, card and phone numbers are the seeds. The words around every identifier-like token
 make lexical patterns, and patterns and tokens form a graph over the whole corpus. Each pass scores the patterns by
 how much more often than chance they hold known personal data, then accepts the unseen tokens of confident patterns.
-Those support further patterns in the next pass.
+Those join the seeds, and so support further patterns in the next pass.
 
 Texts are read once and never shuffled. The graph has each pattern and token pair once, so a line that is repeated
 a million times is one vote.
@@ -75,11 +75,11 @@ def find_personal_data(
         .agg(F.max(F.col("kind").isin(*SEED_KINDS)).alias("is_seed"), F.min(is_candidate).alias("is_candidate"))
     )
 
-    discovered, known = edges.select("instance", F.lit(0.0).alias("score")).limit(0), 0
+    discovered, known = edges.select("instance").limit(0), 0
     for _ in range(max_passes):
         patterns = _scored_patterns(edges, discovered, trusted_patterns).where(F.col("confidence") >= min_confidence)
         supported = edges.where("is_candidate").join(patterns, "pattern")
-        discovered = materialize(supported.groupBy("instance").agg(F.max("confidence").alias("score")))
+        discovered = materialize(supported.select("instance").distinct())
         known, before = discovered.count(), known
         if known == before:
             break
@@ -95,11 +95,10 @@ def find_personal_data(
 
 def _scored_patterns(edges: DataFrame, discovered: DataFrame, trusted: Collection[str]) -> DataFrame:
     """Each pattern's ``confidence``: 0 if its tokens are personal as often as any, 1 if they surely all are."""
-    score = F.when(F.col("is_seed"), 1.0).otherwise(F.coalesce("score", F.lit(0.0)))
     tallies = materialize(
-        edges.join(discovered, "instance", "left")
+        edges.join(discovered.withColumn("is_discovered", F.lit(True)), "instance", "left")
         .groupBy("pattern")
-        .agg(F.sum(score).alias("personal"), F.count("*").alias("instances"))
+        .agg(F.count_if(F.col("is_seed") | F.col("is_discovered")).alias("personal"), F.count("*").alias("instances"))
     )
     ((chance,),) = tallies.agg(F.coalesce(F.sum("personal") / F.sum("instances"), F.lit(0.0))).collect()
     gain = F.try_divide(_lowest_share(F.col("personal"), F.col("instances")) - chance, F.lit(1 - chance))
@@ -110,4 +109,4 @@ def _scored_patterns(edges: DataFrame, discovered: DataFrame, trusted: Collectio
 def _lowest_share(hits: Column, trials: Column) -> Column:
     """The lower end of the Wilson interval, which keeps a pattern with few tokens from looking reliable."""
     z = _Z_99_PERCENT
-    return (hits + z**2 / 2 - z * F.sqrt(hits * (trials - hits) / trials + z**2 / 4)) / (trials + z**2)
+    return (hits + z**2 / 2 - z * F.sqrt(hits / trials * (trials - hits) + z**2 / 4)) / (trials + z**2)
