@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import os
+from functools import partial
+from threading import Lock
+from unittest.mock import patch
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from tests.odd_feeds import odd_rows
 from tests.rows import write_feeds
@@ -35,14 +40,25 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +74,18 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def shared_fits():
+    """A context in which equal rows and settings are fitted only once, as a full-size fit takes many seconds."""
+    real_fit, locks, models = GBTRegressor.fit, {}, {}
+
+    def fit_once(estimator, rows):
+        key = (estimator.explainParams(), *rows.agg(F.count("*"), F.sum(F.hash(*rows.columns))).first())
+        with locks.setdefault(key, Lock()):
+            if key not in models:
+                models[key] = real_fit(estimator, rows)
+        return models[key].copy()
+
+    return partial(patch.object, GBTRegressor, "fit", fit_once)

@@ -10,6 +10,8 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
@@ -26,6 +28,7 @@ from zonepulse.queries.marts import COMPLAINT_TOTALS_SQL
 from zonepulse.queries.scores import SAFETY_SCORE_SQL
 from zonepulse.queries.views import Views
 from zonepulse.runtime import concurrently
+from zonepulse.sources.csv_files import read_csv
 from zonepulse.sources.storage import MissingInputError
 from zonepulse.sources.warehouse import Warehouse
 
@@ -40,13 +43,14 @@ def examples(spark, odd_dir):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, medium_dir, tmp_path_factory):
+def trained(spark, medium_dir, tmp_path_factory, shared_fits):
     """A warehouse in which both training jobs have run with the standard settings."""
     views, warehouse = Views(spark, medium_dir), Warehouse(spark, str(tmp_path_factory.mktemp("trained")))
     warehouse.gold.replace(views.main_mart())
     warehouse.gold_basic.replace(views.basic_mart())
     jobs = (predictions.train_and_score, predictions.train_and_predict_basic)
-    concurrently(spark, [partial(job, warehouse) for job in jobs])
+    with shared_fits():
+        concurrently(spark, [partial(job, warehouse) for job in jobs])
     return warehouse
 
 
@@ -67,6 +71,13 @@ def test_the_simple_models_beat_the_mean_on_held_out_rows(trained):
     assert complaints.mae <= 0.8 * complaints.baseline_mae
 
 
+def test_the_simple_export_holds_the_saved_models_predictions(spark, trained):
+    models = predictions.load_models(trained, features.BASIC_SPECS)
+    predicted = with_predictions(features.basic_inputs(trained.gold_basic.read()), models)
+    exported = read_csv(spark, trained.export_folder(predictions.BASIC_PREDICTIONS_EXPORT), predicted.schema)
+    assert_same_rows(exported, predicted)
+
+
 def test_the_saved_models_beat_the_mean_on_a_new_month(spark, trained, medium_dir):
     mart = Views(spark, medium_dir).modelling_mart(queries.NEXT_MONTH)
     predictions.score_with_saved_models(mart, trained)
@@ -126,6 +137,16 @@ def test_test_rows_and_partitioning_do_not_influence_the_saved_model(spark, exam
     assert_same_rows(Model.load(spark, warehouse.model_folder("trips")).predict(examples), model.predict(examples))
 
 
+def test_a_large_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    x = F.pmod(F.xxhash64("id"), 1_000_003) / 1000
+    rows = spark.range(120_000).select(F.col("id").alias("hour"), F.lit(0).alias("zone_id"), x.alias("x"), x.alias("y"))
+    predicted = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        predicted.append(fit(rows.coalesce(cores), TOY, Boosting(trees=2)).predict(rows.where("hour < 5000")))
+    assert_same_rows(*predicted)
+
+
 def test_scoring_fails_without_saved_models(spark, odd_dir, warehouse):
     with pytest.raises(MissingInputError, match="models/trips"):
         predictions.score_with_saved_models(Views(spark, odd_dir).modelling_mart(), warehouse)
@@ -216,6 +237,18 @@ def test_a_flood_of_repeated_trips_in_one_hour_does_not_spoil_the_forecast(spark
     assert_beats_simple_forecasts(rows["trips"], rows["pred_trips"], rows["trips_1h_ago"], rows["trips"].mean())
 
 
+def test_a_lasting_rise_in_demand_is_followed(spark, medium_dir):
+    has_risen = (F.col("hour") >= midnight(date(2023, 12, 20))) & (F.col("zone_id") == 111)
+    risen = (
+        queries.dense_zone_hours(spark, medium_dir)
+        .withColumn("trips", F.when(has_risen, 100).otherwise(F.col("trips")))
+        .withColumn("trips_1h_ago", F.lag("trips").over(Window.partitionBy("zone_id").orderBy("hour")))
+    )
+    rows = forecasts.forecast_zone_trips(risen, queries.FORECAST_FROM).toPandas()
+    assert_beats_simple_forecasts(rows["trips"], rows["pred_trips"], rows["trips_1h_ago"], rows["trips"].mean())
+    assert rows["pred_trips"][rows["trips"] == 100].median() == pytest.approx(100, abs=1)
+
+
 def test_the_borough_forecast_beats_the_mean_and_the_last_hour(spark, medium_dir):
     rows = queries.forecast_borough_complaints(spark, medium_dir).toPandas().set_index(["borough", "hour"]).sort_index()
     grid = pd.MultiIndex.from_product([rows.index.levels[0], pd.date_range("2023-10-01", periods=2208, freq="h")])

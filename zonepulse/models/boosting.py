@@ -31,6 +31,7 @@ _LARGEST_FEATURE = 1e300
 
 # Every level of every tree is a job, so tasks should be few, yet small enough to stay cached.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 2_000_000
+_TASKS_OF_LEAST_SIZE = 32
 
 
 @dataclass(frozen=True)
@@ -156,8 +157,8 @@ def fit(train: DataFrame, spec: ModelSpec, boosting: Boosting = STANDARD_BOOSTIN
     if not row_count:
         log.warning("The %s model has no rows to learn from", spec.name)
         return Model(spec, boosting, 0, None, None)
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(row_count / _MIN_TASK_ROWS), max(cores, math.ceil(row_count / _MAX_TASK_ROWS)))
+    # MLlib samples split points task by task, so the layout must follow from the rows and not from the cluster.
+    tasks = min(math.ceil(row_count / _MIN_TASK_ROWS), max(_TASKS_OF_LEAST_SIZE, math.ceil(row_count / _MAX_TASK_ROWS)))
     # A fixed row order makes the fit repeatable; the checkpoint keeps the query plan out of every task.
     ordered = train.repartition(tasks, *MART_KEYS).sortWithinPartitions(*MART_KEYS)
     examples = checkpoint(ordered.select(_vector(spec).alias(_VECTOR), spec.target))

@@ -3,6 +3,10 @@
 Each series is described by what its past says about the hour: its running means for that hour of
 the day and of the week, and how far the last hours ran above or below them. A linear regression,
 which takes a single pass over the learning hours, weighs these against each other.
+
+No count is altered. An hour that towers over both its neighbours, as after a flood of repeated rows,
+only weighs less in the means and the regression. A level that lasts is followed at once, because
+each forecast leans on the last value as far as that has lately been the better guess for its series.
 """
 
 from __future__ import annotations
@@ -16,17 +20,22 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonepulse.functions.calendar_flags import is_halloween, is_holiday, is_nye, is_payday_window
-from zonepulse.functions.clock import midnight
+from zonepulse.functions.clock import hours, midnight
 from zonepulse.functions.measures import floor_at_zero, zero_if_null
 from zonepulse.operators.marts import with_weather
 from zonepulse.runtime import checkpoint
 from zonepulse.settings import HOLIDAYS
 
-# A count this small is noise. Adding it keeps the ratios and spike limits of quiet series calm.
+# A count this small is noise. Adding it keeps the ratios of quiet series calm.
 _QUIET_COUNT = 5.0
 
-# A spike is a value several times that of a series' busiest learning hours.
-_BUSY_QUANTILE, _SPIKE_FACTOR = 0.99, 3
+# An hour this many times as high as both its neighbours has half the usual weight.
+_LONE_SPIKE = 5.0
+# Added to summed weights, so that a spike does not become the mean of a season that has no other hour yet.
+_NO_WEIGHT = 1e-3
+
+# Regression and last value are compared over a week; half the squared error gives 2 ** 8 times the say.
+_TRACK_HOURS, _DECISIVENESS = 168, 8
 
 _RECENT_HOURS = 3
 _RIDGE = 1e-4
@@ -66,46 +75,64 @@ def _forecast(
         usual * _excess("pooled_recent", "pooled_recent_usual"),
         *(usual * effect for effect in effects),
     ]
-    described = _with_pooled_history(_with_own_history(_with_level(series, key, value, is_past), key)).select(
+    described = _with_pooled_history(_with_own_history(series.withColumn("level", F.col(value)), key)).select(
         *series.columns,
-        "level",
         "usual",
+        "previous",
+        "learning_weight",
         F.isnotnull("week_hour_mean").alias("has_past_week"),
         F.array(*(zero_if_null(signal).cast("double") for signal in signals)).alias("signals"),
     )
     rows = checkpoint(described).withColumn("features", array_to_vector(F.col("signals")))
 
-    learning, ahead = rows.where(is_past & F.col("has_past_week")), rows.where(~is_past)
-    if learning.where(F.col("level") != usual).isEmpty():
+    # The weight of the last past hour depends on the first hour to forecast, so it is not learnt from.
+    learning = rows.where((F.col("hour") + hours(1) < midnight(learn_until)) & F.col("has_past_week"))
+    if learning.where(F.col(value) != usual).isEmpty():
         # Until a week differs from the weeks before it, there is nothing to weigh.
-        predicted = ahead.withColumn(prediction, usual)
+        regressed = rows.withColumn("regressed", usual)
     else:
-        regression = LinearRegression(labelCol="level", predictionCol=prediction, solver="normal", regParam=_RIDGE)
-        predicted = regression.fit(learning).transform(ahead)
-    return predicted.select(*series.columns, floor_at_zero(prediction).alias(prediction))
+        regression = LinearRegression(
+            labelCol=value, weightCol="learning_weight", predictionCol="regressed", solver="normal", regParam=_RIDGE
+        )
+        regressed = regression.fit(learning).transform(rows)
+    blend = _by_track_record(floor_at_zero("regressed"), zero_if_null("previous"), key, value)
+    return regressed.select(*series.columns, blend.alias(prediction)).where(~is_past)
 
 
-def _with_level(series: DataFrame, key: str, value: str, is_past: Column) -> DataFrame:
-    """Add ``level``: the value with spikes cut off, as one flood of repeated rows would spoil every later mean."""
-    busy_hour = F.percentile(F.when(is_past, F.col(value)), _BUSY_QUANTILE).over(Window.partitionBy(key))
-    return series.withColumn("level", F.least(value, _SPIKE_FACTOR * (busy_hour + _QUIET_COUNT)))
+def _by_track_record(regressed: Column, last_value: Column, key: str, value: str) -> Column:
+    """The two guesses weighed by their squared errors in earlier hours. Without errors, the regression leads."""
+    past_week = Window.partitionBy(key).orderBy("hour").rowsBetween(-_TRACK_HOURS, -1)
+
+    def error(guess: Column) -> Column:
+        return zero_if_null(F.sum((F.col(value) - guess) ** 2).over(past_week))
+
+    odds = ((error(last_value) + 2 * _QUIET_COUNT) / (error(regressed) + _QUIET_COUNT)) ** _DECISIVENESS
+    return regressed + (last_value - regressed) / (1 + odds)
 
 
 def _with_own_history(series: DataFrame, key: str) -> DataFrame:
-    def earlier(*season: Column) -> WindowSpec:
-        return Window.partitionBy(key, *season).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(key).orderBy("hour")
+    last_hours = in_order.rowsBetween(-_RECENT_HOURS, -1)
+
+    def earlier_mean(*season: Column) -> Column:
+        """An hour's weight is known only after the next one, so no mean reaches into the previous hour."""
+        last_row = -1 if season else -2
+        earlier = Window.partitionBy(key, *season).orderBy("hour").rowsBetween(Window.unboundedPreceding, last_row)
+        return F.sum(F.col("level") * F.col("weight")).over(earlier) / (F.sum("weight").over(earlier) + _NO_WEIGHT)
 
-    last_hours = earlier().rowsBetween(-_RECENT_HOURS, -1)
+    neighbour = zero_if_null(F.greatest(F.lag("level").over(in_order), F.lead("level").over(in_order)))
     return (
-        series.withColumn("day_hour_mean", F.avg("level").over(earlier(F.hour("hour"))))
-        .withColumn("week_hour_mean", F.avg("level").over(earlier(F.hour("hour"), F.weekday("hour"))))
+        series.withColumn("weight", 1 / (1 + (F.col("level") / (neighbour + _QUIET_COUNT) / _LONE_SPIKE) ** 4))
+        .withColumn("day_hour_mean", earlier_mean(F.hour("hour")))
+        .withColumn("week_hour_mean", earlier_mean(F.hour("hour"), F.weekday("hour")))
         .withColumn("usual", F.coalesce("week_hour_mean", "day_hour_mean", F.lit(0.0)))
         .select(
             "*",
-            F.avg("level").over(earlier()).alias("overall_mean"),
-            F.sum("level").over(earlier().rowsBetween(-1, -1)).alias("previous"),
+            earlier_mean().alias("overall_mean"),
+            F.lag("level").over(in_order).alias("previous"),
             F.sum("level").over(last_hours).alias("recent"),
             F.sum("usual").over(last_hours).alias("recent_usual"),
+            F.min("weight").over(in_order.rowsBetween(-_RECENT_HOURS, 0)).alias("learning_weight"),
         )
     )
 
@@ -125,5 +152,5 @@ def _with_pooled_history(series: DataFrame) -> DataFrame:
 
 
 def _excess(observed: str, usual: str) -> Column:
-    """By what fraction the observed count lies above the usual one."""
-    return (F.col(observed) + _QUIET_COUNT) / (F.col(usual) + _QUIET_COUNT) - 1
+    """How far the observed count lies above the usual one, as a fraction of their mean: between -2 and 2."""
+    return (F.col(observed) - F.col(usual)) / ((F.col(observed) + F.col(usual)) / 2 + _QUIET_COUNT)
