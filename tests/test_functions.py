@@ -98,6 +98,7 @@ def test_only_one_whole_json_value_is_parsed(spark):
     # These bodies are broken on purpose for the test.
     broken = ['[{"a":"x"}] x', '[{"a":"x"}]]', '[{"a":"x"}]]}', '[{"a":"x"}],[]', '[{"a":"x"},{"a":', '[{"a":"x"},]']
     broken += ['{"a":"x"}', "[{'a':'x'}]", '[{"a":[1 2]}]', '[{"b":NaN}]', '[{"a":"x\ny"}]', "[1]", "", "null", None]
+    broken += ['[{"a":"x"}],null]} <html>Busy', '[{"a":"x"}],null],"seal":"guess"} x']
     cases = {' [{"b":{"a":1},"a":"\\u00e9\\n"},{}]\n': ["é\n", None], "[]": [], **dict.fromkeys(broken)}
     check(spark, "string", parse_whole_json("x", ArrayType(struct_of(a=TEXT)))["a"], cases)
 

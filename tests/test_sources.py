@@ -18,7 +18,7 @@ from zonepulse.runtime import materialize, shared_folder
 from zonepulse.sources import schemas
 from zonepulse.sources.csv_files import export_csv, read_csv
 from zonepulse.sources.raw_files import RawFiles
-from zonepulse.sources.storage import Journal, MissingInputError
+from zonepulse.sources.storage import Journal, MissingInputError, Storage
 from zonepulse.sources.table import Table
 from zonepulse.sources.upserts import MAX_BROADCAST_KEYS, upsert
 
@@ -85,6 +85,17 @@ def test_a_journal_refuses_a_second_successor_of_one_entry(spark, tmp_path):
     assert journal.latest()["by"] == "first"
 
 
+def test_the_newest_entry_is_found_by_a_few_probes_and_no_listing(spark, tmp_path, monkeypatch):
+    for number in range(1, 1001):
+        (tmp_path / f"{number:010d}.json").write_text(f'{{"number": {number}}}')
+    probes, journal = [], Journal(spark, str(tmp_path))
+    monkeypatch.setattr(Storage, "exists", lambda _, path: probes.append(path) or Path(path).exists())
+    monkeypatch.delattr(Storage, "matches")
+    assert journal.latest() == {"number": 1000} and len(probes) < 50
+    probes.clear()
+    assert journal.latest() == {"number": 1000} and len(probes) == 1
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     for path in (file, spark.sparkContext.getCheckpointDir()):
@@ -166,6 +177,16 @@ def test_trip_files_may_drift_in_names_order_and_types(spark, tmp_path):
     assert math.isnan(files.trip_month("2023-02").first().fare_amount)
 
 
+def test_columns_that_only_a_later_part_file_holds_are_read(spark, tmp_path):
+    rows = arrow_table([trip("2023-10-06 20:00", tip_amount=2.0, payment_type=1)], schemas.TRIPS)
+    folder = tmp_path / "yellow_tripdata_2023-10.parquet"
+    folder.mkdir()
+    parquet.write_table(rows.drop_columns("tip_amount").append_column("toll", [[3.0]]), folder / "part-0.parquet")
+    parquet.write_table(rows.drop_columns("payment_type").append_column("fee", [[4.0]]), folder / "part-1.parquet")
+    read = values(RawFiles(spark, str(tmp_path)).trip_month("2023-10"), "tip_amount", "payment_type", "toll", "fee")
+    assert read == [(None, 1, 3.0, None), (2.0, None, None, 4.0)]
+
+
 def test_weather_files_may_store_any_time_unit(spark, tmp_path):
     times = [None, "1969-12-31 23:30", "2024-03-10 02:30"]
     rows = arrow_table([reading(time) for time in times], schemas.WEATHER_READINGS).drop_columns("source_period")
@@ -199,7 +220,7 @@ def test_written_tables_can_be_queried_with_sql(spark, warehouse):
     assert values(spark.sql("SELECT sum(id) FROM gold_basic")) == [(3,)]
 
 
-@pytest.mark.parametrize("kind", ["trips", "complaints", "weather_readings", "zone_lookup"])
+@pytest.mark.parametrize("kind", ["trips", "complaints", "weather_readings", "zone_lookup", "complaint_pages"])
 def test_an_input_without_files_is_an_error(spark, tmp_path, kind):
     unfinished = Path(tmp_path, "weather_2023.parquet")
     unfinished.mkdir()

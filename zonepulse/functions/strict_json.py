@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
@@ -20,13 +22,15 @@ def parse_whole_json(text: ColumnOrName, schema: DataType) -> Column:
 
     On its own ``from_json`` ignores whatever follows the first value, takes a lone object for
     an array of one and keeps the start of a cut-off body. Inside an envelope each of these is an
-    error or changes the number of values, and the text is still parsed only once.
+    error or changes the number of values, and the text is still parsed only once. The envelope
+    ends with a random seal, so a text that closes the envelope itself is not taken for whole.
     """
-    envelope = StructType().add("values", ArrayType(schema)).add("malformed", StringType())
-    wrapped = F.concat(F.lit('{"values":['), as_column(text), F.lit(",null]}"))
+    seal = uuid.uuid4().hex
+    envelope = StructType().add("values", ArrayType(schema)).add("seal", StringType()).add("malformed", StringType())
+    wrapped = F.concat(F.lit('{"values":['), as_column(text), F.lit(f',null],"seal":"{seal}"}}'))
 
     def unwrap(parsed: Column) -> Column:
-        is_whole = parsed["malformed"].isNull() & (F.array_size(parsed["values"]) == 2)
+        is_whole = parsed["malformed"].isNull() & (parsed["seal"] == seal) & (F.array_size(parsed["values"]) == 2)
         return F.when(is_whole, F.get(parsed["values"], 0))
 
     return F.transform(F.array(F.from_json(wrapped, envelope, _STANDARD_JSON)), unwrap)[0]

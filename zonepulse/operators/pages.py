@@ -40,6 +40,11 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = REQUEST_FIELDS) -> Dat
     )
 
 
+def parse_for_landing(pages: DataFrame, fields: Sequence[str] = REQUEST_FIELDS) -> DataFrame:
+    """``parse_pages`` without the bodies that were readable, to be cached for both the records and the rejects."""
+    return parse_pages(pages, fields).withColumn("body", F.when(F.isnull("records"), F.col("body")))
+
+
 def _in_period(created_at: Column) -> Column:
     return (created_at >= F.col("period_start")) & (created_at < F.col("period_end"))
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from zonepulse.operators import pages as page_ops
 from zonepulse.operators import payloads as payload_ops
-from zonepulse.operators.complaints import earliest_complaints
 from zonepulse.operators.relational import summary_rows
 from zonepulse.operators.trips import PICKUP_TIME
 from zonepulse.runtime import cached, concurrently
@@ -45,24 +44,25 @@ def land_trip_months(
     """Load months of one year, skipping those already loaded. A month that fails stops no other.
 
     ``source`` gives the rows of a month, as ``Feeds.trip_month`` and ``RawFiles.trip_month`` do.
-    A month counts as loaded only once all its rows are committed.
+    A month counts as loaded only once all its rows are committed. The store keeps every column of
+    every month; one whose type contradicts the stored one fails its month.
     """
     requested = sorted({date(year, month, 1).isoformat()[:7] for month in months})
-    store = warehouse.raw_trips
-    loaded_before = set() if overwrite else set(store.partitions())
+    loads = [partial(land_trip_month, source, warehouse.raw_trips, month, overwrite) for month in requested]
+    return concurrently(warehouse.spark, loads)
 
-    def load(month: str) -> MonthOutcome:
-        if month in loaded_before:
-            return MonthOutcome(month, "skipped")
-        try:
-            if not store.replace_partitions(source(month).withColumn("source_month", F.lit(month))):
-                raise MissingInputError(f"The source has no trips for {month}")
-        except Exception as error:
-            log.error("Trips of %s were not loaded: %s", month, error)
-            return MonthOutcome(month, "failed", error)
-        return MonthOutcome(month, "loaded")
 
-    return concurrently(warehouse.spark, [partial(load, month) for month in requested])
+def land_trip_month(source: MonthSource, store: Table, month: str, overwrite: bool = False) -> MonthOutcome:
+    """``land_trip_months`` for one month, written ``YYYY-MM``."""
+    if not overwrite and month in store.partitions():
+        return MonthOutcome(month, "skipped")
+    try:
+        if not store.replace_partitions(source(month).withColumn("source_month", F.lit(month))):
+            raise MissingInputError(f"The source has no trips for {month}")
+    except Exception as error:
+        log.error("Trips of %s were not loaded: %s", month, error)
+        return MonthOutcome(month, "failed", error)
+    return MonthOutcome(month, "loaded")
 
 
 def trip_month_report(warehouse: Warehouse, outcomes: Sequence[MonthOutcome]) -> DataFrame:
@@ -86,26 +86,17 @@ def land_complaint_pages(
     warehouse: Warehouse,
     periods: Sequence[Period] | None = None,
     keywords: Sequence[str] = COMPLAINT_KEYWORDS,
-    max_rows: int | None = None,
 ) -> list[str]:
     """Store the wanted records of the given periods, or of all, and return the periods written.
 
     Other periods, and periods without a wanted record, keep what they had. Unreadable pages are
-    listed in ``rejected_pages``. No record is shuffled, unless ``max_rows`` asks for only the
-    earliest of each period, as a capped fetch would deliver them.
+    listed in ``rejected_pages``. Each page is parsed once, and no record is shuffled.
     """
     pages = _in_periods(pages, page_ops.page_period(), page_ops.PERIOD_SEPARATOR, periods)
-    records = page_ops.kept_records(page_ops.parse_pages(pages), keywords).select(*schemas.COMPLAINTS.names)
-    if max_rows is not None:
-        records = earliest_complaints(records, max_rows).select(*records.columns)
-    unreadable = page_ops.unreadable_pages(page_ops.parse_pages(pages, fields=()))
-    written, _ = concurrently(
-        warehouse.spark,
-        [
-            partial(warehouse.raw_complaints.replace_partitions, records),
-            partial(_report_rejects, warehouse.rejected_pages, unreadable, pages.select("page_id")),
-        ],
-    )
+    with cached(page_ops.parse_for_landing(pages)) as parsed:
+        records = page_ops.kept_records(parsed, keywords).select(*schemas.COMPLAINTS.names)
+        written = warehouse.raw_complaints.replace_partitions(records)
+        _report_rejects(warehouse.rejected_pages, page_ops.unreadable_pages(parsed), pages.select("page_id"))
     return written
 
 

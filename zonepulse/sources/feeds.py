@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonepulse.sources.raw_files import RawFiles
 from zonepulse.sources.schemas import FEED_SCHEMAS
-from zonepulse.sources.storage import require_files
+from zonepulse.sources.storage import MissingInputError, require_files
+
+_FROM_DOWNLOADS = {
+    "taxi_trips": RawFiles.whole_trips,
+    "complaints": RawFiles.complaints,
+    "complaint_pages": RawFiles.complaint_pages,
+    "weather_readings": RawFiles.weather_readings,
+    "weather_payloads": RawFiles.weather_payloads,
+    "zone_lookup": RawFiles.zone_lookup,
+}
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """Reads the feeds of ``folder`` with their declared schemas. Only those that are used must exist."""
+    """Reads the feeds of ``folder`` with their declared schemas. Only those that are used must exist.
+
+    Where the folder lacks a feed but holds its downloaded files, those are read, so every query runs on either.
+    """
 
     spark: SparkSession
     folder: str
@@ -41,5 +55,10 @@ class Feeds:
         return self._read("zone_lookup")
 
     def _read(self, feed: str) -> DataFrame:
-        paths = require_files(self.spark, f"{self.folder}/{feed}.parquet", feed)
+        try:
+            paths = require_files(self.spark, f"{self.folder}/{feed}.parquet", feed)
+        except MissingInputError:
+            with suppress(MissingInputError):
+                return _FROM_DOWNLOADS[feed](RawFiles(self.spark, self.folder))
+            raise
         return self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(*paths)

@@ -14,14 +14,14 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from zonepulse.functions.clock import from_epoch_nanos
 from zonepulse.functions.measures import nan_to_null
 from zonepulse.operators.relational import union_batches
 from zonepulse.sources import schemas
 from zonepulse.sources.csv_files import read_csv
-from zonepulse.sources.storage import Storage, require_files
+from zonepulse.sources.storage import MissingInputError, Storage, require_files
 
 # File names of the downloads; the star stands for the month or the period.
 TRIP_FILES = "yellow_tripdata_*.parquet"
@@ -48,7 +48,7 @@ _READ_TYPES = {
 class RawFiles:
     """Reads each kind of file in ``folder`` as one table; a pattern without files is an error.
 
-    A pattern may lead into a subfolder, and a match may be a folder of part files in one layout.
+    A pattern may lead into a subfolder, and a match may be a folder of part files that agree in their types.
     """
 
     spark: SparkSession
@@ -62,14 +62,17 @@ class RawFiles:
 
     def trips(self) -> DataFrame:
         """The core columns of all months, with NaN as null and ``source_month`` from the file name."""
-        months = union_batches(*map(self._read_month, self._find(self.trip_files, "trips")))
-        trips = months.select(*schemas.CORE_TRIP_COLUMNS, "source_month")
+        trips = self.whole_trips().select(*schemas.CORE_TRIP_COLUMNS, "source_month")
         return trips.withColumns({name: nan_to_null(name) for name, kind in trips.dtypes if kind == "double"})
 
+    def whole_trips(self) -> DataFrame:
+        """The declared columns of all months with their values unchanged, as the trip feed has them."""
+        return union_batches(*map(self._read_month, self._find(self.trip_files, "trips")))
+
     def trip_month(self, month: str) -> DataFrame:
-        """All trip columns of one month (``YYYY-MM``), with their values unchanged."""
+        """All columns of one month (``YYYY-MM``) with their values unchanged, undeclared ones in lower case."""
         (path,) = self._find(self.trip_files.replace("*", month), f"trips of {month}")
-        return self._read_month(path)
+        return self._read_month(path, StructType([*schemas.TRIPS, *self._undeclared(path, schemas.TRIPS)]))
 
     def complaints(self) -> DataFrame:
         return self._read_periods(self.complaint_files, "complaints", schemas.COMPLAINTS, ["created_date"])
@@ -93,11 +96,11 @@ class RawFiles:
     def _find(self, pattern: str, name: str) -> list[str]:
         return require_files(self.spark, f"{self.folder}/{pattern}", name)
 
-    def _read_month(self, path: str) -> DataFrame:
+    def _read_month(self, path: str, schema: StructType = schemas.TRIPS) -> DataFrame:
         """The month is a literal, so a filter on it removes the other months' scans from a plan."""
         prefix, suffix = _name_parts(self.trip_files)
         month = unquote(path.rpartition("/")[2].removeprefix(prefix).removesuffix(suffix))
-        rows = self._read([path], self._layout(path, schemas.TRIPS, schemas.CORE_TRIP_COLUMNS), schemas.TRIPS)
+        rows = self._read([path], self._layout(path, schema, schemas.CORE_TRIP_COLUMNS), schema)
         return rows.withColumn("source_month", F.lit(month))
 
     def _read_periods(self, pattern: str, name: str, schema: StructType, required: Sequence[str]) -> DataFrame:
@@ -109,9 +112,13 @@ class RawFiles:
         return union_batches(*(scan.withColumn("source_period", _starred_text(pattern)) for scan in scans))
 
     def _read_responses(self, pattern: str, name: str, id_column: str) -> DataFrame:
+        """Responses are many small files, so Spark gets the pattern and none is looked at here."""
+        files = f"{self.folder}/{pattern}"
+        if not Storage(self.spark, files).has_match(files):
+            raise MissingInputError(f"The input '{name}' has no files at {files}")
         start, end, number = (F.split(_starred_text(pattern), "_")[index] for index in range(3))
         changed_at = F.unix_micros("_metadata.file_modification_time") * 1000
-        return self.spark.read.text(self._find(pattern, name), wholetext=True).select(
+        return self.spark.read.text(files, wholetext=True).select(
             number.cast("bigint").alias(id_column),
             start.alias("start_date"),
             end.alias("end_date"),
@@ -119,6 +126,18 @@ class RawFiles:
             F.col("value").alias("body"),
         )
 
+    def _undeclared(self, path: str, schema: StructType) -> list[StructField]:
+        """The columns of any part file that ``schema`` lacks, but for those without a type, which hold only nulls."""
+        lenient = self.spark.newSession()
+        lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        kinds = Storage(self.spark, path).parquet_types(path)
+        nanosecond_times = {name: schemas.TIME for name, kind in kinds.items() if kind.startswith(_NANOSECONDS)}
+        return [
+            StructField(field.name.lower(), nanosecond_times.get(field.name, field.dataType))
+            for field in lenient.read.parquet(path, mergeSchema=True).schema
+            if field.name.lower() not in schema.names and kinds.get(field.name) != "UNKNOWN"
+        ]
+
     def _layout(self, path: str, schema: StructType, required: Sequence[str]) -> dict[str, str]:
         """The stored name and Parquet type of each declared column that the file has."""
         stored = Storage(self.spark, path).parquet_types(path)
@@ -127,18 +146,16 @@ class RawFiles:
         return {name: kind for name, kind in sorted(stored.items()) if name.lower() in schema.names}
 
     def _read(self, paths: Sequence[str], layout: Mapping[str, str], schema: StructType) -> DataFrame:
-        stored_names = {name.lower(): name for name in layout}
-
-        def conformed(field: StructField) -> Column:
-            name = stored_names.get(field.name)
-            if name is None:
-                value = F.lit(None)
-            else:
-                value = from_epoch_nanos(name) if layout[name].startswith(_NANOSECONDS) else F.col(name)
-            return value.cast(field.dataType).alias(field.name)
-
-        stored = ", ".join(f"`{name}` {_read_type(kind)}" for name, kind in layout.items())
-        return self.spark.read.schema(stored).parquet(*paths).select(*map(conformed, schema))
+        """Columns that the first part file lacks are read in their declared type, as a later one may have them."""
+        stored = {name.lower(): (name, kind) for name, kind in layout.items()}
+        fields, columns = [], []
+        for field in schema:
+            name, kind = stored.get(field.name, (field.name, ""))
+            quoted = f"`{name.replace('`', '``')}`"
+            value = from_epoch_nanos(quoted) if kind.startswith(_NANOSECONDS) else F.col(quoted)
+            fields.append(StructField(name, DataType.fromDDL(_read_type(kind)) if kind else field.dataType))
+            columns.append(value.cast(field.dataType).alias(field.name))
+        return self.spark.read.schema(StructType(fields)).parquet(*paths).select(*columns)
 
 
 def _read_type(parquet_type: str) -> str:

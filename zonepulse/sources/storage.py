@@ -34,9 +34,9 @@ class Storage:
         """The paths that match a glob pattern, in name order."""
         return [entry.getPath().toString() for entry in self._files.globStatus(self._path(pattern)) or ()]
 
-    def last_match(self, pattern: str) -> str | None:
-        entries = self._files.globStatus(self._path(pattern))
-        return entries[len(entries) - 1].getPath().toString() if entries else None
+    def has_match(self, pattern: str) -> bool:
+        """One listing, however many paths match."""
+        return bool(self._files.globStatus(self._path(pattern)))
 
     def first_data_file(self, path: str) -> str | None:
         """The file at ``path``, or any file below it that is not a marker or checksum."""
@@ -85,15 +85,27 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._storage, self._folder = Storage(spark, folder), folder
+        self._known = 0
 
     def latest(self) -> dict[str, Any] | None:
-        path = self._storage.last_match(f"{self._folder}/*.json")
-        return self._storage.read_json(path) if path else None
+        """Numbers have no gaps, so the newest is found by probing on from the last one seen, without a listing."""
+        number, step = self._known, 1
+        while step:
+            if self._storage.exists(self._path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._known = number
+        return self._storage.read_json(self._path(number)) if number else None
 
     def add(self, entry: Mapping[str, Any], after: Mapping[str, Any] | None) -> None:
         """Record the entry that follows ``after``. Fails if another writer got there first."""
         number = after["number"] + 1 if after else 1
-        self._storage.publish_json(f"{self._folder}/{number:010d}.json", {**entry, "number": number})
+        self._storage.publish_json(self._path(number), {**entry, "number": number})
+        self._known = number
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
 
 
 def require_files(spark: SparkSession, pattern: str, name: str) -> list[str]:

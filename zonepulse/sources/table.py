@@ -40,6 +40,15 @@ def folder_label(folder: str) -> str:
     return "" if label == _EMPTY_LABEL_FOLDER else unquote(label)
 
 
+def _widened(stored: StructType, written: StructType) -> StructType:
+    """The stored columns followed by the new ones. Files that lack a column read it as null."""
+    types = {field.name: field.dataType.simpleString() for field in stored}
+    for field in written:
+        if types.get(field.name, kind := field.dataType.simpleString()) != kind:
+            raise ValueError(f"The column {field.name} is stored as {types[field.name]} and cannot take {kind}")
+    return StructType([*stored, *(field for field in written if field.name not in types)])
+
+
 class Table:
     """The table at ``path``.
 
@@ -61,6 +70,10 @@ class Table:
     def partitions(self) -> list[str]:
         return sorted(self._state()["folders"])
 
+    def versions(self) -> Folders:
+        """Each partition with a value that changes whenever the partition is written."""
+        return self._state()["folders"]
+
     def notes(self) -> Notes:
         """What writers recorded together with their rows, such as the deliveries merged so far."""
         return self._state()["notes"]
@@ -159,5 +172,7 @@ class Table:
             folders = {name: paths for name, paths in kept["folders"].items() if name not in dropped}
             for name, paths in written.items():
                 folders[name] = folders.get(name, []) + paths
+            if "schema" in kept:
+                schema = _widened(StructType.fromJson(kept["schema"]), schema)
             commit = {"schema": schema.jsonValue(), "folders": folders, "notes": {**kept["notes"], **(notes or {})}}
             self._commits.add(commit, after=latest)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse.functions.clock import hour_bucket, hours, month_label
 from zonepulse.operators import bursts
-from zonepulse.operators.pages import kept_records, parse_pages, unreadable_pages
+from zonepulse.operators.pages import kept_records, parse_for_landing, unreadable_pages
 from zonepulse.operators.relational import join_null_safe, union_batches
-from zonepulse.runtime import cached, concurrently
+from zonepulse.runtime import cached
 from zonepulse.settings import COMPLAINT_KEYWORDS
 from zonepulse.sources.table import Table
 from zonepulse.sources.upserts import upsert
@@ -34,8 +33,8 @@ def keep_page_counts(
     """
     counts, seen = warehouse.live_page_counts, warehouse.live_page_keys
 
-    def count_requests(batch: DataFrame, batch_id: int) -> None:
-        with cached(_deliveries(batch, keywords)) as delivered:
+    def count_requests(parsed: DataFrame, batch_id: int) -> None:
+        with cached(_deliveries(parsed, keywords)) as delivered:
             known = seen.read(seen.partitions_of(delivered), or_empty=delivered.drop("deliveries").schema)
             # A small batch is broadcast in this semi-join, so the known keys are scanned but not shuffled.
             repeats = join_null_safe(known, delivered, _REQUEST_KEYS, "left_semi")
@@ -47,16 +46,16 @@ def keep_page_counts(
                 append_once(seen, requests.where(F.col("complaints") == 1).select(*_REQUEST_KEYS), batch_id)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        unreadable = unreadable_pages(parse_pages(batch, fields=()))
-        quarantine = partial(append_once, warehouse.live_rejected_pages, unreadable, batch_id)
-        concurrently(warehouse.spark, [partial(count_requests, batch, batch_id), quarantine])
+        with cached(parse_for_landing(batch, _COUNTED_FIELDS)) as parsed:
+            count_requests(parsed, batch_id)
+            append_once(warehouse.live_rejected_pages, unreadable_pages(parsed), batch_id)
 
     return start("page_counts", pages, apply_batch, warehouse, interval)
 
 
-def _deliveries(pages: DataFrame, keywords: Sequence[str]) -> DataFrame:
+def _deliveries(parsed: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return (
-        kept_records(parse_pages(pages, _COUNTED_FIELDS), keywords)
+        kept_records(parsed, keywords)
         .where(F.isnotnull("unique_key"))
         .groupBy(hour_bucket("created_at").alias("complaint_hour"), F.upper("borough").alias("borough"), "unique_key")
         .agg(F.count("*").alias("deliveries"))
@@ -76,32 +75,35 @@ def keep_bursts(
     """Keep ``live_bursts``: the runs of complaints from one address that have at least ``min_requests`` keys.
 
     Shorter runs are kept too, since a late row may extend one or join two. Only the runs that a
-    batch touches are counted again, and doing so twice changes nothing.
+    batch touches are counted again and only their months rewritten; doing so twice changes nothing.
     """
     seen, runs, table = warehouse.live_sightings, warehouse.live_runs, warehouse.live_bursts
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch), cached(bursts.hour_spans(batch)) as spans:
             append_once(seen, bursts.hourly_keys(batch), batch_id)
-            written = _extend_runs(runs, spans, seen)
-        emptied = set(written) | (set(table.partitions()) - set(runs.partitions()))
-        table.replace_partitions(runs.read(written).where(F.col("requests") >= min_requests), emptied)
+            months = _extend_runs(runs, spans, seen)
+        table.replace_partitions(runs.read(months).where(F.col("requests") >= min_requests), emptied=months)
 
     return start("bursts", bursts.sightings(complaints), apply_batch, warehouse, interval)
 
 
 def _extend_runs(runs: Table, spans: DataFrame, seen: Table) -> list[str]:
-    """Join new spans into the stored runs of their addresses, and return the months that were rewritten."""
+    """Join new spans into the stored runs of their addresses, and return the months that the changed runs span."""
     ((first_month,),) = spans.agg(month_label(F.min("burst_start") - hours(1))).collect()
-    in_reach = _months_from(runs, first_month)
-    stored, address = runs.read(in_reach, or_empty=spans.schema), list(bursts.ADDRESS)
-    with cached(bursts.join_spans(stored.join(spans, address, "left_semi").unionByName(spans))) as joined:
+    # A run is stored under the month in which it ends, which may be any later one.
+    in_reach = [month for month in runs.partitions() if first_month and month >= first_month]
+    address = list(bursts.ADDRESS)
+    nearby = runs.read(in_reach, or_empty=spans.schema).join(spans, address, "left_semi")
+    with cached(bursts.join_spans(nearby.unionByName(spans))) as joined:
         touched = joined.where(F.isnull("requests"))
-        ((first_month, run_hours),) = touched.agg(month_label(F.min("burst_start")), bursts.hours_covered()).collect()
-        counted = bursts.count_requests(touched, seen.read(_months_from(seen, first_month)), run_hours)
-        untouched = [stored.join(spans, address, "left_anti"), joined.where(F.isnotnull("requests"))]
-        return runs.replace_partitions(union_batches(*untouched, counted), emptied=in_reach)
-
-
-def _months_from(table: Table, first_month: str | None) -> list[str]:
-    return [month for month in table.partitions() if first_month and month >= first_month]
+        ((run_hours,),) = touched.agg(bursts.hours_covered()).collect()
+        each_day = F.explode(F.sequence(*(F.col(end).cast("date") for end in bursts.SPAN)))
+        months = list(runs.partitions_of(touched.select(each_day.alias("burst_end"))))
+        untouched = [
+            runs.read(months, or_empty=spans.schema).join(spans, address, "left_anti"),
+            joined.where(F.isnotnull("requests") & runs.partition_label().isin(months)),
+        ]
+        counted = bursts.count_requests(touched, seen.read(months), run_hours)
+        runs.replace_partitions(union_batches(*untouched, counted), emptied=months)
+        return months
