@@ -152,6 +152,11 @@ def test_a_late_complaint_joins_two_bursts_across_a_month_end(inbox, warehouse):
         run()
     assert run() == [old, (first, last, 4)]
 
+    files = {*warehouse.live_runs.read().inputFiles(), *warehouse.live_bursts.read().inputFiles()}
+    put(("f", "2023-01-05T10:00"))
+    assert run() == [old, (first, last, 4)]
+    assert files < {*warehouse.live_runs.read().inputFiles(), *warehouse.live_bursts.read().inputFiles()}
+
 
 @pytest.mark.parametrize("broadcast_limit", [0, bursts.MAX_BROADCAST_HOURS])
 def test_bursts_match_brute_force_in_any_arrival_order(inbox, warehouse, monkeypatch, broadcast_limit):
@@ -251,4 +256,29 @@ def test_only_changed_labels_are_announced(spark, inbox, warehouse):
     inbox.put(taxi_trips=[trip("2023-10-08 22:00", zone) for zone in (1, 1, 1, 2, 3)])
     run()
     models_used = warehouse.live_alerts.read().select("batch_id", "model_train_rows").distinct()
-    assert values(models_used) == [(0, 6), (1, 6), (2, 9)]
+    assert values(models_used) == [(0, 4), (1, 4), (2, 7)]
+
+
+def test_live_labels_follow_new_months_and_equal_batch_scoring(spark, inbox, warehouse, tmp_path):
+    random, boosting = Random(2), Boosting(trees=2)
+    wrong_clock = trip("2031-05-01 22:00", 1, month="2023-12")
+    arrived = {"taxi_trips": [], "complaints": []}
+    for month, odd_trips in (("2023-12", [wrong_clock]), ("2024-01", [])):
+        nights = [f"{month}-{day:02} 22:00" for day in range(1, 8)]
+        busiest = 1 if odd_trips else 2
+        rows = {
+            "taxi_trips": odd_trips + [trip(night, zone) for night in nights for zone in (1, 2, 3, *[busiest] * 5)],
+            "complaints": [complaint("1", random.choice(nights), borough=ZONES[2 * busiest - 2][1]) for _ in range(30)],
+        }
+        arrived = {feed: arrived[feed] + rows[feed] for feed in rows}
+        inbox.put(**rows)
+        streams, zones = (inbox.trips(), inbox.complaints()), frame(spark, ZONES, ZONE_SCHEMA)
+        wait_for(alerts.raise_label_alerts(*streams, zones, warehouse, boosting=boosting))
+
+    raised = values(warehouse.live_alerts.read(), "batch_id", "hour", "zone_id", "zone_cluster")
+    assert {row[:2] for row in raised if row[2] == 1} == {(0, at("2023-12-07 22:00")), (1, at(nights[-1]))}
+    warehouse.gold.replace(
+        Views(spark, write_feeds(tmp_path, **arrived, zone_lookup=ZONES)).main_mart(DateWindow(date.min, date.max))
+    )
+    scored = values(predictions.train_and_score(warehouse, boosting), "hour", "zone_id", "zone_cluster")
+    assert dict(row[2:] for row in raised) == dict(row[1:] for row in scored if row[0] == at(nights[-1]))

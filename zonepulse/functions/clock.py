@@ -81,9 +81,11 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(20, 6)").cast("double")
 
 
-def in_window(time: ColumnOrName, window: DateWindow) -> Column:
-    """True from the window's start up to, but not including, its end."""
+def in_window(time: ColumnOrName, window: DateWindow | None) -> Column:
+    """True from the window's start up to, but not including, its end; without a window, for every known time."""
     time = as_column(time)
+    if window is None:
+        return time.isNotNull()
     return (time >= midnight(window.start)) & (time < midnight(window.end))
 
 

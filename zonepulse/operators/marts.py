@@ -38,7 +38,7 @@ def basic_mart(hourly_trips: DataFrame, hourly_complaints: DataFrame) -> DataFra
     return joined.fillna(0, ["complaints_total"]).select(*BASIC_COLUMNS)
 
 
-def zone_hours(hourly: DataFrame, window: DateWindow = MART_WINDOW) -> DataFrame:
+def zone_hours(hourly: DataFrame, window: DateWindow | None = MART_WINDOW) -> DataFrame:
     """The hourly trip rows that make up the main mart."""
     return hourly.where(in_window("pickup_hour", window)).withColumnRenamed("pickup_hour", "hour")
 
@@ -109,7 +109,7 @@ def with_complaint_rate(rows: DataFrame, borough_complaints: DataFrame) -> DataF
 
 
 def modelling_mart(
-    enriched: DataFrame, borough_complaints: DataFrame, window: DateWindow = MART_WINDOW
+    enriched: DataFrame, borough_complaints: DataFrame, window: DateWindow | None = MART_WINDOW
 ) -> DataFrame:
     """The main mart without its weather, which no model or score uses. Lags start in the window."""
     rated = with_complaint_rate(zone_hours(enriched, window), borough_complaints)

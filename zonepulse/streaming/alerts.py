@@ -10,22 +10,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonepulse.models.boosting import Boosting, Model, fit
-from zonepulse.models.features import TRIPS, is_complete, main_inputs
+from zonepulse.models.boosting import STANDARD_BOOSTING, Boosting, fit
+from zonepulse.models.features import TRIPS, main_examples, main_inputs
 from zonepulse.operators.scoring import RateLimits, with_last_value_forecast, with_scores
+from zonepulse.operators.splits import train_rows
 from zonepulse.runtime import cached
-from zonepulse.settings import HOLIDAYS, MART_WINDOW, DateWindow
+from zonepulse.settings import HOLIDAYS, DateWindow
 from zonepulse.sources.schemas import INTEGER, TEXT, struct_of
-from zonepulse.sources.storage import MissingInputError
 from zonepulse.sources.warehouse import Warehouse
 from zonepulse.streaming.batches import append_once, has_batch, start
 from zonepulse.streaming.marts import running_totals, updated_mart
 
 LIVE_TRIPS = replace(TRIPS, name="live_trips")
 
-# A refit holds up the alerts of its batch, so the live model takes fewer, larger steps.
-LIVE_BOOSTING = Boosting(trees=15, depth=5, learning_rate=0.4)
-
 _ALERT_COLUMNS = ("zone_id", "borough", "zone_name", "hour", "previous_cluster", "zone_cluster")
 _EVIDENCE_COLUMNS = ("pred_trips", "demand_score", "filled_rate")
 _ANNOUNCED = struct_of(batch_id=INTEGER, zone_id=INTEGER, zone_cluster=TEXT)
@@ -36,29 +33,33 @@ def raise_label_alerts(
     complaints: DataFrame,
     zones: DataFrame,
     warehouse: Warehouse,
-    window: DateWindow = MART_WINDOW,
+    window: DateWindow | None = None,
     holidays: Mapping[date, str] = HOLIDAYS,
-    refit_growth: float = 1.5,
-    boosting: Boosting = LIVE_BOOSTING,
+    boosting: Boosting = STANDARD_BOOSTING,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append to ``live_alerts`` each zone whose label differs from the last one announced for it.
 
-    A zone's live label is that of its newest hour with trips; its first label has no ``previous_cluster``.
-    Ranks and rate thresholds are renewed with every batch. The demand model is fitted again whenever
-    the complete mart rows have grown by the factor ``refit_growth``.
+    Every batch fits the dashboard's demand model again and renews ranks and rate thresholds, on all rows so far
+    or on those of ``window``. So labels are those that batch scoring gives; choose an ``interval`` that allows a fit.
+
+    A zone's live label is that of its newest hour with trips; its first label has no ``previous_cluster``. An hour
+    after the month of the newest trip file comes from a wrong clock. It counts in the mart, but is not yet live.
     """
-    alerts = warehouse.live_alerts
+    alerts, totals = warehouse.live_alerts, warehouse.live_alert_totals
 
     def announce(changed: DataFrame, batch_id: int) -> None:
-        mart = updated_mart(warehouse.live_alert_totals, changed, zones, window)
+        mart = updated_mart(totals, changed, zones, window)
         if has_batch(alerts, batch_id):
             return
+        ((today,),) = totals.read().agg(F.max("delivered_through")).collect()
         with cached(main_inputs(mart, holidays)) as inputs:
-            model = _current_model(inputs, warehouse, refit_growth, boosting)
+            model = fit(train_rows(main_examples(inputs)), LIVE_TRIPS, boosting)
+            model.save(warehouse.spark, warehouse.model_folder(LIVE_TRIPS.name))
             predicted = model.predict(inputs) if model.train_rows else with_last_value_forecast(inputs)
             limits = RateLimits.of(inputs)
-            changes = _label_changes(with_scores(predicted, limits), alerts.read(or_empty=_ANNOUNCED))
+            live = with_scores(predicted, limits).where(F.col("date") <= (today or date.max))
+            changes = _label_changes(live, alerts.read(or_empty=_ANNOUNCED))
             rows = changes.select(
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
                 *_ALERT_COLUMNS,
@@ -68,22 +69,9 @@ def raise_label_alerts(
             )
             append_once(alerts, rows, batch_id)
 
-    totals = running_totals(trips, complaints, window)
-    return start("label_alerts", totals, announce, warehouse, interval, mode="update")
-
-
-def _current_model(inputs: DataFrame, warehouse: Warehouse, refit_growth: float, boosting: Boosting) -> Model:
-    folder = warehouse.model_folder(LIVE_TRIPS.name)
-    complete = inputs.where(is_complete(LIVE_TRIPS.features))
-    try:
-        saved = Model.load(warehouse.spark, folder)
-    except MissingInputError:
-        saved = None
-    if saved and complete.count() < saved.train_rows * refit_growth:
-        return saved
-    model = fit(complete, LIVE_TRIPS, boosting)
-    model.save(warehouse.spark, folder)
-    return model
+    month_end = F.last_day(F.concat("source_month", F.lit("-01")).try_cast("date"))
+    arriving = running_totals(trips, complaints, window, F.max(month_end).alias("delivered_through"))
+    return start("label_alerts", arriving, announce, warehouse, interval, mode="update")
 
 
 def _label_changes(scored: DataFrame, announced: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,7 +41,7 @@ from zonepulse.streaming.batches import append_once, start
 _TOTAL_KEYS = ("hour", "is_trip", "zone_id", "borough")
 
 
-def running_totals(trips: DataFrame, complaints: DataFrame, window: DateWindow) -> DataFrame:
+def running_totals(trips: DataFrame, complaints: DataFrame, window: DateWindow | None, *more: Column) -> DataFrame:
     """One aggregate over both streams: trip measures per hour and zone, complaints per hour and borough."""
     pickups = valid_trips(trips).select(
         F.lit(True).alias("is_trip"),
@@ -49,15 +49,16 @@ def running_totals(trips: DataFrame, complaints: DataFrame, window: DateWindow)
         F.col("pulocationid").alias("zone_id"),
         "trip_distance",
         "total_amount",
+        "source_month",
     )
     reports = dated_complaints(complaints).select(
         F.lit(False).alias("is_trip"), F.col("created_at").alias("hour"), "borough"
     )
     events = union_batches(pickups, reports).where(in_window("hour", window))
-    return aggregate_by_hour(events, "hour", _TOTAL_KEYS[1:], trip_measures())
+    return aggregate_by_hour(events, "hour", _TOTAL_KEYS[1:], [*trip_measures(), *more])
 
 
-def updated_mart(totals: Table, changed: DataFrame, zones: DataFrame, window: DateWindow) -> DataFrame:
+def updated_mart(totals: Table, changed: DataFrame, zones: DataFrame, window: DateWindow | None) -> DataFrame:
     """Store the changed rows of ``running_totals``, and return the mart (without weather) of all totals."""
     upsert(totals, changed, _TOTAL_KEYS)
     stored, is_trip = totals.read(), F.col("is_trip")
