@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyarrow import parquet
 
-from tests.rows import arrow_table, deliver, record, trip, values, weather_body
+from tests.rows import arrow_table, complaint, deliver, reading, record, trip, values, weather_body
 from zonepulse.cli import main
 from zonepulse.sources import schemas
 
@@ -79,5 +79,30 @@ def test_the_chain_runs_from_downloaded_files(run, warehouse, tmp_path):
     records = json.dumps([record("1", "2023-10-06T20:30")])
     (downloads / "complaint_page_2023-10-01_2023-11-01_1.json").write_text(records)
     (downloads / "weather_response_2023-10-06_2023-10-06_1.json").write_text(weather_body(["2023-10-06T20:00"], 9.5))
-    assert run(command) == 0
+    assert run(command) == 1
+    assert run(f"{command} --window 2023-10-01 2023-11-01") == 0
     assert values(warehouse.gold.read(), "trips", "complaints_per_100_trips", "temp_c") == [(2, 50.0, 9.5)]
+
+
+def test_from_downloads_to_scores_and_reports_of_another_window(run, warehouse, tmp_path, caplog):
+    downloads = {
+        "yellow_tripdata_2023-10": ([trip(f"2023-10-{day:02} 20:00") for day in range(1, 24)], schemas.TRIPS),
+        "yellow_tripdata_2024-01": ([trip("2024-01-05 21:00", zone) for zone in (1, 1, 1, 7)], schemas.TRIPS),
+        "311_night_all": ([complaint("1", "2024-01-05T21:30")], schemas.COMPLAINTS),
+        "weather_all": ([reading("2024-01-05 21:00")], schemas.WEATHER_READINGS),
+    }
+    for name, (rows, schema) in downloads.items():
+        parquet.write_table(arrow_table(rows, schema), tmp_path / f"{name}.parquet")
+    (tmp_path / "taxi_zone_lookup.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Docks,Core\n")
+    january = "--window 2024-01-01 2024-02-01"
+    assert run(f"build-marts --files --data {tmp_path}") == run("train --trees 1") == 0
+    assert run(f"score-window {january}") == 1 and "2024-01-01_2024-02-01" in caplog.text
+    assert run(f"score --files --data {tmp_path} {january}") == 0
+    for command in ("store-window", "score-window", "report zone_changes"):
+        assert run(f"{command} {january}") == 0, command
+    assert values(warehouse.report("zone_changes_2024-01-01_2024-02-01").read()) == [
+        (1, "North", 23, 3, 1, pytest.approx(3 / 31 / (23 / 92)), 0.0, 2.0, 1.0),
+        (7, None, 0, 1, 1, None, None, 0.0, 0.0),
+    ]
+    assert warehouse.gold.partitions() == ["2023-10"]
+    assert run(f"query night_flows --data {tmp_path}") == 0

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from datetime import date
 from unittest.mock import patch
 
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import (
@@ -22,6 +24,7 @@ from tests.rows import (
     trip,
     values,
     weather_body,
+    write_feeds,
 )
 from zonepulse.operators.payloads import check_payloads
 from zonepulse.operators.trips import trips_hourly
@@ -58,9 +61,36 @@ def test_months_are_loaded_once_and_failures_stop_no_other(spark, tmp_path, ware
     assert warehouse.raw_trips.read(["2023-10"]).inputFiles() == october
 
 
+@pytest.mark.parametrize("order", [(10, 11), (11, 10)])
+def test_the_trip_store_keeps_columns_that_come_and_go(spark, tmp_path, warehouse, order):
+    rows = arrow_table([trip("2023-10-06 20:00", tip_amount=2.0)], schemas.TRIPS).drop_columns("source_month")
+    layouts = {
+        "2023-10": rows.append_column("airport_fee", [[1.25]]).append_column("Cab No.", [["7"]]),
+        "2023-11": rows.append_column("Airport_fee", [[1.75]]).drop_columns("tip_amount"),
+        "2023-12": rows.append_column("airport_fee", [["waived"]]),
+    }
+    for month, layout in layouts.items():
+        parquet.write_table(layout, tmp_path / f"yellow_tripdata_{month}.parquet")
+    source = RawFiles(spark, str(tmp_path)).trip_month
+    *_, refused = (ingest.land_trip_months(source, warehouse, 2023, [month])[0] for month in (*order, 12))
+    stored = values(warehouse.raw_trips.read(), "source_month", "tip_amount", "airport_fee", "`cab no.`")
+    assert stored == [("2023-10", 2.0, 1.25, "7"), ("2023-11", None, 1.75, None)]
+    assert refused.status == "failed" and "airport_fee" in str(refused.error)
+
+
+def test_each_page_is_read_once_for_both_records_and_rejects(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda body: reads.add(1) or body)
+    # The second body is broken on purpose for the test.
+    pages = [page(1, [record("1", "2023-10-02")]), page(2, '[{"unique_key":"2"}],null]} <html>Busy')]
+    landed = frame(spark, pages, schemas.COMPLAINT_PAGES).withColumn("body", counted("body"))
+    ingest.land_complaint_pages(landed, warehouse)
+    assert (reads.value, values(warehouse.rejected_pages.read(), "page_id")) == (2, [2])
+
+
 def test_a_rerun_replaces_only_its_own_complaint_periods(spark, warehouse):
-    def land(pages, periods=None, **options):
-        return ingest.land_complaint_pages(frame(spark, pages, schemas.COMPLAINT_PAGES), warehouse, periods, **options)
+    def land(pages, periods=None):
+        return ingest.land_complaint_pages(frame(spark, pages, schemas.COMPLAINT_PAGES), warehouse, periods)
 
     bounds = [record("on start", "2023-10-01"), record("on end", "2023-11-01")]
     bounds += [record("other type", "2023-10-02", "Pothole")]
@@ -68,9 +98,9 @@ def test_a_rerun_replaces_only_its_own_complaint_periods(spark, warehouse):
     assert values(warehouse.rejected_pages.read(), "page_id") == [3, 4]
 
     again = [page(4, [record("later", "2023-11-04"), record("new", "2023-11-03")], *NOVEMBER), page(5, bounds * 2)]
-    assert land(again, [NOVEMBER], max_rows=1) == ["2023-11-01_to_2023-12-01"]
+    assert land(again, [NOVEMBER]) == ["2023-11-01_to_2023-12-01"]
     assert land([page(6, bounds[1:])]) == []
-    assert values(warehouse.raw_complaints.read(), "unique_key") == ["new", "on start"]
+    assert values(warehouse.raw_complaints.read(), "unique_key") == ["later", "new", "on start"]
     assert values(warehouse.rejected_pages.read(), "page_id") == [3]
 
 
@@ -88,6 +118,7 @@ def test_each_broken_weather_response_gets_its_first_reason(spark):
         (payload(8, weather_body(TIMES, weathercode=[1, 2.5])), ("bad_value", 2, 2, 2)),
         (payload(9, weather_body([20231006])), ("bad_value", 1, 1, 1)),
         (payload(10, weather_body([None, "2023-10-06"], None, snowfall=[0, 1e-3])), ("ok", 2, 2, 2)),
+        (payload(11, weather_body(TIMES) + ",null]} <html>Busy"), ("unreadable", None, None, None)),
     ]
     checked = check_payloads(frame(spark, [row for row, _ in cases], schemas.WEATHER_PAYLOADS))
     found = values(checked, "payload_id", "status", "time_count", "shortest", "longest")
@@ -180,7 +211,7 @@ def test_pages_merge_once_and_the_latest_delivery_wins(spark, warehouse):
 
 
 def test_a_failed_stage_stops_the_run_and_a_restart_redoes_only_the_rest(spark, odd_dir, warehouse):
-    window = DateWindow(date(2023, 12, 1), date(2024, 3, 1))
+    window = DateWindow(date(2023, 12, 1), date(2024, 2, 1))
     run = ScheduledRun(Feeds(spark, odd_dir), warehouse, "nightly", window)
     with stop_before_commit(warehouse.raw_weather):
         run.run(through="gold")
@@ -188,3 +219,17 @@ def test_a_failed_stage_stops_the_run_and_a_restart_redoes_only_the_rest(spark,
     assert run.run(through="gold") == ["weather", "silver", "gold"]
     assert run.run(through="gold") == []
     assert warehouse.raw_trips.partitions() == warehouse.gold.partitions() == ["2023-12", "2024-01"]
+
+
+def test_a_late_month_and_a_changed_window_reach_gold_on_resume(spark, tmp_path, warehouse):
+    trips = [trip("2023-10-06 20:00"), trip("2023-11-06 20:00")]
+    window = DateWindow(date(2023, 10, 1), date(2023, 12, 1))
+    run = ScheduledRun(Feeds(spark, write_feeds(tmp_path / "old", taxi_trips=trips[:1])), warehouse, "nightly", window)
+    run.run(through="gold")
+    assert (run.run(through="gold"), run.missing_months()) == (["trips"], ["2023-11"])
+
+    run = replace(run, feeds=Feeds(spark, write_feeds(tmp_path / "late", taxi_trips=trips)))
+    assert (run.run(through="gold"), run.missing_months()) == (["trips", "silver", "gold"], [])
+    assert warehouse.gold.partitions() == ["2023-10", "2023-11"]
+    assert replace(run, window=replace(window, start=date(2023, 11, 1))).run(through="gold") == ["gold"]
+    assert warehouse.gold.partitions() == ["2023-11"]

@@ -12,12 +12,15 @@ from tests.compare import assert_same_rows
 from tests.rows import at, complaint, frame, reading, stop_before_commit, trip, values, write_feeds, zone
 from zonepulse.operators import marts as mart_ops
 from zonepulse.operators.quality import Rules
-from zonepulse.plans import marts, quality
+from zonepulse.plans import marts, quality, trip_months
+from zonepulse.plans.chain import LandedInputs
 from zonepulse.queries.marts import FeedsAsOf
 from zonepulse.queries.views import Views
 from zonepulse.settings import DateWindow
+from zonepulse.sources import schemas
 from zonepulse.sources.raw_files import RawFiles
 from zonepulse.sources.storage import MissingInputError
+from zonepulse.sources.warehouse import Warehouse
 
 EIGHT, ELEVEN = at("2023-10-06 20:00"), at("2023-10-06 23:00")
 
@@ -116,6 +119,20 @@ def test_a_refresh_reports_its_changes_and_survives_a_stop(spark, views, warehou
     assert len(exported(warehouse, marts.GOLD_EXPORT)) == 4
 
 
+def test_a_reload_and_a_refresh_equal_a_rebuild(spark, views, warehouse):
+    warehouse.raw_trips.replace(views.trips())
+    warehouse.raw_complaints.replace(views.complaints())
+    warehouse.raw_weather.replace(views.weather_readings())
+    landed = LandedInputs(views, warehouse)
+    marts.build_marts(landed, warehouse)
+
+    corrected = [trip("2023-10-06 20:55", 1, 4.0, 31.0), trip("2023-11-02 08:00", 3)]
+    trip_months.reload_trip_month(frame(spark, corrected, schemas.TRIPS), warehouse, "2023-11")
+    changes = marts.refresh_gold(landed.trips(), warehouse)
+    assert values(changes, "zone_id", "change_kind") == [(1, "update"), (3, "insert"), (99, "delete")]
+    assert_same_rows(warehouse.gold.read(), marts.build_marts(landed, Warehouse.scratch(spark)))
+
+
 GATE_SCHEMA = "hour timestamp_ntz, zone_id bigint, trips bigint, revenue double, complaints_total bigint"
 GOOD, BAD = (EIGHT, 1, 2, 0.0, 0), (EIGHT, None, 1, -3.0, 0)
 

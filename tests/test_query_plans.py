@@ -27,6 +27,7 @@ def test_the_main_mart_scans_each_feed_once_and_only_the_columns_it_needs(spark,
     assert ["tpep_pickup_datetime", "pulocationid", "trip_distance", "total_amount"] in scans
     assert ["created_date", "borough"] in scans
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan and "GreaterThan(total_amount,0.0)" in plan
+    assert "GreaterThanOrEqual(created_date,2023-10-01), LessThan(created_date,2024-01-01)" in plan
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython", plan)
 
 

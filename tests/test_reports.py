@@ -3,12 +3,26 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from tests.rows import at, complaint, frame, reading, values
+import numpy as np
+import pytest
+
+from tests.compare import assert_same_rows
+from tests.rows import at, complaint, frame, reading, trip, values
+from zonepulse.models.features import ModelSpec
 from zonepulse.operators import weather
+from zonepulse.plans import marts, windows
+from zonepulse.queries.catalog import named_queries
+from zonepulse.queries.models import NEXT_MONTH
+from zonepulse.reports.audits import net_revenue
+from zonepulse.reports.changes import feature_drift
 from zonepulse.reports.requests import hotspots
 from zonepulse.reports.zones import label_mix
+from zonepulse.runtime import concurrently
+from zonepulse.settings import MART_WINDOW
 from zonepulse.sources import schemas
+from zonepulse.sources.feeds import Feeds
 
 
 def test_a_hotspot_follows_a_zigzag_across_the_equator_but_not_around_the_globe(spark):
@@ -43,3 +57,32 @@ def test_a_gap_or_another_label_ends_a_spell_and_ties_go_to_the_earliest(spark):
         (1, "A", 5, 5 / 6, 3, 3, 2, at("2023-10-06 19:00")),
         (1, "B", 1, 1 / 6, 1, 1, 1, at("2023-10-06 21:00")),
     ]
+
+
+def test_a_refund_cancels_one_equal_charge(spark):
+    rows = [trip(None, None, month="a")] * 3 + [trip(None, None, total=-10.0, month="b")]
+    rows += [trip(None, None, distance=0.0, total=amount, month="a") for amount in (4.0, -4.0)]
+    assert values(net_revenue(frame(spark, rows, schemas.TRIPS))) == [(None, None, 3, 30.0, 1, 10.0, 20.0, 1, -4.0)]
+
+
+def test_drift_is_the_widest_gap_between_the_two_distributions(spark, many_partitions):
+    random, specs = np.random.default_rng(1), [ModelSpec("toy", "y", "guess", ("x", "same"))]
+    old, new = random.normal(0, 1, 400).round(1), random.normal(0.5, 2, 150).round(1)
+    base, moved = (frame(spark, [(x, 7) for x in side.tolist()], "x double, same int") for side in (old, new))
+    distance = max(abs((old <= x).mean() - (new <= x).mean()) for x in [*old, *new])
+    same, drifted = values(feature_drift(base, moved, specs))
+    assert same == ("same", 400, 150, 7.0, 7.0, 0.0, 0)
+    outside = ((new < old.min()) | (new > old.max())).sum()
+    assert drifted[1:] == pytest.approx((400, 150, old.mean(), new.mean(), distance, outside))
+    assert values(feature_drift(base, moved.limit(0), specs))[0] == ("same", 400, 0, 7.0, None, None, None)
+
+
+def test_reports_on_stored_marts_equal_those_on_the_feeds(spark, odd_dir, warehouse):
+    marts.build_marts(Feeds(spark, odd_dir), warehouse)
+    windows.store_window(warehouse, NEXT_MONTH)
+
+    def compare(name: str) -> None:
+        reports = windows.StoredReports(warehouse, NEXT_MONTH if name == "feature_drift" else MART_WINDOW)
+        assert_same_rows(getattr(reports, name)(), named_queries()[name](spark, odd_dir))
+
+    concurrently(spark, [partial(compare, name) for name in windows.REPORT_NAMES if name != "zone_changes"])

@@ -8,14 +8,16 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse.models.boosting import STANDARD_BOOSTING, Boosting
+from zonepulse.operators.complaints import complaints_borough_hourly, created_in
+from zonepulse.operators.marts import modelling_mart
 from zonepulse.operators.quality import BASIC_RULES, MAIN_RULES, Rules
-from zonepulse.operators.trips import source_months
-from zonepulse.plans import chain, ingest, marts, predictions, quality, requests, trip_months
+from zonepulse.operators.trips import join_zones, picked_up_in, source_months, trips_hourly, zone_dimension
+from zonepulse.operators.weather import named_readings, weather_hourly
+from zonepulse.plans import chain, ingest, marts, predictions, quality, requests, trip_months, windows
 from zonepulse.queries.catalog import named_queries
-from zonepulse.queries.views import Views
 from zonepulse.runtime import open_session
 from zonepulse.settings import HOLIDAYS, MART_WINDOW, DateWindow
 from zonepulse.sources.csv_files import export_csv
@@ -56,7 +58,7 @@ def land_trips(args: Namespace, warehouse: Warehouse) -> int:
 def land_complaints(args: Namespace, warehouse: Warehouse) -> None:
     """Land the noise and disorder requests of fetched complaint pages."""
     pages = _source(args, warehouse).complaint_pages()
-    ingest.land_complaint_pages(pages, warehouse, args.period, max_rows=args.max_rows)
+    ingest.land_complaint_pages(pages, warehouse, args.period)
 
 
 def land_weather(args: Namespace, warehouse: Warehouse) -> None:
@@ -66,7 +68,7 @@ def land_weather(args: Namespace, warehouse: Warehouse) -> None:
 
 def build_marts(args: Namespace, warehouse: Warehouse) -> None:
     """Rebuild the six silver tables, the main mart and its CSV export."""
-    marts.build_marts(_inputs(args, warehouse), warehouse, DateWindow(*args.window))
+    marts.build_marts(_inputs(args, warehouse), warehouse, _window(args.window))
 
 
 def build_basic(args: Namespace, warehouse: Warehouse) -> None:
@@ -75,7 +77,7 @@ def build_basic(args: Namespace, warehouse: Warehouse) -> None:
 
 
 def refresh_gold(args: Namespace, warehouse: Warehouse) -> None:
-    """Add newly arrived trip files to the stored main mart."""
+    """Bring the stored main mart up to date with newly arrived and reissued trip files."""
     marts.refresh_gold(_inputs(args, warehouse).trips(), warehouse).groupBy("change_kind").count().show()
 
 
@@ -124,43 +126,73 @@ def train_basic(args: Namespace, warehouse: Warehouse) -> None:
 
 
 def score(args: Namespace, warehouse: Warehouse) -> None:
-    """Predict the zone-hours of a window with the saved models."""
-    mart = Views(warehouse.spark, args.data).modelling_mart(DateWindow(*args.window))
+    """Predict the zone-hours of a window with the saved models, from raw inputs."""
+    inputs, window = _inputs(args, warehouse), _window(args.window)
+    enriched = join_zones(trips_hourly(picked_up_in(inputs.trips(), window)), zone_dimension(inputs.zone_lookup()))
+    mart = modelling_mart(enriched, _borough_complaints(inputs, window), window)
     predictions.score_with_saved_models(mart, warehouse, _holidays(args))
 
 
+def store_window(args: Namespace, warehouse: Warehouse) -> None:
+    """Store the main mart of another window from the silver tables, beside the marts already stored."""
+    windows.store_window(warehouse, _window(args.window))
+
+
+def score_window(args: Namespace, warehouse: Warehouse) -> None:
+    """Predict the zone-hours of a stored mart with the saved models."""
+    mart = windows.stored_mart(warehouse, _window(args.window))
+    predictions.score_with_saved_models(mart, warehouse, _holidays(args))
+
+
+def report(args: Namespace, warehouse: Warehouse) -> None:
+    """Store and export a report on a stored mart, without reading raw rows."""
+    reports = windows.StoredReports(warehouse, _window(args.window), _window(args.base))
+    windows.publish_report(reports, args.report).show(truncate=False)
+
+
 def run(args: Namespace, warehouse: Warehouse) -> None:
-    """Run or resume the whole chain, from fetched feeds to the scored export."""
-    feeds, window = _source(args, warehouse), DateWindow(*args.window)
+    """Run or resume the whole chain, from fetched feeds to the scored export. Fails while a trip month is missing."""
+    feeds, window = _source(args, warehouse), _window(args.window)
     options = {"boosting": Boosting(trees=args.trees), "holidays": _holidays(args)}
-    chain.ScheduledRun(feeds, warehouse, args.run_id, window, **options).run(args.through)
+    scheduled = chain.ScheduledRun(feeds, warehouse, args.run_id, window, **options)
+    scheduled.run(args.through)
+    if missing := scheduled.missing_months():
+        raise MissingInputError(f"The results lack the trips of {', '.join(missing)}; resume the run once they arrive")
 
 
 def stream(args: Namespace, warehouse: Warehouse) -> None:
     """Keep a live table current from the files that arrive in an inbox."""
-    views, window = Views(warehouse.spark, args.data), DateWindow(*args.window)
+    inputs, window, holidays = _inputs(args, warehouse), _window(args.window), _holidays(args)
     options = {"warehouse": warehouse, "interval": args.interval}
-    model_options = {**options, "window": window, "holidays": _holidays(args)}
     inbox = Arrivals(warehouse.spark, args.inbox, args.files_per_batch)
     trips, complaints = inbox.trips, inbox.complaints
+
+    def zones() -> DataFrame:
+        return zone_dimension(inputs.zone_lookup())
+
+    def weather() -> DataFrame:
+        return weather_hourly(named_readings(inputs.weather_readings()))
+
     starters = {
         "trips-hourly": lambda: keep_trips_hourly(trips(), **options),
-        "borough-rate": lambda: keep_borough_rate(trips(), complaints(), views.zones(), **options),
+        "borough-rate": lambda: keep_borough_rate(trips(), complaints(), zones(), **options),
         "late-trips": lambda: monitor_late_trips(trips(), **options),
         "page-counts": lambda: keep_page_counts(inbox.complaint_pages(), **options),
         "bursts": lambda: keep_bursts(complaints(), **options),
         "weather": lambda: keep_latest_weather(inbox.weather_payloads(), **options),
-        "gold": lambda: keep_gold(
-            trips(), complaints(), views.zones(), views.hourly_weather(), window=window, **options
+        "gold": lambda: keep_gold(trips(), complaints(), zones(), weather(), window=window, **options),
+        "predictions": lambda: keep_predictions(
+            trips(), _borough_complaints(inputs, window), zones(), window=window, holidays=holidays, **options
+        ),
+        "alerts": lambda: raise_label_alerts(
+            trips(), complaints(), zones(), window=window if args.window else None, holidays=holidays, **options
         ),
-        "predictions": lambda: keep_predictions(trips(), views.borough_complaints(), views.zones(), **model_options),
-        "alerts": lambda: raise_label_alerts(trips(), complaints(), views.zones(), **model_options),
     }
     wait_for(starters[args.job]())
 
 
 def query(args: Namespace, warehouse: Warehouse) -> None:
-    """Run a ready-made query, and show its first rows or export all of them."""
+    """Run a ready-made query on feeds or downloaded files, and show its first rows or export all of them."""
     rows = named_queries()[args.name](warehouse.spark, args.data)
     if args.export:
         export_csv(rows, warehouse.export_folder(args.name))
@@ -189,25 +221,28 @@ def _inputs(args: Namespace, warehouse: Warehouse) -> marts.RawInputs:
     return chain.LandedInputs(source, warehouse) if args.landed else source
 
 
+def _borough_complaints(inputs: marts.RawInputs, window: DateWindow) -> DataFrame:
+    return complaints_borough_hourly(created_in(inputs.complaints(), window))
+
+
+def _window(dates: Sequence[date] | None) -> DateWindow:
+    return DateWindow(*dates) if dates else MART_WINDOW
+
+
 def _holidays(args: Namespace) -> Mapping[date, str]:
     return {date.fromisoformat(day): name for day, name in args.holiday} if args.holiday else HOLIDAYS
 
 
+_TWO_DATES = {"nargs": 2, "type": date.fromisoformat, "metavar": ("START", "END")}
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the tables, exports and models"},
     "--conf": {"nargs": 2, "action": "append", "metavar": ("KEY", "VALUE"), "help": "a Spark setting; repeatable"},
     "--data": {"required": True, "help": "folder of the feeds"},
     "--files": {"action": "store_true", "help": "the data folder holds downloaded files and not feeds"},
     "--landed": {"action": "store_true", "help": "read trips, complaints and weather from the raw stores"},
-    "--window": {
-        "nargs": 2,
-        "type": date.fromisoformat,
-        "default": (MART_WINDOW.start, MART_WINDOW.end),
-        "metavar": ("START", "END"),
-        "help": "dates of the mart, the end excluded",
-    },
+    "--window": {**_TWO_DATES, "help": "dates of the mart, the end excluded; alerts have no default"},
+    "--base": {**_TWO_DATES, "help": "dates of the stored mart to compare with"},
     "--period": {"nargs": 2, "action": "append", "metavar": ("START", "END"), "help": "repeatable; default: all"},
-    "--max-rows": {"type": int, "help": "land only this many of each period's earliest records"},
     "--overwrite": {"action": "store_true", "help": "load months again even if they are complete"},
     "--trees": {"type": int, "default": STANDARD_BOOSTING.trees},
     "--holiday": {"nargs": 2, "action": "append", "metavar": ("DATE", "NAME"), "help": "repeatable"},
@@ -224,6 +259,7 @@ _OPTIONS = {
     "month": {"help": "YYYY-MM"},
     "run_id": {"help": "name of the run; give it again to resume"},
     "table": {"choices": Warehouse.table_names(), "metavar": "table", "help": "one of %(choices)s"},
+    "report": {"choices": windows.REPORT_NAMES, "metavar": "report", "help": "one of %(choices)s"},
     "job": {"choices": STREAMS},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
 }
@@ -232,7 +268,7 @@ _SOURCE = ("--data", "--files")
 _INPUTS = (*_SOURCE, "--landed")
 _COMMANDS = {
     land_trips: (*_SOURCE, "--overwrite", "year", "months"),
-    land_complaints: (*_SOURCE, "--period", "--max-rows"),
+    land_complaints: (*_SOURCE, "--period"),
     land_weather: (*_SOURCE, "--period"),
     build_marts: (*_INPUTS, "--window"),
     build_basic: _INPUTS,
@@ -244,9 +280,12 @@ _COMMANDS = {
     publish: (),
     train: ("--trees", "--holiday"),
     train_basic: ("--trees",),
-    score: ("--data", "--window", "--holiday"),
+    score: (*_INPUTS, "--window", "--holiday"),
+    store_window: ("--window",),
+    score_window: ("--window", "--holiday"),
+    report: ("--window", "--base", "report"),
     run: (*_SOURCE, "--window", "--trees", "--holiday", "--through", "run_id"),
-    stream: ("--data", "--inbox", "--window", "--holiday", "--interval", "--files-per-batch", "job"),
+    stream: (*_INPUTS, "--inbox", "--window", "--holiday", "--interval", "--files-per-batch", "job"),
     query: ("--data", "--export", "name"),
     compact: ("table",),
     superseded: (),

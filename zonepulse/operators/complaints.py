@@ -11,6 +11,7 @@ from zonepulse.functions.clock import hour_number, parse_wall_clock
 from zonepulse.operators.ordering import with_positions
 from zonepulse.operators.relational import aggregate_by_hour, with_parsed
 from zonepulse.runtime import materialize
+from zonepulse.settings import DateWindow
 from zonepulse.sources.schemas import REQUEST_FIELDS
 
 SCAN_COLUMNS = ("created_date", "complaint_type", "descriptor", "borough", "incident_zip", "latitude", "longitude")
@@ -22,6 +23,12 @@ PAGE_SIZE = 50_000
 FETCH_CAP = 300_000
 
 
+def created_in(complaints: DataFrame, window: DateWindow) -> DataFrame:
+    """Filter on the raw text, which reaches the scan. Readable times sort as text; some unreadable ones remain."""
+    created = F.col("created_date")
+    return complaints.where((created >= window.start.isoformat()) & (created < window.end.isoformat()))
+
+
 def with_created_at(complaints: DataFrame) -> DataFrame:
     """Add ``created_at``, null where ``created_date`` is null or unreadable."""
     return with_parsed(complaints, "created_at", parse_wall_clock("created_date"))

@@ -36,10 +36,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def changed_rows(fresh: DataFrame, stored: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """The fresh rows that are new or differ in a compared column, with ``change_kind``. Null equals null."""
-    before = stored.select(*keys, F.struct(*compared).alias("_before"))
+def changed_rows(
+    fresh: DataFrame, stored: DataFrame, keys: Sequence[str], compared: Sequence[str], summed: Sequence[str] = ()
+) -> DataFrame:
+    """The fresh rows that are new or differ in a compared column, with ``change_kind``. Null equals null.
+
+    ``summed`` columns are doubles that differ only beyond what the order of summing can explain.
+    """
+    before = stored.select(*keys, F.struct(*compared, *summed).alias("_before"))
     differs = any_of(~F.col(name).eqNullSafe(F.col("_before")[name]) for name in compared)
+    for now, then in ((F.col(name), F.col("_before")[name]) for name in summed):
+        differs |= (now != then) & (F.abs(now - then) > 1e-9 * F.least(F.abs(now), F.abs(then)))
     kind = F.when(F.col("_before").isNull(), "insert").when(differs, "update")
     joined = join_null_safe(fresh, before, keys, "left")
     return joined.select(*fresh.columns, kind.alias("change_kind")).where(F.col("change_kind").isNotNull())

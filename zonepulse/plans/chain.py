@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timezone
 from functools import cache, partial
 from itertools import groupby
@@ -19,7 +19,7 @@ from zonepulse.runtime import concurrently
 from zonepulse.settings import HOLIDAYS, MART_WINDOW, DateWindow
 from zonepulse.sources.feeds import Feeds
 from zonepulse.sources.raw_files import RawFiles
-from zonepulse.sources.storage import MissingInputError, Storage
+from zonepulse.sources.storage import Journal, MissingInputError
 from zonepulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,8 @@ class LandedInputs:
 class ScheduledRun:
     """One run of all stages. Starting it again under the same ``run_id`` redoes only unfinished stages.
 
-    ``trip_months`` (``YYYY-MM``) are the monthly files to land; by default those of the window.
+    ``trip_months`` (``YYYY-MM``) are the monthly files to land; by default those of the window. While one of
+    them is not published, the later stages run on the others, but the trip stage stays unfinished.
     """
 
     feeds: Feeds | RawFiles
@@ -67,20 +68,43 @@ class ScheduledRun:
     def run(self, through: str = STAGES[-1]) -> list[str]:
         """Run the unfinished stages up to ``through``, and return their names.
 
-        A stage is recorded only after all its outputs are complete. After an error no later step starts.
+        A stage is recorded only after all its outputs are complete, and is due again once the landed months or the
+        settings behind it have changed. After an error no later step starts.
         """
-        storage, folder = Storage(self.warehouse.spark, self.warehouse.root), self.warehouse.run_folder(self.run_id)
-        due = [stage for stage in STAGES[: STAGES.index(through) + 1] if not storage.exists(f"{folder}/{stage}.json")]
-        actions = self._actions()
+        actions, ran = self._actions(), []
+        folder = self.warehouse.run_folder(self.run_id)
+        records = {
+            stage: Journal(self.warehouse.spark, f"{folder}/{stage}") for stage in STAGES[: STAGES.index(through) + 1]
+        }
+
+        def is_due(stage: str) -> bool:
+            is_current = (records[stage].latest() or {}).get("basis") == self._basis(stage)
+            return not is_current or (stage == "trips" and bool(self.missing_months()))
 
         def run_stage(stage: str) -> None:
             log.info("Run %s: starting the %s stage", self.run_id, stage)
             actions[stage]()
-            storage.publish_json(f"{folder}/{stage}.json", {"finished_at": datetime.now(timezone.utc).isoformat()})
+            finished = {"finished_at": datetime.now(timezone.utc).isoformat(), "basis": self._basis(stage)}
+            records[stage].add(finished, after=records[stage].latest())
 
         for step in STEPS:
-            concurrently(self.warehouse.spark, [partial(run_stage, stage) for stage in step if stage in due])
-        return due
+            due = [stage for stage in step if stage in records and is_due(stage)]
+            concurrently(self.warehouse.spark, [partial(run_stage, stage) for stage in due])
+            ran += due
+        return ran
+
+    def missing_months(self) -> list[str]:
+        """The wanted trip months that the raw store lacks. The run is complete only when there are none."""
+        return sorted(set(self.trip_months or self.window.months) - set(self.warehouse.raw_trips.partitions()))
+
+    def _basis(self, stage: str) -> dict[str, object]:
+        """What a stage's outputs were made from. Each entry holds from the stage that first uses it."""
+        first_used = {
+            "silver": self.warehouse.raw_trips.versions(),
+            "gold": self.window.bounds,
+            "trips_model": [asdict(self.boosting), {day.isoformat(): name for day, name in self.holidays.items()}],
+        }
+        return {first: value for first, value in first_used.items() if STAGES.index(first) <= STAGES.index(stage)}
 
     def _actions(self) -> dict[str, Callable[[], object]]:
         feeds, warehouse = self.feeds, self.warehouse

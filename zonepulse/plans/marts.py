@@ -18,20 +18,13 @@ from zonepulse.operators.complaints import (
     unreadable_complaints,
 )
 from zonepulse.operators.marts import COUNT_COLUMNS, MART_KEYS, basic_mart, main_mart
-from zonepulse.operators.relational import changed_rows, union_batches
-from zonepulse.operators.trips import (
-    HOURLY_KEYS,
-    combine_hourly,
-    join_zones,
-    source_months,
-    trips_hourly,
-    zone_dimension,
-)
+from zonepulse.operators.relational import changed_rows, join_null_safe, union_batches
+from zonepulse.operators.trips import combine_hourly, join_zones, trips_hourly, zone_dimension
 from zonepulse.operators.weather import named_readings, weather_hourly
 from zonepulse.runtime import checkpoint, concurrently
 from zonepulse.settings import MART_WINDOW, DateWindow
 from zonepulse.sources.csv_files import export_csv
-from zonepulse.sources.upserts import upsert
+from zonepulse.sources.upserts import delete, upsert
 from zonepulse.sources.warehouse import Warehouse
 
 GOLD_EXPORT = "gold_hourly_features"
@@ -77,7 +70,8 @@ def build_silver(inputs: RawInputs, warehouse: Warehouse) -> None:
     zones = zone_dimension(lookup)
 
     def store_trips() -> None:
-        warehouse.silver_taxi_hourly_enriched.replace(join_zones(_store_hourly_trips(trips, warehouse), zones))
+        _count_months(trips, warehouse)
+        _add_up_months(warehouse, zones)
 
     def store_complaints() -> None:
         hourly = warehouse.silver_311_hourly.replace(complaints_hourly(complaints))
@@ -113,8 +107,8 @@ def silver_summary(warehouse: Warehouse) -> DataFrame:
 
 def build_gold(warehouse: Warehouse, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Replace the main mart and its CSV export from the silver tables, and return the stored rows."""
-    mart = _mart_from_silver(warehouse.silver_taxi_hourly_enriched.read(window.months), warehouse, window)
-    stored = warehouse.gold.replace(mart, notes={"window": [window.start.isoformat(), window.end.isoformat()]})
+    mart = mart_from_silver(warehouse.silver_taxi_hourly_enriched.read(window.months), warehouse, window)
+    stored = warehouse.gold.replace(mart, notes={"window": window.bounds})
     export_csv(stored, warehouse.export_folder(GOLD_EXPORT))
     return stored
 
@@ -128,10 +122,15 @@ def build_marts(inputs: RawInputs, warehouse: Warehouse, window: DateWindow = MA
 def build_basic_marts(inputs: RawInputs, warehouse: Warehouse) -> DataFrame:
     """From trips and complaints alone to their two hourly tables, the simple mart and its export."""
     trips, complaints = inputs.trips(), inputs.complaints()
+
+    def store_trips() -> DataFrame:
+        _count_months(trips, warehouse)
+        return _add_up_months(warehouse)
+
     hourly_trips, hourly_complaints, _ = concurrently(
         warehouse.spark,
         [
-            partial(_store_hourly_trips, trips, warehouse),
+            store_trips,
             lambda: warehouse.silver_311_hourly.replace(complaints_hourly(complaints)),
             partial(screen_complaints, complaints, warehouse),
         ],
@@ -142,37 +141,47 @@ def build_basic_marts(inputs: RawInputs, warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_gold(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the monthly files among ``trips`` that the marts lack, and return the mart rows this changed.
+    """Count the monthly files among ``trips`` that the marts lack, and those landed anew in the raw store since.
 
-    Only the new files' trips are aggregated. Silver records a month in the same commit as its trips,
-    and gold is compared with what silver implies, so a stopped refresh can simply be run again.
+    Returns the mart rows that this changed, with the ``change_kind`` insert, update or delete; only a reissued
+    file deletes. No other file's trips are read. A month's totals replace its earlier ones, and gold is compared
+    with what the totals imply, so a stopped refresh can simply be run again.
     """
     stored = warehouse.gold.read()
     window = DateWindow(*map(date.fromisoformat, warehouse.gold.notes()["window"]))
-    hourly = warehouse.silver_taxi_hourly
-    counted = hourly.notes()["source_months"]
-    arrived = trips.where(~F.col("source_month").isin(counted))
-    if new_months := source_months(arrived):
-        upsert(hourly, trips_hourly(arrived), HOURLY_KEYS, combine_hourly, {"source_months": counted + new_months})
-
-    zones = warehouse.silver_zone_lookup.read()
-
-    def update_gold() -> DataFrame:
-        mart = _mart_from_silver(join_zones(hourly.read(window.months), zones), warehouse, window)
-        changes = checkpoint(changed_rows(mart, stored, MART_KEYS, COUNT_COLUMNS))
-        upsert(warehouse.gold, changes.drop("change_kind"), MART_KEYS)
-        export_csv(warehouse.gold.read(), warehouse.export_folder(GOLD_EXPORT))
-        return changes
-
-    update_enriched = partial(warehouse.silver_taxi_hourly_enriched.replace, join_zones(hourly.read(), zones))
-    changes, _ = concurrently(warehouse.spark, [update_gold, update_enriched])
-    return changes
-
-
-def _store_hourly_trips(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return warehouse.silver_taxi_hourly.replace(trips_hourly(trips), notes={"source_months": source_months(trips)})
-
-
-def _mart_from_silver(enriched: DataFrame, warehouse: Warehouse, window: DateWindow) -> DataFrame:
+    totals, landed = warehouse.silver_month_totals, warehouse.raw_trips.versions()
+    seen = totals.notes().get("landed", {})
+    reissued = [month for month in {*landed, *seen} if landed.get(month) != seen.get(month)]
+    due = trips.where(~F.col("source_month").isin([*totals.partitions(), *reissued]))
+    if reissued:
+        due = union_batches(due, warehouse.raw_trips.read(reissued))
+    totals.replace_partitions(trips_hourly(due, "source_month"), emptied=reissued, notes={"landed": landed})
+    _add_up_months(warehouse, warehouse.silver_zone_lookup.read())
+
+    mart = mart_from_silver(warehouse.silver_taxi_hourly_enriched.read(window.months), warehouse, window)
+    changes = checkpoint(changed_rows(mart, stored, MART_KEYS, COUNT_COLUMNS, ("avg_trip_distance", "revenue")))
+    vanished = join_null_safe(stored, mart.select(*MART_KEYS), MART_KEYS, "left_anti")
+    upsert(warehouse.gold, changes.drop("change_kind"), MART_KEYS)
+    delete(warehouse.gold, vanished, MART_KEYS)
+    export_csv(warehouse.gold.read(), warehouse.export_folder(GOLD_EXPORT))
+    return changes.unionByName(vanished.withColumn("change_kind", F.lit("delete")))
+
+
+def _count_months(trips: DataFrame, warehouse: Warehouse) -> None:
+    """Replace each monthly file's hourly totals, and note how the raw store stood, to recognize later reissues."""
+    notes = {"landed": warehouse.raw_trips.versions()}
+    warehouse.silver_month_totals.replace(trips_hourly(trips, "source_month"), notes)
+
+
+def _add_up_months(warehouse: Warehouse, zones: DataFrame | None = None) -> DataFrame:
+    """Replace the hourly trips from the months' totals and return them; given ``zones``, the enriched ones too."""
+    hourly = combine_hourly(warehouse.silver_month_totals.read())
+    writes = [partial(warehouse.silver_taxi_hourly.replace, hourly)]
+    if zones is not None:
+        writes.append(partial(warehouse.silver_taxi_hourly_enriched.replace, join_zones(hourly, zones)))
+    return concurrently(warehouse.spark, writes)[0]
+
+
+def mart_from_silver(enriched: DataFrame, warehouse: Warehouse, window: DateWindow) -> DataFrame:
     weather = weather_hourly(warehouse.silver_weather_hourly.read())
     return main_mart(enriched, warehouse.silver_311_borough_hourly.read(), weather, window)

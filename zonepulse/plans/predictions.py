@@ -79,6 +79,16 @@ def train_models(
     return [model for model, _ in concurrently(warehouse.spark, trainings)]
 
 
+def train_main_models(
+    mart: DataFrame,
+    warehouse: Warehouse,
+    boosting: Boosting = STANDARD_BOOSTING,
+    holidays: Mapping[date, str] = HOLIDAYS,
+) -> list[Model]:
+    """Train both main models on the earlier part of a stored mart, and save them."""
+    return train_models(MAIN_SPECS, main_examples(main_inputs(mart, holidays)), warehouse, boosting)
+
+
 def tune_trips_model(examples: DataFrame, warehouse: Warehouse, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
     """Save the best trips model of ``evaluation.tune`` with its settings, and return the comparison."""
     tuning = tune(examples, boosting=boosting)
@@ -93,12 +103,15 @@ def load_models(warehouse: Warehouse, specs: Sequence[ModelSpec] = MAIN_SPECS) -
 
 
 def export_scores(
-    warehouse: Warehouse, models: Sequence[Model], holidays: Mapping[date, str] = HOLIDAYS
+    warehouse: Warehouse,
+    models: Sequence[Model],
+    holidays: Mapping[date, str] = HOLIDAYS,
+    limits: RateLimits | None = None,
 ) -> DataFrame:
     """Export every row of the stored main mart with calendar, predictions, scores and label."""
     mart = warehouse.gold.read()
     predicted = with_predictions(main_inputs(mart, holidays), models)
-    scored = checkpoint(with_scores(predicted, RateLimits.of(mart)).drop("filled_rate"))
+    scored = checkpoint(with_scores(predicted, limits or RateLimits.of(mart)).drop("filled_rate"))
     export_csv(scored, warehouse.export_folder(SCORES_EXPORT))
     return scored
 
@@ -113,8 +126,10 @@ def train_and_score(
     warehouse: Warehouse, boosting: Boosting = STANDARD_BOOSTING, holidays: Mapping[date, str] = HOLIDAYS
 ) -> DataFrame:
     """Train both main models on the earlier part of the stored mart, then score and export all of it."""
-    examples = main_examples(main_inputs(warehouse.gold.read(), holidays))
-    return export_scores(warehouse, train_models(MAIN_SPECS, examples, warehouse, boosting), holidays)
+    mart = warehouse.gold.read()
+    training = partial(train_main_models, mart, warehouse, boosting, holidays)
+    models, limits = concurrently(warehouse.spark, [training, partial(RateLimits.of, mart)])
+    return export_scores(warehouse, models, holidays, limits)
 
 
 def train_and_predict_basic(warehouse: Warehouse, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:

@@ -9,6 +9,7 @@ from zonepulse.queries.ingest import REQUEST_COLUMNS_SQL
 from zonepulse.queries.marts import COMPLAINT_TOTALS_SQL, ZONE_HOURS_SQL
 from zonepulse.queries.views import Views
 from zonepulse.reports import audits
+from zonepulse.settings import MART_WINDOW
 
 
 def trip_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ FROM (
 def gold_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, what the mart's zero defaults hide."""
     views = Views(spark, data_dir)
-    return audits.mart_coverage(views.zone_hours(), views.borough_complaints(), views.hourly_weather())
+    return audits.mart_coverage(views.zone_hours(), views.borough_complaints(MART_WINDOW), views.hourly_weather())
 
 
 GOLD_COVERAGE_AUDIT_SQL = f"""
@@ -74,3 +75,28 @@ FROM (SELECT {WINDOW_HOURS_SQL} AS hour)
 LEFT JOIN trip_side USING (hour) LEFT JOIN complaint_side USING (hour)
 LEFT JOIN ({WEATHER_HOURLY_SQL}) ON weather_hour = hour
 """
+
+
+def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue per day and zone: the marts drop refunds but still count the trips that those cancel."""
+    return audits.net_revenue(Views(spark, data_dir).trips())
+
+
+MATCH_REFUNDS_SQL = f"""
+WITH numbered AS (
+    SELECT tpep_pickup_datetime::DATE AS pickup_day, pulocationid AS zone_id, total_amount,
+           (tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, trip_distance,
+            abs(total_amount)) AS trip,
+           row_number() OVER (PARTITION BY trip, total_amount > 0) AS nth
+    FROM taxi_trips
+    WHERE total_amount < 0 OR ({NUMBER_SQL.format("trip_distance")} > 0 AND {NUMBER_SQL.format("total_amount")} > 0)
+),
+marked AS (SELECT *, total_amount > 0 AS charge, count(*) OVER (PARTITION BY trip, nth) = 2 AS paired FROM numbered)
+SELECT pickup_day, zone_id, count(*) FILTER (charge) AS trips, sum(if(charge, total_amount, 0)) AS revenue,
+       count(*) FILTER (charge AND paired) AS refunded_trips,
+       sum(if(charge AND paired, total_amount, 0)) AS refunded_revenue,
+       sum(if(charge AND NOT paired, total_amount, 0)) AS net_revenue,
+       count(*) FILTER (NOT charge AND NOT paired) AS unmatched_refunds,
+       sum(if(NOT charge AND NOT paired, total_amount, 0)) AS unmatched_amount
+FROM marked GROUP BY ALL
+"""

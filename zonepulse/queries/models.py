@@ -15,7 +15,8 @@ from zonepulse.plans.chain import ScheduledRun
 from zonepulse.queries.hourly import HOUR_CALENDAR_SQL, dense_zone_hours
 from zonepulse.queries.marts import MODELLING_MART_SQL
 from zonepulse.queries.views import Views
-from zonepulse.settings import DateWindow
+from zonepulse.reports import changes
+from zonepulse.settings import MART_WINDOW, DateWindow
 from zonepulse.sources.feeds import Feeds
 from zonepulse.sources.warehouse import Warehouse
 
@@ -176,7 +177,7 @@ def predictions_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 def predictions_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the main mart, train both models, and export every row with predictions, scores and label."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.gold.replace(Views(spark, data_dir).modelling_mart())
+    warehouse.gold.replace(Views(spark, data_dir).main_mart())
     return predictions.train_and_score(warehouse)
 
 
@@ -187,6 +188,13 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.score_with_saved_models(Views(spark, data_dir).modelling_mart(NEXT_MONTH), warehouse)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input of the next month lies from the train rows, which tells when to train again."""
+    views = Views(spark, data_dir)
+    new = features.complete_rows(features.main_inputs(views.modelling_mart(NEXT_MONTH)), features.MAIN_SPECS)
+    return changes.feature_drift(splits.train_rows(views.main_examples()), new)
+
+
 def raw_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain up to the trips model, resume it to the end, and read back the dashboard export."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
@@ -203,5 +211,5 @@ def forecast_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_borough_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's complaints forecast one hour ahead from calendar, weather and earlier hours."""
     views = Views(spark, data_dir)
-    dense = series.dense_borough_complaints(views.borough_complaints(), views.zones())
+    dense = series.dense_borough_complaints(views.borough_complaints(MART_WINDOW), views.zones())
     return forecasts.forecast_borough_complaints(dense, views.hourly_weather(), FORECAST_FROM)

@@ -15,7 +15,7 @@ from zonepulse.queries.hourly import (
     WINDOW_HOURS_SQL,
 )
 from zonepulse.queries.ingest import LATEST_VERSION_FIRST_SQL
-from zonepulse.queries.marts import BOROUGH_COMPLAINT_RATE_SQL, ZONE_HOURS_SQL
+from zonepulse.queries.marts import BOROUGH_COMPLAINT_RATE_SQL, COMPLAINT_TOTALS_SQL, ZONE_HOURS_SQL
 from zonepulse.queries.views import Views
 from zonepulse.reports import boroughs, flows, requests, zones
 from zonepulse.settings import MART_WINDOW
@@ -106,6 +106,31 @@ WHERE is_set = 1 GROUP BY borough, event_flag
 """
 
 
+def demand_complaint_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether trips lead or follow complaints in each borough, with and without their shared weekly rhythm."""
+    views = Views(spark, data_dir)
+    return boroughs.lagged_correlation(views.borough_hours(), views.borough_complaints(MART_WINDOW))
+
+
+DEMAND_COMPLAINT_CORRELATION_SQL = f"""
+WITH active AS ({BOROUGH_COMPLAINT_RATE_SQL}),
+series AS (
+    SELECT borough, hour, coalesce(borough_trips_total, 0) AS x, coalesce(reported, 0) AS y,
+           x - avg(x) OVER same_time AS rest_x, y - avg(y) OVER same_time AS rest_y
+    FROM (SELECT borough, {WINDOW_HOURS_SQL} AS hour FROM (SELECT DISTINCT borough FROM active))
+    LEFT JOIN active USING (borough, hour)
+    LEFT JOIN (SELECT * RENAME (borough_key AS borough) FROM ({COMPLAINT_TOTALS_SQL})) USING (borough, hour)
+    WINDOW same_time AS (PARTITION BY borough, dayofweek(hour), hour(hour))
+),
+leading_side AS (SELECT borough, hour, x, rest_x, unnest(range(-24, 25))::INT AS lag_hours FROM series)
+SELECT a.borough, lag_hours, count(*) AS pairs,
+       if(min(a.x) < max(a.x) AND min(y) < max(y), corr(a.x, y), NULL) AS correlation,
+       if(min(a.rest_x) < max(a.rest_x) AND min(rest_y) < max(rest_y), corr(a.rest_x, rest_y), NULL)
+           AS residual_correlation
+FROM leading_side a JOIN series b ON a.borough = b.borough AND b.hour = a.hour + to_hours(lag_hours) GROUP BY ALL
+"""
+
+
 def zone_profile_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones grouped by the shape of their daily demand, which tells nightlife from commuting."""
     return zones.profile_groups(zone_hours(Views(spark, data_dir).hourly_trips(MART_WINDOW)))

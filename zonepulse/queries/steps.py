@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonepulse.functions.clock import in_window
 from zonepulse.models import features
 from zonepulse.operators import complaints, marts, pages, payloads, relational, trips
 from zonepulse.operators.marts import MART_KEYS
@@ -41,8 +40,7 @@ FROM ({PAGE_RECORDS_SQL}) WHERE outcome <> 'other_type'
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed complaints that were created inside the main mart's window."""
-    readable = complaints.readable_complaints(Views(spark, data_dir).complaints())
-    return readable.where(in_window("created_date", MART_WINDOW))
+    return complaints.readable_complaints(complaints.created_in(Views(spark, data_dir).complaints(), MART_WINDOW))
 
 
 FILTER_TIME_RANGE_SQL = f"FROM ({READABLE_COMPLAINTS_SQL}) WHERE {IN_WINDOW_SQL.format('created_date')}"

@@ -23,8 +23,9 @@ class Views(Feeds):
     def enriched_trips(self, window: DateWindow | None = None) -> DataFrame:
         return trips.join_zones(self.hourly_trips(window), self.zones())
 
-    def borough_complaints(self) -> DataFrame:
-        return complaints.complaints_borough_hourly(self.complaints())
+    def borough_complaints(self, window: DateWindow | None = None) -> DataFrame:
+        landed = self.complaints()
+        return complaints.complaints_borough_hourly(complaints.created_in(landed, window) if window else landed)
 
     def hourly_weather(self) -> DataFrame:
         return weather.weather_hourly(weather.named_readings(self.weather_readings()))
@@ -34,20 +35,21 @@ class Views(Feeds):
         return marts.zone_hours(self.enriched_trips(MART_WINDOW))
 
     def borough_hours(self) -> DataFrame:
-        return marts.borough_hours(self.zone_hours(), self.borough_complaints())
+        return marts.borough_hours(self.zone_hours(), self.borough_complaints(MART_WINDOW))
 
     def rated_zone_hours(self) -> DataFrame:
-        return marts.with_complaint_rate(self.zone_hours(), self.borough_complaints())
+        return marts.with_complaint_rate(self.zone_hours(), self.borough_complaints(MART_WINDOW))
 
     def scoring_rows(self, *columns: str) -> DataFrame:
         """The mart's keys, borough, rate and ``columns``, checkpointed since scoring reads them twice."""
         return checkpoint(self.rated_zone_hours().select(*marts.MART_KEYS, "borough", scoring.RATE, *columns))
 
     def modelling_mart(self, window: DateWindow = MART_WINDOW) -> DataFrame:
-        return marts.modelling_mart(self.enriched_trips(window), self.borough_complaints(), window)
+        return marts.modelling_mart(self.enriched_trips(window), self.borough_complaints(window), window)
 
-    def main_mart(self) -> DataFrame:
-        return marts.main_mart(self.enriched_trips(MART_WINDOW), self.borough_complaints(), self.hourly_weather())
+    def main_mart(self, window: DateWindow = MART_WINDOW) -> DataFrame:
+        hourly = self.enriched_trips(window), self.borough_complaints(window), self.hourly_weather()
+        return marts.main_mart(*hourly, window)
 
     def main_examples(self) -> DataFrame:
         """The complete rows of the main mart with their features and their time split."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.functions.clock import each_hour, in_window, parse_wall_clock
@@ -40,6 +40,36 @@ def trip_reconciliation(trips: DataFrame, zones: DataFrame, window: DateWindow =
     )
 
 
+def net_revenue(trips: DataFrame) -> DataFrame:
+    """Per pickup day and zone, the charges that a refund cancels, the revenue left, and refunds without a charge.
+
+    A refund cancels one charge with the same times, zones and distance and the opposite amount. Equal rows are
+    counted and not paired one by one, so a trip that repeats a million times is still one row of the shuffle.
+    """
+    is_charge, is_refund = is_positive("trip_distance") & is_positive("total_amount"), F.col("total_amount") < 0
+    same_trip = (PICKUP_TIME, "tpep_dropoff_datetime", "pulocationid", "dolocationid", "trip_distance")
+    charges, refunds, paired = F.col("charges"), F.col("refunds"), F.least("charges", "refunds")
+
+    def worth(count: Column) -> Column:
+        return sum_where(count != 0, count * F.col("amount"))
+
+    return (
+        trips.where(is_charge | is_refund)
+        .groupBy(*same_trip, F.abs("total_amount").alias("amount"))
+        .agg(F.count_if(~is_refund).alias("charges"), F.count_if(is_refund).alias("refunds"))
+        .groupBy(F.col(PICKUP_TIME).cast("date").alias("pickup_day"), F.col("pulocationid").alias("zone_id"))
+        .agg(
+            F.sum(charges).alias("trips"),
+            worth(charges).alias("revenue"),
+            F.sum(paired).alias("refunded_trips"),
+            worth(paired).alias("refunded_revenue"),
+            worth(charges - paired).alias("net_revenue"),
+            F.sum(refunds - paired).alias("unmatched_refunds"),
+            worth(paired - refunds).alias("unmatched_amount"),
+        )
+    )
+
+
 def complaint_overlap(complaints: DataFrame) -> DataFrame:
     """Per creation day, how far overlapping fetches and repeated rows inflate the complaint count."""
     content = F.struct(*VERSION_FIELDS)

@@ -10,11 +10,14 @@ from collections import Counter
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.calendar_flags import is_halloween, is_holiday, is_night, is_nye, is_payday_window
-from zonepulse.functions.measures import per_100_trips
+from zonepulse.functions.clock import each_hour, hours
+from zonepulse.functions.measures import cap_at, per_100_trips
+from zonepulse.operators.marts import with_borough_complaints
+from zonepulse.runtime import checkpoint
 from zonepulse.settings import HOLIDAYS, MART_WINDOW, DateWindow
 
 # Short names of the two borough totals.
@@ -93,3 +96,39 @@ def event_uplift(borough_hours: DataFrame, holidays: Mapping[date, str] = HOLIDA
         )
         .withColumns({f"{name}_lift": F.try_divide(name, f"expected_{name}") for name in TOTALS})
     )
+
+
+def lagged_correlation(
+    borough_hours: DataFrame, borough_complaints: DataFrame, window: DateWindow = MART_WINDOW, max_lag: int = 24
+) -> DataFrame:
+    """Per borough and lag, the correlation of each hour's trips with the complaints ``lag_hours`` later.
+
+    Every hour of the window counts, with 0 where nothing happened. ``residual_correlation`` is what is left once
+    each series' mean for the weekday and hour is taken out. A correlation with a constant side is null.
+    """
+    active = checkpoint(borough_hours.select("hour", "borough", TOTALS["trips"]))
+    grid = active.select("borough").distinct().select(each_hour(window).alias("hour"), "borough")
+    dense = with_borough_complaints(grid.join(active, ["hour", "borough"], "left").fillna(0), borough_complaints)
+    same_time = Window.partitionBy("borough", F.weekday("hour"), F.hour("hour"))
+
+    def series(name: str) -> DataFrame:
+        total = F.col(TOTALS[name])
+        residual = total - F.avg(total).over(same_time)
+        return dense.select("borough", "hour", total.alias(name), residual.alias(f"residual_{name}"))
+
+    def pearson(x: str, y: str) -> Column:
+        correlation = F.covar_pop(x, y) / (F.stddev_pop(x) * F.stddev_pop(y))
+        return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), -cap_at(-cap_at(correlation, 1.0), 1.0))
+
+    return (
+        series("trips")
+        .withColumn("lag_hours", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))))
+        .withColumn("hour", F.col("hour") + hours(F.col("lag_hours")))
+        .join(series("complaints"), ["borough", "hour"])
+        .groupBy("borough", "lag_hours")
+        .agg(
+            F.count("*").alias("pairs"),
+            pearson("trips", "complaints").alias("correlation"),
+            pearson("residual_trips", "residual_complaints").alias("residual_correlation"),
+        )
+    )

@@ -18,6 +18,11 @@ class DateWindow:
         if self.end <= self.start:
             raise ValueError(f"The window must end after it starts: {self.start} to {self.end}")
 
+    @property
+    def bounds(self) -> list[str]:
+        """Start and end as ``YYYY-MM-DD``, the form in which tables and runs record their window."""
+        return [self.start.isoformat(), self.end.isoformat()]
+
     @property
     def hours(self) -> int:
         return (self.end - self.start).days * 24

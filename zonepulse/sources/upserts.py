@@ -45,6 +45,13 @@ def upsert(
         table.replace_partitions(rows if are_few else table.grouped(rows), notes=notes)
 
 
+def delete(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Take the stored rows with these keys out of their partitions. The keys must decide a row's partition."""
+    if touched := table.partitions_of(rows):
+        rest = join_null_safe(table.read(touched), rows.select(*keys), keys, "left_anti")
+        table.replace_partitions(rest, emptied=touched)
+
+
 def pending_changes(table: Table, fresh: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """The fresh rows that the table lacks or holds with other values in a compared column."""
     return changed_rows(fresh, table.read(or_empty=fresh.schema), keys, compared).drop("change_kind")

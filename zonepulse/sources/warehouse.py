@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.clock import month_label
 from zonepulse.runtime import scratch_folder
+from zonepulse.settings import DateWindow
 from zonepulse.sources.table import Table
 
 REQUEST_BUCKETS = 256
@@ -41,6 +42,7 @@ class Warehouse:
     unreadable_complaints = _table("quarantine/complaints")
     quarantined_gold = _table("quarantine/gold_hourly_features")
 
+    silver_month_totals = _table("silver/month_totals", by="source_month", label=F.col, rebalance=False)
     silver_taxi_hourly = _table("silver/silver_taxi_hourly", by="pickup_hour")
     silver_taxi_hourly_enriched = _table("silver/silver_taxi_hourly_enriched", by="pickup_hour")
     silver_311_hourly = _table("silver/silver_311_hourly")
@@ -98,6 +100,13 @@ class Warehouse:
             getattr(self, name).read().createOrReplaceTempView(name)
         return written
 
+    def window_gold(self, window: DateWindow) -> Table:
+        """The main mart of a window other than that of ``gold``."""
+        return Table(self.spark, f"{self.root}/gold/windows/{'_'.join(window.bounds)}", month_label("hour"))
+
+    def report(self, name: str) -> Table:
+        return Table(self.spark, f"{self.root}/reports/{name}")
+
     def export_folder(self, name: str) -> str:
         return f"{self.root}/exports/{name}"
 
