@@ -17,6 +17,7 @@ from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,7 @@ _HEADLINE_CHARS, _MARKED_FACTOR = 1000, 5
 _HEADLINE_STEPS = 3
 _NEIGHBOUR_COST, _SIBLING_COST = 1.2, 0.6
 _CAPACITY_UNITS = 1000
+_FIT_STEPS = 300
 
 
 class Features(NamedTuple):
@@ -56,13 +58,14 @@ class Features(NamedTuple):
     ends_sentence: float
     is_headline: float
     reads_like_notice: float
+    is_box_among_paragraphs: float
     in_article: float
     in_marked_region: float
     outside_marked_article: float
     in_furniture: float
 
 
-# Log-odds of content for each feature, set from the conventions of HTML.
+# Log-odds of content for each feature, set from the conventions of HTML. ``fit_weights`` adapts them.
 DEFAULT_WEIGHTS = Features(
     bias=-4.0,
     length=0.5,
@@ -70,6 +73,7 @@ DEFAULT_WEIGHTS = Features(
     ends_sentence=0.5,
     is_headline=3.5,
     reads_like_notice=-1.5,
+    is_box_among_paragraphs=-5.5,
     in_article=5.0,
     in_marked_region=0.5,
     outside_marked_article=-2.5,
@@ -87,6 +91,26 @@ def extract_main_text(pages: DataFrame, weights: Features = DEFAULT_WEIGHTS) ->
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def fit_weights(labelled: DataFrame, max_pages: int = 2000, prior: Features = DEFAULT_WEIGHTS) -> Features:
+    """Fit the classifier to up to ``max_pages`` pages whose ``html`` comes with the right ``text``, a block per line.
+
+    The weights are drawn towards ``prior``, so features that the sample does not show keep theirs.
+    """
+    sample = labelled.select(whole_text("html").alias("html"), whole_text()).orderBy(F.xxhash64("html"))
+    rows, labels = [], []
+    for html, text in sample.limit(max_pages).collect():
+        (elements, blocks), lines = parse_page(html), set(text.split("\n"))
+        rows += block_features(elements, blocks)
+        labels += [block.text in lines for block in blocks]
+    features, weights = np.array(rows, float).reshape(-1, len(prior)), np.array(prior)
+    # The loss curves by no more than this anywhere, so each step lowers it.
+    inverse_bound = np.linalg.inv(features.T @ features / 4 + np.eye(len(prior)))
+    for _ in range(_FIT_STEPS):
+        errors = 1 / (1 + np.exp(-features @ weights)) - labels
+        weights -= inverse_bound @ (features.T @ errors + weights - prior)
+    return Features(*weights.tolist())
+
+
 def main_text(html: str, weights: Features = DEFAULT_WEIGHTS) -> str:
     elements, blocks = parse_page(html)
     log_odds = (sum(map(operator.mul, weights, features)) for features in block_features(elements, blocks))
@@ -102,6 +126,10 @@ def block_features(elements: list[Element], blocks: list[Block]) -> Iterator[Fea
     for element in elements[1:]:
         if element.parent in in_article:
             in_article.add(element)
+    chars_by_tag: Counter[str] = Counter()
+    for block in blocks:
+        if block.element in in_article and block.element not in furniture:
+            chars_by_tag[block.element.tag] += _prose_chars(block)
     for block in blocks:
         text, element = block.text, block.element
         yield Features(
@@ -111,6 +139,7 @@ def block_features(elements: list[Element], blocks: list[Block]) -> Iterator[Fea
             ends_sentence=text[-1] in ".!?。",
             is_headline=element.tag == "h1",
             reads_like_notice=len(text) <= _NOTICE_CHARS and _NOTICE.search(text.lower()) is not None,
+            is_box_among_paragraphs=element.tag == "div" and chars_by_tag["p"] > 2 * chars_by_tag["div"],
             in_article=element in in_article,
             in_marked_region=element in marked,
             outside_marked_article=article in marked and element not in in_article and element.tag != "h1",
@@ -200,7 +229,8 @@ def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
     last_sibling: dict[tuple[Element | None, str], int] = {}
     for number, block in enumerate(blocks):
         if number:
-            yield number - 1, number, _NEIGHBOUR_COST * (2 / max(block.steps, 2)) ** 2
+            likeness = 1.0 if block.element.tag == blocks[number - 1].element.tag else 0.5
+            yield number - 1, number, _NEIGHBOUR_COST * likeness * (2 / max(block.steps, 2)) ** 2
         kind = (block.element.parent, block.element.tag)
         if last_sibling.get(kind, number) < number - 1:
             yield last_sibling[kind], number, _SIBLING_COST
