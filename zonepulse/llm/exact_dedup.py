@@ -44,6 +44,10 @@ class DigestIndex:
             path=path,
         )
 
+    def close(self) -> None:
+        """Take the index's name out of the catalog. Its files stay, and so do the results of ``add``."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self._table)
         return self.spark.table(self._table)

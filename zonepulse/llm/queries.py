@@ -7,6 +7,7 @@ result, the DuckDB statement that the query is tested against stands beside it.
 
 from __future__ import annotations
 
+from contextlib import closing
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,8 +46,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a new digest index with all documents, and say of each which row stays for its text."""
-    index = DigestIndex(spark, scratch_folder(spark, "digest-index"))
-    return index.add(read_table(spark, data_dir, "documents"), steps=2).drop("key")
+    with closing(DigestIndex(spark, scratch_folder(spark, "digest-index"))) as index:
+        return index.add(read_table(spark, data_dir, "documents"), steps=2).drop("key")
 
 
 EXACT_DUPLICATES_SQL = r"""
