@@ -7,6 +7,8 @@ one, accepts nulls in any other column, and gives no rows for no rows.
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, white space aside: that with the smallest id, once even if it is repeated."""
-    return kept_documents(docs, DigestIndex(spark, scratch_folder(spark, "digest-index")).add(docs))
+    with closing(DigestIndex(spark, scratch_folder(spark, "digest-index"))) as index:
+        return kept_documents(docs, index.add(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
