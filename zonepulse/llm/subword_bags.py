@@ -23,6 +23,8 @@ _PADDING = 400
 _VECTOR_SCALE = 2000
 # Each byte of text becomes several 8-byte values; in slices this small they stay in the processor's cache.
 _SLICE_BYTES = 128 << 10
+# A fit holds one entry for each text and subword with a vector; this many take about 100 MB.
+_MAX_TRAINING_ENTRIES = 2_500_000
 
 
 @dataclass(frozen=True)
@@ -108,13 +110,15 @@ def bags_of(texts: pa.Array, buckets: np.ndarray) -> Bags:
     """The texts as averages over the vectors of these sorted buckets."""
     has_vector = np.zeros(1 << BUCKET_BITS, bool)
     has_vector[buckets] = True
-    totals, hits = np.full(len(texts), _PADDING), []
+    totals, counted = np.full(len(texts), _PADDING), []
     for part in slices(texts, _SLICE_BYTES):
+        hits = []
         for found, bounds in subwords(texts[part]):
             totals[part] += np.diff(bounds)
             places = np.flatnonzero(has_vector[found])
             hits.append((part.start + np.searchsorted(bounds, places, side="right") - 1) << BUCKET_BITS | found[places])
-    pairs, counts = np.unique(np.concatenate(hits), return_counts=True)
+        counted.append(np.unique(np.concatenate(hits), return_counts=True))
+    pairs, counts = np.concatenate(counted, axis=1)
     owners, found = np.divmod(pairs, 1 << BUCKET_BITS)
     return Bags(len(texts), owners, np.searchsorted(buckets, found), counts / totals[owners])
 
@@ -126,7 +130,8 @@ def _telling_buckets(texts: pa.Array, labels: np.ndarray, count: int) -> np.ndar
     seen = seen[:, used].astype(np.float32)
     expected = seen.sum(axis=1, keepdims=True) / max(seen.sum(), 1) * seen.sum(axis=0)
     surprise = (seen * np.log(np.divide(seen, expected, out=np.ones_like(seen), where=seen > 0))).sum(axis=0)
-    return np.sort(used[np.argsort(-surprise, kind="stable")[:count]])
+    best = np.argsort(-surprise, kind="stable")[:count]
+    return np.sort(used[best[np.cumsum(seen[:, best].sum(axis=0)) <= _MAX_TRAINING_ENTRIES]])
 
 
 def _text_frequencies(texts: pa.Array) -> np.ndarray:

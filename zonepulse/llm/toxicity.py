@@ -7,20 +7,25 @@ most; scoring needs no shuffle.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.llm.documents import per_slice, whole_text
+from zonepulse.llm.near_dedup import shingle_sets, super_min_hash
 from zonepulse.llm.subword_bags import SubwordModel, fit_subword_model
+from zonepulse.llm.words import slices
+
+_SHINGLE_WORDS, _SIGNATURE_SIZE = 3, 8
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_bytes: int = 64 << 20) -> SubwordModel:
     """Learn ``toxic`` (0 or 1 per ``doc_id`` in ``labels``) from the texts alone.
 
     The sample is the first ``max_rows`` labelled documents in the order of a hash of their ids, as far as their
-    whole texts fit ``max_bytes``. Null ids and labels are ignored, and an id labelled both ways counts as toxic.
-    Without any labels, no text is predicted toxic.
+    whole texts fit ``max_bytes``. Near copies in it count once. Null ids and labels are ignored, and an id labelled
+    both ways counts as toxic. Without any labels, no text is predicted toxic.
     """
     lot = F.xxhash64("doc_id")
     chosen = (
@@ -41,6 +46,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max
         .where(F.col("bytes_so_far") <= max_bytes)
         .toArrow()
     )
+    sample = sample.filter(_is_original(sample["text"].combine_chunks(), sample["toxic"].to_numpy()))
     return fit_subword_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
 
 
@@ -57,3 +63,13 @@ def score_toxicity(docs: DataFrame, model: SubwordModel, cut: float = 0.5) -> Da
 def drop_toxic(docs: DataFrame, model: SubwordModel, cut: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``cut``, with all their columns."""
     return score_toxicity(docs, model, cut).where(F.col("predicted") == 0).select("row.*")
+
+
+def _is_original(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """False where earlier texts with the same label hold most of a text's signature.
+
+    Otherwise every word of a much copied text would look like a sign of its label.
+    """
+    parts = [super_min_hash(*shingle_sets(texts[part], _SHINGLE_WORDS), _SIGNATURE_SIZE) for part in slices(texts)]
+    _, first_uses = np.unique(np.vstack(parts).view(np.int64) * 2 + labels[:, None], return_index=True)
+    return np.bincount(first_uses // _SIGNATURE_SIZE, minlength=len(texts)) >= _SIGNATURE_SIZE / 2
