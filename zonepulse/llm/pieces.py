@@ -15,6 +15,7 @@ Texts, lists and answers cross the network compressed. A row per word would shuf
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -38,6 +39,8 @@ _MARKER = "▁"
 # Neither can be data: UTF-8 has no byte 0xFF, and ids are not negative.
 _CHUNK_SEPARATOR, _END_OF_CHUNK = b"\xff", -1
 _BLOCKS_PER_BUCKET = 4
+_ZSTD_LEVEL = 6
+_ENCODED = "doc_id bigint, ids array<int>, copies bigint"
 
 
 class PieceCodec:
@@ -81,7 +84,7 @@ class PieceCodec:
         encoded = (
             packed.groupBy("block")
             .cogroup(answers.groupBy("block"))
-            .applyInArrow(_put_back, "doc_id bigint, ids array<int>, copies bigint")
+            .applyInArrow(lambda block, its_answers: _put_back(block, its_answers, buckets), _ENCODED)
         )
         start, end = ([F.lit(self._start_id)] if add_start else []), ([F.lit(self._end_id)] if add_end else [])
         return encoded.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
@@ -113,7 +116,7 @@ def require_separable_chunks(processor: SentencePieceProcessor) -> None:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress each text with a space for every marker, the leading one included. Repeated rows are counted."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(_ZSTD_LEVEL).compress
     for batch in batches:
         marked = (f" {text}" if text else "" for text in map(pa.StringScalar.as_py, batch["text"]))
         packed = (compress(text.replace(_MARKER, " ").encode()) for text in marked)
@@ -125,11 +128,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Block:
-    """A block's ``rows`` as ``positions`` in its list of distinct ``chunks``, whatever order the rows arrive in."""
+    """A block's texts as ``positions`` in its distinct ``chunks``, which are sorted by their ``buckets`` and bytes."""
 
-    def __init__(self, rows: pa.Table) -> None:
-        self.rows = rows.sort_by("text")
-        texts = map(zstandard.ZstdDecompressor().decompress, self.rows["text"].to_pylist())
+    def __init__(self, rows: pa.Table, bucket_count: int) -> None:
+        texts = map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist())
         data, text_bounds = text_bytes(pa.array(texts, pa.large_binary()))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
@@ -137,29 +139,29 @@ class _Block:
         cuts = np.flatnonzero(is_cut)
         listed = byte_ranges(data, cuts).dictionary_encode()
         chunk_bytes, chunk_bounds = text_bytes(listed.dictionary)
-        hashes = hash_ranges(chunk_bytes, chunk_bounds[:-1], chunk_bounds[1:])
-        order = np.argsort(hashes, kind="stable")
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        self.chunks, self.hashes = listed.dictionary.take(order), hashes[order]
-        self.positions, self.bounds = places[listed.indices.to_numpy()], np.searchsorted(cuts, text_bounds)
-
-
-def _list_chunks(rows: pa.Table, buckets: int) -> pa.Table:
-    """One list per bucket. Buckets are ranges of hashes, so in bucket order the lists make up the block's."""
-    block, compress = _Block(rows), zstandard.ZstdCompressor(level=1).compress
-    numbers, starts = np.unique(((block.hashes >> 32) * buckets >> 32).astype(np.int64), return_index=True)
+        buckets = (hash_ranges(chunk_bytes, chunk_bounds[:-1], chunk_bounds[1:]) % bucket_count).astype(np.int64)
+        table = pa.record_batch({"bucket": buckets, "chunk": listed.dictionary, "index": np.arange(len(buckets))})
+        table = table.sort_by([("bucket", "ascending"), ("chunk", "ascending")])
+        self.chunks, self.buckets = table["chunk"], table["bucket"].to_numpy()
+        self.positions = np.argsort(table["index"].to_numpy())[listed.indices.to_numpy()]
+        self.bounds = np.searchsorted(cuts, text_bounds)
+
+
+def _list_chunks(rows: pa.Table, bucket_count: int) -> pa.Table:
+    """One list per bucket. In bucket order, the lists make up the block's chunks."""
+    block, compress = _Block(rows, bucket_count), zstandard.ZstdCompressor(_ZSTD_LEVEL).compress
+    buckets, starts = np.unique(block.buckets, return_index=True)
     chunks = block.chunks.to_numpy(zero_copy_only=False)
     lists = (compress(_CHUNK_SEPARATOR.join(chunks[start:end])) for start, end in pairwise([*starts, len(chunks)]))
     return pa.table(
-        {"block": pa.repeat(rows["block"][0], len(numbers)), "bucket": numbers, "chunks": pa.array(lists, pa.binary())}
+        {"block": pa.repeat(rows["block"][0], len(buckets)), "bucket": buckets, "chunks": pa.array(lists, pa.binary())}
     )
 
 
 def _segment(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer the lists of one bucket after another. Only that bucket's chunk table is held in memory."""
     processor = SentencePieceProcessor(model_proto=model.value)
-    compress, decompress = zstandard.ZstdCompressor(level=1).compress, zstandard.ZstdDecompressor().decompress
+    compress, decompress = zstandard.ZstdCompressor(_ZSTD_LEVEL).compress, zstandard.ZstdDecompressor().decompress
     requests = (request for batch in batches for request in batch.to_pylist())
     for bucket, lists in groupby(requests, lambda request: request["bucket"]):
         # The library marks the start of a text itself, unless it is empty: a lone marker has to be looked up.
@@ -169,22 +171,19 @@ def _segment(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             unseen = [chunk for chunk in chunks if chunk not in table]
             segmented = processor.encode([chunk[1:].decode() for chunk in unseen], num_threads=1)
             table.update(zip(unseen, map(_id_bytes, segmented), strict=True))
-            # The ids' first bytes, then their second bytes and so on: this compresses far better.
-            planes = np.frombuffer(b"".join(map(table.get, chunks)), np.uint8).reshape(-1, 4).T.tobytes()
-            yield pa.record_batch({"block": [request["block"]], "bucket": [bucket], "ids": [compress(planes)]})
+            answer = compress(b"".join(map(table.get, chunks)))
+            yield pa.record_batch({"block": [request["block"]], "bucket": [bucket], "ids": [answer]})
 
 
 def _id_bytes(ids: list[int]) -> bytes:
-    return np.array([*ids, _END_OF_CHUNK], "<i4").tobytes()
+    return array("i", [*ids, _END_OF_CHUNK]).tobytes()
 
 
-def _put_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
-    block, decompress = _Block(rows), zstandard.ZstdDecompressor().decompress
-    unpacked = [b"", *map(decompress, answers.sort_by("bucket")["ids"].to_pylist())]
-    planes = np.hstack([np.frombuffer(answer, np.uint8).reshape(4, len(answer) // 4) for answer in unpacked])
-    values = np.frombuffer(planes.T.tobytes(), "<i4")
+def _put_back(rows: pa.Table, answers: pa.Table, bucket_count: int) -> pa.Table:
+    block, decompress = _Block(rows, bucket_count), zstandard.ZstdDecompressor().decompress
+    values = np.frombuffer(b"".join(map(decompress, answers.sort_by("bucket")["ids"].to_pylist())), np.intc)
     ends = np.flatnonzero(values == _END_OF_CHUNK)
     ids_of_chunk = as_lists(values[values != _END_OF_CHUNK], np.append(0, ends - np.arange(len(ends))))
     placed = ids_of_chunk.take(block.positions)
     ids = as_lists(placed.values, placed.offsets.to_numpy()[block.bounds])
-    return pa.table({"doc_id": block.rows["doc_id"], "ids": ids, "copies": block.rows["copies"]})
+    return pa.table({"doc_id": rows["doc_id"], "ids": ids, "copies": rows["copies"]})
