@@ -42,7 +42,8 @@ def discovered(result, texts) -> set[str]:
 
 def test_seeds_match_their_plain_patterns():
     random, kinds = Random(8), set()
-    parts = ["a", "_", "@", "@b.c", ".", ".", "-", " ", "+", "(", "1", "007", "256", "2.3", "4242 4242", "4242", "😀", "٣"]
+    parts = ["a", "_", "@", "@b.c", ".", ".", "-", " ", "+", "(", "😀", "٣"]
+    parts += ["1", "007", "256", "2.3", "4242 4242", "4242"]
     for _ in range(20_000):
         text = "".join(random.choices(parts, k=14))
         seeds = [mention[:3] for mention in mentions(text) if mention.kind in SEED_KINDS]
