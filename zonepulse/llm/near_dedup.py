@@ -31,6 +31,7 @@ from zonepulse.llm.words import GOLDEN, Words, as_lists, bounds_of, hash_runs, m
 from zonepulse.runtime import materialize
 
 _UNSET = np.iinfo(np.uint64).max
+_BITMAP_ROWS = 1 << 20
 _SKETCH = "struct<n_shingles: bigint, digest: binary, bands: array<bigint>>"
 
 
@@ -143,10 +144,22 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
         elements, bounds = shingle_sets(texts, shingle_words)
         return as_lists(elements.view(np.int64), bounds)
 
-    texts = docs.select(row_key(), "text").join(materialize(nodes.select("key", "node")), "key").dropDuplicates(["key"])
+    wanted = materialize(nodes.select("key", "node"))
+    texts = _possibly_among(docs.select(row_key(), "text"), wanted).join(wanted, "key").dropDuplicates(["key"])
     return materialize(texts.select("node", per_slice(listed, "array<bigint>", whole_text()).alias("shingles")))
 
 
+def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows with a wanted ``key`` and few others, so that the texts of unique documents are not shuffled.
+
+    The keys are broadcast as a bitmap of at most ``_BITMAP_ROWS`` numbers. Once that fills up, more rows pass.
+    """
+    place = F.pmod(F.xxhash64("key"), F.lit(_BITMAP_ROWS)).alias("place")
+    bit = F.expr("shiftleft(1L, pmod(hash(key), 64))")
+    bitmap = wanted.groupBy(place).agg(F.bit_or(bit).alias("bits"))
+    return rows.select("*", place).join(F.broadcast(bitmap), "place").where(bit.bitwiseAND(F.col("bits")) != 0)
+
+
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
     centres = materialize(members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("a")))
     return members.join(centres, "bucket").select("a", F.col("node").alias("b")).where("a != b").distinct()
