@@ -17,6 +17,7 @@ from tests.rows import arrow_table, at, complaint, frame, reading, stop_before_c
 from zonepulse.runtime import materialize, shared_folder
 from zonepulse.sources import schemas
 from zonepulse.sources.csv_files import export_csv, read_csv
+from zonepulse.sources.feeds import Feeds
 from zonepulse.sources.raw_files import RawFiles
 from zonepulse.sources.storage import Journal, MissingInputError, Storage
 from zonepulse.sources.table import Table
@@ -227,3 +228,9 @@ def test_an_input_without_files_is_an_error(spark, tmp_path, kind):
     (unfinished / "_SUCCESS").touch()
     with pytest.raises(MissingInputError, match=str(tmp_path)):
         getattr(RawFiles(spark, str(tmp_path)), kind)()
+
+
+def test_a_missing_feed_is_named_and_not_looked_for_among_the_other_feeds(spark, tmp_path):
+    parquet.write_table(arrow_table([], schemas.WEATHER_PAYLOADS), tmp_path / "weather_payloads.parquet")
+    with pytest.raises(MissingInputError, match="weather_readings"):
+        Feeds(spark, str(tmp_path)).weather_readings()

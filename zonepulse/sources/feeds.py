@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.sources.raw_files import RawFiles
 from zonepulse.sources.schemas import FEED_SCHEMAS
-from zonepulse.sources.storage import MissingInputError, require_files
+from zonepulse.sources.storage import MissingInputError, Storage, require_files
 
 _FROM_DOWNLOADS = {
     "taxi_trips": RawFiles.whole_trips,
@@ -26,7 +26,7 @@ _FROM_DOWNLOADS = {
 class Feeds:
     """Reads the feeds of ``folder`` with their declared schemas. Only those that are used must exist.
 
-    Where the folder lacks a feed but holds its downloaded files, those are read, so every query runs on either.
+    Where the folder holds downloaded files and no feeds, those are read, so every query runs on either.
     """
 
     spark: SparkSession
@@ -58,7 +58,9 @@ class Feeds:
         try:
             paths = require_files(self.spark, f"{self.folder}/{feed}.parquet", feed)
         except MissingInputError:
-            with suppress(MissingInputError):
-                return _FROM_DOWNLOADS[feed](RawFiles(self.spark, self.folder))
+            any_feed = f"{self.folder}/{{{','.join(FEED_SCHEMAS)}}}.parquet"
+            if not Storage(self.spark, self.folder).has_match(any_feed):
+                with suppress(MissingInputError):
+                    return _FROM_DOWNLOADS[feed](RawFiles(self.spark, self.folder))
             raise
         return self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(*paths)
