@@ -236,7 +236,9 @@ class SourceMix:
         """Each document's part in each slot: ``words`` from its ``first_word``, at ``offset`` in the block."""
         length, start = self._block_words, F.col("start")
         spanned = F.sequence(F.expr(f"start div {length}"), F.expr(f"(`end` - 1) div {length}"))
-        pieces = self._placed.withColumn("block", F.explode(spanned)).join(self.slots(), ["source_no", "block"], how)
+        # The slots unfold from one row, so the planner would take them for small and broadcast them.
+        slots = self.slots().hint("merge")
+        pieces = self._placed.withColumn("block", F.explode(spanned)).join(slots, ["source_no", "block"], how)
         block_start = F.col("block") * length
         first = F.greatest(start, block_start)
         last = F.least("end", block_start + F.coalesce("block_words", F.lit(0)))
