@@ -21,6 +21,7 @@ from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,13 +61,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         .agg(F.min(doc_id).alias("doc_id"), F.max(doc_id).alias("last_id"))
         .where(doc_id == F.col("last_id"))
     )
-    anchored = named.join(_hashes_by_document(own_anchors, "own_anchors"), "doc_id", "left")
+    packed = named.mapInArrow(_compressed, "doc_id bigint, packed binary")
+    anchored = packed.join(_hashes_by_document(own_anchors, "own_anchors"), "doc_id", "left")
     first_windows = (
         anchored.mapInArrow(cover.extensions, "doc_id bigint, hash bigint, check bigint")
         .groupBy("hash", "check")
         .agg(F.min(doc_id).alias("doc_id"))
     )
-    # Both uses of ``anchored`` read one shuffle of the texts.
+    # Both uses of ``anchored`` read one shuffle of the compressed texts.
     remainders = anchored.join(_hashes_by_document(first_windows, "first_windows"), "doc_id", "left").mapInArrow(
         cover.remainders, "doc_id bigint, n_words bigint, n_removed bigint, text string"
     )
@@ -93,7 +95,7 @@ class _Cover:
             yield pa.record_batch({"doc_id": rows["doc_id"].take(owners), "hash": anchors.view(np.int64)})
 
     def extensions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, hashes in _hashed_slices(batches):
+        for rows, words, hashes in _hashed_slices(_decompressed(batches)):
             owners, starts = self._windows_around_shared_anchors(rows, words, hashes)
             yield pa.record_batch(
                 {
@@ -104,7 +106,7 @@ class _Cover:
             )
 
     def remainders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, hashes in _hashed_slices(batches):
+        for rows, words, hashes in _hashed_slices(_decompressed(batches)):
             owners, starts = self._windows_around_shared_anchors(rows, words, hashes)
             repeated = starts[~_is_listed(hash_runs(hashes, starts, self.window), owners, rows["first_windows"])]
             removed = _covered(repeated, repeated + self.window, len(hashes))
@@ -140,6 +142,21 @@ class _Cover:
         return np.searchsorted(words.bounds, windows, side="right") - 1, windows
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compress = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        packed = pa.array((compress(text.as_buffer()) for text in batch["text"]), pa.binary())
+        yield pa.record_batch({"doc_id": batch["doc_id"], "packed": packed})
+
+
+def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for part in slices(batch["packed"]):
+            texts = pa.array(map(decompress, batch["packed"][part].to_pylist()), pa.binary())
+            yield batch[part].append_column("text", texts)
+
+
 def _hashed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
     for batch in batches:
         for part in slices(batch["text"]):
