@@ -73,15 +73,15 @@ class DigestIndex:
         shares = [step / steps for step in range(1, steps)]
         cuts = rows.select(doc_id).approxQuantile("doc_id", shares, 0.01) if shares else []
         step_of_row = F.coalesce(sum(((doc_id > cut).cast("int") for cut in cuts), F.lit(0)), F.lit(len(cuts)))
+        first_row = F.min(F.struct(doc_id.isNull().alias("lacks_id"), "key", "row")).alias("first")
+        # Aggregates are stored before they are joined. That keeps the optimizer from moving a join below one, and
+        # leaves two plain shuffles, in which Spark can split a very common digest.
+        firsts = materialize(rows.groupBy(step_of_row.alias("step"), "digest").agg(first_row, F.count("*").alias("n")))
         for step in range(len(cuts) + 1):
-            entries = rows.where(step_of_row == step).groupBy("digest").agg(F.min(doc_id).alias("keep_id"))
+            entries = firsts.where(F.col("step") == step).select("digest", F.col("first.key.doc_id").alias("keep_id"))
             self.unseen(entries).repartition(self.buckets, "digest").write.insertInto(self._table)
 
-        groups = rows.groupBy("digest").agg(
-            F.min_by("row", F.struct(doc_id.isNull(), "key", "row")).alias("first_row"),
-            F.count("*").alias("group_size"),
-        )
-        # Stored, so that the join below has two plain shuffles and Spark can split a very common digest.
+        groups = firsts.groupBy("digest").agg(F.min("first")["row"].alias("first_row"), F.sum("n").alias("group_size"))
         keepers = materialize(groups.join(self.read().hint("merge"), "digest"))
         return rows.join(keepers, "digest").select(
             doc_id,
