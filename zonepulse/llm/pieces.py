@@ -40,7 +40,6 @@ _MARKER = "▁"
 _CHUNK_SEPARATOR, _END_OF_CHUNK = b"\xff", -1
 _BLOCKS_PER_BUCKET = 4
 _ZSTD_LEVEL = 6
-_ENCODED = "doc_id bigint, ids array<int>, copies bigint"
 
 
 class PieceCodec:
@@ -58,12 +57,18 @@ class PieceCodec:
         self._model = spark.sparkContext.broadcast(model)
 
     def encode(
-        self, docs: DataFrame, add_start: bool = False, add_end: bool = True, block_bytes: int = 4 << 20
+        self,
+        docs: DataFrame,
+        add_start: bool = False,
+        add_end: bool = True,
+        round_trip: bool = False,
+        block_bytes: int = 4 << 20,
     ) -> DataFrame:
         """Per row: ``doc_id`` and ``ids``, exactly those of the library for the whole text.
 
         A null or empty text has only its start and end ids. Null and repeated ids pass through. A block holds
-        about ``block_bytes`` of text, or one longer document.
+        about ``block_bytes`` of text, or one longer document. ``round_trip`` adds ``decoded``, as ``decode`` would,
+        but without sending the ids to a second Python process.
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         ((total_bytes,),) = texts.agg(F.sum(F.octet_length("text").cast("bigint") + 16)).collect()
@@ -81,25 +86,23 @@ class PieceCodec:
             .sortWithinPartitions("bucket")
             .mapInArrow(partial(_segment, self._model), "block bigint, bucket bigint, ids binary")
         )
-        encoded = (
-            packed.groupBy("block")
-            .cogroup(answers.groupBy("block"))
-            .applyInArrow(lambda block, its_answers: _put_back(block, its_answers, buckets), _ENCODED)
-        )
-        start, end = ([F.lit(self._start_id)] if add_start else []), ([F.lit(self._end_id)] if add_end else [])
-        return encoded.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-            "doc_id", F.concat(F.array(*start), "ids", F.array(*end)).alias("ids")
-        )
+        model, start, end = self._model, [self._start_id] * add_start, [self._end_id] * add_end
+
+        def assemble(rows: pa.Table, their_answers: pa.Table) -> pa.Table:
+            ids = _put_back(_Block(rows, buckets), their_answers, start, end)
+            decoded = {"decoded": _decoded(SentencePieceProcessor(model_proto=model.value), ids)} if round_trip else {}
+            return pa.table({"copies": rows["copies"], "doc_id": rows["doc_id"], "ids": ids, **decoded})
+
+        schema = "copies bigint, doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
+        encoded = packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
+        return encoded.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
     def decode(self, ids: Column | str) -> Column:
         """The text that the library decodes from each list of ids; null for a null list."""
         model = self._model
 
         def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=model.value)
-            for lists in batches:
-                texts = (processor.decode(one.values.to_numpy().tolist()) if one.is_valid else None for one in lists)
-                yield pa.array(texts, pa.string())
+            yield from map(partial(_decoded, SentencePieceProcessor(model_proto=model.value)), batches)
 
         return F.arrow_udf(decode_batches, "string")(ids)
 
@@ -179,11 +182,17 @@ def _id_bytes(ids: list[int]) -> bytes:
     return array("i", [*ids, _END_OF_CHUNK]).tobytes()
 
 
-def _put_back(rows: pa.Table, answers: pa.Table, bucket_count: int) -> pa.Table:
-    block, decompress = _Block(rows, bucket_count), zstandard.ZstdDecompressor().decompress
-    values = np.frombuffer(b"".join(map(decompress, answers.sort_by("bucket")["ids"].to_pylist())), np.intc)
+def _put_back(block: _Block, answers: pa.Table, start: list[int], end: list[int]) -> pa.Array:
+    """Each text's ids. Those that frame a text are listed as two more chunks."""
+    unpacked = map(zstandard.ZstdDecompressor().decompress, answers.sort_by("bucket")["ids"].to_pylist())
+    values = np.frombuffer(b"".join([*unpacked, _id_bytes(start), _id_bytes(end)]), np.intc)
     ends = np.flatnonzero(values == _END_OF_CHUNK)
     ids_of_chunk = as_lists(values[values != _END_OF_CHUNK], np.append(0, ends - np.arange(len(ends))))
-    placed = ids_of_chunk.take(block.positions)
-    ids = as_lists(placed.values, placed.offsets.to_numpy()[block.bounds])
-    return pa.table({"doc_id": rows["doc_id"], "ids": ids, "copies": rows["copies"]})
+    edges = np.repeat(block.bounds, 2)[1:-1]
+    placed = ids_of_chunk.take(np.insert(block.positions, edges, len(block.chunks) + np.arange(len(edges)) % 2))
+    return as_lists(placed.values, placed.offsets.to_numpy()[block.bounds + 2 * np.arange(len(block.bounds))])
+
+
+def _decoded(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    texts = (processor.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists)
+    return pa.array(texts, pa.string())

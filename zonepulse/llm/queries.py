@@ -99,12 +99,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """Each document's ``ids`` with an end id, their number, their digest and that of the text decoded from them."""
-    codec = PieceCodec(docs.sparkSession)
-    return codec.encode(docs).select(
+    encoded = PieceCodec(docs.sparkSession).encode(docs, round_trip=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
