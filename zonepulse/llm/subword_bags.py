@@ -125,7 +125,7 @@ def bags_of(texts: pa.Array, buckets: np.ndarray) -> Bags:
 
 def _telling_buckets(texts: pa.Array, labels: np.ndarray, count: int) -> np.ndarray:
     """The buckets whose texts split between the classes least like all buckets' do, by the G statistic."""
-    seen = np.stack([_text_frequencies(texts.filter(labels == label)) for label in (0, 1)])
+    seen = _text_frequencies(texts, labels)
     used = np.flatnonzero(seen.any(axis=0))
     seen = seen[:, used].astype(np.float32)
     expected = seen.sum(axis=1, keepdims=True) / max(seen.sum(), 1) * seen.sum(axis=0)
@@ -134,13 +134,15 @@ def _telling_buckets(texts: pa.Array, labels: np.ndarray, count: int) -> np.ndar
     return np.sort(used[best[np.cumsum(seen[:, best].sum(axis=0)) <= _MAX_TRAINING_ENTRIES]])
 
 
-def _text_frequencies(texts: pa.Array) -> np.ndarray:
-    frequencies = np.zeros(1 << BUCKET_BITS, np.int32)
+def _text_frequencies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Per class and bucket, the number of texts that have a subword in it."""
+    frequencies = np.zeros(2 << BUCKET_BITS, np.int32)
     for part in slices(texts, _SLICE_BYTES):
+        text_and_class = (2 * np.arange(part.stop - part.start) + labels[part]) << BUCKET_BITS
         for found, bounds in subwords(texts[part]):
-            pairs = np.sort(np.repeat(np.arange(len(bounds) - 1) << BUCKET_BITS, np.diff(bounds)) | found)
-            np.add.at(frequencies, pairs[np.diff(pairs, prepend=-1) != 0] & (1 << BUCKET_BITS) - 1, np.int32(1))
-    return frequencies
+            pairs = np.sort(np.repeat(text_and_class, np.diff(bounds)) | found)
+            np.add.at(frequencies, pairs[np.diff(pairs, prepend=-1) != 0] & len(frequencies) - 1, np.int32(1))
+    return frequencies.reshape(2, -1)
 
 
 def _sum_by(groups: np.ndarray, size: int, shares: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:

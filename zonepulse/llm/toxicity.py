@@ -46,8 +46,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max
         .where(F.col("bytes_so_far") <= max_bytes)
         .toArrow()
     )
-    sample = sample.filter(_is_original(sample["text"].combine_chunks(), sample["toxic"].to_numpy()))
-    return fit_subword_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    sample = sample.filter(_is_original(sample["text"], sample["toxic"].to_numpy()))
+    return fit_subword_model(sample["text"], sample["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel, cut: float = 0.5) -> DataFrame:
