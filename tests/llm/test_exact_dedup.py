@@ -16,6 +16,7 @@ from tests.rows import values
 from zonepulse.llm import queries
 from zonepulse.llm.documents import kept_documents
 from zonepulse.llm.exact_dedup import DigestIndex, text_digest
+from zonepulse.runtime import materialize
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -63,5 +64,12 @@ def test_a_reopened_index_keeps_earlier_documents_and_a_rerun_changes_nothing(sp
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
+def test_applying_the_decisions_shuffles_the_documents_once(spark, path):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = documents(strict, [(1, "a"), (2, "a"), (3, "b")])
+    assert final_plan(kept_documents(docs, materialize(DigestIndex(strict, path).add(docs)))).count("Exchange") == 2
+
+
 def test_an_empty_table(spark, path):
     assert DigestIndex(spark, path).add(documents(spark, []), steps=2).isEmpty()

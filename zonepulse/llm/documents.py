@@ -30,9 +30,8 @@ def row_key(*more: str) -> Column:
 
     Rows share it only if they agree in ``doc_id``, in text and in the ``more`` columns.
     """
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text", *more).alias("content")).alias(
-        "key"
-    )
+    # With the type that it has when read back from a table, joins need no cast, which would cost another shuffle.
+    return F.struct("doc_id", F.xxhash64("text", *more)).cast("struct<doc_id: bigint, content: bigint>").alias("key")
 
 
 def one_row_per_key(docs: DataFrame, *more: str) -> DataFrame:
