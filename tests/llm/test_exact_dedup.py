@@ -64,6 +64,17 @@ def test_a_reopened_index_keeps_earlier_documents_and_a_rerun_changes_nothing(sp
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize("buckets", [2, 3])
+def test_a_compacted_index_has_one_file_per_bucket_and_the_same_entries(spark, path, tmp_path, buckets):
+    index = DigestIndex(spark, path, buckets=2)
+    index.add(documents(spark, [(doc_id, f"text {doc_id}") for doc_id in range(60)]), steps=3)
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path / "copy"), buckets)
+        assert values(copy.read()) == values(index.read())
+    assert copy.read().select(F.input_file_name()).distinct().count() == buckets < len(index.read().inputFiles())
+    assert values(copy.add(documents(spark, [(99, "text 7")])), *DECISION) == [(99, 7, 1, False)]
+
+
 def test_applying_the_decisions_shuffles_the_documents_once(spark, path):
     strict = spark.newSession()
     strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -79,7 +79,7 @@ class DigestIndex:
         firsts = materialize(rows.groupBy(step_of_row.alias("step"), "digest").agg(first_row, F.count("*").alias("n")))
         for step in range(len(cuts) + 1):
             entries = firsts.where(F.col("step") == step).select("digest", F.col("first.key.doc_id").alias("keep_id"))
-            self.unseen(entries).repartition(self.buckets, "digest").write.insertInto(self._table)
+            self._append(entries)
 
         groups = firsts.groupBy("digest").agg(F.min("first")["row"].alias("first_row"), F.sum("n").alias("group_size"))
         keepers = materialize(groups.join(self.read().hint("merge"), "digest"))
@@ -91,3 +91,16 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
             "key",
         )
+
+    def compacted(self, path: str, buckets: int | None = None) -> DigestIndex:
+        """A copy at ``path`` with one sorted file per bucket, where each append here has left one of its own.
+
+        Give more ``buckets`` once the index has outgrown them. This index stays as it is, and a stopped copy is
+        finished by asking for it again.
+        """
+        copy = DigestIndex(self.spark, path, buckets or self.buckets)
+        copy._append(self.read())
+        return copy
+
+    def _append(self, entries: DataFrame) -> None:
+        self.unseen(entries).repartition(self.buckets, "digest").write.insertInto(self._table)
