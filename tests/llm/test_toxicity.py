@@ -42,6 +42,15 @@ def test_unseen_misspellings_share_the_vectors_of_their_word(examples):
     assert (scores >= 0.5).tolist() == [True] * 4 + [False] * 3
 
 
+def test_a_rare_insult_is_not_crowded_out_by_a_common_one():
+    random = Random(2)
+    words = ["grumblefacedsnorkwittedmuddlehead"] * 60 + ["zibzob zibzob"] * 5 + ["sunny"] * 300
+    texts = pa.array([text_with(random, word) for word in words])
+    model = fit_subword_model(texts, np.array([int(word != "sunny") for word in words]), max_vectors=64)
+    scores = model.chances(pa.array([text_with(random, word) for word in dict.fromkeys(words)]))
+    assert len(model.buckets) <= 64 and (scores >= 0.5).tolist() == [True, True, False]
+
+
 def test_held_out_accuracy(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")
     rows = scored.toPandas()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ _VECTOR_SCALE = 2000
 _SLICE_BYTES = 128 << 10
 # A fit holds one entry for each text and subword with a vector; this many take about 100 MB.
 _MAX_TRAINING_ENTRIES = 2_500_000
+# A text votes for a subword each time it has it, but only so often, or one repeated line could outvote many texts.
+_MAX_VOTES = 4
+# Covering takes about one word's worth of subwords at a time, as long as they are this surprising.
+_COVERING_STEP, _LEAST_SURPRISE = 24, 5.0
 
 
 @dataclass(frozen=True)
@@ -62,11 +67,11 @@ def fit_subword_model(
 ) -> SubwordModel:
     """Fit vectors and softmax together by Adam, with weight ``decay``, on texts labelled 0 or 1.
 
-    Only the subwords that tell the classes apart best get a vector. Without examples of both classes, every text
-    gets the smoothed share of class 1.
+    Only subwords that tell the classes apart get a vector, ``max_vectors`` at most. Without examples of both classes,
+    every text gets the smoothed share of class 1.
     """
     class_sizes = np.bincount(labels, minlength=2)
-    buckets = _telling_buckets(texts, labels, min(max_vectors, 4 * class_sizes.min()))
+    buckets = _telling_buckets(texts, labels, max_vectors)
     vectors, weights = np.zeros((len(buckets), dims)), np.random.default_rng(0).normal(0, 0.3, (dims, 2))
     bias = np.log(class_sizes + [2, 1])
     bags, wanted = bags_of(texts, buckets), np.eye(2)[labels]
@@ -108,9 +113,15 @@ def subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def bags_of(texts: pa.Array, buckets: np.ndarray) -> Bags:
     """The texts as averages over the vectors of these sorted buckets."""
+    owners, rows, counts, totals = _occurrences(texts, buckets)
+    return Bags(len(texts), owners, rows, counts / (totals + _PADDING)[owners])
+
+
+def _occurrences(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text, place in the sorted ``buckets`` and count of each pair that occurs, and each text's subword count."""
     has_vector = np.zeros(1 << BUCKET_BITS, bool)
     has_vector[buckets] = True
-    totals, counted = np.full(len(texts), _PADDING), []
+    totals, counted = np.zeros(len(texts), np.int64), []
     for part in slices(texts, _SLICE_BYTES):
         hits = []
         for found, bounds in subwords(texts[part]):
@@ -120,29 +131,60 @@ def bags_of(texts: pa.Array, buckets: np.ndarray) -> Bags:
         counted.append(np.unique(np.concatenate(hits), return_counts=True))
     pairs, counts = np.concatenate(counted, axis=1)
     owners, found = np.divmod(pairs, 1 << BUCKET_BITS)
-    return Bags(len(texts), owners, np.searchsorted(buckets, found), counts / totals[owners])
+    return owners, np.searchsorted(buckets, found), counts, totals
+
 
+def _telling_buckets(texts: pa.Array, labels: np.ndarray, max_vectors: int) -> np.ndarray:
+    """Buckets that cover the texts of class 1, then the most surprising of all: four per text of the rarer class."""
+    votes = _votes(texts, labels)
+    used = np.flatnonzero(votes.any(axis=0))
+    votes = votes[:, used].astype(np.float32)
+    shares = votes.sum(axis=1, keepdims=True) / max(votes.sum(), 1)
+    surprise = _surprise(votes, shares)
+    ranked = np.argsort(-np.abs(surprise), kind="stable")
 
-def _telling_buckets(texts: pa.Array, labels: np.ndarray, count: int) -> np.ndarray:
-    """The buckets whose texts split between the classes least like all buckets' do, by the G statistic."""
-    seen = _text_frequencies(texts, labels)
-    used = np.flatnonzero(seen.any(axis=0))
-    seen = seen[:, used].astype(np.float32)
-    expected = seen.sum(axis=1, keepdims=True) / max(seen.sum(), 1) * seen.sum(axis=0)
-    surprise = (seen * np.log(np.divide(seen, expected, out=np.ones_like(seen), where=seen > 0))).sum(axis=0)
-    best = np.argsort(-surprise, kind="stable")[:count]
-    return np.sort(used[best[np.cumsum(seen[:, best].sum(axis=0)) <= _MAX_TRAINING_ENTRIES]])
+    signs = ranked[surprise[ranked] >= _LEAST_SURPRISE]
+    signs = np.sort(signs[np.cumsum(votes[1, signs]) <= _MAX_TRAINING_ENTRIES])
+    covering = islice(_covering(texts.filter(labels == 1), used[signs], votes[0, signs], shares), max_vectors)
+    wanted = [*(signs[place] for place in covering), *ranked[: 4 * np.bincount(labels, minlength=2).min()]]
+    best = np.array(list(dict.fromkeys(wanted))[:max_vectors], np.int64)
+    return np.sort(used[best[np.cumsum(votes[:, best].sum(axis=0)) <= _MAX_TRAINING_ENTRIES]])
 
 
-def _text_frequencies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """Per class and bucket, the number of texts that have a subword in it."""
-    frequencies = np.zeros(2 << BUCKET_BITS, np.int32)
+def _covering(texts: pa.Array, buckets: np.ndarray, votes_against: np.ndarray, shares: np.ndarray) -> Iterator[int]:
+    """Places in ``buckets``, by sequential covering: take the best, set aside the texts that it explains, and repeat.
+
+    Ranked only once, the signs of the commonest kind of text would crowd out those of a rare kind or language.
+    """
+    owners, places, counts, _ = _occurrences(texts, buckets)
+    while len(owners):
+        votes_for = np.bincount(places, np.minimum(counts, _MAX_VOTES), len(buckets))
+        surprise = _surprise(np.vstack([votes_against, votes_for]), shares)
+        best = np.argsort(-surprise, kind="stable")[:_COVERING_STEP]
+        if surprise[best[0]] < _LEAST_SURPRISE:
+            break
+        yield from best[surprise[best] >= max(_LEAST_SURPRISE, surprise[best[0]] / 2)]
+        unexplained = ~np.isin(owners, owners[places == best[0]])
+        owners, places, counts = owners[unexplained], places[unexplained], counts[unexplained]
+
+
+def _surprise(votes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio of each bucket's own split of votes to the usual ``shares``; negative for class 0."""
+    expected = shares * votes.sum(axis=0)
+    ratios = np.divide(votes, expected, out=np.ones_like(votes), where=votes > 0)
+    return np.copysign((votes * np.log(ratios, out=ratios)).sum(axis=0), votes[1] - expected[1])
+
+
+def _votes(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Per class and bucket, the votes of all texts for its subwords."""
+    votes = np.zeros(2 << BUCKET_BITS, np.int32)
     for part in slices(texts, _SLICE_BYTES):
         text_and_class = (2 * np.arange(part.stop - part.start) + labels[part]) << BUCKET_BITS
         for found, bounds in subwords(texts[part]):
             pairs = np.sort(np.repeat(text_and_class, np.diff(bounds)) | found)
-            np.add.at(frequencies, pairs[np.diff(pairs, prepend=-1) != 0] & len(frequencies) - 1, np.int32(1))
-    return frequencies.reshape(2, -1)
+            is_vote = pairs != np.append(np.full(_MAX_VOTES, -1), pairs)[: len(pairs)]
+            np.add.at(votes, pairs[is_vote] & len(votes) - 1, np.int32(1))
+    return votes.reshape(2, -1)
 
 
 def _sum_by(groups: np.ndarray, size: int, shares: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
