@@ -67,6 +67,14 @@ def test_a_query_is_exported(run, warehouse):
     assert next(Path(warehouse.export_folder("weather_hourly")).glob("*.csv")).read_text().startswith("weather_hour,")
 
 
+def test_a_query_takes_a_window_or_says_that_it_has_none(run, capsys, caplog):
+    assert run("query lag_zone_trips --data {data} --window 2023-12-01 2024-01-01") == 0
+    shown = capsys.readouterr().out
+    assert "2023-12-" in shown and "2023-10-" not in shown
+    assert run("query weather_hourly --data {data} --window 2023-12-01 2024-01-01") == 1
+    assert "weather_hourly takes no window" in caplog.text
+
+
 def test_the_chain_runs_from_downloaded_files(run, warehouse, tmp_path):
     downloads = tmp_path / "downloads"
     downloads.mkdir()

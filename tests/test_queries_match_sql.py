@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import inspect
+from datetime import date
+from functools import partial
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from zonepulse.queries import hourly, ingest
-from zonepulse.queries.catalog import named_queries
+from zonepulse.queries.catalog import named_queries, windowed_queries
+from zonepulse.runtime import concurrently
+from zonepulse.settings import DateWindow
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -21,3 +25,27 @@ STATEMENTS = {
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
 def test_query_matches_its_sql_on_typical_odd_and_empty_feeds(spark, name, small_dir, odd_dir, empty_dir):
     assert_matches_sql(spark, QUERIES[name], STATEMENTS[name], [small_dir, odd_dir], empty_dir)
+
+
+def test_windowed_queries_match_their_sql_for_another_window(spark, small_dir):
+    window = DateWindow(date(2023, 9, 1), date(2023, 11, 1))
+    moved_dates = {
+        "'2023-10-01'": "'2023-09-01'",
+        "'2023-10-02'": "'2023-09-02'",
+        "'2024-01-01'": "'2023-11-01'",
+        "'2023-10', '2023-11', '2023-12'": "'2023-09', '2023-10'",
+        "<= '2023-12'": "<= '2023-10'",
+    }
+
+    def compare(name: str) -> None:
+        statement = STATEMENTS[name]
+        for usual, moved in moved_dates.items():
+            statement = statement.replace(usual, moved)
+        expected = run_sql(statement, small_dir)
+        try:
+            assert statement != STATEMENTS[name] and expected.num_rows > 0
+            assert_same_rows(QUERIES[name](spark, small_dir, window), expected)
+        except AssertionError as difference:
+            raise AssertionError(f"{name}: {difference}") from difference
+
+    concurrently(spark, [partial(compare, name) for name in windowed_queries() if STATEMENTS[name]])

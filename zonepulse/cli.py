@@ -17,7 +17,7 @@ from zonepulse.operators.quality import BASIC_RULES, MAIN_RULES, Rules
 from zonepulse.operators.trips import join_zones, picked_up_in, source_months, trips_hourly, zone_dimension
 from zonepulse.operators.weather import named_readings, weather_hourly
 from zonepulse.plans import chain, ingest, marts, predictions, quality, requests, trip_months, windows
-from zonepulse.queries.catalog import named_queries
+from zonepulse.queries.catalog import named_queries, windowed_queries
 from zonepulse.runtime import open_session
 from zonepulse.settings import HOLIDAYS, MART_WINDOW, DateWindow
 from zonepulse.sources.csv_files import export_csv
@@ -191,13 +191,18 @@ def stream(args: Namespace, warehouse: Warehouse) -> None:
     wait_for(starters[args.job]())
 
 
-def query(args: Namespace, warehouse: Warehouse) -> None:
+def query(args: Namespace, warehouse: Warehouse) -> int:
     """Run a ready-made query on feeds or downloaded files, and show its first rows or export all of them."""
-    rows = named_queries()[args.name](warehouse.spark, args.data)
+    if args.window and args.name not in windowed_queries():
+        log.error("%s takes no window; these queries do: %s", args.name, ", ".join(sorted(windowed_queries())))
+        return 1
+    options = {"window": _window(args.window)} if args.window else {}
+    rows = named_queries()[args.name](warehouse.spark, args.data, **options)
     if args.export:
         export_csv(rows, warehouse.export_folder(args.name))
     else:
         rows.show(truncate=False)
+    return 0
 
 
 def compact(args: Namespace, warehouse: Warehouse) -> None:
@@ -286,7 +291,7 @@ _COMMANDS = {
     report: ("--window", "--base", "report"),
     run: (*_SOURCE, "--window", "--trees", "--holiday", "--through", "run_id"),
     stream: (*_INPUTS, "--inbox", "--window", "--holiday", "--interval", "--files-per-batch", "job"),
-    query: ("--data", "--export", "name"),
+    query: ("--data", "--window", "--export", "name"),
     compact: ("table",),
     superseded: (),
 }

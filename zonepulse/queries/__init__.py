@@ -1,5 +1,7 @@
 """Ready-made queries over a folder of feeds: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
+Reports on the main mart also take a ``window``, which defaults to the usual one.
+
 A query that runs a job writes to a new warehouse in the session's shared folder. Where plain SQL
 can state a result, it stands beside the query as a ``*_SQL`` constant (DuckDB dialect, one view per
 feed), and the tests hold the query to it.

@@ -9,13 +9,13 @@ from zonepulse.queries.ingest import REQUEST_COLUMNS_SQL
 from zonepulse.queries.marts import COMPLAINT_TOTALS_SQL, ZONE_HOURS_SQL
 from zonepulse.queries.views import Views
 from zonepulse.reports import audits
-from zonepulse.settings import MART_WINDOW
+from zonepulse.settings import MART_WINDOW, DateWindow
 
 
-def trip_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_reconciliation(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Per monthly trip file, the rows and money that the main mart counted, dropped or counted twice."""
     views = Views(spark, data_dir)
-    return audits.trip_reconciliation(views.trips(), views.zones())
+    return audits.trip_reconciliation(views.trips(), views.zones(), window)
 
 
 TRIP_RECONCILIATION_SQL = f"""
@@ -48,10 +48,11 @@ FROM (
 """
 
 
-def gold_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_coverage_audit(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Per hour, what the mart's zero defaults hide."""
     views = Views(spark, data_dir)
-    return audits.mart_coverage(views.zone_hours(), views.borough_complaints(MART_WINDOW), views.hourly_weather())
+    hourly = views.zone_hours(window), views.borough_complaints(window), views.hourly_weather()
+    return audits.mart_coverage(*hourly, window)
 
 
 GOLD_COVERAGE_AUDIT_SQL = f"""

@@ -20,3 +20,8 @@ def named_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def windowed_queries() -> dict[str, Query]:
+    """The queries that take a ``window``. The others read all dates, or rest on the usual holidays and cutoffs."""
+    return {name: query for name, query in named_queries().items() if "window" in inspect.signature(query).parameters}

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse.queries.views import Views
 from zonepulse.reports import estimates
+from zonepulse.settings import MART_WINDOW, DateWindow
 
 
-def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rate_quantiles(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """The complaint rate's median, risk threshold and cap for the city and each borough."""
-    return estimates.rate_quantiles(Views(spark, data_dir).rated_zone_hours())
+    return estimates.rate_quantiles(Views(spark, data_dir).rated_zone_hours(window))
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

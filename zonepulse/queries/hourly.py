@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonepulse.functions.calendar_flags import calendar_columns
 from zonepulse.operators import complaints, marts, series
 from zonepulse.queries.views import Views
-from zonepulse.settings import MART_WINDOW
+from zonepulse.settings import MART_WINDOW, DateWindow
 
 # SQL for a text column read as a wall-clock time, for the hours of the mart, and for the night.
 WALL_CLOCK_SQL = r"""(CASE
@@ -142,10 +142,10 @@ LEFT JOIN (
 HOUR_CALENDAR_SQL = f"SELECT DISTINCT * EXCLUDE (zone_id, trips) FROM ({CALENDAR_FEATURES_SQL})"
 
 
-def dense_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_zone_hours(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Every known zone in every hour of the window, with zeros, clock lags and the past day's mean."""
     views = Views(spark, data_dir)
-    return series.dense_zone_hours(views.hourly_trips(MART_WINDOW), views.zones())
+    return series.dense_zone_hours(views.hourly_trips(window), views.zones(), window)
 
 
 DENSE_ZONE_HOURS_SQL = f"""

@@ -22,7 +22,7 @@ from zonepulse.queries.hourly import (
 )
 from zonepulse.queries.ingest import INGEST_COMPLAINT_PAGES_SQL, INGEST_WEATHER_PAYLOADS_SQL
 from zonepulse.queries.views import Views
-from zonepulse.settings import MART_WINDOW
+from zonepulse.settings import MART_WINDOW, DateWindow
 from zonepulse.sources.csv_files import export_csv, read_csv
 from zonepulse.sources.feeds import Feeds
 from zonepulse.sources.warehouse import Warehouse
@@ -53,9 +53,9 @@ WINDOW zone_rows AS (PARTITION BY zone_id ORDER BY hour),
 """
 
 
-def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_features(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Build silver, the main mart and its CSV export, and return the stored mart."""
-    return marts.build_marts(Feeds(spark, data_dir), Warehouse.scratch(spark))
+    return marts.build_marts(Feeds(spark, data_dir), Warehouse.scratch(spark), window)
 
 
 GOLD_FEATURES_SQL = f"""
@@ -67,9 +67,9 @@ FROM (
 """
 
 
-def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_gold_csv(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Export the main mart as CSV, and return what a dashboard reads from the files."""
-    mart, folder = Views(spark, data_dir).main_mart(), Warehouse.scratch(spark).export_folder(marts.GOLD_EXPORT)
+    mart, folder = Views(spark, data_dir).main_mart(window), Warehouse.scratch(spark).export_folder(marts.GOLD_EXPORT)
     export_csv(mart, folder)
     return read_csv(spark, folder, mart.schema)
 
@@ -131,10 +131,10 @@ FROM checks
 """
 
 
-def publish_checked_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_checked_gold(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Publish the main mart's good rows, quarantine the others, and account for both per day."""
     warehouse = Warehouse.scratch(spark)
-    quality.publish_checked(warehouse.gold.replace(Views(spark, data_dir).main_mart()), warehouse)
+    quality.publish_checked(warehouse.gold.replace(Views(spark, data_dir).main_mart(window)), warehouse)
     return quality.publication_summary(warehouse)
 
 
@@ -181,10 +181,10 @@ class FeedsAsOf(Feeds):
         return super().trips().where(F.col("source_month") <= self.last_month)
 
 
-def refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_gold(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Build the mart as of its window's last trip file, then return the rows that later files change."""
     warehouse = Warehouse.scratch(spark)
-    marts.build_marts(FeedsAsOf(spark, data_dir, MART_WINDOW.months[-1]), warehouse)
+    marts.build_marts(FeedsAsOf(spark, data_dir, window.months[-1]), warehouse, window)
     return marts.refresh_gold(Feeds(spark, data_dir).trips(), warehouse)
 
 
@@ -199,11 +199,11 @@ WHERE [later.trips, later.borough_trips_total, later.lag1_trips, later.lag1_boro
 """
 
 
-def raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_gold(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Land the fetched feeds and build silver, then resume that run up to the main mart and return it."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
-    ScheduledRun(feeds, warehouse, "raw_to_gold").run(through="silver")
-    ScheduledRun(feeds, warehouse, "raw_to_gold").run(through="gold")
+    ScheduledRun(feeds, warehouse, "raw_to_gold", window).run(through="silver")
+    ScheduledRun(feeds, warehouse, "raw_to_gold", window).run(through="gold")
     return warehouse.gold.read()
 
 
@@ -217,9 +217,9 @@ FROM (
 """
 
 
-def borough_complaint_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_complaint_rate(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Each borough-hour's trips, complaints and rate, with a complaint lag that leaks nothing of the hour."""
-    return Views(spark, data_dir).borough_hours()
+    return Views(spark, data_dir).borough_hours(window)
 
 
 BOROUGH_COMPLAINT_RATE_SQL = f"""

@@ -18,12 +18,12 @@ from zonepulse.queries.ingest import LATEST_VERSION_FIRST_SQL
 from zonepulse.queries.marts import BOROUGH_COMPLAINT_RATE_SQL, COMPLAINT_TOTALS_SQL, ZONE_HOURS_SQL
 from zonepulse.queries.views import Views
 from zonepulse.reports import boroughs, flows, requests, zones
-from zonepulse.settings import MART_WINDOW
+from zonepulse.settings import MART_WINDOW, DateWindow
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Monthly trips and revenue of every zone, every borough and the city, with the night's share."""
-    return zones.revenue_rollup(Views(spark, data_dir).zone_hours())
+    return zones.revenue_rollup(Views(spark, data_dir).zone_hours(window))
 
 
 REVENUE_ROLLUP_SQL = f"""
@@ -40,9 +40,9 @@ FROM (
 """
 
 
-def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_of_week_profile(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Each borough's weekday-by-hour heat map of demand, revenue and complaint rate."""
-    return boroughs.hour_of_week_profile(Views(spark, data_dir).borough_hours())
+    return boroughs.hour_of_week_profile(Views(spark, data_dir).borough_hours(window), window)
 
 
 HOUR_OF_WEEK_PROFILE_SQL = f"""
@@ -59,10 +59,10 @@ GROUP BY borough, day_of_week, hour_of_day, calendar_hours
 """
 
 
-def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_impact(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Each borough's demand and complaints in rain, snow and dry weather, by day and by night."""
     views = Views(spark, data_dir)
-    return boroughs.weather_impact(views.borough_hours(), views.hourly_weather())
+    return boroughs.weather_impact(views.borough_hours(window), views.hourly_weather())
 
 
 WEATHER_IMPACT_SQL = f"""
@@ -106,10 +106,10 @@ WHERE is_set = 1 GROUP BY borough, event_flag
 """
 
 
-def demand_complaint_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_complaint_correlation(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Whether trips lead or follow complaints in each borough, with and without their shared weekly rhythm."""
     views = Views(spark, data_dir)
-    return boroughs.lagged_correlation(views.borough_hours(), views.borough_complaints(MART_WINDOW))
+    return boroughs.lagged_correlation(views.borough_hours(window), views.borough_complaints(window), window)
 
 
 DEMAND_COMPLAINT_CORRELATION_SQL = f"""
@@ -131,9 +131,9 @@ FROM leading_side a JOIN series b ON a.borough = b.borough AND b.hour = a.hour +
 """
 
 
-def zone_profile_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_profile_groups(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Zones grouped by the shape of their daily demand, which tells nightlife from commuting."""
-    return zones.profile_groups(zone_hours(Views(spark, data_dir).hourly_trips(MART_WINDOW)))
+    return zones.profile_groups(zone_hours(Views(spark, data_dir).hourly_trips(window), window))
 
 
 def night_flows(spark: SparkSession, data_dir: str) -> DataFrame:

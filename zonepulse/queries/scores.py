@@ -11,6 +11,7 @@ from zonepulse.queries.hourly import AT_NIGHT_SQL, IN_WINDOW_SQL, VALID_TRIPS_SQ
 from zonepulse.queries.marts import MODELLING_MART_SQL
 from zonepulse.queries.views import Views
 from zonepulse.reports import zones
+from zonepulse.settings import MART_WINDOW, DateWindow
 from zonepulse.sources.warehouse import Warehouse
 
 # SQL for a column's percentile rank within its borough and hour of day, with tied ranks averaged.
@@ -20,14 +21,14 @@ PEER_RANK_SQL = """CASE WHEN borough IS NOT NULL THEN
     / count(*) OVER (PARTITION BY borough, hour_of_day) END"""
 
 
-def _with_safety(views: Views, *columns: str) -> DataFrame:
-    rows = views.scoring_rows("revenue", *columns)
+def _with_safety(views: Views, window: DateWindow, *columns: str) -> DataFrame:
+    rows = views.scoring_rows(window, "revenue", *columns)
     return scoring.with_safety_score(rows, scoring.RateLimits.of(rows))
 
 
-def rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_quantiles(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """The exact cap, median and risk threshold of the complaint rate that the scores use."""
-    return scoring.rate_quantiles(Views(spark, data_dir).rated_zone_hours())
+    return scoring.rate_quantiles(Views(spark, data_dir).rated_zone_hours(window))
 
 
 RATE_QUANTILES_SQL = f"""
@@ -51,9 +52,9 @@ FROM rates
 """
 
 
-def safety_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def safety_score(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Each zone-hour's safety by the rank of its complaint rate, and its revenue scaled by that."""
-    scored = _with_safety(Views(spark, data_dir))
+    scored = _with_safety(Views(spark, data_dir), window)
     return scored.select(
         *MART_KEYS, *scoring.PEERS, "revenue", scoring.RATE, "filled_rate", "safety_score", "risk_adjusted_revenue"
     )
@@ -72,9 +73,9 @@ FROM (
 """
 
 
-def demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_score(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """The rank of each zone-hour's last-value forecast within its borough and hour of day."""
-    forecast = scoring.with_last_value_forecast(with_zone_lag(Views(spark, data_dir).zone_hours()))
+    forecast = scoring.with_last_value_forecast(with_zone_lag(Views(spark, data_dir).zone_hours(window)))
     return scoring.with_demand_score(forecast).select(*MART_KEYS, *scoring.PEERS, "pred_trips", "demand_score")
 
 
@@ -87,9 +88,9 @@ FROM (
 """
 
 
-def zone_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_cluster(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Every zone-hour labelled as high or low demand and high or low risk."""
-    rows = Views(spark, data_dir).scoring_rows("trips")
+    rows = Views(spark, data_dir).scoring_rows(window, "trips")
     limits = scoring.RateLimits.of(rows)
     ranked = scoring.with_demand_score(scoring.with_last_value_forecast(with_zone_lag(rows)))
     labelled = scoring.with_zone_cluster(scoring.with_filled_rate(ranked, limits), limits)
@@ -105,9 +106,9 @@ JOIN ({SAFETY_SCORE_SQL}) safety ON safety.hour = demand.hour AND safety.zone_id
 """
 
 
-def zone_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_cluster_mix(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """How often each zone carries each label, and how long it keeps it."""
-    return zones.label_mix(zone_cluster(spark, data_dir))
+    return zones.label_mix(zone_cluster(spark, data_dir, window))
 
 
 ZONE_CLUSTER_MIX_SQL = f"""
@@ -128,9 +129,9 @@ FROM spells GROUP BY zone_id, zone_cluster
 """
 
 
-def top_night_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_night_zones(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Each borough's five best zones at night by risk-adjusted revenue."""
-    return zones.top_night_zones(_with_safety(Views(spark, data_dir), "zone_name", "trips"))
+    return zones.top_night_zones(_with_safety(Views(spark, data_dir), window, "zone_name", "trips"))
 
 
 TOP_NIGHT_ZONES_SQL = f"""
@@ -147,11 +148,11 @@ QUALIFY zone_rank <= 5
 """
 
 
-def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_trips(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Write and return every counted trip with both boroughs, the latest temperature and its safety score."""
     views = Views(spark, data_dir)
-    scored = _with_safety(views)
-    return build_trip_details(views.trips(), views.zones(), views.hourly_weather(), scored, Warehouse.scratch(spark))
+    scored, warehouse = _with_safety(views, window), Warehouse.scratch(spark)
+    return build_trip_details(views.trips(), views.zones(), views.hourly_weather(), scored, warehouse, window)
 
 
 ENRICH_TRIPS_SQL = f"""

@@ -17,7 +17,7 @@ from zonepulse.queries.hourly import (
 from zonepulse.queries.ingest import PAGE_RECORDS_SQL, REQUEST_COLUMNS_SQL
 from zonepulse.queries.marts import GOLD_FEATURES_SQL, MODELLING_MART_SQL
 from zonepulse.queries.views import Views
-from zonepulse.settings import MART_WINDOW
+from zonepulse.settings import MART_WINDOW, DateWindow
 from zonepulse.sources.schemas import COMPLAINTS, REQUEST_FIELDS
 
 
@@ -38,9 +38,9 @@ FROM ({PAGE_RECORDS_SQL}) WHERE outcome <> 'other_type'
 """
 
 
-def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_time_range(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """The landed complaints that were created inside the main mart's window."""
-    return complaints.readable_complaints(complaints.created_in(Views(spark, data_dir).complaints(), MART_WINDOW))
+    return complaints.readable_complaints(complaints.created_in(Views(spark, data_dir).complaints(), window))
 
 
 FILTER_TIME_RANGE_SQL = f"FROM ({READABLE_COMPLAINTS_SQL}) WHERE {IN_WINDOW_SQL.format('created_date')}"
@@ -86,19 +86,19 @@ SELECT pickup_hour, borough, sum(trips)::BIGINT AS borough_trips_total FROM ({TR
 """
 
 
-def join_borough_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_borough_trips(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Each mart row's trips next to those of its whole borough in that hour."""
-    rows = marts.with_borough_trips(Views(spark, data_dir).zone_hours())
+    rows = marts.with_borough_trips(Views(spark, data_dir).zone_hours(window))
     return rows.select(*MART_KEYS, "borough", "trips", "borough_trips_total")
 
 
 JOIN_BOROUGH_TRIPS_SQL = f"SELECT hour, zone_id, borough, trips, borough_trips_total FROM ({MODELLING_MART_SQL})"
 
 
-def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_weather(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Each mart row's trips with the weather of its hour, dry and 0 °C where there is no reading."""
     views = Views(spark, data_dir)
-    rows = marts.zone_hours(views.hourly_trips(MART_WINDOW)).select(*MART_KEYS, "trips")
+    rows = marts.zone_hours(views.hourly_trips(window), window).select(*MART_KEYS, "trips")
     return marts.with_weather(rows, views.hourly_weather())
 
 
@@ -107,19 +107,19 @@ SELECT hour, zone_id, trips, temp_c, precip_mm, snow_mm, is_rain, is_snow FROM (
 """
 
 
-def lag_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_zone_trips(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """Each mart row's trips next to those of its zone's previous row."""
-    rows = marts.zone_hours(Views(spark, data_dir).hourly_trips(MART_WINDOW))
+    rows = marts.zone_hours(Views(spark, data_dir).hourly_trips(window), window)
     return marts.with_zone_lag(rows.select(*MART_KEYS, "trips"))
 
 
 LAG_ZONE_TRIPS_SQL = f"SELECT hour, zone_id, trips, lag1_trips FROM ({MODELLING_MART_SQL})"
 
 
-def lag_borough_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_borough_complaints(spark: SparkSession, data_dir: str, window: DateWindow = MART_WINDOW) -> DataFrame:
     """The mart's complaint lag, which mostly repeats the hour's own total, next to the previous hour's total."""
     lag = "lag1_borough_complaints_total"
-    by_hour = marts.with_borough_lag(Views(spark, data_dir).rated_zone_hours(), grain="borough_hour")
+    by_hour = marts.with_borough_lag(Views(spark, data_dir).rated_zone_hours(window), grain="borough_hour")
     both = marts.with_borough_lag(by_hour.withColumnRenamed(lag, "previous_hour_complaints"))
     return both.select(*MART_KEYS, "borough", "borough_complaints_total", lag, "previous_hour_complaints")
 

@@ -30,19 +30,19 @@ class Views(Feeds):
     def hourly_weather(self) -> DataFrame:
         return weather.weather_hourly(weather.named_readings(self.weather_readings()))
 
-    def zone_hours(self) -> DataFrame:
+    def zone_hours(self, window: DateWindow = MART_WINDOW) -> DataFrame:
         """The rows of the main mart with their trip and zone columns only."""
-        return marts.zone_hours(self.enriched_trips(MART_WINDOW))
+        return marts.zone_hours(self.enriched_trips(window), window)
 
-    def borough_hours(self) -> DataFrame:
-        return marts.borough_hours(self.zone_hours(), self.borough_complaints(MART_WINDOW))
+    def borough_hours(self, window: DateWindow = MART_WINDOW) -> DataFrame:
+        return marts.borough_hours(self.zone_hours(window), self.borough_complaints(window))
 
-    def rated_zone_hours(self) -> DataFrame:
-        return marts.with_complaint_rate(self.zone_hours(), self.borough_complaints(MART_WINDOW))
+    def rated_zone_hours(self, window: DateWindow = MART_WINDOW) -> DataFrame:
+        return marts.with_complaint_rate(self.zone_hours(window), self.borough_complaints(window))
 
-    def scoring_rows(self, *columns: str) -> DataFrame:
+    def scoring_rows(self, window: DateWindow, *columns: str) -> DataFrame:
         """The mart's keys, borough, rate and ``columns``, checkpointed since scoring reads them twice."""
-        return checkpoint(self.rated_zone_hours().select(*marts.MART_KEYS, "borough", scoring.RATE, *columns))
+        return checkpoint(self.rated_zone_hours(window).select(*marts.MART_KEYS, "borough", scoring.RATE, *columns))
 
     def modelling_mart(self, window: DateWindow = MART_WINDOW) -> DataFrame:
         return marts.modelling_mart(self.enriched_trips(window), self.borough_complaints(window), window)
