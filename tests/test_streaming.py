@@ -34,6 +34,7 @@ from zonepulse.queries.hourly import TRIPS_HOURLY_SQL
 from zonepulse.queries.marts import GOLD_FEATURES_SQL
 from zonepulse.queries.views import Views
 from zonepulse.settings import DateWindow
+from zonepulse.sources.table import Table
 from zonepulse.streaming import alerts, complaints, marts, trips, weather
 from zonepulse.streaming.batches import Arrivals, wait_for
 
@@ -178,6 +179,65 @@ def test_bursts_match_brute_force_in_any_arrival_order(inbox, warehouse, monkeyp
     assert values(warehouse.live_bursts.read()) == [run for run in expected if run[-1] >= 3]
 
 
+@pytest.fixture(params=[0, bursts.MAX_BROADCAST_HOURS], ids=["large_batches", "small_batches"])
+def bursts_after(request, inbox, warehouse, monkeypatch):
+    """Delivers made-up complaints, each a key, time and latitude, and gives the stored bursts."""
+    monkeypatch.setattr(bursts, "MAX_BROADCAST_HOURS", request.param)
+
+    def run(*rows):
+        if rows:
+            inbox.put(complaints=[complaint(key, time, latitude=lat, longitude="9") for key, time, lat in rows])
+        wait_for(complaints.keep_bursts(inbox.complaints(), warehouse))
+        return values(warehouse.live_bursts.read(), "latitude", "burst_start", "burst_end", "requests")
+
+    return run
+
+
+def test_a_batch_of_complaints_reads_back_nothing_that_it_wrote(bursts_after, warehouse, monkeypatch):
+    bursts_after(("a", "2023-10-06T20:00", "1"), ("b", "2023-10-06T20:30", "1"), ("c", "2023-10-06T20:30", "2"))
+    sightings, runs = (table.read().inputFiles() for table in (warehouse.live_sightings, warehouse.live_runs))
+    real_read, opened = Table.read, []
+
+    def read(*args, **options):
+        rows = real_read(*args, **options)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "read", read)
+    assert bursts_after(("d", "2023-10-06T21:15", "1")) == [("1", at("2023-10-06 20:00"), at("2023-10-06 21:15"), 3)]
+    scans_of_runs = 2 if bursts.MAX_BROADCAST_HOURS else 1
+    assert sorted(opened) == sorted(sightings + runs * scans_of_runs + real_read(warehouse.live_bursts).inputFiles())
+
+
+def test_extending_a_burst_that_began_last_month_keeps_the_other_bursts_of_that_month(bursts_after):
+    early = [(key, "2023-10-05T10:00", lat) for key in "xyz" for lat in "123"]
+    bursts_after(*early, ("a", "2023-10-31T23:30", "1"), ("b", "2023-11-01T00:20", "1"), ("c", "2023-11-01T01:10", "1"))
+    kept = [(lat, at("2023-10-05 10:00"), at("2023-10-05 10:00"), 3) for lat in "123"]
+    extended = ("1", at("2023-10-31 23:30"), at("2023-11-01 02:00"), 4)
+    assert bursts_after(("d", "2023-11-01T02:00", "1"), ("e", "2023-11-02", "2")) == sorted([*kept, extended])
+
+
+@pytest.mark.parametrize("table", ["live_runs", "live_bursts", "live_sightings"])
+def test_a_burst_leaves_its_month_wherever_the_batch_stops(bursts_after, warehouse, table):
+    first = at("2023-10-31 23:30")
+    assert bursts_after(*[(key, "2023-10-31T23:30", "1") for key in "abc"]) == [("1", first, first, 3)]
+    with stop_before_commit(getattr(warehouse, table)):
+        bursts_after(("a", "2023-11-01T00:10", "1"), ("d", "2023-11-01T00:30", "1"))
+    assert bursts_after() == [("1", first, at("2023-11-01 00:30"), 4)]
+    assert bursts_after(("e", "2023-11-01T01:30", "1")) == [("1", first, at("2023-11-01 01:30"), 5)]
+
+
+def test_repeats_and_null_keys_lengthen_a_burst_but_add_no_requests(bursts_after, warehouse):
+    unusable = [("u", None, "1"), ("v", "pending", "1"), ("w", "2023-10-06T20:00", None), ("x", "2023-10-06", "")]
+    assert bursts_after(*unusable) == []
+    rows = [(key, "2023-10-06T20:00", "1") for key in ("a", "a", "", None)] + [(None, "2023-10-06T20:00", "2")]
+    assert bursts_after(*rows, ("a", "2023-10-06T20:40", "1")) == []
+    assert values(warehouse.live_runs.read(), "latitude", "requests") == [("1", 2), ("2", 0)]
+    expected = [("1", at("2023-10-06 20:00"), at("2023-10-06 22:40"), 3)]
+    assert bursts_after(*rows, (None, "2023-10-06T21:40", "1"), ("b", "2023-10-06T22:40", "1")) == expected
+    assert bursts_after(*unusable) == expected
+
+
 def test_an_older_weather_fetch_overwrites_nothing(inbox, warehouse):
     def run():
         wait_for(weather.keep_latest_weather(inbox.weather_payloads(), warehouse))

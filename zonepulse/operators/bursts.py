@@ -28,36 +28,46 @@ def sightings(complaints: DataFrame) -> DataFrame:
 
 
 def hourly_keys(seen: DataFrame) -> DataFrame:
-    """Each key once per address and clock hour, which is all that counting a run needs."""
-    return seen.select(*ADDRESS, hour_bucket("created_at").alias("hour"), "unique_key").distinct()
+    """Each key once per address and clock hour, with the span of its sightings in that hour."""
+    return seen.groupBy(*ADDRESS, hour_bucket("created_at").alias("hour"), "unique_key").agg(
+        F.min("created_at").alias("burst_start"), F.max("created_at").alias("burst_end")
+    )
 
 
-def hour_spans(seen: DataFrame) -> DataFrame:
-    """The first and last sighting per address and clock hour, with ``requests`` not yet counted."""
+def hour_spans(keys: DataFrame) -> DataFrame:
+    """The first and last sighting and the number of requests per address and clock hour, from ``hourly_keys``."""
     return (
-        seen.groupBy(*ADDRESS, hour_number("created_at"))
-        .agg(F.min("created_at").alias("burst_start"), F.max("created_at").alias("burst_end"))
-        .select(*ADDRESS, *SPAN, F.lit(None).cast("bigint").alias("requests"))
+        keys.groupBy(*ADDRESS, "hour")
+        .agg(
+            F.min("burst_start").alias("burst_start"),
+            F.max("burst_end").alias("burst_end"),
+            F.count("unique_key").alias("requests"),
+        )
+        .drop("hour")
     )
 
 
 def join_spans(spans: DataFrame) -> DataFrame:
     """Join an address's spans that overlap or lie within an hour of each other.
 
-    A span that stays alone keeps its ``requests``; for joined spans it becomes null.
+    A span that stays alone keeps its ``requests``; for joined spans it becomes null. The last span
+    of each run stands for the run, so a task needs no memory for grouping on top of its sort.
     """
     in_order = Window.partitionBy(*ADDRESS).orderBy(*SPAN)
-    reach = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + hours(1)
+    reach = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    run_end = F.greatest("reach", "burst_end")
+    opens_run = flag(F.col("burst_start") <= F.col("reach") + hours(1)) == 0
+    closes_run = flag(F.col("next_start") <= run_end + hours(1)) == 0
     return (
-        spans.withColumn("opens_run", flag(F.col("burst_start") > reach))
-        .withColumn("run_no", F.sum("opens_run").over(in_order))
-        .groupBy(*ADDRESS, "run_no")
-        .agg(
-            F.min("burst_start").alias("burst_start"),
-            F.max("burst_end").alias("burst_end"),
-            F.when(F.count("*") == 1, F.max("requests")).alias("requests"),
+        spans.withColumns({"reach": reach, "next_start": F.lead("burst_start").over(in_order)})
+        .withColumn("run_start", F.max(F.when(opens_run, F.col("burst_start"))).over(in_order))
+        .where(closes_run)
+        .select(
+            *ADDRESS,
+            F.col("run_start").alias("burst_start"),
+            run_end.alias("burst_end"),
+            F.when(opens_run, F.col("requests")).alias("requests"),
         )
-        .drop("run_no")
     )
 
 
@@ -66,16 +76,21 @@ def hours_covered() -> Column:
     return zero_if_null(F.sum(hour_number("burst_end") - hour_number("burst_start") + 1))
 
 
+def by_hour(runs: DataFrame) -> DataFrame:
+    """Each run's address and span, once for every clock ``hour`` that it reaches into."""
+    each_hour = F.explode(F.transform(F.sequence(*map(hour_number, SPAN)), hour_start))
+    return runs.select(*ADDRESS, *SPAN, each_hour.alias("hour"))
+
+
 def count_requests(runs: DataFrame, keys: DataFrame, run_hours: int) -> DataFrame:
     """Set ``requests`` to the distinct ``hourly_keys`` of each run, by an equi-join on address and hour.
 
     The planner takes a run for one row however many hours it lasts, so it cannot be left to choose
     the join. ``run_hours``, the runs' ``hours_covered``, decides whether they are broadcast.
     """
-    each_hour = F.explode(F.transform(F.sequence(*map(hour_number, SPAN)), hour_start))
     strategy = "broadcast" if run_hours <= MAX_BROADCAST_HOURS else "merge"
     return (
-        keys.join(runs.select(*ADDRESS, *SPAN, each_hour.alias("hour")).hint(strategy), [*ADDRESS, "hour"])
+        keys.join(by_hour(runs).hint(strategy), [*ADDRESS, "hour"])
         .groupBy(*ADDRESS, *SPAN)
         .agg(F.count_distinct("unique_key").alias("requests"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,33 +77,47 @@ def keep_bursts(
     Shorter runs are kept too, since a late row may extend one or join two. Only the runs that a
     batch touches are counted again and only their months rewritten; doing so twice changes nothing.
     """
-    seen, runs, table = warehouse.live_sightings, warehouse.live_runs, warehouse.live_bursts
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(bursts.hour_spans(batch)) as spans:
-            append_once(seen, bursts.hourly_keys(batch), batch_id)
-            months = _extend_runs(runs, spans, seen)
-        table.replace_partitions(runs.read(months).where(F.col("requests") >= min_requests), emptied=months)
+        with cached(bursts.hourly_keys(batch)) as keys:
+            _extend_runs(keys, warehouse, min_requests)
+            # The keys are stored last, so that counting the runs does not read them back.
+            append_once(warehouse.live_sightings, keys.drop(*bursts.SPAN), batch_id)
 
     return start("bursts", bursts.sightings(complaints), apply_batch, warehouse, interval)
 
 
-def _extend_runs(runs: Table, spans: DataFrame, seen: Table) -> list[str]:
-    """Join new spans into the stored runs of their addresses, and return the months that the changed runs span."""
-    ((first_month,),) = spans.agg(month_label(F.min("burst_start") - hours(1))).collect()
-    # A run is stored under the month in which it ends, which may be any later one.
-    in_reach = [month for month in runs.partitions() if first_month and month >= first_month]
+def _extend_runs(keys: DataFrame, warehouse: Warehouse, min_requests: int) -> None:
+    """Join a batch's ``hourly_keys`` into the stored runs and bursts of their addresses."""
+    seen, runs, table = warehouse.live_sightings, warehouse.live_runs, warehouse.live_bursts
+    spans, new_keys = bursts.hour_spans(keys), keys.drop(*bursts.SPAN)
+    ((first_month, batch_months, batch_hours),) = keys.agg(
+        month_label(F.min("burst_start") - hours(1)), F.collect_set(runs.partition_label()), bursts.hours_covered()
+    ).collect()
+
     address = list(bursts.ADDRESS)
-    nearby = runs.read(in_reach, or_empty=spans.schema).join(spans, address, "left_semi")
-    with cached(bursts.join_spans(nearby.unionByName(spans))) as joined:
+    if batch_hours <= bursts.MAX_BROADCAST_HOURS:
+        addresses, whole_months = F.broadcast(keys.select(address)), set()
+    else:
+        # Picking out so many addresses would shuffle the stored runs twice more. The batch's own months
+        # are rewritten in any case, so all their runs go through ``join_spans`` instead.
+        addresses, whole_months = keys.select(address).distinct(), set(batch_months)
+
+    def in_reach(months: Iterable[str]) -> set[str]:
+        # A run is stored under the month in which it ends, which may be any later one.
+        return {month for month in months if first_month and month >= first_month}
+
+    def by_address(stored: Table, months: set[str], how: str) -> DataFrame:
+        return stored.read(months - whole_months, or_empty=spans.schema).join(addresses, address, how)
+
+    nearby = runs.read(whole_months, or_empty=spans.schema), by_address(runs, in_reach(runs.partitions()), "left_semi")
+    with cached(bursts.join_spans(union_batches(*nearby, spans))) as joined:
         touched = joined.where(F.isnull("requests"))
-        ((run_hours,),) = touched.agg(bursts.hours_covered()).collect()
-        each_day = F.explode(F.sequence(*(F.col(end).cast("date") for end in bursts.SPAN)))
-        months = list(runs.partitions_of(touched.select(each_day.alias("burst_end"))))
-        untouched = [
-            runs.read(months, or_empty=spans.schema).join(spans, address, "left_anti"),
-            joined.where(F.isnotnull("requests") & runs.partition_label().isin(months)),
-        ]
-        counted = bursts.count_requests(touched, seen.read(months), run_hours)
-        runs.replace_partitions(union_batches(*untouched, counted), emptied=months)
-        return months
+        hours_by_month = seen.partitions_of(bursts.by_hour(touched))
+        all_keys = union_batches(seen.read(hours_by_month, or_empty=new_keys.schema), new_keys)
+        months = in_reach([*batch_months, *hours_by_month])
+        alone = joined.where(F.isnotnull("requests") & runs.partition_label().isin(months))
+        with cached(bursts.count_requests(touched, all_keys, sum(hours_by_month.values()))) as counted:
+            fresh = union_batches(alone, counted)
+            for stored, rows in ((runs, fresh), (table, fresh.where(F.col("requests") >= min_requests))):
+                stored.replace_partitions(union_batches(by_address(stored, months, "left_anti"), rows), emptied=months)
