@@ -8,6 +8,7 @@ import pytest
 
 from zonepulse.operators import pages
 from zonepulse.queries.views import Views
+from zonepulse.reports.audits import complaint_overlap
 from zonepulse.sources.upserts import pending_changes
 
 
@@ -41,6 +42,14 @@ def test_pages_are_checked_without_a_shuffle(spark, small_dir, plan_of):
     assert "Exchange" not in plan_of(pages.check_pages(Views(spark, small_dir).complaint_pages()))
 
 
+def test_the_overlap_audit_scans_once_and_neither_sorts_nor_shuffles_the_compared_fields(spark, small_dir, plan_of):
+    plan = plan_of(complaint_overlap(Views(spark, small_dir).complaints()))
+    scanning, grouping = re.split(r"\n\(\d+\) (?:Sort|\w*Aggregate|Exchange)", plan, maxsplit=1)
+    assert "descriptor" in scanning and "descriptor" not in grouping
+    assert "partial_count" in grouping.partition("Exchange")[0]
+    assert plan.count("ReadSchema") == plan.count("sha2(") == 1
+
+
 def test_nothing_is_broadcast_against_the_size_limit(spark, small_dir, plan_of):
     strict = spark.newSession()
     strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

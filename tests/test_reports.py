@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import at, complaint, frame, reading, trip, values
 from zonepulse.models.features import ModelSpec
 from zonepulse.operators import weather
+from zonepulse.operators.complaints import VERSION_FIELDS
 from zonepulse.plans import marts, windows
 from zonepulse.queries.catalog import named_queries
 from zonepulse.queries.models import NEXT_MONTH
-from zonepulse.reports.audits import net_revenue
+from zonepulse.reports.audits import complaint_overlap, net_revenue
 from zonepulse.reports.changes import feature_drift
 from zonepulse.reports.requests import hotspots
 from zonepulse.reports.zones import label_mix
@@ -65,6 +67,43 @@ def test_a_refund_cancels_one_equal_charge(spark):
     assert values(net_revenue(frame(spark, rows, schemas.TRIPS))) == [(None, None, 3, 30.0, 1, 10.0, 20.0, 1, -4.0)]
 
 
+def test_a_request_has_changed_if_any_field_differs_at_all(spark):
+    # Made-up texts for two neighbouring fields, which look alike once they are strung together.
+    alike = [
+        ((None, None), ("", None)),
+        ((None, None), ("null", None)),
+        (("a", None), (None, "a")),
+        (("ab", "c"), ("a", "bc")),
+        (("a,b", "c"), ("a", "b,c")),
+        (("a,1:b", "c"), ("a", "b,1:c")),
+        (("a", "b"), ("A", "b")),
+        (("a", "b"), ("a ", "b")),
+        (("\u00e9", "b"), ("e\u0301", "b")),
+        (("a" * 5000 + "b", None), ("a" * 5000 + "c", None)),
+    ]
+    pairs = [[{"descriptor": left, "agency": right} for left, right in pair] for pair in alike]
+    pairs += [[{}, {name: "2023-10-06 20:00"}] for name in VERSION_FIELDS]
+    rows = [complaint(str(key), "2023-10-06T20:00") | fields for key, pair in enumerate(pairs) for fields in pair]
+    audit = complaint_overlap(frame(spark, rows, schemas.COMPLAINTS))
+    assert values(audit, "distinct_keys", "keys_changed") == [(len(pairs), len(pairs))]
+
+
+def test_a_request_has_changed_if_only_its_unreadable_bytes_differ(spark):
+    # Made-up corrupt descriptors: neither byte is valid UTF-8.
+    rows = frame(spark, [complaint("1", "2023-10-06", descriptor=byte) for byte in ("FE", "FF")], schemas.COMPLAINTS)
+    corrupt = rows.withColumn("descriptor", F.unhex("descriptor").cast("string"))
+    assert values(complaint_overlap(corrupt), "keys_changed") == [1]
+
+
+def test_repeats_of_a_request_are_no_change_even_without_a_key_or_date(spark):
+    rows = [complaint(key, "2023-10-06", borough=None, descriptor="") for key in ("1", "1", None, None, "")]
+    rows += [complaint("1", "2023-10-06", borough=None, descriptor="", period="2023-10-05_to_2023-11-05")]
+    rows += [complaint("1", None), complaint("1", None), complaint("2", None), complaint("2", "pending")]
+    audit = complaint_overlap(frame(spark, rows, schemas.COMPLAINTS))
+    assert values(audit) == [(None, 4, 2, 0, 1, 2.0), (date(2023, 10, 6), 6, 3, 1, 0, 2.0)]
+    assert complaint_overlap(frame(spark, [], schemas.COMPLAINTS)).isEmpty()
+
+
 def test_drift_is_the_widest_gap_between_the_two_distributions(spark, many_partitions):
     random, specs = np.random.default_rng(1), [ModelSpec("toy", "y", "guess", ("x", "same"))]
     old, new = random.normal(0, 1, 400).round(1), random.normal(0.5, 2, 150).round(1)

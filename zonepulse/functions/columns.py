complaint_overlap_audit: compare rows by digest

Symptom: The audit shuffled six times its input just to learn which requests have rows that differ.
Evidence: On 1.4 million complaints (25 MB), 1,339,259 rows and 155 MB crossed the first shuffle, each row with two copies of ten text fields.
Fix: Take the SHA-256 of a row's fields before grouping and compare that. Lengths keep null, empty text and field boundaries apart, and repeats still merge inside their task.
Effect: at 1 GB of input CPU 258 -> 227 s, shuffle 1.61 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 980 -> 737 s, shuffle 9.59 -> 3.88 GB, spill 6.01 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 1174 -> 537 MB; with hot keys, at 1 GB of input CPU 261 -> 220 s, shuffle 1.58 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -32,3 +32,12 @@ def flag(condition: Column) -> Column:
 def sum_where(condition: Column, value: ColumnOrName) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet the condition, 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
+
+
+def digest_of(texts: Iterable[ColumnOrName]) -> Column:
+    """The SHA-256 of several texts, to compare them without moving them.
+
+    Each text follows its length, so null, empty text and text that moves to the next column all differ.
+    """
+    sized = (F.concat_ws(":", F.octet_length(text), text) for text in texts)
+    return F.unhex(F.sha2(F.concat_ws(",", *sized), 256))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.functions.clock import each_hour, in_window, parse_wall_clock
-from zonepulse.functions.columns import any_of, sum_where
+from zonepulse.functions.columns import any_of, digest_of, sum_where
 from zonepulse.functions.measures import is_positive, nan_to_null, zero_if_null
 from zonepulse.operators.complaints import VERSION_FIELDS
 from zonepulse.operators.relational import union_batches
@@ -71,12 +71,15 @@ def net_revenue(trips: DataFrame) -> DataFrame:
 
 
 def complaint_overlap(complaints: DataFrame) -> DataFrame:
-    """Per creation day, how far overlapping fetches and repeated rows inflate the complaint count."""
-    content = F.struct(*VERSION_FIELDS)
-    keys = complaints.groupBy(parse_wall_clock("created_date").cast("date").alias("created_day"), "unique_key").agg(
+    """Per creation day, how far overlapping fetches and repeated rows inflate the complaint count.
+
+    Most keys come once, so nearly every row is shuffled. Their fields are compared by digest and stay behind.
+    """
+    digested = complaints.withColumn("content", digest_of(VERSION_FIELDS))
+    keys = digested.groupBy(parse_wall_clock("created_date").cast("date").alias("created_day"), "unique_key").agg(
         F.count("*").alias("copies"),
         (F.min("source_period") != F.max("source_period")).alias("in_several_periods"),
-        (F.min(content) != F.max(content)).alias("changed"),
+        (F.min("content") != F.max("content")).alias("changed"),
     )
     return keys.groupBy("created_day").agg(
         F.sum("copies").alias("landed_rows"),
